@@ -6,3 +6,22 @@ jobs in ``plans`` and ``streaming``, or use the command line.
 
 The folder ``sql`` states the results a second time, as plain DuckDB SQL that tests compare with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hazeline.queries import audits, batch, cities, live, maps, models, serving, stations, upkeep
+
+
+def all_runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every run by its name: the public functions of this package's modules."""
+    return {
+        name: function
+        for module in (batch, upkeep, live, serving, audits, cities, stations, maps, models)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
