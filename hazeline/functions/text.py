@@ -16,12 +16,17 @@ _NUMBER = r"^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinit
 # The form that nearly every time has; Spark's cast reads it as it stands.
 _FULL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
-# Any ISO 8601 calendar time. Groups: year, month, day, hour, minute, second, fraction, offset.
+# Any ISO 8601 calendar time, and the rewrites that turn it into the form above: put in all the
+# separators, then zeros for missing parts of the time, then Z for a missing offset.
 _ISO_INSTANT = (
     r"^(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
-_ISO_PART_DEFAULTS = ("", "", "", "00", "00", "00", "0", "Z")
+_TO_FULL_INSTANT = {
+    _ISO_INSTANT: r"$1-$2-$3T$4:$5:$6.$7\0$8",
+    r"(?<=[T:])(?=[:.])": "00",
+    r"\.\d+\z": "$0Z",
+}
 
 # What stands between a field's quotes, where a quote is written twice.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -40,15 +45,19 @@ def parse_number(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """The instant that an ISO 8601 time means; without an offset it is in UTC."""
-    parts = [
-        F.coalesce(F.nullif(F.regexp_extract(text, _ISO_INSTANT, group), F.lit("")), F.lit(default))
-        for group, default in enumerate(_ISO_PART_DEFAULTS, start=1)
-    ]
-    spelled_out = F.format_string("%s-%s-%sT%s:%s:%s.%s%s", *parts)
+    spelled_out = text
+    for pattern, replacement in _TO_FULL_INSTANT.items():
+        spelled_out = F.regexp_replace(spelled_out, pattern, replacement)
     full_form = F.when(text.rlike(_FULL_INSTANT), text).when(text.rlike(_ISO_INSTANT), spelled_out)
     return full_form.try_cast("timestamp")
 
 
+def parse_as(text: Column, sql_type: str) -> Column:
+    """The text as a ``bigint``, ``double`` or ``timestamp``, or unchanged as a ``string``."""
+    parsers = {"bigint": parse_integer, "double": parse_number, "timestamp": parse_instant}
+    return text if sql_type == "string" else parsers[sql_type](text)
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line, still quoted.
 

@@ -49,3 +49,16 @@ def as_number(value: Column) -> Column:
     """Any JSON number."""
     json_type = F.substring_index(F.schema_of_variant(value), "(", 1)
     return F.when(json_type.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+
+
+def spelling(value: Column) -> Column:
+    """A string's content or any other value's JSON text; null for JSON null.
+
+    A number that was written with a fraction keeps one, so 12.0 can't pass for an integer.
+    """
+    json_type, json_text = F.schema_of_variant(value), F.to_json(value)
+    return (
+        F.when(json_type == "STRING", value.try_cast("string"))
+        .when(json_type.like("DECIMAL(%,0)"), F.concat(json_text, F.lit(".0")))
+        .when(json_type != "VOID", json_text)
+    )

@@ -57,3 +57,8 @@ def sides_agree(columns: Iterable[str]) -> Column:
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether every one of the conditions holds."""
     return functools.reduce(operator.and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return functools.reduce(operator.or_, conditions)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.operators.keyed import any_of
+
+log = logging.getLogger(__name__)
+
 CHECK_RESULTS = {
     "asset": "string",
     "column_name": "string",
@@ -23,45 +28,55 @@ class ChecksFailedError(RuntimeError):
 
 @dataclass(frozen=True)
 class Check:
-    """A named rule for one column; ``violations`` turns that column into an aggregate count."""
+    """A named rule for one column. ``offends`` tells a bad value; without it, repeats offend."""
 
     column: str
     name: str
-    violations: Callable[[Column], Column]
+    offends: Callable[[Column], Column] | None = None
+
+    def violations(self) -> Column:
+        """The aggregate that counts the offending rows."""
+        values = F.col(self.column)
+        if self.offends:
+            return F.count_if(self.offends(values))
+        return F.count(values) - F.count_distinct(values)
 
 
 def not_null(column: str) -> Check:
     """No value is null. This is the only check that a null offends."""
-    return Check(column, "not_null", lambda values: F.count_if(values.isNull()))
+    return Check(column, "not_null", lambda value: value.isNull())
 
 
 def unique(column: str) -> Check:
     """No value occurs twice; every further occurrence is a violation."""
-    return Check(column, "unique", lambda values: F.count(values) - F.count_distinct(values))
+    return Check(column, "unique")
 
 
 def non_negative(column: str) -> Check:
     """No value is below zero."""
-    return Check(column, "non_negative", lambda values: F.count_if(values < 0))
+    return Check(column, "non_negative", lambda value: value < 0)
 
 
 def positive(column: str) -> Check:
     """Every value is above zero."""
-    return Check(column, "positive", lambda values: F.count_if(values <= 0))
+    return Check(column, "positive", lambda value: value <= 0)
 
 
 def accepted_values(column: str, *accepted: object) -> Check:
     """Every value is one of ``accepted``."""
-    return Check(column, "accepted_values", lambda values: F.count_if(~values.isin(*accepted)))
+    return Check(column, "accepted_values", lambda value: ~value.isin(*accepted))
 
 
 def run_checks(rows: DataFrame, asset: str, checks: Sequence[Check]) -> DataFrame:
     """One result row per check. A failed check is a row, not an error."""
+    if all(check.offends for check in checks):
+        # As a filter, the rules let the scan skip whatever Parquet's statistics show to be clean.
+        rows = rows.where(any_of(check.offends(F.col(check.column)) for check in checks))
     counts = [
         F.struct(
             F.lit(check.column).alias("column_name"),
             F.lit(check.name).alias("check_name"),
-            check.violations(F.col(check.column)).alias("violations"),
+            check.violations().alias("violations"),
         )
         for check in checks
     ]
@@ -70,15 +85,13 @@ def run_checks(rows: DataFrame, asset: str, checks: Sequence[Check]) -> DataFram
     return results.withColumn("passed", F.col("violations") == 0)
 
 
-def describe_failures(results: DataFrame) -> list[str]:
-    """One sentence per failed check, so never more than there are checks."""
-    return [
+def report_failures(results: DataFrame, strict: bool = False) -> None:
+    """Log each failed check; with ``strict``, raise :class:`ChecksFailedError` if there is one."""
+    failures = [
         f"{row.asset}.{row.column_name} fails {row.check_name} in {row.violations} rows"
         for row in results.where(~F.col("passed")).collect()
     ]
-
-
-def require_passed(results: DataFrame) -> None:
-    """Raise :class:`ChecksFailedError` unless every check in ``results`` passed."""
-    if failures := describe_failures(results):
+    for failure in failures:
+        log.warning("%s", failure)
+    if strict and failures:
         raise ChecksFailedError("; ".join(failures))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,6 @@ from hazeline.session import apply_defaults, new_run_folder
 from hazeline.sources.register import LISTING_ORDER
 from hazeline.sources.table import Layout, Table
 
-log = logging.getLogger(__name__)
-
 CHECKS = {
     "locations": [not_null("location_id"), unique("location_id"), not_null("name")],
     "measurements": [not_null("location_id"), not_null("parameter"), not_null("value")],
@@ -148,12 +145,7 @@ class Warehouse:
         results = quality.run_checks(self.checked_tables[asset].read(), asset, CHECKS[asset])
         self.check_results.append(results, label=asset)
         stored = self.check_results.read()
-        stored = stored.where(stored["asset"] == asset)
-        if self.strict:
-            quality.require_passed(stored)
-        else:
-            for failure in quality.describe_failures(stored):
-                log.warning("%s", failure)
+        quality.report_failures(stored.where(stored["asset"] == asset), self.strict)
 
 
 def check_assets(assets: Mapping[str, DataFrame]) -> DataFrame:

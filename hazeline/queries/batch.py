@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline import schemas
-from hazeline.operators.quality import require_passed
+from hazeline.operators.quality import report_failures
 from hazeline.plans import ingest, transform
 from hazeline.plans.daily import run_daily
 from hazeline.plans.warehouse import Warehouse, check_assets
@@ -92,7 +92,7 @@ def run_quality_checks(spark: SparkSession, folder: str, strict: bool = False) -
     )
     if strict:
         results = checkpoint(results)
-        require_passed(results)
+        report_failures(results, strict)
     return results
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazeline.operators.city_facts import city_facts
 from hazeline.operators.staging import stage_readings, staged_keys
@@ -24,8 +25,8 @@ class Views(Landing):
     """
 
     def staging(self) -> DataFrame:
-        """The staged readings."""
-        return stage_readings(self.raw_readings())
+        """The staged readings, less the station's name: no report needs it, and it is wide."""
+        return stage_readings(self.raw_readings().withColumn("location", F.lit(None)))
 
     def city_facts(self) -> DataFrame:
         """The city facts."""

@@ -15,8 +15,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 RUNTIME_DEFAULTS = {
     # One station can hold a third of the rows: split its join partitions even at a shuffle's cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Readings compress to a few bytes each, so even a small file is worth several tasks.
+    # Readings compress to a few bytes each, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The default INT96 timestamps carry no statistics, so filters on time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A quarter's worth of day folders is listed faster directly than by a Spark job.

@@ -23,13 +23,6 @@ LINES_PER_CHUNK = 2000
 _PATH_FORMAT = "locationid=%s/year=%s/month=%s/location-%s-%s.csv.gz"
 _PATH_IN_FOLDER = r"locationid=[^/]*/year=[^/]*/month=[^/]*/[^/]*$"
 
-_PARSERS = {
-    "bigint": text.parse_integer,
-    "double": text.parse_number,
-    "timestamp": text.parse_instant,
-    "string": lambda field: field,
-}
-
 
 @dataclass(frozen=True)
 class DayRange:
@@ -110,7 +103,7 @@ def parse_files(files: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Dat
         }
     )
     typed = fields.withColumns(
-        {name: _PARSERS[sql_type](F.col(f"{name}_text")) for name, sql_type in columns.items()}
+        {name: text.parse_as(F.col(f"{name}_text"), sql_type) for name, sql_type in columns.items()}
     )
     outcome = (
         F.when(F.coalesce(F.col("line_text") == "", F.lit(True)), None)
@@ -156,7 +149,8 @@ def _lines(files: DataFrame, lines_per_chunk: int) -> DataFrame:
     """The numbered lines after each usable header, with the ``places`` of the columns in it."""
     names = list(schemas.ARCHIVE_READINGS)
     header = F.transform(text.csv_fields(F.get("lines", 0)), text.csv_unquote)
-    opened = files.withColumn("lines", F.split("body", r"\r?\n")).withColumn("header", header)
+    all_lines = F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
+    opened = files.withColumn("lines", all_lines).withColumn("header", header)
     lacks_a_name = F.size(F.array_except(F.lit(names), "header")) > 0
     problem = F.when(F.col("body").isNull(), "unreadable").when(lacks_a_name, "bad_header")
     places = F.struct(*(F.array_position("header", name).cast("int").alias(name) for name in names))

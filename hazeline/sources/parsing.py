@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import variant
+from hazeline.schemas import Columns, ddl
 
-_END_MARK = "hazeline: end of document"
+_END_MARK = "hazeline_end_of_document"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parsed_once(rows: DataFrame, *columns: str) -> DataFrame:
@@ -33,6 +35,16 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     return parsed_once(parsed.withColumn(name, F.when(is_whole, F.get(elements, 0))), name)
 
 
+def with_json_object(rows: DataFrame, name: str, text: Column, members: Columns) -> DataFrame:
+    """Add the struct ``name`` of ``members``: null unless ``text`` is exactly one JSON object."""
+    padded = F.concat(F.lit("["), text, F.lit(f', {{"{_END_MARK}": true}}]'))
+    schema = f"array<struct<{ddl({**members, _END_MARK: 'boolean'})}>>"
+    elements = F.col(name)
+    is_whole = (F.size(elements) == 2) & F.get(elements, 1)[_END_MARK]
+    parsed = rows.withColumn(name, F.from_json(padded, schema, _STANDARD_JSON))
+    return parsed_once(parsed.withColumn(name, F.when(is_whole, F.get(elements, 0))), name)
+
+
 def with_results(responses: DataFrame) -> DataFrame:
     """Add ``results``, the result list in an API response's ``body``; null if it has none."""
     parsed = with_json(responses, "results", F.col("body"))

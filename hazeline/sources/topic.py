@@ -46,7 +46,9 @@ class FolderTopic:
     def read(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """All messages from the earliest on; ``batch_size`` is rounded up to whole files."""
         files_per_batch = math.ceil(batch_size / self.messages_per_file) if batch_size else None
-        return read_parquet_stream(spark, self.path, schemas.MESSAGES, files_per_batch)
+        messages = read_parquet_stream(spark, self.path, schemas.MESSAGES, files_per_batch)
+        # Decoding a message costs far more than moving it, and a batch may be one large file.
+        return messages.repartition(spark.sparkContext.defaultParallelism, "msg_offset")
 
     def contents(self, spark: SparkSession, columns: schemas.Columns) -> DataFrame:
         """The messages published so far, as a table."""

@@ -13,7 +13,7 @@ from hazeline.functions import air, text, variant
 from hazeline.functions.variant import member
 from hazeline.operators.keyed import all_of
 from hazeline.operators.staging import with_derived_columns, with_sensor
-from hazeline.sources.parsing import parsed_once, with_json, with_results
+from hazeline.sources.parsing import parsed_once, with_json, with_json_object, with_results
 from hazeline.sources.topic import TOPIC_PARTITIONS
 
 HTTP_OK = 200
@@ -21,6 +21,18 @@ HTTP_OK = 200
 # Of two versions of a reading, the one that is greater in these columns is the newer.
 MESSAGE_ORDER = ("produced_at", "msg_partition", "msg_offset")
 
+# The members that the consumer uses. Those whose JSON type matters are read as VARIANT, the others
+# as text, which is faster and the same for a number whether it is quoted or not.
+_RECORD_MEMBERS = {
+    "location_id": "variant",
+    "locationsId": "string",
+    "sensorsId": "string",
+    "value": "string",
+    "datetime": "variant",
+    "coordinates": "variant",
+    "produced_at": "string",
+}
+
 _JSON_TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
 # In a folder topic, a message's offset is its poll's id followed by this many bits of record number.
@@ -77,29 +89,32 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A message is accepted if it is a UTF-8 JSON object and the members in use fit their columns.
     Absent and null members give null, and numbers may be quoted.
     """
-    payload, document = F.col("msg_value"), F.col("document")
-    parsed = with_json(messages, "document", F.try_validate_utf8(payload.cast("string")))
-
-    sources = _members_in_use(document)
-    picked = parsed.withColumns({f"{name}_json": source for name, source in sources.items()})
-    typed = picked.withColumns(
-        {name: _typed(F.col(f"{name}_json"), schemas.STREAM_READINGS[name]) for name in sources}
+    payload, content, record = F.col("msg_value"), F.col("content"), F.col("record")
+    parsed = messages.withColumn("content", F.try_validate_utf8(payload.cast("string")))
+    parsed = with_json_object(parsed, "record", content, _RECORD_MEMBERS)
+    parsed = with_json(parsed, "other_json", F.when(record.isNull(), content))
+
+    texts = _reading_as_text(record)
+    typed = parsed_once(parsed.withColumn("texts", F.struct(*texts)), "texts")
+    names = typed.schema["texts"].dataType.names
+    typed = typed.withColumns(
+        {name: text.parse_as(F.col("texts")[name], schemas.STREAM_READINGS[name]) for name in names}
     )
-    fits = all_of(F.isnotnull(name) | ~variant.is_given(F.col(f"{name}_json")) for name in sources)
+    fits = all_of(F.isnotnull(name) | F.isnull(f"texts.{name}") for name in names)
     reason = (
         F.when(payload.isNull() | (F.length(payload) == 0), "empty")
-        .when(~F.is_valid_utf8(payload.cast("string")), "bad_encoding")
-        .when(document.isNull(), "bad_json")
-        .when(~variant.is_object(document), "not_object")
+        .when(content.isNull(), "bad_encoding")
+        .when(record.isNull() & F.isnull("other_json"), "bad_json")
+        .when(record.isNull(), "not_object")
         .when(~fits, "bad_field")
     )
-    decoded = typed.select(*schemas.MESSAGES, *sources, reason.alias("reason"))
-    return parsed_once(decoded, *sources, "reason").withColumn("consumed_at", F.current_timestamp())
+    decoded = typed.select(*schemas.MESSAGES, *names, reason.alias("reason"))
+    return parsed_once(decoded, *names, "reason")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
-    """The readings of the accepted messages, each with its partition and offset."""
-    readings = decoded.where(F.col("reason").isNull())
+    """The readings of the accepted messages, each with its place and the time of processing."""
+    readings = decoded.where(F.isnull("reason")).withColumn("consumed_at", F.current_timestamp())
     return readings.select("msg_partition", "msg_offset", *schemas.STREAM_READINGS)
 
 
@@ -120,10 +135,10 @@ def clean_readings(messages: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def _own_members() -> Column:
-    """The record's members other than ``produced_at``, each as JSON text.
+    """The record's members other than ``produced_at``, as pieces of JSON text.
 
-    Values are copied from the record's text, because VARIANT would print 26.0 as 26. That text
-    has lost only the quotes of strings, which the parsed value restores.
+    They are copied from the record's text, because VARIANT would print 26.0 as 26. Taking the text
+    apart loses only the quotes of strings, which the parsed values restore.
     """
     texts = F.map_entries(F.from_json("record_text", "map<string, string>"))
     values = F.map_values(F.from_json("record_text", "map<string, variant>"))
@@ -134,37 +149,29 @@ def _own_members() -> Column:
         pair = F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), content)
         return F.when(entry["key"] != "produced_at", pair)
 
-    return F.zip_with(texts, values, as_json)
+    has_own_stamp = member(F.col("record"), "produced_at").isNotNull()
+    all_members = F.when(F.col("record_text") != "{}", _without_braces(F.col("record_text")))
+    return F.when(has_own_stamp, F.zip_with(texts, values, as_json)).otherwise(F.array(all_members))
 
 
 def _without_braces(json_object: Column) -> Column:
     return F.substring(json_object, 2, F.length(json_object) - 2)
 
 
-def _members_in_use(document: Column) -> dict[str, Column]:
-    """The JSON member behind each column of a reading."""
-    station, time = member(document, "location_id"), member(document, "datetime")
+def _reading_as_text(record: Column) -> list[Column]:
+    """The text of the member behind each column of a reading; null if absent or null."""
+    station, time, place = record["location_id"], record["datetime"], record["coordinates"]
     names_a_station = variant.is_given(station) & ~F.to_json(station).isin("0", '""')
-    return {
-        "location_id": F.when(names_a_station, station).otherwise(member(document, "locationsId")),
-        "sensors_id": member(document, "sensorsId"),
-        "value": member(document, "value"),
-        "datetime_utc": F.when(variant.is_object(time), member(time, "utc")).otherwise(time),
-        "datetime_local": member(time, "local"),
-        "latitude": member(document, "coordinates.latitude"),
-        "longitude": member(document, "coordinates.longitude"),
-        "produced_at": member(document, "produced_at"),
-    }
-
-
-def _typed(value: Column, sql_type: str) -> Column:
-    quoted = variant.as_text(value)
-    match sql_type:
-        case "bigint":
-            return F.coalesce(variant.as_integer(value), text.parse_integer(quoted))
-        case "double":
-            return F.coalesce(variant.as_number(value), text.parse_number(quoted))
-        case "timestamp":
-            return text.parse_instant(quoted)
-        case _:
-            return quoted
+    utc = F.when(variant.is_object(time), member(time, "utc")).otherwise(time)
+    return [
+        F.when(names_a_station, variant.spelling(station))
+        .otherwise(record["locationsId"])
+        .alias("location_id"),
+        record["sensorsId"].alias("sensors_id"),
+        record["value"].alias("value"),
+        variant.spelling(utc).alias("datetime_utc"),
+        variant.spelling(member(time, "local")).alias("datetime_local"),
+        variant.spelling(member(place, "latitude")).alias("latitude"),
+        variant.spelling(member(place, "longitude")).alias("longitude"),
+        record["produced_at"].alias("produced_at"),
+    ]
