@@ -15,6 +15,22 @@ from hazeline.functions import air, clock
 from hazeline.functions.rounding import percentage, round_half_up
 from hazeline.schemas import CITY_DAY_KEY, SERIES_KEY
 
+STATION_DAYS = {
+    "location_id": "bigint",
+    "parameter": "string",
+    "measurement_date": "date",
+    "sites": "bigint",
+    "sum_of_means": "double",
+    "min_value": "double",
+    "max_value": "double",
+    "reading_count": "bigint",
+    "sum_of_hours": "bigint",
+    "sum_of_latitudes": "double",
+    "latitudes": "bigint",
+    "sum_of_longitudes": "double",
+    "longitudes": "bigint",
+}
+
 
 def city_facts(staged: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per city, date and parameter. Readings of stations without a city drop out."""

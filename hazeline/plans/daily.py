@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import enum
 import itertools
 import json
 import logging
@@ -11,15 +12,26 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hazeline.plans import ingest, transform
+from hazeline.plans import incremental, ingest, transform
 from hazeline.plans.warehouse import Warehouse
 from hazeline.sources.archive import DayRange
 from hazeline.sources.folder import Folder
-from hazeline.sources.register import current_stations
 
 log = logging.getLogger(__name__)
 
 
+class Mode(enum.StrEnum):
+    """How the daily batch gets from the raw readings to the marts.
+
+    ``full`` stages all batch readings anew. ``incremental`` gives the same tables, but reads the
+    readings of changed days only. ``with-stream`` stages the consumer's readings as well.
+    """
+
+    FULL = "full"
+    INCREMENTAL = "incremental"
+    WITH_STREAM = "with-stream"
+
+
 @dataclass(frozen=True)
 class StepOutcome:
     """A step of the daily batch: ``built`` now, or ``kept`` from before the run was stopped."""
@@ -35,29 +47,31 @@ def run_daily(
     files: DataFrame,
     window: DayRange,
     ingested_at: dt.datetime | None = None,
+    mode: Mode = Mode.FULL,
 ) -> list[StepOutcome]:
     """Bring the warehouse up to date from a fetch of the register and the archive's files.
 
     Each step reads the tables stored before it, stores its own and checks it. An error ends the
-    run there. The next call for the same window resumes at that step; once a run is complete, the
-    next call starts over.
+    run there. The next call for the same window and mode resumes at that step; once a run is
+    complete, the next call starts over.
     """
-
-    def stations() -> DataFrame:
-        return current_stations(warehouse.locations.read())
+    stations = warehouse.stations
 
     def reload() -> int:
         return ingest.reload_window(warehouse, files, stations(), window, ingested_at).rows_loaded
 
+    def totals() -> DataFrame | None:
+        return incremental.current_station_days(warehouse) if mode == Mode.INCREMENTAL else None
+
     steps = {
         "locations": lambda: ingest.load_stations(warehouse, pages).stations_loaded,
         "measurements": reload,
-        "staging": lambda: transform.build_staging(warehouse, warehouse.measurements.read()),
-        "city_daily": lambda: transform.build_city_facts(warehouse, stations()),
-        "station_dim": lambda: transform.build_station_dim(warehouse, stations()),
+        "staging": lambda: _stage(warehouse, pages, mode),
+        "city_daily": lambda: transform.build_city_facts(warehouse, stations(), totals()),
+        "station_dim": lambda: transform.build_station_dim(warehouse, stations(), totals()),
     }
 
-    journal = _open_journal(warehouse, window, steps)
+    journal = _open_journal(warehouse, f"{window}/{mode}", steps)
     outcomes = []
     for step, build in steps.items():
         entry = f"{step}.json"
@@ -75,10 +89,21 @@ def run_daily(
     return outcomes
 
 
-def _open_journal(warehouse: Warehouse, window: DayRange, steps: Collection[str]) -> Folder:
-    """The folder of the window's first run that has not completed all its steps."""
+def _stage(warehouse: Warehouse, pages: DataFrame, mode: Mode) -> int:
+    if mode == Mode.INCREMENTAL:
+        return incremental.restage_changed_days(warehouse)
+    raw = warehouse.measurements.read()
+    if mode == Mode.FULL:
+        return transform.build_staging(warehouse, raw)
+    ingest.load_sensors(warehouse, pages)
+    streamed, sensors = warehouse.measurements_stream.read(), warehouse.sensors.read()
+    return transform.build_staging_with_stream(warehouse, raw, streamed, sensors).rows_staged
+
+
+def _open_journal(warehouse: Warehouse, name: str, steps: Collection[str]) -> Folder:
+    """The folder of the first run of this name that has not completed all its steps."""
     runs = (
-        Folder(warehouse.spark, f"{warehouse.root}/ops/daily_runs/{window}/{number}")
+        Folder(warehouse.spark, f"{warehouse.root}/ops/daily_runs/{name}/{number}")
         for number in itertools.count(1)
     )
     return next(run for run in runs if not all(run.has(f"{step}.json") for step in steps))

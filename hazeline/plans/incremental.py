@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from hazeline import schemas
 from hazeline.functions.clock import utc_date
 from hazeline.operators import staging
-from hazeline.operators.city_facts import city_facts
+from hazeline.operators.city_facts import city_facts, station_day_totals
 from hazeline.operators.history import merge_listing
 from hazeline.operators.keyed import replace_groups
-from hazeline.operators.station_dim import daily_activity, station_dim
+from hazeline.operators.station_dim import station_dim
 from hazeline.plans.warehouse import Warehouse
 from hazeline.session import cached
 from hazeline.sources import archive
@@ -52,7 +52,25 @@ class _Backlog:
     marks: Marks
 
 
-def refresh_staging(warehouse: Warehouse, raw: DataFrame, before: dt.datetime | None = None) -> None:
+def restage_changed_days(warehouse: Warehouse) -> int:
+    """Stage again just the days on which the raw table has gained or lost rows."""
+    rows = warehouse.staging.derive_from(warehouse.measurements, staging.stage_readings)
+    warehouse.verify("staging")
+    return rows
+
+
+def current_station_days(warehouse: Warehouse) -> DataFrame:
+    """Staging's totals per station, parameter and day, after adding up its changed days again.
+
+    Both marts follow from these totals, which are far fewer than the readings.
+    """
+    warehouse.station_days.derive_from(warehouse.staging, station_day_totals)
+    return warehouse.station_days.read()
+
+
+def refresh_staging(
+    warehouse: Warehouse, raw: DataFrame, before: dt.datetime | None = None
+) -> None:
     """Stage the rows ingested since the last refresh, and before ``before`` if that is given."""
     if backlog := _backlog(warehouse.staging, raw, before):
         arrivals = staging.as_staged(backlog.readings.withColumn("source", F.lit("batch")))
@@ -78,15 +96,12 @@ def refresh_station_dim(
 ) -> None:
     """Refresh staging, then upsert the stations that have new readings.
 
-    Only the touched days are counted again. A station's earlier days come from the table of daily
-    counts, never from its readings.
+    A station's earlier days come from the stored daily totals, never from its readings.
     """
     refresh_staging(warehouse, raw, before)
     if backlog := _backlog(warehouse.station_dim, raw, before):
-        counts = daily_activity(warehouse.staging.read(backlog.days))
-        warehouse.station_activity.replace_days(backlog.days, counts)
         touched = backlog.readings.select("location_id").distinct()
-        activity = warehouse.station_activity.read().join(touched, "location_id", "left_semi")
+        activity = current_station_days(warehouse).join(touched, "location_id", "left_semi")
         fresh = station_dim(activity, stations)
         warehouse.station_dim.update(
             lambda stored: replace_groups(stored, fresh, ["location_id"], touched),

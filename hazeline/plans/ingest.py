@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from hazeline.operators.keyed import replace_groups
 from hazeline.plans.warehouse import Warehouse
 from hazeline.session import cached
 from hazeline.sources import archive, register
@@ -48,6 +49,17 @@ def load_stations(warehouse: Warehouse, pages: DataFrame) -> StationLoad:
     return report
 
 
+def load_sensors(warehouse: Warehouse, pages: DataFrame) -> int:
+    """Bring the sensor lookup up to date from a new fetch of the register.
+
+    A sensor that is no longer listed stays, because its stored and late readings still need it.
+    """
+    with cached(register.listed_sensors(pages)) as listed:
+        rows = warehouse.sensors.update(lambda known: replace_groups(known, listed, ["sensors_id"]))
+    log.info("the lookup now holds %d sensors", rows)
+    return rows
+
+
 def adopt_raw_readings(warehouse: Warehouse, raw: DataFrame) -> int:
     """Make existing raw readings the warehouse's table, by day and clustered by parameter."""
     rows = warehouse.measurements.replace(raw)
@@ -97,6 +109,14 @@ def reload_window(
     return _load(warehouse, wanted, ingested_at, window)
 
 
+def withdraw_days(warehouse: Warehouse, days: DayRange) -> int:
+    """Take the raw readings of some UTC days out, and count them. Rows without a time stay."""
+    rows = warehouse.measurements.read(days.days()).count()
+    warehouse.measurements.delete_days(days.days())
+    log.info("%d raw readings of %s withdrawn", rows, days)
+    return rows
+
+
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame, load_no: int = 0) -> int:
     """Store the rejected ones among parsed ``lines``. Load 0 is a trial that loads nothing."""
     rejected = archive.rejected_lines(lines).withColumn("load_no", F.lit(load_no))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hazeline.operators.city_facts import city_facts
+from hazeline.operators.city_facts import facts_from_totals, station_day_totals
 from hazeline.operators.series import hourly_wide
 from hazeline.operators.staging import stage_readings, streamed_as_raw
 from hazeline.operators.station_dim import daily_activity, station_dim
@@ -42,15 +42,22 @@ def build_staging_with_stream(
     return report
 
 
-def build_city_facts(warehouse: Warehouse, stations: DataFrame) -> int:
-    """Build the city facts from the stored staging table."""
-    return _rebuild(warehouse, "city_daily", city_facts(warehouse.staging.read(), stations))
+def build_city_facts(
+    warehouse: Warehouse, stations: DataFrame, station_days: DataFrame | None = None
+) -> int:
+    """Build the city facts from the stored staging table, or from its ``station_days`` if given."""
+    if station_days is None:
+        station_days = station_day_totals(warehouse.staging.read())
+    return _rebuild(warehouse, "city_daily", facts_from_totals(station_days, stations))
 
 
-def build_station_dim(warehouse: Warehouse, stations: DataFrame) -> int:
-    """Build the station dimension from the stored staging table."""
-    activity = daily_activity(warehouse.staging.read())
-    return _rebuild(warehouse, "station_dim", station_dim(activity, stations))
+def build_station_dim(
+    warehouse: Warehouse, stations: DataFrame, station_days: DataFrame | None = None
+) -> int:
+    """Build the dimension from the stored staging table, or from its ``station_days`` if given."""
+    if station_days is None:
+        station_days = daily_activity(warehouse.staging.read())
+    return _rebuild(warehouse, "station_dim", station_dim(station_days, stations))
 
 
 def build_station_hourly(warehouse: Warehouse, staged: DataFrame) -> int:

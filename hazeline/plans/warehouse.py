@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline import schemas
 from hazeline.operators import quality
+from hazeline.operators.city_facts import STATION_DAYS
 from hazeline.operators.history import STATION_HISTORY
 from hazeline.operators.quality import accepted_values, non_negative, not_null, positive, unique
 from hazeline.operators.series import HOURLY_WIDE
 from hazeline.operators.staging import PROVENANCE
 from hazeline.operators.station_dim import RELIABILITY_TIERS
 from hazeline.session import apply_defaults, new_run_folder
-from hazeline.sources.register import LISTING_ORDER
+from hazeline.sources.register import LISTING_ORDER, current_stations
 from hazeline.sources.table import Layout, Table
 
 CHECKS = {
@@ -54,15 +55,7 @@ _STAGING = Layout(
     schemas.STAGING | PROVENANCE, "measurement_date", cluster_by=("parameter", "location_id")
 )
 
-_STATION_ACTIVITY = Layout(
-    {
-        "location_id": "bigint",
-        "parameter": "string",
-        "measurement_date": "date",
-        "reading_count": "bigint",
-    },
-    "measurement_date",
-)
+_STATION_DAYS = Layout(STATION_DAYS, "measurement_date", cluster_by=("location_id",))
 
 _CITY_DAILY = Layout(schemas.CITY_FACTS, "measurement_date", cluster_by=("parameter", "city"))
 
@@ -105,10 +98,11 @@ class Warehouse:
         self.strict = strict
 
         self.locations = self.table("raw/locations", _LOCATIONS)
+        self.sensors = self.table("raw/sensors", Layout(schemas.SENSORS))
         self.measurements = self.table("raw/measurements", _MEASUREMENTS)
         self.measurements_stream = self.table("raw/measurements_stream", _MEASUREMENTS_STREAM)
         self.staging = self.table("staging/measurements", _STAGING)
-        self.station_activity = self.table("staging/station_activity", _STATION_ACTIVITY)
+        self.station_days = self.table("staging/station_days", _STATION_DAYS)
         self.city_daily = self.table("marts/city_daily", _CITY_DAILY)
         self.station_dim = self.table("marts/station_dim", Layout(schemas.STATION_DIM))
         self.station_hourly = self.table("marts/station_hourly", _STATION_HOURLY)
@@ -136,6 +130,10 @@ class Warehouse:
         """The table at ``name`` below the root."""
         return Table(self.spark, f"{self.root}/{name}", layout)
 
+    def stations(self) -> DataFrame:
+        """The stored register with one row per station."""
+        return current_stations(self.locations.read())
+
     def stream_checkpoint(self, job: str) -> str:
         """Where a streaming job records its progress."""
         return f"{self.root}/checkpoints/{job}"

@@ -6,11 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.operators.staging import staged_keys
 from hazeline.plans import ingest
 from hazeline.plans.warehouse import Warehouse
 from hazeline.queries.batch import daily_run
-from hazeline.queries.common import END_DATE, Views
+from hazeline.queries.common import END_DATE, open_layers
 from hazeline.reports import changes, content_audits, load_audits
 from hazeline.sources import archive
 from hazeline.sources.landing import Landing
@@ -37,19 +36,19 @@ def archive_load_report(
 
 def staging_row_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each station's raw rows."""
-    landing = Landing(spark, folder)
-    return load_audits.staging_funnel(landing.raw_readings(), landing.stations())
+    layers = open_layers(spark, folder)
+    return load_audits.staging_funnel(layers.raw_readings(), layers.stations())
 
 
 def batch_stream_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where the live feed and the batch load disagree, per station and day."""
-    landing = Landing(spark, folder)
-    return load_audits.reconcile_stream(landing.raw_readings(), landing.stream_readings())
+    layers = open_layers(spark, folder)
+    return load_audits.reconcile_stream(layers.raw_readings(), layers.stream_readings())
 
 
 def load_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How many days readings take to arrive."""
-    return load_audits.load_delays(Landing(spark, folder).raw_readings())
+    return load_audits.load_delays(open_layers(spark, folder).raw_readings())
 
 
 def topic_partition_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,31 +58,30 @@ def topic_partition_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated numbers of active stations and sensors per day and trailing week."""
-    return load_audits.active_sensors(Landing(spark, folder).raw_readings())
+    return load_audits.active_sensors(open_layers(spark, folder).raw_readings())
 
 
 def city_day_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """The published city-day figures that the daily run adds, removes or changes."""
-    return changes.restatements(Views(spark, folder).city_facts(), daily_run(spark, folder))
+    return changes.restatements(open_layers(spark, folder).city_facts(), daily_run(spark, folder))
 
 
 def conflicting_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings whose copies disagree, so that staging's choice matters."""
-    return content_audits.conflicting_readings(Landing(spark, folder).raw_readings())
+    return content_audits.conflicting_readings(open_layers(spark, folder).raw_readings())
 
 
 def unit_conversion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which parameters and units are converted, and which reach the marts in another unit."""
-    return content_audits.unit_conversions(Views(spark, folder).staging())
+    return content_audits.unit_conversions(open_layers(spark, folder).staging())
 
 
 def station_registry_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Silent sensors, undeclared parameters and unlisted stations."""
-    landing = Landing(spark, folder)
-    readings = staged_keys(landing.raw_readings())
-    return content_audits.register_against_readings(readings, landing.stations())
+    layers = open_layers(spark, folder)
+    return content_audits.register_against_readings(layers.staged_keys(), layers.stations())
 
 
 def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Cities that the register spells in several ways."""
-    return content_audits.city_name_variants(Landing(spark, folder).stations())
+    return content_audits.city_name_variants(open_layers(spark, folder).stations())

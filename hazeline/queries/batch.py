@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline import schemas
 from hazeline.operators.quality import report_failures
-from hazeline.plans import ingest, transform
-from hazeline.plans.daily import run_daily
+from hazeline.plans import incremental, ingest, transform
+from hazeline.plans.daily import Mode, run_daily
 from hazeline.plans.warehouse import Warehouse, check_assets
-from hazeline.queries.common import END_DATE, RUN_TIME, Views
+from hazeline.queries.common import END_DATE, RUN_TIME, open_layers
 from hazeline.session import checkpoint
 from hazeline.sources.archive import DEFAULT_LOOKBACK_DAYS, DayRange
 from hazeline.sources.landing import Landing
@@ -24,6 +24,14 @@ def load_stations(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.locations.read().select(*schemas.STATIONS)
 
 
+def load_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the sensor lookup, which streamed readings need, up to date from the same pages."""
+    landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
+    warehouse.sensors.replace(landing.sensors())
+    ingest.load_sensors(warehouse, landing.station_pages())
+    return warehouse.sensors.read()
+
+
 def backfill_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Load the known stations' whole CSV archive into an empty raw readings table."""
     landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
@@ -80,14 +88,14 @@ def build_station_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_quality_checks(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Count the violations of every declared check; with ``strict``, raise if there are any."""
-    views = Views(spark, folder)
+    layers = open_layers(spark, folder)
     results = check_assets(
         {
-            "locations": views.stations(),
-            "measurements": views.raw_readings(),
-            "staging": views.staging(),
-            "city_daily": views.city_facts(),
-            "station_dim": views.station_dim(),
+            "locations": layers.stations(),
+            "measurements": layers.raw_readings(),
+            "staging": layers.staging(),
+            "city_daily": layers.city_facts(),
+            "station_dim": layers.station_dim(),
         }
     )
     if strict:
@@ -103,6 +111,7 @@ def daily_run(
     end_date: dt.date = END_DATE,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     run_time: dt.datetime = RUN_TIME,
+    mode: Mode = Mode.FULL,
 ) -> DataFrame:
     """Run or resume the daily batch in the warehouse at ``output``, and return the city facts.
 
@@ -113,5 +122,21 @@ def daily_run(
     if not warehouse.measurements.exists():
         ingest.adopt_raw_readings(warehouse, landing.raw_readings())
     window = DayRange.looking_back(end_date, lookback_days)
-    run_daily(warehouse, landing.station_pages(), landing.archive_files(), window, run_time)
+    run_daily(warehouse, landing.station_pages(), landing.archive_files(), window, run_time, mode)
     return warehouse.city_daily.read()
+
+
+def daily_run_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily batch on top of last night's staging, reading only the days that it reloads."""
+    warehouse = Warehouse.scratch(spark)
+    ingest.adopt_raw_readings(warehouse, Landing(spark, folder).raw_readings())
+    incremental.restage_changed_days(warehouse)
+    return daily_run(spark, folder, warehouse.root, mode=Mode.INCREMENTAL)
+
+
+def daily_run_with_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily batch with the consumer's readings staged too, so that they reach the marts."""
+    landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
+    warehouse.sensors.replace(landing.sensors())
+    ingest.adopt_stream_readings(warehouse, landing.stream_readings())
+    return daily_run(spark, folder, warehouse.root, mode=Mode.WITH_STREAM)

@@ -1,15 +1,17 @@
-"""Staging and the marts as unstored views of a landing folder, and the runs' default dates."""
+"""The layers that reports read, from a warehouse or a landing folder, and the default dates."""
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators.city_facts import city_facts
 from hazeline.operators.staging import stage_readings, staged_keys
 from hazeline.operators.station_dim import daily_activity, station_dim
+from hazeline.plans.warehouse import Warehouse
 from hazeline.sources.landing import Landing
 
 # The register was last loaded on the 15th. Tonight's run, on the 17th, reloads up to the 16th.
@@ -18,20 +20,49 @@ END_DATE = dt.date(2025, 3, 16)
 RUN_TIME = dt.datetime(2025, 3, 17, 12, tzinfo=dt.UTC)
 
 
-class Views(Landing):
-    """A landing folder with the layers above it, planned together with whatever reads them.
+class StoredLayers:
+    """The layers as a warehouse has stored them."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse = warehouse
+        self.stations = warehouse.stations
+        self.raw_readings = warehouse.measurements.read
+        self.stream_readings = warehouse.measurements_stream.read
+        self.staging = warehouse.staging.read
+        self.staged_keys = warehouse.staging.read
+        self.city_facts = warehouse.city_daily.read
+        self.station_dim = warehouse.station_dim.read
+
+
+class LandedLayers(Landing):
+    """The layers as views of a landing folder, planned together with whatever reads them.
 
     A report on one parameter thus stages only that parameter's readings.
     """
 
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """A new warehouse for whatever a run has to store."""
+        return Warehouse.scratch(self.spark)
+
     def staging(self) -> DataFrame:
         """The staged readings, less the station's name: no report needs it, and it is wide."""
         return stage_readings(self.raw_readings().withColumn("location", F.lit(None)))
 
+    def staged_keys(self) -> DataFrame:
+        """Key and date of the staged readings, for reports that only count them."""
+        return staged_keys(self.raw_readings())
+
     def city_facts(self) -> DataFrame:
         """The city facts."""
         return city_facts(self.staging(), self.stations())
 
     def station_dim(self) -> DataFrame:
         """The station dimension."""
-        return station_dim(daily_activity(staged_keys(self.raw_readings())), self.stations())
+        return station_dim(daily_activity(self.staged_keys()), self.stations())
+
+
+def open_layers(spark: SparkSession, folder: str) -> StoredLayers | LandedLayers:
+    """The layers of ``folder``, which is a warehouse's root or else a landing folder."""
+    warehouse = Warehouse(spark, folder)
+    return StoredLayers(warehouse) if warehouse.locations.exists() else LandedLayers(spark, folder)

@@ -4,31 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.queries.common import Views
+from hazeline.queries.common import open_layers
 from hazeline.reports import maps
 
 
 def nearest_city_for_stations(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested city for each station that has none."""
-    return maps.nearest_cities(Views(spark, folder).stations())
+    return maps.nearest_cities(open_layers(spark, folder).stations())
 
 
 def pollution_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Daily PM2.5 per map cell, covering mobile stations and those without a city."""
-    return maps.pollution_grid(Views(spark, folder).staging())
+    return maps.pollution_grid(open_layers(spark, folder).staging())
 
 
 def interpolated_pollution_surface(spark: SparkSession, folder: str) -> DataFrame:
     """Daily PM2.5 estimated between the stations, for a continuous map."""
-    views = Views(spark, folder)
-    return maps.pollution_surface(views.staging(), views.stations())
+    layers = open_layers(spark, folder)
+    return maps.pollution_surface(layers.staging(), layers.stations())
 
 
 def station_metro_areas(spark: SparkSession, folder: str) -> DataFrame:
     """The stations grouped into contiguous urban areas."""
-    return maps.metro_areas(Views(spark, folder).stations())
+    return maps.metro_areas(open_layers(spark, folder).stations())
 
 
 def regional_smog_events(spark: SparkSession, folder: str) -> DataFrame:
     """Unhealthy city-days that touch in space or time, joined into regional events."""
-    return maps.smog_events(Views(spark, folder).city_facts())
+    return maps.smog_events(open_layers(spark, folder).city_facts())

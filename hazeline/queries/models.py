@@ -7,8 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.models import calibration, drift, expected_levels, imputation, next_day, profiles
-from hazeline.plans.warehouse import Warehouse
-from hazeline.queries.common import Views
+from hazeline.queries.common import open_layers
 
 # Models learn from the days before this one and are judged on the rest.
 TRAINING_CUTOFF = dt.date(2025, 3, 5)
@@ -18,46 +17,46 @@ def forecast_city_pm25(
     spark: SparkSession, folder: str, cutoff: dt.date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Each city's PM2.5 as forecast the day before."""
-    facts = Views(spark, folder).city_facts()
-    return next_day.forecast_pm25(Warehouse.scratch(spark), facts, cutoff)
+    layers = open_layers(spark, folder)
+    return next_day.forecast_pm25(layers.warehouse, layers.city_facts(), cutoff)
 
 
 def predict_next_day_exceedance(
     spark: SparkSession, folder: str, cutoff: dt.date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The chance, as of the day before, that a city exceeds a pollutant's guideline."""
-    facts = Views(spark, folder).city_facts()
-    return next_day.predict_exceedance(Warehouse.scratch(spark), facts, cutoff)
+    layers = open_layers(spark, folder)
+    return next_day.predict_exceedance(layers.warehouse, layers.city_facts(), cutoff)
 
 
 def calibrate_low_cost_sensors(
     spark: SparkSession, folder: str, cutoff: dt.date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The hourly PM2.5 of low-cost devices, corrected towards the monitors beside them."""
-    views, warehouse = Views(spark, folder), Warehouse.scratch(spark)
+    layers = open_layers(spark, folder)
     midnight = dt.datetime.combine(cutoff, dt.time(), dt.UTC)
-    return calibration.calibrate(warehouse, views.staging(), views.stations(), midnight)
+    return calibration.calibrate(layers.warehouse, layers.staging(), layers.stations(), midnight)
 
 
 def cluster_station_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The stations grouped by the shape of their PM2.5 day."""
-    views = Views(spark, folder)
-    return profiles.cluster_stations(Warehouse.scratch(spark), views.staging(), views.stations())
+    layers = open_layers(spark, folder)
+    return profiles.cluster_stations(layers.warehouse, layers.staging(), layers.stations())
 
 
 def station_expected_levels(spark: SparkSession, folder: str) -> DataFrame:
     """How far each station's daily PM2.5 departs from its own level and its city's day."""
-    views = Views(spark, folder)
-    return expected_levels.departures(views.staging(), views.stations())
+    layers = open_layers(spark, folder)
+    return expected_levels.departures(layers.staging(), layers.stations())
 
 
 def detect_sensor_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Which sensors drift away from their neighbours, and since when."""
-    views = Views(spark, folder)
-    return drift.sensor_drift(views.staging(), views.stations())
+    layers = open_layers(spark, folder)
+    return drift.sensor_drift(layers.staging(), layers.stations())
 
 
 def impute_long_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates for the hours lost in outages of a day or more."""
-    views = Views(spark, folder)
-    return imputation.impute_outages(views.staging(), views.stations())
+    layers = open_layers(spark, folder)
+    return imputation.impute_outages(layers.staging(), layers.stations())

@@ -6,8 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.plans.warehouse import Warehouse
-from hazeline.queries.common import Views
+from hazeline.queries.common import open_layers
 from hazeline.reports import analyst, dashboard
 from hazeline.reports.dashboard import Selection
 from hazeline.session import checkpoint
@@ -35,9 +34,11 @@ ORDER BY exceeding_days DESC, city
 def dashboard_slice(
     spark: SparkSession, folder: str, selection: Selection = FIRST_HALF_OF_MARCH
 ) -> DataFrame:
-    """Store the city facts, and fetch one parameter and date range from the stored table."""
-    table = Warehouse.scratch(spark).city_daily
-    table.replace(Views(spark, folder).city_facts())
+    """One parameter and date range of the stored city facts, which are built first if absent."""
+    layers = open_layers(spark, folder)
+    table = layers.warehouse.city_daily
+    if not table.exists():
+        table.replace(layers.city_facts())
     return selection.of(table.read())
 
 
@@ -45,15 +46,15 @@ def kpi_scorecard(
     spark: SparkSession, folder: str, selection: Selection = Selection()
 ) -> DataFrame:
     """Stations, cities and the share of city-days above the guideline."""
-    views = Views(spark, folder)
-    return dashboard.kpi_scorecard(views.city_facts(), views.station_dim(), selection)
+    layers = open_layers(spark, folder)
+    return dashboard.kpi_scorecard(layers.city_facts(), layers.station_dim(), selection)
 
 
 def pollution_map(
     spark: SparkSession, folder: str, selection: Selection = Selection()
 ) -> DataFrame:
     """Each city's position and mean level."""
-    return dashboard.pollution_map(Views(spark, folder).city_facts(), selection)
+    return dashboard.pollution_map(open_layers(spark, folder).city_facts(), selection)
 
 
 def worst_cities(
@@ -63,7 +64,7 @@ def worst_cities(
     count: int = dashboard.TOP_CITIES,
 ) -> DataFrame:
     """The most polluted cities."""
-    return dashboard.worst_cities(Views(spark, folder).city_facts(), selection, count)
+    return dashboard.worst_cities(open_layers(spark, folder).city_facts(), selection, count)
 
 
 def top_cities_daily_trend(
@@ -73,23 +74,23 @@ def top_cities_daily_trend(
     count: int = dashboard.TOP_CITIES,
 ) -> DataFrame:
     """The daily levels of the most polluted cities."""
-    facts = checkpoint(selection.of(Views(spark, folder).city_facts()))
+    facts = checkpoint(selection.of(open_layers(spark, folder).city_facts()))
     return dashboard.daily_trend(facts, selection, count)
 
 
 def parameter_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The dates, cities and city-days that the facts cover for each parameter."""
-    return analyst.parameter_coverage(Views(spark, folder).city_facts())
+    return analyst.parameter_coverage(open_layers(spark, folder).city_facts())
 
 
 def guideline_exceedance_share(spark: SparkSession, folder: str) -> DataFrame:
     """The share of city-days above each pollutant's guideline."""
-    return analyst.exceedance_share(Views(spark, folder).city_facts())
+    return analyst.exceedance_share(open_layers(spark, folder).city_facts())
 
 
 def reliability_tier_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How the stations split across the reliability tiers."""
-    return analyst.tier_counts(Views(spark, folder).station_dim())
+    return analyst.tier_counts(open_layers(spark, folder).station_dim())
 
 
 def compare_two_cities(
@@ -100,22 +101,22 @@ def compare_two_cities(
     selection: Selection = Selection(),
 ) -> DataFrame:
     """Two cities side by side, day by day."""
-    return analyst.compare_cities(Views(spark, folder).city_facts(), city_a, city_b, selection)
+    return analyst.compare_cities(open_layers(spark, folder).city_facts(), city_a, city_b, selection)
 
 
 def city_category_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's days by index category."""
-    return analyst.category_breakdown(Views(spark, folder).city_facts())
+    return analyst.category_breakdown(open_layers(spark, folder).city_facts())
 
 
 def highest_mean_city(spark: SparkSession, folder: str) -> DataFrame:
     """For each parameter, the city with the highest mean."""
-    return analyst.highest_mean_city(Views(spark, folder).city_facts())
+    return analyst.highest_mean_city(open_layers(spark, folder).city_facts())
 
 
 def analyst_adhoc_query(
     spark: SparkSession, folder: str, question: str = MONITORING_BY_CITY_SQL
 ) -> DataFrame:
     """Answer any read-only SQL question over ``fct_city_daily_aqi`` and ``dim_stations``."""
-    views = Views(spark, folder)
-    return analyst.ask(question, views.city_facts(), views.station_dim())
+    layers = open_layers(spark, folder)
+    return analyst.ask(question, layers.city_facts(), layers.station_dim())

@@ -1,6 +1,4 @@
-SELECT *
-FROM raw_measurements
-WHERE datetime IS NULL OR datetime::DATE NOT BETWEEN '2025-03-09' AND '2025-03-16'
+SELECT * FROM {{withdraw_raw_days}}
 UNION ALL
 SELECT * EXCLUDE (file_path, line_no, line_text, reason), TIMESTAMPTZ '2025-03-17 12:00:00Z'
 FROM {{archive_lines}}

@@ -1,17 +1,4 @@
 -- The station objects on the register's pages, flattened, with their place in the listing.
-WITH pages AS (
-    SELECT page_no, CASE WHEN json_valid(body) THEN body::JSON END AS page FROM station_pages
-), lists AS (
-    SELECT page_no, json_extract(page, '$.results[*]') AS entries
-    FROM pages
-    WHERE json_type(page, '$.results') = 'ARRAY'
-), entries AS (
-    SELECT page_no, unnest(entries) AS e, generate_subscripts(entries, 1) AS entry_no FROM lists
-), stations AS (
-    SELECT *, if(json_type(e, '$.sensors') = 'ARRAY', json_extract(e, '$.sensors[*]'), []) AS devices
-    FROM entries
-    WHERE json_type(e) = 'OBJECT'
-)
 SELECT
     CASE WHEN json_type(e, '$.id') LIKE '%BIGINT' THEN TRY_CAST(e ->> 'id' AS BIGINT) END
         AS location_id,
@@ -31,4 +18,4 @@ SELECT
     len(devices) AS sensor_count,
     page_no,
     entry_no
-FROM stations
+FROM {{station_objects}}

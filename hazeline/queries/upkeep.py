@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from hazeline import schemas
 from hazeline.plans import incremental, ingest, transform
 from hazeline.plans.warehouse import Warehouse
-from hazeline.queries.common import PREVIOUS_LISTING_DATE, RUN_TIME
+from hazeline.queries.common import END_DATE, PREVIOUS_LISTING_DATE, RUN_TIME
 from hazeline.reports import changes, load_audits
 from hazeline.sources import register
+from hazeline.sources.archive import DayRange
 from hazeline.sources.landing import Landing
 
 # The refreshes start from tables that hold what was ingested before this time.
@@ -26,6 +27,16 @@ def partition_raw_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return load_audits.raw_table_contents(warehouse.measurements.read())
 
 
+def withdraw_raw_days(
+    spark: SparkSession, folder: str, days: DayRange = DayRange.looking_back(END_DATE)
+) -> DataFrame:
+    """Take a range of days out of the raw readings, as after a bad load, and return the rest."""
+    warehouse = Warehouse.scratch(spark)
+    ingest.adopt_raw_readings(warehouse, Landing(spark, folder).raw_readings())
+    ingest.withdraw_days(warehouse, days)
+    return warehouse.measurements.read().select(*schemas.RAW_READINGS)
+
+
 def compact_stream_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the stream table without the rows that were stored more than once."""
     warehouse = Warehouse.scratch(spark)

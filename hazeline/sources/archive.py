@@ -43,19 +43,26 @@ class DayRange:
         """``end`` and the ``lookback_days`` before it, so a lookback of 7 spans eight days."""
         return cls(end - dt.timedelta(days=lookback_days), end)
 
+    @classmethod
+    def parse(cls, spelling: str) -> DayRange:
+        """The range written as in ``2025-03-01..2025-03-07``."""
+        first, last = spelling.split("..")
+        return cls(dt.date.fromisoformat(first), dt.date.fromisoformat(last))
+
     def days(self) -> list[dt.date]:
         """Every day of the range, in order."""
         return [self.first + dt.timedelta(days=n) for n in range((self.last - self.first).days + 1)]
 
 
-def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_archive_folder(spark: SparkSession, root: str, days: DayRange | None = None) -> DataFrame:
     """The gzipped files under ``root``; one that isn't whole UTF-8 gzip has a null body.
 
-    Filters on ``file_path`` are applied to the listing, so the other files are never opened.
+    With ``days``, the files of other days are dropped from the listing and never opened.
     """
+    stamps = ",".join(f"{day:%Y%m%d}" for day in days.days()) if days else "*"
     options = {
         "recursiveFileLookup": "true",
-        "pathGlobFilter": "*.csv.gz",
+        "pathGlobFilter": f"*{{{stamps}}}.csv.gz",
         "ignoreCorruptFiles": "true",
         "ignoreMissingFiles": "true",
     }

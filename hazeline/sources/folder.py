@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,8 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
@@ -43,5 +43,13 @@ class Folder:
             stream.close()
         return not self.has(name) and self._files.rename(draft, self._child(name))
 
+    @cached_property
+    def _hadoop_path(self) -> JavaClass:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._hadoop_path(self.path).getFileSystem(self._spark._jsc.hadoopConfiguration())
+
     def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -45,8 +45,11 @@ def with_json_object(rows: DataFrame, name: str, text: Column, members: Columns)
     return parsed_once(parsed.withColumn(name, F.when(is_whole, F.get(elements, 0))), name)
 
 
-def with_results(responses: DataFrame) -> DataFrame:
-    """Add ``results``, the result list in an API response's ``body``; null if it has none."""
+def with_results(responses: DataFrame, element: str = "variant") -> DataFrame:
+    """Add ``results``, the result list in an API response's ``body``; null if it has none.
+
+    Its elements get the type ``element``. Whatever part of one doesn't have that shape is null.
+    """
     parsed = with_json(responses, "results", F.col("body"))
-    results = variant.as_list(variant.member(F.col("results"), "results"))
+    results = F.try_variant_get("results", "$.results", f"array<{element}>")
     return parsed.withColumn("results", results)

@@ -7,13 +7,26 @@ from pyspark.sql import functions as F
 
 from hazeline import schemas
 from hazeline.functions import variant
-from hazeline.functions.variant import member
 from hazeline.operators.keyed import keep_first
 from hazeline.sources.parsing import with_results
 
 # Where an entry stood in the fetch: its page, and its place in that page's list from 1.
 LISTING_ORDER = {"page_no": "bigint", "entry_no": "int"}
 
+# One station on a page. The leaves are VARIANT, so that their JSON types can be checked.
+ENTRY_SCHEMA = """struct<
+    id: variant,
+    name: variant,
+    locality: variant,
+    timezone: variant,
+    isMobile: variant,
+    isMonitor: variant,
+    coordinates: struct<latitude: variant, longitude: variant>,
+    sensors: array<struct<id: variant, parameter: struct<name: variant, units: variant>>>
+>"""
+
+_SENSOR_ORDER = (*LISTING_ORDER, "sensor_no")
+
 
 def read_page_folder(spark: SparkSession, path: str) -> DataFrame:
     """Pages saved as one JSON file each, numbered in their names as in ``page-12.json``."""
@@ -27,27 +40,42 @@ def station_entries(pages: DataFrame) -> DataFrame:
 
     Repeated stations and entries without an id stay, so that the table's checks can report them.
     """
-    listed = with_results(pages).select(
-        "page_no", F.posexplode_outer("results").alias("position", "entry")
-    )
     entry = F.col("entry")
-    sensors = F.coalesce(variant.as_list(member(entry, "sensors")), F.array())
-    return listed.where(variant.is_object(entry)).select(
-        variant.as_integer(member(entry, "id")).alias("location_id"),
-        variant.as_text(member(entry, "name")).alias("name"),
-        variant.as_text(member(entry, "locality")).alias("locality"),
-        variant.as_text(member(entry, "timezone")).alias("timezone"),
-        _flag(member(entry, "isMobile")).alias("is_mobile"),
-        _flag(member(entry, "isMonitor")).alias("is_monitor"),
-        variant.as_number(member(entry, "coordinates.latitude")).alias("latitude"),
-        variant.as_number(member(entry, "coordinates.longitude")).alias("longitude"),
+    sensors = F.coalesce(entry["sensors"], F.array())
+    return _entries(pages).select(
+        variant.as_integer(entry["id"]).alias("location_id"),
+        variant.as_text(entry["name"]).alias("name"),
+        variant.as_text(entry["locality"]).alias("locality"),
+        variant.as_text(entry["timezone"]).alias("timezone"),
+        _flag(entry["isMobile"]).alias("is_mobile"),
+        _flag(entry["isMonitor"]).alias("is_monitor"),
+        variant.as_number(entry["coordinates"]["latitude"]).alias("latitude"),
+        variant.as_number(entry["coordinates"]["longitude"]).alias("longitude"),
         _parameter_list(sensors).alias("parameters"),
         F.size(sensors).cast("bigint").alias("sensor_count"),
-        "page_no",
-        (F.col("position") + 1).alias("entry_no"),
+        *LISTING_ORDER,
     )
 
 
+def listed_sensors(pages: DataFrame) -> DataFrame:
+    """One row per sensor that has an id and a station: what its last mention says it measures."""
+    mentions = _entries(pages).select(
+        variant.as_integer(F.col("entry.id")).alias("location_id"),
+        *LISTING_ORDER,
+        F.posexplode("entry.sensors").alias("sensor_no", "sensor"),
+    )
+    described = mentions.select(
+        variant.as_integer(F.col("sensor.id")).alias("sensors_id"),
+        "location_id",
+        variant.as_text(F.col("sensor.parameter.name")).alias("parameter"),
+        variant.as_text(F.col("sensor.parameter.units")).alias("units"),
+        *_SENSOR_ORDER,
+    )
+    identified = described.dropna(subset=["sensors_id", "location_id"])
+    last_listed = [F.desc(name) for name in _SENSOR_ORDER]
+    return keep_first(identified, ["sensors_id"], last_listed).select(*schemas.SENSORS)
+
+
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages that are not a JSON object with a list of results."""
     return with_results(pages).where(F.col("results").isNull()).select(*schemas.STATION_PAGES)
@@ -65,6 +93,12 @@ def fixed_stations(stations: DataFrame) -> DataFrame:
     return stations.where(~F.col("is_mobile").eqNullSafe(True))
 
 
+def _entries(pages: DataFrame) -> DataFrame:
+    elements = F.posexplode_outer("results").alias("position", "entry")
+    listed = with_results(pages, ENTRY_SCHEMA).select("page_no", elements)
+    return listed.where(F.isnotnull("entry")).withColumn("entry_no", F.col("position") + 1)
+
+
 def _flag(value: Column) -> Column:
     """An absent flag is false, while an explicit null stays unknown."""
     return F.when(value.isNull(), False).otherwise(variant.as_boolean(value))
@@ -74,7 +108,7 @@ def _parameter_list(sensors: Column) -> Column:
     """JSON text like ``["pm25", "o3"]``, with one element per sensor."""
 
     def name_as_json(sensor: Column) -> Column:
-        name = variant.as_text(member(sensor, "parameter.name"))
+        name = variant.as_text(sensor["parameter"]["name"])
         return F.coalesce(F.to_json(name.cast("variant")), F.lit("null"))
 
     return F.concat(F.lit("["), F.array_join(F.transform(sensors, name_as_json), ", "), F.lit("]"))

@@ -33,6 +33,7 @@ Marks = Mapping[str, str | int]
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _ROWS_APPENDED = "rows_appended"
+_SOURCE_VERSION = "source_version"
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -145,6 +146,25 @@ class Table:
         self._exchange(current, current.on_days(days) | current.labelled(label), added, marks)
         return count
 
+    def delete_days(self, days: Iterable[Day]) -> None:
+        """Empty ``days``."""
+        current = self._current()
+        self._exchange(current, current.on_days(days), [], None)
+
+    def derive_from(self, source: Table, derive: Callable[[DataFrame], DataFrame]) -> int:
+        """Become ``derive`` of ``source``, where each day here depends only on that day there.
+
+        Only the days that have changed in ``source`` since the last call are computed again.
+        """
+        now, last_seen = source._current(), self.mark(_SOURCE_VERSION)
+        marks = {_SOURCE_VERSION: now.number}
+        if last_seen is None:
+            return self.replace(derive(source._scan(now.parts)), marks)
+        days = {part.day for part in set(now.parts) ^ set(source._load(last_seen).parts)}
+        if not days:
+            return 0
+        return self.replace_days(days, derive(source._scan(now.on_days(days))), marks)
+
     def update(
         self,
         change: Callable[[DataFrame], DataFrame],

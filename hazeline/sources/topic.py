@@ -16,6 +16,8 @@ from hazeline import schemas
 
 TOPIC_PARTITIONS = 3
 
+_KAFKA_SCHEME = "kafka://"
+
 # Kafka's column names, and ours.
 _KAFKA_COLUMNS = {
     "partition": "msg_partition",
@@ -91,3 +93,13 @@ class KafkaTopic:
 
 
 Topic = FolderTopic | KafkaTopic
+
+
+def open_topic(address: str) -> Topic:
+    """The topic at ``kafka://host:port,host:port/name``, or else in the folder of that path."""
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderTopic(address)
+    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not (servers and name):
+        raise ValueError(f"expected {_KAFKA_SCHEME}SERVERS/NAME, not {address}")
+    return KafkaTopic(servers, name)

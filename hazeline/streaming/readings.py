@@ -111,12 +111,15 @@ def upsert_staged(batch: Batch, staging: Table) -> list[Day]:
     """Merge a batch of :func:`staged_stream` into its days, and return those.
 
     The newest message wins, and any message beats a reading from the batch load. Staging keeps the
-    message's place with the reading, so the order of arrival doesn't matter.
+    message's place with the reading, so the order of arrival doesn't matter. Only the stored rows
+    whose keys are in the batch are compared; the rest of a day passes through.
     """
-    days, newest_first = staging.days_of(batch.rows), [F.desc_nulls_last("message")]
+    days, keys = staging.days_of(batch.rows), batch.rows.select(*READING_KEY).distinct()
 
     def merge(stored: DataFrame) -> DataFrame:
-        return keep_first(stored.unionByName(batch.rows), READING_KEY, newest_first)
+        versions = stored.join(keys, READING_KEY, "left_semi").unionByName(batch.rows)
+        newest = keep_first(versions, READING_KEY, [F.desc_nulls_last("message")])
+        return replace_groups(stored, newest, READING_KEY, keys)
 
     batch.update(staging, merge, days)
     return days
