@@ -138,7 +138,7 @@ def follow(
     """Keep one of the live tables current from the topic."""
     if not warehouse.sensors.exists():
         raise SystemExit("the warehouse has no sensor lookup yet; run the command 'stations' first")
-    lookups = warehouse.sensors.read(), warehouse.stations()
+    lookups = warehouse.sensors.read, warehouse.stations
     feed = Feed(warehouse, open_topic(topic), *lookups, Pacing(batch_size, flush_seconds))
     _wait(LIVE_TABLES[table](feed).query)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.clock import HOURS_PER_DAY
 from hazeline.models.neighbours import neighbourhoods
-from hazeline.operators.keyed import keep_first
+from hazeline.operators.keyed import keep_highest
 from hazeline.operators.series import hourly_means
 from hazeline.session import checkpoint
 
@@ -129,4 +129,4 @@ def _best_bends(residuals: DataFrame, rule: DriftRule) -> DataFrame:
         }
     )
     candidates = fits.where((days >= rule.min_days) & (after >= rule.min_drift_days))
-    return keep_first(candidates, _SENSOR, [F.desc("bend_gain"), "day"])
+    return keep_highest(candidates, _SENSOR, ["bend_gain", -F.col("day")])

@@ -4,20 +4,29 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key in the given order; null is a key value like any other.
+def keep_lowest(rows: DataFrame, key: Sequence[str], rank: Sequence[Column | str]) -> DataFrame:
+    """The row of each key that is lowest in ``rank``, where null comes before any value.
 
-    Spark already cuts every key to one row on the map side, so a key with a vast number of copies
-    sends one row per task into the shuffle.
+    This is an aggregate, so each task cuts a key to one row before the shuffle, however many
+    copies the key has. Null is a key value like any other.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return _keep_extreme(F.min, rows, key, rank)
+
+
+def keep_highest(rows: DataFrame, key: Sequence[str], rank: Sequence[Column | str]) -> DataFrame:
+    """The row of each key that is highest in ``rank``; see :func:`keep_lowest`."""
+    return _keep_extreme(F.max, rows, key, rank)
+
+
+def nulls_last(*names: str) -> list[Column | str]:
+    """A rank by these columns in which null comes after any value."""
+    return [part for name in names for part in (F.isnull(name), name)]
 
 
 def replace_groups(
@@ -32,6 +41,18 @@ def replace_groups(
     return stored.select(*fresh.columns).join(keys, list(key), "left_anti").unionByName(fresh)
 
 
+def upsert_highest(
+    stored: DataFrame, fresh: DataFrame, key: Sequence[str], rank: Sequence[Column | str]
+) -> DataFrame:
+    """Merge ``fresh`` into ``stored``, which has one row per key, letting the highest rank win.
+
+    Only the stored rows whose keys are in ``fresh`` are compared; the others pass through.
+    """
+    touched = fresh.select(*key).distinct()
+    versions = stored.join(touched, list(key), "left_semi").unionByName(fresh)
+    return replace_groups(stored, keep_highest(versions, key, rank), key, touched)
+
+
 def side_by_side(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """Match two tables with unique keys, a null matching a null.
 
@@ -62,3 +83,15 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of the conditions holds."""
     return functools.reduce(operator.or_, conditions)
+
+
+def _keep_extreme(
+    extreme: Callable[[Column], Column],
+    rows: DataFrame,
+    key: Sequence[str],
+    rank: Sequence[Column | str],
+) -> DataFrame:
+    placed = {*key, *(part for part in rank if isinstance(part, str))}
+    whole_row = F.struct(*rank, *(name for name in rows.columns if name not in placed))
+    kept = rows.groupBy(*key).agg(extreme(whole_row).alias("kept"))
+    return kept.select(*(name if name in key else f"kept.{name}" for name in rows.columns))

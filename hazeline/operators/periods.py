@@ -8,34 +8,31 @@ first step, and no task ever holds all the readings of a busy station.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, clock
 from hazeline.operators.series import run_number
+from hazeline.schemas import Columns
 
-SESSIONS = {
-    "location_id": "bigint",
-    "first_at": "timestamp",
-    "last_at": "timestamp",
-    "report_times": "bigint",
-}
-
-ALERTS = {
-    "location_id": "bigint",
-    "opened_at": "timestamp",
-    "cleared_at": "timestamp",
-    "peak_value": "double",
-}
-
-ALERT_PIECES = ALERTS | {"starts_at": "timestamp", "settled": "boolean"}
+_POINT = {"location_id": "bigint", "measurement_datetime": "timestamp"}
 
 
 @dataclass(frozen=True)
 class SessionRule:
     """A session lasts until a station pauses for more than ``max_pause_seconds``."""
 
+    POINTS: ClassVar[Columns] = _POINT
+    PERIODS: ClassVar[Columns] = {
+        "location_id": "bigint",
+        "first_at": "timestamp",
+        "last_at": "timestamp",
+        "report_times": "bigint",
+    }
+    PIECES: ClassVar[Columns] = PERIODS
+
     max_pause_seconds: int = 3 * clock.SECONDS_PER_HOUR
 
     def day_pieces(self, reports: DataFrame) -> DataFrame:
@@ -73,6 +70,15 @@ class SessionRule:
 class AlertRule:
     """An alert opens above one level and stays open until the first level at or below another."""
 
+    POINTS: ClassVar[Columns] = _POINT | {"value_normalized": "double"}
+    PERIODS: ClassVar[Columns] = {
+        "location_id": "bigint",
+        "opened_at": "timestamp",
+        "cleared_at": "timestamp",
+        "peak_value": "double",
+    }
+    PIECES: ClassVar[Columns] = PERIODS | {"starts_at": "timestamp", "settled": "boolean"}
+
     opens_above: float = air.CATEGORY_BOUNDS[air.PM25]["Unhealthy for Sensitive Groups"]
     clears_at: float = air.CATEGORY_BOUNDS[air.PM25]["Moderate"]
 
@@ -100,7 +106,7 @@ class AlertRule:
     def periods(self, pieces: DataFrame) -> DataFrame:
         """Whole alerts from the pieces of all days; ``cleared_at`` is null while one is open."""
         joined = _join_until_cleared(pieces, F.lit(0))
-        return joined.where(F.col("opened_at").isNotNull()).select(*ALERTS)
+        return joined.where(F.col("opened_at").isNotNull()).select(*self.PERIODS)
 
 
 def _join_until_cleared(pieces: DataFrame, block: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From raw readings to staged ones: plausible, in common units, one per station, parameter, time."""
+"""From raw readings to staged ones: plausible, in common units, and without copies."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, clock
-from hazeline.operators.keyed import keep_first, side_by_side, sides_agree
-from hazeline.schemas import READING_KEY, STAGING
+from hazeline.operators.keyed import keep_lowest, nulls_last, side_by_side, sides_agree
+from hazeline.schemas import RAW_READINGS, READING_KEY, STAGING
 
 # Kept with every staged reading, so that a later delivery can be weighed against it. ``message``
 # is set for readings merged in from the topic, ``merge_action`` for those from an archive merge.
@@ -18,11 +18,9 @@ PROVENANCE = {
     "merge_action": "string",
 }
 
-# Among copies ingested together the lowest wins, so that the result never depends on row order.
-TIE_BREAKS = ("sensors_id", "value", "units", "latitude", "longitude", "location", "source")
-
 # What a delivery says about a reading; the other staged columns follow from these and the key.
-_REPORTED = ("sensors_id", "location", "latitude", "longitude", "units", "value")
+# Among copies ingested together, the lowest in this order wins.
+REPORTED = ("sensors_id", "value", "units", "latitude", "longitude", "location")
 
 _STAGED_NAMES = {"datetime": "measurement_datetime", "lat": "latitude", "lon": "longitude"}
 
@@ -31,9 +29,11 @@ def stage_readings(raw: DataFrame, streamed: DataFrame | None = None) -> DataFra
     """The staged readings: of the valid copies of each reading, the one ingested last.
 
     ``streamed`` rows, from :func:`streamed_as_raw`, compete with the batch rows on equal terms.
+    Only a complete tie goes to the batch row.
     """
-    copies = raw.withColumn("source", F.lit("batch"))
+    copies = raw.select(*RAW_READINGS)
     if streamed is not None:
+        copies = copies.withColumn("source", F.lit("batch"))
         copies = copies.unionByName(streamed.withColumn("source", F.lit("stream")))
     return as_staged(keep_last_ingested(valid_readings(copies)))
 
@@ -45,9 +45,13 @@ def valid_readings(raw: DataFrame) -> DataFrame:
 
 
 def keep_last_ingested(copies: DataFrame) -> DataFrame:
-    """One row per reading: the copy that was ingested last."""
-    order = [F.desc("ingested_at"), *(F.asc_nulls_last(name) for name in TIE_BREAKS)]
-    return keep_first(copies, READING_KEY, order)
+    """One row per reading: the copy that was ingested last. Row order never matters."""
+    return keep_lowest(copies, READING_KEY, precedence())
+
+
+def precedence() -> list[Column | str]:
+    """The rank among the copies of a reading, of which the lowest is staged."""
+    return [-F.unix_micros("ingested_at"), *nulls_last(*REPORTED)]
 
 
 def with_derived_columns(readings: DataFrame) -> DataFrame:
@@ -65,10 +69,13 @@ def with_derived_columns(readings: DataFrame) -> DataFrame:
 
 
 def as_staged(readings: DataFrame) -> DataFrame:
-    """Valid readings in the columns of the staging table; provenance they lack is null."""
-    present = set(readings.columns)
-    unknown = {c: F.lit(None).cast(t) for c, t in PROVENANCE.items() if c not in present}
-    return with_derived_columns(readings).withColumns(unknown).select(*STAGING, *PROVENANCE)
+    """Valid readings in the columns of the staging table; without a ``source``, as batch rows."""
+    defaults = {
+        name: F.lit("batch" if name == "source" else None).cast(sql_type)
+        for name, sql_type in PROVENANCE.items()
+        if name not in readings.columns
+    }
+    return with_derived_columns(readings).withColumns(defaults).select(*STAGING, *PROVENANCE)
 
 
 def staged_keys(raw: DataFrame) -> DataFrame:
@@ -110,7 +117,7 @@ def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     action = (
         F.when(F.col("old").isNull(), "inserted")
-        .when(sides_agree(_REPORTED), "confirmed")
+        .when(sides_agree(REPORTED), "confirmed")
         .otherwise("updated")
     )
     winner = F.coalesce(F.col("new").withField("merge_action", action), "old")

@@ -11,9 +11,14 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from hazeline.functions.clock import utc_date
+from hazeline.operators.city_facts import city_facts
+from hazeline.operators.staging import stage_readings
 from hazeline.plans import incremental, ingest, transform
 from hazeline.plans.warehouse import Warehouse
+from hazeline.sources import archive, register
 from hazeline.sources.archive import DayRange
 from hazeline.sources.folder import Folder
 
@@ -51,17 +56,19 @@ def run_daily(
 ) -> list[StepOutcome]:
     """Bring the warehouse up to date from a fetch of the register and the archive's files.
 
-    Each step reads the tables stored before it, stores its own and checks it. An error ends the
-    run there. The next call for the same window and mode resumes at that step; once a run is
-    complete, the next call starts over.
+    Each step reads the tables stored before it, stores its own and checks it. Staging is read only
+    once, into daily totals from which both marts follow.
+
+    An error ends the run at its step. The next call for the same window and mode resumes there;
+    once a run is complete, the next call starts over.
     """
     stations = warehouse.stations
 
     def reload() -> int:
         return ingest.reload_window(warehouse, files, stations(), window, ingested_at).rows_loaded
 
-    def totals() -> DataFrame | None:
-        return incremental.current_station_days(warehouse) if mode == Mode.INCREMENTAL else None
+    def totals() -> DataFrame:
+        return incremental.current_station_days(warehouse)
 
     steps = {
         "locations": lambda: ingest.load_stations(warehouse, pages).stations_loaded,
@@ -89,6 +96,17 @@ def run_daily(
     return outcomes
 
 
+def preview_city_facts(
+    raw: DataFrame, pages: DataFrame, files: DataFrame, window: DayRange, ingested_at: dt.datetime
+) -> DataFrame:
+    """The city facts that a full run on top of ``raw`` would publish, without storing anything."""
+    stations = register.current_stations(register.station_entries(pages))
+    lines = archive.parse_files(archive.of_stations(archive.of_days(files, window), stations))
+    reloaded = archive.accepted_readings(lines).withColumn("ingested_at", F.lit(ingested_at))
+    kept = raw.where(~window.holds(utc_date("datetime"))).select(*reloaded.columns)
+    return city_facts(stage_readings(kept.unionByName(reloaded)), stations)
+
+
 def _stage(warehouse: Warehouse, pages: DataFrame, mode: Mode) -> int:
     if mode == Mode.INCREMENTAL:
         return incremental.restage_changed_days(warehouse)

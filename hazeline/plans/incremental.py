@@ -73,7 +73,7 @@ def refresh_staging(
 ) -> None:
     """Stage the rows ingested since the last refresh, and before ``before`` if that is given."""
     if backlog := _backlog(warehouse.staging, raw, before):
-        arrivals = staging.as_staged(backlog.readings.withColumn("source", F.lit("batch")))
+        arrivals = staging.as_staged(backlog.readings)
         warehouse.staging.update(
             lambda stored: staging.keep_last_ingested(stored.unionByName(arrivals)),
             backlog.days,

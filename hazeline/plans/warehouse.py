@@ -51,8 +51,13 @@ _MEASUREMENTS_STREAM = Layout(
     cluster_by=("location_id", "sensors_id"),
 )
 
+# Choosing among copies scatters a series over the cluster. Clustering across files brings its day
+# back together, so that whatever reads staging can add it up before shuffling.
 _STAGING = Layout(
-    schemas.STAGING | PROVENANCE, "measurement_date", cluster_by=("parameter", "location_id")
+    schemas.STAGING | PROVENANCE,
+    "measurement_date",
+    cluster_by=("parameter", "location_id", "measurement_datetime"),
+    across_files=True,
 )
 
 _STATION_DAYS = Layout(STATION_DAYS, "measurement_date", cluster_by=("location_id",))

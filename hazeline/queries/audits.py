@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.plans import ingest
+from hazeline.plans.daily import preview_city_facts
 from hazeline.plans.warehouse import Warehouse
-from hazeline.queries.batch import daily_run
-from hazeline.queries.common import END_DATE, open_layers
+from hazeline.queries.common import END_DATE, RUN_TIME, LandedLayers, open_layers
 from hazeline.reports import changes, content_audits, load_audits
 from hazeline.sources import archive
 from hazeline.sources.landing import Landing
@@ -61,9 +61,18 @@ def approx_active_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return load_audits.active_sensors(open_layers(spark, folder).raw_readings())
 
 
-def city_day_restatements(spark: SparkSession, folder: str) -> DataFrame:
-    """The published city-day figures that the daily run adds, removes or changes."""
-    return changes.restatements(open_layers(spark, folder).city_facts(), daily_run(spark, folder))
+def city_day_restatements(
+    spark: SparkSession,
+    folder: str,
+    end_date: dt.date = END_DATE,
+    lookback_days: int = archive.DEFAULT_LOOKBACK_DAYS,
+    run_time: dt.datetime = RUN_TIME,
+) -> DataFrame:
+    """The published city-day figures that the daily run is about to add, remove or change."""
+    landed = LandedLayers(spark, folder)
+    inputs = landed.raw_readings(), landed.station_pages(), landed.archive_files()
+    window = archive.DayRange.looking_back(end_date, lookback_days)
+    return changes.restatements(landed.city_facts(), preview_city_facts(*inputs, window, run_time))
 
 
 def conflicting_readings(spark: SparkSession, folder: str) -> DataFrame:

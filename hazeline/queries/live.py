@@ -67,7 +67,7 @@ def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_current_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """The newest reading of each station and parameter."""
-    return readings.start_current_conditions(_feed(spark, folder)).when_done()
+    return readings.start_current_conditions(_feed(spark, folder)).when_done().drop("message")
 
 
 def stream_upsert_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +86,7 @@ def stream_city_daily_aqi(spark: SparkSession, folder: str) -> DataFrame:
     """Build the city facts from the batch readings, then keep them current from the topic."""
     feed = _feed(spark, folder)
     transform.build_staging(feed.warehouse, Landing(spark, folder).raw_readings())
-    transform.build_city_facts(feed.warehouse, feed.stations)
+    transform.build_city_facts(feed.warehouse, feed.stations())
     return cities.start_city_daily(feed).when_done()
 
 
@@ -107,7 +107,7 @@ def stream_freshness_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def _feed(spark: SparkSession, folder: str) -> Feed:
     landing = Landing(spark, folder)
-    return Feed(Warehouse.scratch(spark), landing.topic(), landing.sensors(), landing.stations())
+    return Feed(Warehouse.scratch(spark), landing.topic(), landing.sensors, landing.stations)
 
 
 def _consumed(spark: SparkSession, folder: str) -> Warehouse:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import air
 from hazeline.functions.rounding import percentage
-from hazeline.operators.keyed import keep_first
+from hazeline.operators.keyed import keep_lowest
 from hazeline.reports.dashboard import Selection, days_observed, exceedance_pct, period_mean
 
 # The names by which analysts' SQL refers to the marts.
@@ -89,4 +89,4 @@ def highest_mean_city(facts: DataFrame) -> DataFrame:
     """For each parameter, the city with the highest mean; a tie goes by name."""
     named = facts.where(F.col("parameter").isNotNull())
     means = named.groupBy("parameter", "city").agg(period_mean(), days_observed())
-    return keep_first(means, ["parameter"], [F.desc("mean_value"), "city"])
+    return keep_lowest(means, ["parameter"], [-F.col("mean_value"), "city"])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, variant
-from hazeline.operators.staging import TIE_BREAKS, valid_readings, with_derived_columns
+from hazeline.operators.staging import precedence, valid_readings, with_derived_columns
 from hazeline.schemas import READING_KEY, SERIES_KEY
 from hazeline.sources.parsing import with_json
 
@@ -18,18 +18,13 @@ CONFLICT_TOLERANCE = 1e-6
 def conflicting_readings(raw: DataFrame, tolerance: float = CONFLICT_TOLERANCE) -> DataFrame:
     """Readings whose valid copies differ after conversion, with the value that staging keeps."""
     level = F.col("value_normalized")
-    # Staging's order, as far as it can decide between copies with different converted values.
-    deciding = TIE_BREAKS[: TIE_BREAKS.index("units") + 1]
-    nulls_last = (part for name in deciding for part in (F.isnull(name), F.col(name)))
-    precedence = F.struct(-F.unix_micros("ingested_at"), *nulls_last)
-
     copies = with_derived_columns(valid_readings(raw))
     spreads = copies.groupBy(*READING_KEY).agg(
         F.count("*").alias("copies"),
         F.count_distinct("sensors_id").alias("sensor_count"),
         F.min(level).alias("min_value"),
         F.max(level).alias("max_value"),
-        F.min_by(level, precedence).alias("kept_value"),
+        F.min_by(level, F.struct(*precedence())).alias("kept_value"),
     )
     return spreads.where(F.col("max_value") - F.col("min_value") > tolerance)
 

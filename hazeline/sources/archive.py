@@ -49,6 +49,10 @@ class DayRange:
         first, last = spelling.split("..")
         return cls(dt.date.fromisoformat(first), dt.date.fromisoformat(last))
 
+    def holds(self, day: Column) -> Column:
+        """Whether the date is in the range; false for a null date."""
+        return day.isNotNull() & day.between(self.first, self.last)
+
     def days(self) -> list[dt.date]:
         """Every day of the range, in order."""
         return [self.first + dt.timedelta(days=n) for n in range((self.last - self.first).days + 1)]
@@ -91,7 +95,7 @@ def of_days(files: DataFrame, days: DayRange) -> DataFrame:
     """The files whose names end in a date of the range."""
     stamp = F.regexp_extract("file_path", r"(\d{8})\.csv\.gz\z", 1)
     file_date = F.regexp_replace(stamp, r"(\d{4})(\d\d)", "$1-$2-").try_cast("date")
-    return files.where(file_date.between(days.first, days.last))
+    return files.where(days.holds(file_date))
 
 
 def parse_files(files: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline import schemas
 from hazeline.functions import variant
-from hazeline.operators.keyed import keep_first
+from hazeline.operators.keyed import keep_highest
 from hazeline.sources.parsing import with_results
 
 # Where an entry stood in the fetch: its page, and its place in that page's list from 1.
@@ -72,8 +72,7 @@ def listed_sensors(pages: DataFrame) -> DataFrame:
         *_SENSOR_ORDER,
     )
     identified = described.dropna(subset=["sensors_id", "location_id"])
-    last_listed = [F.desc(name) for name in _SENSOR_ORDER]
-    return keep_first(identified, ["sensors_id"], last_listed).select(*schemas.SENSORS)
+    return keep_highest(identified, ["sensors_id"], _SENSOR_ORDER).select(*schemas.SENSORS)
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
@@ -84,8 +83,7 @@ def unreadable_pages(pages: DataFrame) -> DataFrame:
 def current_stations(entries: DataFrame) -> DataFrame:
     """One row per station: the last entry that the listing has for its id."""
     identified = entries.where(F.col("location_id").isNotNull())
-    last_listed = [F.desc(name) for name in LISTING_ORDER]
-    return keep_first(identified, ["location_id"], last_listed).select(*schemas.STATIONS)
+    return keep_highest(identified, ["location_id"], list(LISTING_ORDER)).select(*schemas.STATIONS)
 
 
 def fixed_stations(stations: DataFrame) -> DataFrame:

@@ -46,12 +46,16 @@ class Layout:
 
     ``day_column`` partitions the table. If ``day_of`` names a timestamp, the day column is added
     on writing as that timestamp's UTC date. Within a file, rows are ordered by ``cluster_by``.
+
+    With ``across_files``, each file of a large day holds one range of that order. That costs a
+    sampling pass when writing, and balances only if ``cluster_by`` tells a day's rows apart.
     """
 
     columns: Columns
     day_column: str | None = None
     day_of: str | None = None
     cluster_by: tuple[str, ...] = ()
+    across_files: bool = False
 
     @property
     def stored_columns(self) -> Columns:
@@ -62,11 +66,30 @@ class Layout:
         """The day under which a row is stored."""
         return utc_date(self.day_of) if self.day_of else F.col(self.day_column)
 
+    def write(self, rows: DataFrame, path: str) -> int:
+        """Write ``rows`` in this layout to a new folder, and count them."""
+        rows = rows.selectExpr(*(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in self.columns.items()))
+        if self.day_of:
+            rows = rows.withColumn(self.day_column, self.day())
+        partitioning = [self.day_column] if self.day_column else []
+        order, written = [*partitioning, *self.cluster_by], Observation()
+        # Either way a small day gets a file or two, and a large one is spread over many tasks.
+        if self.across_files:
+            rows = rows.repartitionByRange(*order)
+        else:
+            rows = rows.hint("rebalance", *partitioning)
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if order:
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.partitionBy(*partitioning).parquet(path)
+        return written.get["rows"]
+
 
 class _Part(NamedTuple):
     folder: str
     day: str | None
     label: str | None
+    is_loose: bool = False
 
 
 class _Version(NamedTuple):
@@ -128,6 +151,7 @@ class Table:
     def append(self, rows: DataFrame, marks: Marks | None = None, label: str | None = None) -> int:
         """Add ``rows``, creating the table if it is absent."""
         added, count = self._write(rows, label)
+        added = [part._replace(is_loose=label is None) for part in added]
         current = self._current()
         total = {_ROWS_APPENDED: current.marks.get(_ROWS_APPENDED, 0) + count}
         self._exchange(current, current.labelled(label), added, total | dict(marks or {}))
@@ -175,13 +199,15 @@ class Table:
 
         Rows that another job appends in the meantime are kept.
         """
-        seen = self._current().on_days(days)
-        added, count = self._write(change(self._scan(seen)))
-        current = self._current()
-        if not seen.issubset(current.parts):
-            raise ConcurrentChangeError(self.path)
-        self._exchange(current, seen, added, marks)
-        return count
+        return self._rewrite(self._current().on_days(days), change, marks)
+
+    def fold_appends(self, min_folders: int) -> int:
+        """Rewrite the appended folders as one a day, once there are ``min_folders`` of them.
+
+        A row is folded only once, so the work stays in proportion to what is appended.
+        """
+        loose = {part for part in self._current().parts if part.is_loose}
+        return self._rewrite(loose, lambda rows: rows, None) if len(loose) >= min_folders else 0
 
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier versions use, for the storage's retention policy to remove."""
@@ -199,23 +225,22 @@ class Table:
         return reader.parquet(*folders).select(*columns)
 
     def _write(self, rows: DataFrame, label: str | None = None) -> tuple[list[_Part], int]:
-        layout, folder, written = self.layout, f"data/write=w{uuid.uuid4().hex}", Observation()
-        partitioning = [layout.day_column] if layout.day_column else []
-        rows = rows.selectExpr(*(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in layout.columns.items()))
-        if layout.day_of:
-            rows = rows.withColumn(layout.day_column, layout.day())
-        # Rebalancing gives a small day one file and spreads a large one over many tasks.
-        rows = rows.hint("rebalance", *partitioning).observe(written, F.count("*").alias("rows"))
-        if partitioning or layout.cluster_by:
-            rows = rows.sortWithinPartitions(*partitioning, *layout.cluster_by)
-        rows.write.partitionBy(*partitioning).parquet(f"{self.path}/{folder}")
-        if partitioning:
-            names = self._folder.subfolders(folder)
-            parts = [_Part(f"{folder}/{name}", name.partition("=")[2], label) for name in names]
-        else:
-            parts = [_Part(folder, None, label)]
-        count = written.get["rows"]
-        return (parts if count else []), count
+        folder = f"data/write=w{uuid.uuid4().hex}"
+        count = self.layout.write(rows, f"{self.path}/{folder}")
+        if not self.layout.day_column:
+            return ([_Part(folder, None, label)] if count else []), count
+        names = self._folder.subfolders(folder)
+        return [_Part(f"{folder}/{name}", name.partition("=")[2], label) for name in names], count
+
+    def _rewrite(
+        self, parts: set[_Part], change: Callable[[DataFrame], DataFrame], marks: Marks | None
+    ) -> int:
+        added, count = self._write(change(self._scan(parts)))
+        current = self._current()
+        if not parts.issubset(current.parts):
+            raise ConcurrentChangeError(self.path)
+        self._exchange(current, parts, added, marks)
+        return count
 
     def _exchange(
         self, current: _Version, removed: set[_Part], added: list[_Part], marks: Marks | None

@@ -18,6 +18,9 @@ from hazeline.sources.table import Day, Marks, Table
 
 log = logging.getLogger(__name__)
 
+# Every batch appends a folder for each of its days. This many are then folded into one a day.
+FOLD_AFTER_FOLDERS = 100
+
 
 @dataclass(frozen=True)
 class Pacing:
@@ -52,6 +55,7 @@ class Batch:
         if self._is_new_to(table):
             count, total = table.append(rows, self._marks()), table.rows_appended()
             log.info("batch %d: %d rows to %s, %d in total", self.number, count, table.path, total)
+            table.fold_appends(FOLD_AFTER_FOLDERS)
 
     def append_unseen(self, table: Table, key: Sequence[str], days: list[Day]) -> None:
         """Append one row for each key of the batch that the table's ``days`` don't hold yet.
@@ -59,8 +63,9 @@ class Batch:
         The table itself is the memory, so no state grows and no reading is ever too late. The semi
         join narrows the stored keys to those of the batch before anything is compared.
         """
-        seen = table.read(days).join(self.rows, list(key), "left_semi")
-        self.append(table, self.rows.dropDuplicates(list(key)).join(seen, list(key), "left_anti"))
+        arrivals = self.rows.dropDuplicates(list(key))
+        seen = table.read(days).join(arrivals, list(key), "left_semi")
+        self.append(table, arrivals.join(seen, list(key), "left_anti"))
 
     def update(
         self, table: Table, change: Callable[[DataFrame], DataFrame], days: list[Day] | None = None
@@ -82,15 +87,17 @@ def start_batches(
     handle: Callable[[Batch], None],
     checkpoint: str,
     pacing: Pacing,
-    output_mode: str = "append",
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` for every micro-batch, whose rows are computed only once."""
+    """Call ``handle`` for every micro-batch: the new rows, or an aggregate's changed groups.
+
+    The rows, or what ``prepare`` makes of them, are computed only once.
+    """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # The id lasts as long as the checkpoint, so a stream begun anew isn't taken for a replay.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(rows):
-            handle(Batch(rows, f"stream {stream_id}", number))
+        with cached(prepare(rows) if prepare else rows) as prepared:
+            handle(Batch(prepared, f"stream {stream_id}", number))
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    return pacing.start(writer, checkpoint)
+    return pacing.start(stream.writeStream.outputMode("update").foreachBatch(on_batch), checkpoint)

@@ -11,7 +11,7 @@ from hazeline.operators.keyed import replace_groups
 from hazeline.sources.table import Layout
 from hazeline.streaming.batches import Batch
 from hazeline.streaming.feed import Feed, LiveTable
-from hazeline.streaming.readings import staged_stream, upsert_staged
+from hazeline.streaming.readings import as_streamed, upsert_staged
 
 CITY_HOURLY = Layout(
     {
@@ -52,6 +52,10 @@ def start_city_hourly(feed: Feed) -> LiveTable:
     table = feed.warehouse.table("live/city_hourly", CITY_HOURLY)
     counted = feed.warehouse.table("live/city_hourly_readings", _COUNTED_READINGS)
 
+    def located(readings: DataFrame) -> DataFrame:
+        hourly = readings.withColumn("hour_start", clock.hour_start("measurement_datetime"))
+        return with_city(hourly, feed.stations()).select(*_COUNTED_READINGS.columns)
+
     def restate(batch: Batch) -> None:
         days = counted.days_of(batch.rows)
         batch.append_unseen(counted, _REPEAT_KEY, days)
@@ -59,9 +63,7 @@ def start_city_hourly(feed: Feed) -> LiveTable:
         fresh = _hourly_figures(counted.read(days).join(touched, _HOUR_KEY, "left_semi"))
         batch.update(table, lambda stored: replace_groups(stored, fresh, _HOUR_KEY, touched), days)
 
-    readings = with_city(feed.readings(), feed.stations)
-    readings = readings.withColumn("hour_start", clock.hour_start("measurement_datetime"))
-    return feed.keep_current(table, readings.select(*_COUNTED_READINGS.columns), restate)
+    return feed.follow_readings(table, located, restate)
 
 
 def start_city_daily(feed: Feed) -> LiveTable:
@@ -73,9 +75,9 @@ def start_city_daily(feed: Feed) -> LiveTable:
 
     def restate(batch: Batch) -> None:
         days = upsert_staged(batch, staging)
-        batch.update(table, lambda _: city_facts(staging.read(days), feed.stations), days)
+        batch.update(table, lambda _: city_facts(staging.read(days), feed.stations()), days)
 
-    return feed.keep_current(table, staged_stream(feed), restate)
+    return feed.follow_readings(table, as_streamed, restate)
 
 
 def _hourly_figures(readings: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from hazeline.plans.warehouse import Warehouse
 from hazeline.sources.table import Table
 from hazeline.sources.topic import Topic
 from hazeline.streaming.batches import Batch, Pacing, start_batches
-from hazeline.streaming.messages import clean_readings
+from hazeline.streaming.messages import clean_readings, decode_messages, usable_readings
 
 
 @dataclass(frozen=True)
@@ -30,30 +30,43 @@ class LiveTable:
 
 @dataclass(frozen=True)
 class Feed:
-    """A topic, the lookups that explain its readings, and the warehouse that results go to."""
+    """A topic, the lookups that explain its readings, and the warehouse that results go to.
+
+    The lookups are read anew for every batch, so a running stream learns of new sensors and
+    stations as soon as they are loaded.
+    """
 
     warehouse: Warehouse
     topic: Topic
-    sensors: DataFrame
-    stations: DataFrame
+    sensors: Callable[[], DataFrame]
+    stations: Callable[[], DataFrame]
     pacing: Pacing = Pacing()
 
-    def messages(self) -> DataFrame:
-        """The stream of all messages."""
-        return self.topic.read(self.warehouse.spark, self.pacing.batch_size)
+    def decoded(self) -> DataFrame:
+        """The stream of all messages, each with its reading or the reason for rejecting it."""
+        return decode_messages(self.topic.read(self.warehouse.spark, self.pacing.batch_size))
+
+    def follow_readings(
+        self,
+        table: Table,
+        shape: Callable[[DataFrame], DataFrame],
+        handle: Callable[[Batch], None],
+    ) -> LiveTable:
+        """Keep ``table`` by handling what ``shape`` makes of each batch of clean readings."""
+
+        def prepare(readings: DataFrame) -> DataFrame:
+            return shape(clean_readings(readings, self.sensors()))
 
-    def readings(self) -> DataFrame:
-        """The stream of clean readings."""
-        return clean_readings(self.messages(), self.sensors)
+        return self.follow(table, usable_readings(self.decoded()), handle, prepare)
 
-    def keep_current(
+    def follow(
         self,
         table: Table,
         stream: DataFrame,
         handle: Callable[[Batch], None],
-        output_mode: str = "append",
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
     ) -> LiveTable:
         """Start the stream behind ``table``, resuming from that table's own checkpoint."""
         job = table.path.removeprefix(f"{self.warehouse.root}/")
         checkpoint = self.warehouse.stream_checkpoint(job)
-        return LiveTable(start_batches(stream, handle, checkpoint, self.pacing, output_mode), table)
+        return LiveTable(start_batches(stream, handle, checkpoint, self.pacing, prepare), table)

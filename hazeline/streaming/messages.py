@@ -123,14 +123,20 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*schemas.MESSAGES, "reason")
 
 
-def clean_readings(messages: DataFrame, sensors: DataFrame) -> DataFrame:
-    """The plausible readings of known sensors, with parameter, common units and time dimensions.
+def usable_readings(decoded: DataFrame) -> DataFrame:
+    """The accepted readings that have a station, a sensor, a time and a plausible value."""
+    complete = accepted(decoded).dropna(subset=["location_id", "sensors_id", "datetime_utc"])
+    plausible = complete.where(air.is_plausible(F.col("value"))).drop("datetime_local")
+    return plausible.withColumnRenamed("datetime_utc", "measurement_datetime")
 
-    Parameter and units come from the sensor lookup, never from the message. Repeats stay.
+
+def clean_readings(usable: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The usable readings of known sensors, with parameter, common units and time dimensions.
+
+    Parameter and units come from the sensor lookup, never from the message. Repeats stay, and
+    ``message`` tells which of them is the newest.
     """
-    readings = accepted(decode_messages(messages))
-    usable = readings.where(F.isnotnull("datetime_utc") & air.is_plausible(F.col("value")))
-    named = with_sensor(usable, sensors).withColumnRenamed("datetime_utc", "measurement_datetime")
+    named = with_sensor(usable, sensors).withColumn("message", F.struct(*MESSAGE_ORDER))
     return with_derived_columns(named)
 
 

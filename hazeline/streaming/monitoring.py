@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import air, clock
 from hazeline.operators.keyed import replace_groups
-from hazeline.operators.periods import ALERT_PIECES, ALERTS, SESSIONS, AlertRule, SessionRule
-from hazeline.schemas import Columns
+from hazeline.operators.periods import AlertRule, SessionRule
+from hazeline.plans.warehouse import Warehouse
 from hazeline.sources.table import Layout
-from hazeline.streaming import messages
 from hazeline.streaming.batches import Batch
 from hazeline.streaming.feed import Feed, LiveTable
+from hazeline.streaming.messages import accepted
 
 STALE_AFTER_SECONDS = 2 * clock.SECONDS_PER_HOUR
 
@@ -28,22 +28,26 @@ FEED_HEALTH = Layout(
     }
 )
 
+_DAY = "measurement_date"
 _STATION = ["location_id"]
-_STATION_DAY = ["location_id", "measurement_date"]
+_STATION_DAY = ["location_id", _DAY]
 
 
 def start_alerts(feed: Feed, rule: AlertRule = AlertRule()) -> LiveTable:
     """Open and clear PM2.5 alerts per station, correcting them when late readings arrive."""
-    fine_particles = feed.readings().where(F.col("parameter") == air.PM25)
-    levels = fine_particles.select("location_id", "measurement_datetime", "value_normalized")
-    return _keep_periods(feed, "live/alerts", levels, rule, ALERT_PIECES, ALERTS)
+    alerts = _PeriodTables(feed.warehouse, "live/alerts", rule)
+
+    def levels(readings: DataFrame) -> DataFrame:
+        return readings.where(F.col("parameter") == air.PM25).select(*rule.POINTS)
+
+    return feed.follow_readings(alerts.periods, levels, alerts.restate)
 
 
 def start_sessions(feed: Feed, rule: SessionRule = SessionRule()) -> LiveTable:
     """Track each station's periods of reporting; a late reading can join two of them into one."""
-    readings = messages.accepted(messages.decode_messages(feed.messages()))
-    reports = readings.select("location_id", F.col("datetime_utc").alias("measurement_datetime"))
-    return _keep_periods(feed, "live/sessions", reports.dropna(), rule, SESSIONS, SESSIONS)
+    sessions = _PeriodTables(feed.warehouse, "live/sessions", rule)
+    readings = accepted(feed.decoded()).withColumnRenamed("datetime_utc", "measurement_datetime")
+    return feed.follow(sessions.periods, readings.select(*rule.POINTS).dropna(), sessions.restate)
 
 
 def start_feed_health(feed: Feed, stale_after_seconds: float = STALE_AFTER_SECONDS) -> LiveTable:
@@ -53,8 +57,7 @@ def start_feed_health(feed: Feed, stale_after_seconds: float = STALE_AFTER_SECON
     """
     table = feed.warehouse.table("live/feed_health", FEED_HEALTH)
     age = F.when(F.col("reason").isNull(), clock.seconds_between("datetime_utc", "appended_at"))
-    decoded = messages.decode_messages(feed.messages())
-    figures = decoded.groupBy(clock.hour_start("appended_at").alias("hour_start")).agg(
+    figures = feed.decoded().groupBy(clock.hour_start("appended_at").alias("hour_start")).agg(
         F.count("*").alias("messages"),
         F.count("reason").alias("rejected"),
         F.count_if(age > stale_after_seconds).alias("stale"),
@@ -66,42 +69,36 @@ def start_feed_health(feed: Feed, stale_after_seconds: float = STALE_AFTER_SECON
     def upsert(batch: Batch) -> None:
         batch.update(table, lambda stored: replace_groups(stored, batch.rows, ["hour_start"]))
 
-    return feed.keep_current(table, figures, upsert, "update")
+    return feed.follow(table, figures, upsert)
 
 
-def _keep_periods(
-    feed: Feed,
-    name: str,
-    points: DataFrame,
-    rule: AlertRule | SessionRule,
-    piece_columns: Columns,
-    period_columns: Columns,
-) -> LiveTable:
-    """Keep three tables: the distinct points, their pieces per station and day, and the periods.
+class _PeriodTables:
+    """The distinct points that a rule has seen, their pieces per station and day, and its periods.
 
     A batch condenses again only the station-days that it touches, and joins up again only the
     pieces of those stations.
     """
-    day, warehouse = "measurement_date", feed.warehouse
-    point_layout = Layout(dict(points.dtypes), day, day_of="measurement_datetime")
-    seen = warehouse.table(f"{name}_points", point_layout)
-    pieces = warehouse.table(f"{name}_pieces", Layout({**piece_columns, day: "date"}, day))
-    periods = warehouse.table(name, Layout(period_columns))
 
-    def restate(batch: Batch) -> None:
-        days = seen.days_of(batch.rows)
-        touched = batch.rows.select("location_id", point_layout.day().alias(day)).distinct()
+    def __init__(self, warehouse: Warehouse, name: str, rule: AlertRule | SessionRule) -> None:
+        point_layout = Layout(rule.POINTS, _DAY, day_of="measurement_datetime")
+        self.rule = rule
+        self.points = warehouse.table(f"{name}_points", point_layout)
+        self.pieces = warehouse.table(f"{name}_pieces", Layout({**rule.PIECES, _DAY: "date"}, _DAY))
+        self.periods = warehouse.table(name, Layout(rule.PERIODS))
+
+    def restate(self, batch: Batch) -> None:
+        """Take in a batch of points."""
+        days = self.points.days_of(batch.rows)
+        touched = batch.rows.select("location_id", self.points.layout.day().alias(_DAY)).distinct()
 
         def condense(stored: DataFrame) -> DataFrame:
-            fresh = rule.day_pieces(seen.read(days).join(touched, _STATION_DAY, "left_semi"))
-            return replace_groups(stored, fresh, _STATION_DAY, touched)
+            points = self.points.read(days).join(touched, _STATION_DAY, "left_semi")
+            return replace_groups(stored, self.rule.day_pieces(points), _STATION_DAY, touched)
 
         def join_up(stored: DataFrame) -> DataFrame:
-            fresh = rule.periods(pieces.read().join(touched, _STATION, "left_semi"))
-            return replace_groups(stored, fresh, _STATION, touched)
-
-        batch.append_unseen(seen, points.columns, days)
-        batch.update(pieces, condense, days)
-        batch.update(periods, join_up)
+            pieces = self.pieces.read().join(touched, _STATION, "left_semi")
+            return replace_groups(stored, self.rule.periods(pieces), _STATION, touched)
 
-    return feed.keep_current(periods, points, restate)
+        batch.append_unseen(self.points, list(self.rule.POINTS), days)
+        batch.update(self.pieces, condense, days)
+        batch.update(self.periods, join_up)

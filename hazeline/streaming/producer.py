@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.operators.keyed import keep_first
+from hazeline.operators.keyed import keep_lowest
 from hazeline.sources.register import LISTING_ORDER
 from hazeline.sources.topic import Topic
 from hazeline.streaming.batches import Pacing
@@ -39,9 +39,8 @@ def watch_list(entries: DataFrame, max_stations: int = DEFAULT_MAX_STATIONS) ->
     A rank is the station's place on its page plus the stations on the pages before, so the whole
     register never has to be put in order in one task.
     """
-    identified = entries.where(F.col("location_id").isNotNull())
-    firsts = keep_first(identified, ["location_id"], list(LISTING_ORDER))
-    firsts = firsts.select("location_id", *LISTING_ORDER)
+    identified = entries.select("location_id", *LISTING_ORDER).dropna()
+    firsts = keep_lowest(identified, ["location_id"], list(LISTING_ORDER))
     if max_stations:
         firsts = firsts.orderBy(*LISTING_ORDER).limit(max_stations)
     earlier = F.sum("count").over(Window.orderBy("page_no")) - F.col("count")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.city_facts import with_city
-from hazeline.operators.keyed import keep_first, replace_groups
-from hazeline.operators.staging import as_staged
+from hazeline.operators.keyed import keep_highest, upsert_highest
+from hazeline.operators.staging import PROVENANCE, as_staged
 from hazeline.schemas import READING_KEY, SERIES_KEY
 from hazeline.sources.table import Day, Layout, Table
 from hazeline.streaming.batches import Batch
 from hazeline.streaming.feed import Feed, LiveTable
-from hazeline.streaming.messages import MESSAGE_ORDER
+from hazeline.streaming.messages import MESSAGE_ORDER, clean_readings, usable_readings
 
 CLEAN_READINGS = Layout(
     {
@@ -56,6 +56,7 @@ CURRENT_CONDITIONS = Layout(
         "sensors_id": "bigint",
         "measurement_datetime": "timestamp",
         "value_normalized": "double",
+        "message": PROVENANCE["message"],
     }
 )
 
@@ -63,8 +64,11 @@ CURRENT_CONDITIONS = Layout(
 def start_clean_readings(feed: Feed) -> LiveTable:
     """Append every clean reading with its city, repeats and late ones included."""
     table = feed.warehouse.table("live/clean_readings", CLEAN_READINGS)
-    readings = with_city(feed.readings(), feed.stations, "left").select(*CLEAN_READINGS.columns)
-    return feed.keep_current(table, readings, lambda batch: batch.append(table, batch.rows))
+
+    def located(readings: DataFrame) -> DataFrame:
+        return with_city(readings, feed.stations(), "left").select(*CLEAN_READINGS.columns)
+
+    return feed.follow_readings(table, located, lambda batch: batch.append(table, batch.rows))
 
 
 def start_distinct_readings(feed: Feed) -> LiveTable:
@@ -74,52 +78,53 @@ def start_distinct_readings(feed: Feed) -> LiveTable:
     def pass_on(batch: Batch) -> None:
         batch.append_unseen(table, READING_KEY, table.days_of(batch.rows))
 
-    return feed.keep_current(table, feed.readings().select(*DISTINCT_READINGS.columns), pass_on)
+    return feed.follow_readings(table, lambda rows: rows.select(*table.layout.columns), pass_on)
 
 
 def start_current_conditions(feed: Feed) -> LiveTable:
-    """Keep the newest reading of each station and parameter. The state is that one row each."""
+    """Keep the newest reading of each station and parameter.
+
+    The stream's state is the newest reading of each sensor, so the lookups and the stored table
+    meet one row per sensor, however much of a batch a single sensor has sent.
+    """
     table = feed.warehouse.table("live/current_conditions", CURRENT_CONDITIONS)
-    version = F.struct("measurement_datetime", *MESSAGE_ORDER, "sensors_id", "value_normalized")
-    newest = feed.readings().groupBy(*SERIES_KEY).agg(F.max(version).alias("newest"))
+    sensor, recency = ["location_id", "sensors_id"], ["measurement_datetime", *MESSAGE_ORDER]
+    newest = keep_highest(usable_readings(feed.decoded()), sensor, recency)
 
     def upsert(batch: Batch) -> None:
-        fresh = with_city(batch.rows, feed.stations, "left").select(*CURRENT_CONDITIONS.columns)
-        batch.update(table, lambda stored: replace_groups(stored, fresh, SERIES_KEY, batch.rows))
+        located = with_city(clean_readings(batch.rows, feed.sensors()), feed.stations(), "left")
+        fresh, rank = located.select(*table.layout.columns), ["measurement_datetime", "message"]
+        batch.update(table, lambda stored: upsert_highest(stored, fresh, SERIES_KEY, rank))
 
-    return feed.keep_current(table, newest.select(*SERIES_KEY, "newest.*"), upsert, "update")
+    return feed.follow(table, newest, upsert)
 
 
 def start_staging_upserts(feed: Feed) -> LiveTable:
     """Merge streamed readings into the staging table."""
     table = feed.warehouse.staging
-    return feed.keep_current(table, staged_stream(feed), lambda batch: upsert_staged(batch, table))
+    return feed.follow_readings(table, as_streamed, lambda batch: upsert_staged(batch, table))
 
 
-def staged_stream(feed: Feed) -> DataFrame:
-    """The clean readings in the columns of the staging table."""
+def as_streamed(readings: DataFrame) -> DataFrame:
+    """Clean readings in the columns of the staging table."""
     provenance = {
         "location": F.lit(None).cast("string"),
         "source": F.lit("stream"),
         "ingested_at": F.col("consumed_at"),
-        "message": F.struct(*MESSAGE_ORDER),
     }
-    return as_staged(feed.readings().withColumns(provenance))
+    return as_staged(readings.withColumns(provenance))
 
 
 def upsert_staged(batch: Batch, staging: Table) -> list[Day]:
-    """Merge a batch of :func:`staged_stream` into its days, and return those.
+    """Merge a batch of :func:`as_streamed` rows into its days, and return those.
 
     The newest message wins, and any message beats a reading from the batch load. Staging keeps the
-    message's place with the reading, so the order of arrival doesn't matter. Only the stored rows
-    whose keys are in the batch are compared; the rest of a day passes through.
+    message's place with the reading, so the order of arrival doesn't matter.
     """
-    days, keys = staging.days_of(batch.rows), batch.rows.select(*READING_KEY).distinct()
 
     def merge(stored: DataFrame) -> DataFrame:
-        versions = stored.join(keys, READING_KEY, "left_semi").unionByName(batch.rows)
-        newest = keep_first(versions, READING_KEY, [F.desc_nulls_last("message")])
-        return replace_groups(stored, newest, READING_KEY, keys)
+        return upsert_highest(stored, batch.rows, READING_KEY, ["message"])
 
+    days = staging.days_of(batch.rows)
     batch.update(staging, merge, days)
     return days
