@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ PROVENANCE = {
 
 # What a delivery says about a reading; the other staged columns follow from these and the key.
 # Among copies ingested together, the lowest in this order wins.
-REPORTED = ("sensors_id", "value", "units", "latitude", "longitude", "location")
+LEVEL = ("sensors_id", "value", "units")
+LEVEL_AND_POSITION = (*LEVEL, "latitude", "longitude")
+REPORTED = (*LEVEL_AND_POSITION, "location")
 
 _STAGED_NAMES = {"datetime": "measurement_datetime", "lat": "latitude", "lon": "longitude"}
 
@@ -38,6 +42,17 @@ def stage_readings(raw: DataFrame, streamed: DataFrame | None = None) -> DataFra
     return as_staged(keep_last_ingested(valid_readings(copies)))
 
 
+def staged_view(raw: DataFrame, reported: Sequence[str]) -> DataFrame:
+    """The staged readings with no provenance and only the first columns of ``REPORTED``.
+
+    The later columns decide only between copies that agree in the earlier ones, so a report that
+    doesn't read them needn't shuffle them.
+    """
+    copies = valid_readings(raw).select(*READING_KEY, _age(), *reported)
+    kept = keep_lowest(copies, READING_KEY, ["age", *nulls_last(*reported)])
+    return with_derived_columns(kept.drop("age"))
+
+
 def valid_readings(raw: DataFrame) -> DataFrame:
     """The raw rows with a time and a plausible value, under the staged column names."""
     is_valid = F.col("datetime").isNotNull() & air.is_plausible(F.col("value"))
@@ -46,12 +61,12 @@ def valid_readings(raw: DataFrame) -> DataFrame:
 
 def keep_last_ingested(copies: DataFrame) -> DataFrame:
     """One row per reading: the copy that was ingested last. Row order never matters."""
-    return keep_lowest(copies, READING_KEY, precedence())
+    return keep_lowest(copies, READING_KEY, precedence(REPORTED))
 
 
-def precedence() -> list[Column | str]:
+def precedence(reported: Sequence[str]) -> list[Column | str]:
     """The rank among the copies of a reading, of which the lowest is staged."""
-    return [-F.unix_micros("ingested_at"), *nulls_last(*REPORTED)]
+    return [_age(), *nulls_last(*reported)]
 
 
 def with_derived_columns(readings: DataFrame) -> DataFrame:
@@ -78,12 +93,6 @@ def as_staged(readings: DataFrame) -> DataFrame:
     return with_derived_columns(readings).withColumns(defaults).select(*STAGING, *PROVENANCE)
 
 
-def staged_keys(raw: DataFrame) -> DataFrame:
-    """Key and date of every staged reading. Counting needs no winner, and so no sort."""
-    keys = valid_readings(raw).select(*READING_KEY).distinct()
-    return keys.withColumn("measurement_date", clock.utc_date("measurement_datetime"))
-
-
 def with_sensor(stream_readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Give streamed readings the parameter and units of their sensor.
 
@@ -123,3 +132,7 @@ def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     winner = F.coalesce(F.col("new").withField("merge_action", action), "old")
     matched = side_by_side(stored, incoming.select(*stored.columns), READING_KEY)
     return matched.withColumn("winner", winner).select(*READING_KEY, "winner.*")
+
+
+def _age() -> Column:
+    return (-F.unix_micros("ingested_at")).alias("age")

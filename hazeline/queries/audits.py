@@ -82,13 +82,13 @@ def conflicting_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def unit_conversion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which parameters and units are converted, and which reach the marts in another unit."""
-    return content_audits.unit_conversions(open_layers(spark, folder).staging())
+    return content_audits.unit_conversions(open_layers(spark, folder).staged_levels())
 
 
 def station_registry_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Silent sensors, undeclared parameters and unlisted stations."""
     layers = open_layers(spark, folder)
-    return content_audits.register_against_readings(layers.staged_keys(), layers.stations())
+    return content_audits.register_against_readings(layers.staged_levels(), layers.stations())
 
 
 def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:

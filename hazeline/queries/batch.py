@@ -93,7 +93,7 @@ def run_quality_checks(spark: SparkSession, folder: str, strict: bool = False) -
         {
             "locations": layers.stations(),
             "measurements": layers.raw_readings(),
-            "staging": layers.staging(),
+            "staging": layers.staged_levels(),
             "city_daily": layers.city_facts(),
             "station_dim": layers.station_dim(),
         }

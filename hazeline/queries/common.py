@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators.city_facts import city_facts
-from hazeline.operators.staging import stage_readings, staged_keys
+from hazeline.operators.staging import LEVEL, LEVEL_AND_POSITION, staged_view
 from hazeline.operators.station_dim import daily_activity, station_dim
 from hazeline.plans.warehouse import Warehouse
 from hazeline.sources.landing import Landing
@@ -29,7 +29,7 @@ class StoredLayers:
         self.raw_readings = warehouse.measurements.read
         self.stream_readings = warehouse.measurements_stream.read
         self.staging = warehouse.staging.read
-        self.staged_keys = warehouse.staging.read
+        self.staged_levels = warehouse.staging.read
         self.city_facts = warehouse.city_daily.read
         self.station_dim = warehouse.station_dim.read
 
@@ -37,7 +37,8 @@ class StoredLayers:
 class LandedLayers(Landing):
     """The layers as views of a landing folder, planned together with whatever reads them.
 
-    A report on one parameter thus stages only that parameter's readings.
+    A report on one parameter thus stages only that parameter's readings, and one that only counts
+    readings doesn't choose among their copies at all.
     """
 
     @cached_property
@@ -47,11 +48,11 @@ class LandedLayers(Landing):
 
     def staging(self) -> DataFrame:
         """The staged readings, less the station's name: no report needs it, and it is wide."""
-        return stage_readings(self.raw_readings().withColumn("location", F.lit(None)))
+        return staged_view(self.raw_readings(), LEVEL_AND_POSITION)
 
-    def staged_keys(self) -> DataFrame:
-        """Key and date of the staged readings, for reports that only count them."""
-        return staged_keys(self.raw_readings())
+    def staged_levels(self) -> DataFrame:
+        """The staged readings for reports that don't ask where they were taken either."""
+        return staged_view(self.raw_readings(), LEVEL)
 
     def city_facts(self) -> DataFrame:
         """The city facts."""
@@ -59,7 +60,7 @@ class LandedLayers(Landing):
 
     def station_dim(self) -> DataFrame:
         """The station dimension."""
-        return station_dim(daily_activity(self.staged_keys()), self.stations())
+        return station_dim(daily_activity(self.staged_levels()), self.stations())
 
 
 def open_layers(spark: SparkSession, folder: str) -> StoredLayers | LandedLayers:

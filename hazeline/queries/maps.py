@@ -21,7 +21,7 @@ def pollution_grid(spark: SparkSession, folder: str) -> DataFrame:
 def interpolated_pollution_surface(spark: SparkSession, folder: str) -> DataFrame:
     """Daily PM2.5 estimated between the stations, for a continuous map."""
     layers = open_layers(spark, folder)
-    return maps.pollution_surface(layers.staging(), layers.stations())
+    return maps.pollution_surface(layers.staged_levels(), layers.stations())
 
 
 def station_metro_areas(spark: SparkSession, folder: str) -> DataFrame:

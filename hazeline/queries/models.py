@@ -34,29 +34,29 @@ def calibrate_low_cost_sensors(
 ) -> DataFrame:
     """The hourly PM2.5 of low-cost devices, corrected towards the monitors beside them."""
     layers = open_layers(spark, folder)
-    midnight = dt.datetime.combine(cutoff, dt.time(), dt.UTC)
-    return calibration.calibrate(layers.warehouse, layers.staging(), layers.stations(), midnight)
+    staged, midnight = layers.staged_levels(), dt.datetime.combine(cutoff, dt.time(), dt.UTC)
+    return calibration.calibrate(layers.warehouse, staged, layers.stations(), midnight)
 
 
 def cluster_station_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The stations grouped by the shape of their PM2.5 day."""
     layers = open_layers(spark, folder)
-    return profiles.cluster_stations(layers.warehouse, layers.staging(), layers.stations())
+    return profiles.cluster_stations(layers.warehouse, layers.staged_levels(), layers.stations())
 
 
 def station_expected_levels(spark: SparkSession, folder: str) -> DataFrame:
     """How far each station's daily PM2.5 departs from its own level and its city's day."""
     layers = open_layers(spark, folder)
-    return expected_levels.departures(layers.staging(), layers.stations())
+    return expected_levels.departures(layers.staged_levels(), layers.stations())
 
 
 def detect_sensor_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Which sensors drift away from their neighbours, and since when."""
     layers = open_layers(spark, folder)
-    return drift.sensor_drift(layers.staging(), layers.stations())
+    return drift.sensor_drift(layers.staged_levels(), layers.stations())
 
 
 def impute_long_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates for the hours lost in outages of a day or more."""
     layers = open_layers(spark, folder)
-    return imputation.impute_outages(layers.staging(), layers.stations())
+    return imputation.impute_outages(layers.staged_levels(), layers.stations())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, variant
-from hazeline.operators.staging import precedence, valid_readings, with_derived_columns
+from hazeline.operators.staging import LEVEL, precedence, valid_readings, with_derived_columns
 from hazeline.schemas import READING_KEY, SERIES_KEY
 from hazeline.sources.parsing import with_json
 
@@ -24,7 +24,7 @@ def conflicting_readings(raw: DataFrame, tolerance: float = CONFLICT_TOLERANCE)
         F.count_distinct("sensors_id").alias("sensor_count"),
         F.min(level).alias("min_value"),
         F.max(level).alias("max_value"),
-        F.min_by(level, F.struct(*precedence())).alias("kept_value"),
+        F.min_by(level, F.struct(*precedence(LEVEL))).alias("kept_value"),
     )
     return spreads.where(F.col("max_value") - F.col("min_value") > tolerance)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, clock
@@ -25,22 +27,19 @@ def daily_stats(staged: DataFrame, stations: DataFrame) -> DataFrame:
 def rolling_guideline_means(staged: DataFrame) -> DataFrame:
     """For each hour, the mean over the guideline's own period that ends with it."""
     parameter = F.col("parameter")
-    by_hour = Window.partitionBy(*SERIES_KEY).orderBy("hour")
-
-    def over_period(aggregate: Column) -> Column:
-        frames = {
-            name: aggregate.over(by_hour.rangeBetween(1 - hours, Window.currentRow))
-            for name, hours in air.GUIDELINE_HOURS.items()
-        }
-        return air.per_parameter(parameter, frames)
+    period_hours = air.per_parameter(parameter, air.GUIDELINE_HOURS)
+    # Counting time in parts of each parameter's own period lets one frame serve them all.
+    parts = math.lcm(*air.GUIDELINE_HOURS.values())
+    time = F.col("hour") * (parts / period_hours).cast("int")
+    period = Window.partitionBy(*SERIES_KEY).orderBy(time).rangeBetween(1 - parts, 0)
 
-    hours_needed = air.per_parameter(parameter, air.GUIDELINE_HOURS) * MIN_COMPLETENESS
+    hours_needed = period_hours * MIN_COMPLETENESS
     periods = hourly_means(staged.where(air.has_guideline(parameter))).select(
         *SERIES_KEY,
         clock.start_of_epoch_hour(F.col("hour")).alias("hour_start"),
         F.col("level").alias("hourly_mean"),
-        over_period(F.count("*")).alias("hours_present"),
-        over_period(F.avg("level")).alias("rolling_mean"),
+        F.count("*").over(period).alias("hours_present"),
+        F.avg("level").over(period).alias("rolling_mean"),
     )
     mean = F.when(F.col("hours_present") >= hours_needed, F.col("rolling_mean"))
     exceeds = without_noise(mean) > air.guideline(parameter)

@@ -167,7 +167,7 @@ def _without_braces(json_object: Column) -> Column:
 def _reading_as_text(record: Column) -> list[Column]:
     """The text of the member behind each column of a reading; null if absent or null."""
     station, time, place = record["location_id"], record["datetime"], record["coordinates"]
-    names_a_station = variant.is_given(station) & ~F.to_json(station).isin("0", '""')
+    names_a_station = ~F.to_json(station).isin("null", "0", '""')
     utc = F.when(variant.is_object(time), member(time, "utc")).otherwise(time)
     return [
         F.when(names_a_station, variant.spelling(station))
@@ -175,9 +175,9 @@ def _reading_as_text(record: Column) -> list[Column]:
         .alias("location_id"),
         record["sensorsId"].alias("sensors_id"),
         record["value"].alias("value"),
-        variant.spelling(utc).alias("datetime_utc"),
-        variant.spelling(member(time, "local")).alias("datetime_local"),
-        variant.spelling(member(place, "latitude")).alias("latitude"),
-        variant.spelling(member(place, "longitude")).alias("longitude"),
+        utc.try_cast("string").alias("datetime_utc"),
+        F.try_variant_get(time, "$.local", "string").alias("datetime_local"),
+        F.try_variant_get(place, "$.latitude", "string").alias("latitude"),
+        F.try_variant_get(place, "$.longitude", "string").alias("longitude"),
         record["produced_at"].alias("produced_at"),
     ]

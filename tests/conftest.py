@@ -13,7 +13,7 @@ from hazeline.session import build_session
 # A session zone far from UTC, and off the full hour, exposes any code that depends on it.
 SETTINGS = {
     "spark.master": "local[*]",
-    "spark.driver.memory": "6g",
+    "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.ui.showConsoleProgress": "false",

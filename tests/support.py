@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline import schemas
 from hazeline.operators.staging import stage_readings
@@ -17,6 +22,20 @@ from hazeline.queries.sql import statement
 
 MICROGRAMS = "µg/m³"
 MONDAY = dt.datetime(2025, 3, 3, tzinfo=dt.UTC)
+CSV_HEADER = ",".join(schemas.ARCHIVE_READINGS)
+
+LANDED_TABLES = {
+    "raw_measurements": schemas.RAW_READINGS,
+    "raw_measurements_stream": schemas.STREAM_READINGS,
+    "raw_locations": schemas.STATIONS,
+    "sensors": schemas.SENSORS,
+    "station_pages": schemas.STATION_PAGES,
+    "archive_files": schemas.ARCHIVE_FILES,
+    "latest_polls": schemas.POLLS,
+    "topic_messages": schemas.MESSAGES,
+}
+
+Rows = Iterable[Mapping | tuple]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -39,17 +58,55 @@ def day(number: int = 0) -> dt.date:
     return at(days=number).date()
 
 
-def arrow_table(columns: schemas.Columns, rows: Iterable[Mapping | tuple]) -> pa.Table:
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def arrow_table(columns: schemas.Columns, rows: Rows) -> pa.Table:
     """Rows given as tuples, or as mappings whose missing columns are null."""
     schema = pa.schema({name: _ARROW_TYPES[sql_type] for name, sql_type in columns.items()})
     records = [row if isinstance(row, Mapping) else dict(zip(columns, row)) for row in rows]
     return pa.Table.from_pylist(records, schema)
 
 
-def frame(spark: SparkSession, columns: schemas.Columns, rows: Iterable[Mapping | tuple]) -> DataFrame:
+def frame(spark: SparkSession, columns: schemas.Columns, rows: Rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(columns, rows))
 
 
+def land(folder: Path, **tables: Rows) -> str:
+    """Write a landing folder in which the tables that aren't given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, columns in LANDED_TABLES.items():
+        pq.write_table(arrow_table(columns, tables.pop(name, [])), folder / f"{name}.parquet")
+    assert not tables
+    return str(folder)
+
+
+def arrive(folder: Path, columns: schemas.Columns, rows: Rows) -> None:
+    """Let one more file appear, all at once, in a folder that a stream follows."""
+    folder.mkdir(exist_ok=True)
+    draft = folder.with_suffix(".draft")
+    pq.write_table(arrow_table(columns, rows), draft)
+    draft.rename(folder / f"{len(list(folder.iterdir())):03}.parquet")
+
+
+def evaluate(spark: SparkSession, function: Callable[..., Column], types: str, cases) -> list:
+    """What a column function gives for each case: an argument, or a tuple of arguments."""
+    columns = {f"argument_{place}": sql_type for place, sql_type in enumerate(types.split())}
+    rows = [case if isinstance(case, tuple) else (case,) for case in cases]
+    results = frame(spark, columns, rows).select(function(*map(F.col, columns)).alias("result"))
+    return results.toArrow()["result"].to_pylist()
+
+
 def reading(value: float | None = 10.0, time: dt.datetime | None = MONDAY, **changes) -> dict:
     usual = {
         "location_id": 1,
@@ -66,6 +123,13 @@ def reading(value: float | None = 10.0, time: dt.datetime | None = MONDAY, **cha
     return usual | changes
 
 
+def odd_readings() -> list[dict]:
+    """Rows of a station of their own, none of which passes as a PM2.5 reading."""
+    faults = [{"value": value} for value in (None, math.nan, math.inf, -1.0, 10000.0)]
+    faults += [{"datetime": None}, {"parameter": None, "units": None}, {"parameter": "PM25"}]
+    return [reading(location_id=2**40, lat=None, lon=None) | fault for fault in faults] * 2
+
+
 def station(location_id: int = 1, locality: str | None = "Alba", **changes) -> dict:
     usual = {
         "location_id": location_id,
@@ -94,6 +158,57 @@ def fact(city: str, number: int, value: float, parameter: str = "pm25", **change
     return usual | changes
 
 
+def page(page_no: int, *entries: object) -> dict:
+    return {"page_no": page_no, "body": json.dumps({"meta": {}, "results": entries})}
+
+
+def csv_line(value: object = 10, time: dt.datetime = MONDAY, location_id: object = 1) -> str:
+    return f"{location_id},100,Plaza,{time.isoformat()},15,-105,pm25,{MICROGRAMS},{value}"
+
+
+def archive_file(*lines: str, location_id: int = 1, number: int = 0) -> dict:
+    date = day(number)
+    folder = f"locationid={location_id}/year={date:%Y}/month={date:%m}"
+    return {
+        "file_path": f"{folder}/location-{location_id}-{date:%Y%m%d}.csv.gz",
+        "body": "\n".join([CSV_HEADER, *lines, ""]),
+    }
+
+
+def api_record(value: object = 10.0, time: dt.datetime = MONDAY, **changes) -> dict:
+    usual = {
+        "datetime": {"utc": time.isoformat(), "local": "local time"},
+        "value": value,
+        "coordinates": {"latitude": 15.0, "longitude": -105.0},
+        "sensorsId": 100,
+        "locationsId": 1,
+        "parameter": {"name": "pm25"},
+    }
+    return usual | changes
+
+
+def poll(poll_id: int, *results: object, **changes) -> dict:
+    usual = {
+        "poll_id": poll_id,
+        "location_id": 1,
+        "polled_at": at(days=2, seconds=300 * poll_id),
+        "http_status": 200,
+        "body": json.dumps({"meta": {}, "results": results}),
+    }
+    return usual | changes
+
+
+def message(offset: int, content: dict | bytes | None, **changes) -> dict:
+    usual = {
+        "msg_partition": 0,
+        "msg_offset": offset,
+        "msg_key": b"1_pm25",
+        "msg_value": json.dumps(content).encode() if isinstance(content, dict) else content,
+        "appended_at": at(days=2),
+    }
+    return usual | changes
+
+
 def raw_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, schemas.RAW_READINGS, rows)
 
@@ -136,11 +251,28 @@ def assert_same_rows(
             assert len(got) == len(wanted) and all(map(_is_close, got, wanted)), (got, wanted)
 
 
-def run_sql(folder: Path, name: str) -> pa.Table:
+def grouped(rows: Iterable[Mapping], *key: str) -> dict[tuple, list[Mapping]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[name] for name in key)].append(row)
+    return dict(groups)
+
+
+def components(nodes: Iterable[Hashable], edges: Iterable[tuple]) -> set[frozenset]:
+    """The sets of nodes that chains of edges join."""
+    joined = {node: frozenset([node]) for node in nodes}
+    for a, b in edges:
+        if b not in joined[a]:
+            both = joined[a] | joined[b]
+            joined.update(dict.fromkeys(both, both))
+    return set(joined.values())
+
+
+def run_sql(folder: Path | str, name: str) -> pa.Table:
     """The result of one of the library's DuckDB statements over a landing folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in folder.glob("*.parquet"):
+        for table in Path(folder).glob("*.parquet"):
             connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement(name)).to_arrow_table()
 
