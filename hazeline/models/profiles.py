@@ -64,7 +64,9 @@ def cluster_stations(
 
 
 def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
-    if clusters == 1 or profiles.isEmpty():
+    # MLlib's k-means fails unless it can find two different centres.
+    (any_differ,) = profiles.agg(F.min("profile") < F.max("profile")).first()
+    if clusters == 1 or not any_differ:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     kmeans = KMeans(k=clusters, maxIter=MAX_ITERATIONS, predictionCol="cluster")

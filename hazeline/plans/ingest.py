@@ -142,7 +142,7 @@ def _load(
     with cached(archive.parse_files(files.where(F.col("body").isNotNull()))) as lines:
         rows_rejected = quarantine_lines(warehouse, lines, load_no)
         files_loaded = _log_files(warehouse, lines, load_no)
-        rows_deleted = table.read(emptied_days).count() if window else 0
+        rows_deleted = table.read(emptied_days, label).count() if window else 0
         readings = archive.accepted_readings(lines).withColumn("ingested_at", stamp)
         rows_loaded = table.replace_days(emptied_days, readings, {_LAST_LOAD: load_no}, label)
 

@@ -133,9 +133,13 @@ class Table:
         """How many rows :meth:`append` has written since the table was created or replaced."""
         return self.mark(_ROWS_APPENDED, 0)
 
-    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """The rows as of now, of all days or of ``days`` only; no rows if the table is absent."""
-        return self._scan(self._current().on_days(days))
+    def read(self, days: Iterable[Day] | None = None, label: str | None = None) -> DataFrame:
+        """The rows as of now: all, or those of ``days`` and of the write with ``label``.
+
+        An absent table has no rows.
+        """
+        current = self._current()
+        return self._scan(current.on_days(days) | current.labelled(label))
 
     def days_of(self, rows: DataFrame) -> list[Day]:
         """The days that ``rows`` belong to. The calendar bounds the length of this list."""

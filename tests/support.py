@@ -9,16 +9,20 @@ from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline import schemas
 from hazeline.operators.staging import stage_readings
 from hazeline.queries.sql import statement
+from hazeline.sources.folder import Folder
+from hazeline.sources.table import Table
 
 MICROGRAMS = "µg/m³"
 MONDAY = dt.datetime(2025, 3, 3, tzinfo=dt.UTC)
@@ -71,6 +75,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_before_changing(table: Table) -> Iterator[None]:
+    """Make the block's job die after writing files for ``table``, just before they would count."""
+    publish = Folder.publish_text
+
+    def publish_elsewhere(folder: Folder, name: str, text: str) -> bool:
+        if folder.path == table.path:
+            raise OSError("stopped by the test")
+        return publish(folder, name, text)
+
+    stop = mock.patch.object(Folder, "publish_text", publish_elsewhere)
+    with stop, pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def arrow_table(columns: schemas.Columns, rows: Rows) -> pa.Table:
     """Rows given as tuples, or as mappings whose missing columns are null."""
     schema = pa.schema({name: _ARROW_TYPES[sql_type] for name, sql_type in columns.items()})
@@ -221,6 +240,14 @@ def station_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, schemas.STATIONS, rows)
 
 
+def pages_frame(spark: SparkSession, rows: Rows) -> DataFrame:
+    return frame(spark, schemas.STATION_PAGES, rows)
+
+
+def files_frame(spark: SparkSession, rows: Rows) -> DataFrame:
+    return frame(spark, schemas.ARCHIVE_FILES, rows)
+
+
 def fact_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, schemas.CITY_FACTS, rows)
 

@@ -4,11 +4,7 @@ import json
 
 from hazeline import schemas
 from hazeline.sources import register
-from tests.support import assert_same_rows, frame, page, tuples
-
-
-def pages_frame(spark, *pages):
-    return frame(spark, schemas.STATION_PAGES, pages)
+from tests.support import assert_same_rows, page, pages_frame, tuples
 
 
 def sensor(sensor_id, name, units="ppm"):
@@ -27,7 +23,7 @@ def test_an_entry_is_flattened(spark):
         "sensors": [sensor(1, "o3"), sensor(2, 'a"b'), {"id": 3}, sensor(4, "o3")],
         "provider": {"name": "unused"},
     }
-    stations = register.station_entries(pages_frame(spark, page(1, entry)))
+    stations = register.station_entries(pages_frame(spark, [page(1, entry)]))
     names = '["o3", "a\\"b", null, "o3"]'
     assert tuples(stations, *schemas.STATIONS) == [
         (2**40, entry["name"], "Velmorán", "America/Lima", True, False, 15.0, -105.25, names, 4)
@@ -37,7 +33,7 @@ def test_an_entry_is_flattened(spark):
 def test_absent_null_and_mistyped_members(spark):
     members = ["id", "name", "isMobile", "isMonitor", "coordinates", "sensors"]
     mistyped = dict(zip(members, ["7", 7, "true", 1, {"latitude": "15"}, {"id": 1}]))
-    listing = pages_frame(spark, page(1, {}, dict.fromkeys(members), mistyped))
+    listing = pages_frame(spark, [page(1, {}, dict.fromkeys(members), mistyped)])
     unknown = (None,) * 4
     expected = [
         (*unknown, False, False, None, None, "[]", 0),
@@ -51,7 +47,7 @@ def test_only_objects_in_whole_json_pages_are_entries(spark):
     whole = json.dumps({"results": [None, 5, [{"id": 9}], {"id": 1}]}, indent=2)
     broken = [None, "", "<html>", whole[:-1], whole + "x", whole + "," + whole, f"[{whole}]"]
     broken += ["{}", '{"results": null}', '{"results": {"id": 1}}']
-    listing = pages_frame(spark, *enumerate(broken), (20, whole), page(21))
+    listing = pages_frame(spark, [*enumerate(broken), (20, whole), page(21)])
 
     entries = register.station_entries(listing)
     assert tuples(entries, "location_id", "page_no", "entry_no") == [(1, 20, 4)]
@@ -59,22 +55,21 @@ def test_only_objects_in_whole_json_pages_are_entries(spark):
 
 
 def test_the_last_entry_of_a_station_is_current(spark):
-    listing = pages_frame(
-        spark,
+    pages = [
         page(10, {"id": 1, "name": "third"}, {"id": 1, "name": "last"}, {"name": "no id"}),
         page(9, {"id": 2}, {"id": 1, "name": "first"}, {"id": 1, "name": "second"}),
-    )
-    current = register.current_stations(register.station_entries(listing))
+    ]
+    current = register.current_stations(register.station_entries(pages_frame(spark, pages)))
     assert tuples(current, "location_id", "name") == [(1, "last"), (2, None)]
 
 
 def test_a_sensor_is_described_by_its_last_mention(spark):
-    listing = pages_frame(
-        spark,
+    pages = [
         page(1, {"id": 1, "sensors": [sensor(10, "o3"), sensor(11, "co"), sensor(None, "no")]}),
         page(2, {"id": 2, "sensors": [sensor(11, "no2", "ppb")]}, {"sensors": [sensor(12, "o3")]}),
-    )
-    assert tuples(register.listed_sensors(listing)) == [(10, 1, "o3", "ppm"), (11, 2, "no2", "ppb")]
+    ]
+    sensors = register.listed_sensors(pages_frame(spark, pages))
+    assert tuples(sensors) == [(10, 1, "o3", "ppm"), (11, 2, "no2", "ppb")]
 
 
 def test_pages_in_a_folder_are_numbered_by_their_names(spark, tmp_path):
