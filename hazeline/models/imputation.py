@@ -19,6 +19,10 @@ from hazeline.session import checkpoint
 
 MIN_OUTAGE_HOURS = 24
 
+# A silence of over a year is no outage: one of its two ends comes from a wrong clock, or the
+# station was closed and later reopened.
+MAX_OUTAGE_HOURS = 366 * 24
+
 # Kinds of neighbourhood, the most telling first.
 _SCOPES = ("city", "region")
 
@@ -92,7 +96,7 @@ def _lost_hours(observed: DataFrame, min_outage_hours: int) -> DataFrame:
         F.avg("usual").alias("overall"),
         (F.sum("short_steps") * 2 > F.sum("steps")).alias("reports_often"),
     )
-    outages = observed.where(silence >= min_outage_hours).select(
+    outages = observed.where(silence.between(min_outage_hours, MAX_OUTAGE_HOURS)).select(
         *SERIES_KEY,
         clock.start_of_epoch_hour(hour + 1).alias("outage_start"),
         silence.alias("outage_hours"),
