@@ -26,7 +26,7 @@ from hazeline.sources.archive import DEFAULT_LOOKBACK_DAYS, DayRange, read_archi
 from hazeline.sources.register import read_page_folder
 from hazeline.sources.topic import open_topic, read_parquet_stream
 from hazeline.streaming import cities, consumer, monitoring, producer, readings
-from hazeline.streaming.batches import Pacing
+from hazeline.streaming.batches import DEFAULT_BATCH_SIZE, Pacing
 from hazeline.streaming.feed import Feed
 
 log = logging.getLogger(__name__)
@@ -90,7 +90,7 @@ def check(warehouse: Warehouse, output: str | None) -> None:
     """Run the quality checks of all five tables."""
     for asset in CHECKS:
         warehouse.verify(asset)
-    _deliver(warehouse.check_results.read(), output)
+    _deliver(warehouse.check_results(), output)
 
 
 def produce(
@@ -107,9 +107,7 @@ def produce(
     producer.follow_producer(query)
 
 
-def consume(
-    warehouse: Warehouse, topic: str, batch_size: int | None, flush_seconds: float | None
-) -> None:
+def consume(warehouse: Warehouse, topic: str, batch_size: int, flush_seconds: float | None) -> None:
     """Store the topic's readings in the stream table, and set bad messages aside."""
     _wait(consumer.start_consumer(warehouse, open_topic(topic), Pacing(batch_size, flush_seconds)))
 
@@ -119,7 +117,7 @@ def live(
     polls: str,
     topic: str,
     max_stations: int,
-    batch_size: int | None,
+    batch_size: int,
     flush_seconds: float | None,
 ) -> None:
     """Run producer and consumer together."""
@@ -132,7 +130,7 @@ def follow(
     warehouse: Warehouse,
     table: str,
     topic: str,
-    batch_size: int | None,
+    batch_size: int,
     flush_seconds: float | None,
 ) -> None:
     """Keep one of the live tables current from the topic."""
@@ -212,7 +210,11 @@ def _arguments() -> dict[str, dict]:
             "default": 0,
             "help": "publish only the register's first stations (default: 0, meaning all)",
         },
-        "--batch-size": {"type": int, "help": "most messages in a batch (default: no limit)"},
+        "--batch-size": {
+            "type": int,
+            "default": DEFAULT_BATCH_SIZE,
+            "help": "most messages in a batch (default: %(default)s)",
+        },
         "--flush-seconds": {
             "type": float,
             "help": "keep running, with a batch at this interval (default: catch up and end)",

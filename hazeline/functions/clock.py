@@ -8,6 +8,7 @@ import zoneinfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3600
 HOURS_PER_DAY = 24
 SECONDS_PER_DAY = SECONDS_PER_HOUR * HOURS_PER_DAY

@@ -19,7 +19,7 @@ from hazeline.models.linear import WEIGHTS, LinearModel
 from hazeline.operators.series import hourly_means
 from hazeline.plans.warehouse import Warehouse
 from hazeline.reports.faults import PAIR_KEY, colocated_bias, colocated_hours
-from hazeline.session import checkpoint
+from hazeline.session import materialized
 from hazeline.sources.table import Layout
 
 log = logging.getLogger(__name__)
@@ -69,10 +69,10 @@ def calibrate(
 ) -> DataFrame:
     """Train on the shared hours before ``cutoff``, and correct the shared hours from then on."""
     relevant = staged.where(F.col("parameter").isin(air.PM25, *WEATHER_RANGES))
-    hourly = checkpoint(hourly_means(relevant))
-    shared = checkpoint(colocated_hours(hourly, stations))
+    hourly = materialized(hourly_means(relevant))
+    shared = materialized(colocated_hours(hourly, stations))
     hours = with_weather(shared.join(colocated_bias(shared), PAIR_KEY, "left_semi"), hourly)
-    hours = checkpoint(hours.withColumn("hour_start", clock.start_of_epoch_hour(F.col("hour"))))
+    hours = materialized(hours.withColumn("hour_start", clock.start_of_epoch_hour(F.col("hour"))))
 
     correction, is_past = Correction(warehouse), F.col("hour_start") < cutoff
     correction.train(hours.where(is_past))

@@ -37,7 +37,9 @@ class DriftRule:
     min_significance: float = 5.0
 
 
-def sensor_drift(staged: DataFrame, stations: DataFrame, rule: DriftRule = DriftRule()) -> DataFrame:
+def sensor_drift(
+    staged: DataFrame, stations: DataFrame, rule: DriftRule = DriftRule()
+) -> DataFrame:
     """One row per sensor that has enough days with neighbours to be judged.
 
     ``significance`` is the best slope over its standard error. A sensor is ``drifting`` if that

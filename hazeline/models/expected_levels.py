@@ -1,9 +1,9 @@
 """Each station's departure from what its own level and its city's day would predict.
 
-The model is ``ln(1 + level) = station effect + city-day effect``, fitted by least squares. Gaps make
-the two kinds of effect depend on each other. The station effects can be eliminated exactly, though,
-which leaves one equation per city and day, however many stations the city has. Blocks of stations
-each contribute their share of those equations, and Spark adds the shares up.
+The model is ``ln(1 + level) = station effect + city-day effect``, fitted by least squares. Gaps
+make the two kinds of effect depend on each other. The station effects can be eliminated exactly,
+though, which leaves one equation per city and day, however many stations the city has. Blocks of
+stations each contribute their share of those equations, and Spark adds the shares up.
 
 The functions that run in tasks are nested, so they travel to the executors with the job.
 """
@@ -34,18 +34,25 @@ def departures(
     in_cities = stations.where(F.col("locality") != "")
     numeric = {"day": F.unix_date("measurement_date"), "level": F.log1p("observed")}
     levels = checkpoint(with_city(observed, in_cities).withColumns(numeric))
-
-    blocks = in_cities.groupBy(F.col("locality").alias("city")).agg(
-        F.ceil(F.count("*") / stations_per_block).alias("blocks")
-    )
-    blocked = levels.join(blocks, "city").withColumn("block", F.pmod(F.hash("location_id"), "blocks"))
-    effects = _day_effects(_day_equations(blocked))
+    effects = _day_effects(_day_equations(_in_blocks(levels, stations_per_block)))
 
     own_level = F.col("level") - F.col("day_effect")
     residual = own_level - F.avg(own_level).over(Window.partitionBy("location_id"))
-    return levels.join(effects, ["city", "day"]).select(
-        "location_id", "measurement_date", "city", "observed", F.exp(residual).alias("departure")
-    )
+    departure = F.exp(F.zeroifnull(residual)).alias("departure")
+    fitted = levels.join(effects, ["city", "day"], "left")
+    return fitted.select("location_id", "measurement_date", "city", "observed", departure)
+
+
+def _in_blocks(levels: DataFrame, stations_per_block: int) -> DataFrame:
+    """The rows that take part in the fit, each with the ``block`` of its station.
+
+    A station that is alone in its city on some day is fitted exactly by that day's effect. Such
+    rows say nothing about the others, and are left out.
+    """
+    days = levels.groupBy("city", "day").count().where(F.col("count") > 1)
+    blocks = F.ceil(F.max("count").over(Window.partitionBy("city")) / stations_per_block)
+    shared = levels.join(days.select("city", "day", blocks.alias("blocks")), ["city", "day"])
+    return shared.withColumn("block", F.pmod(F.hash("location_id"), "blocks"))
 
 
 def _day_equations(levels: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from hazeline.functions import clock
 from hazeline.models.neighbours import neighbourhoods
 from hazeline.operators.series import hourly_means
 from hazeline.schemas import SERIES_KEY
-from hazeline.session import checkpoint
+from hazeline.session import checkpoint, materialized
 
 MIN_OUTAGE_HOURS = 24
 
@@ -35,12 +35,12 @@ def impute_outages(
     An outage lies between two readings of a series that usually reports more often than that.
     ``basis`` is ``city``, ``region`` or, without any neighbour, ``own_pattern``.
     """
-    observed = checkpoint(_with_anomaly(hourly_means(staged)))
+    observed = materialized(_with_anomaly(hourly_means(staged)))
     places = checkpoint(neighbourhoods(stations))
     lost = _lost_hours(observed, min_outage_hours).join(places, "location_id", "left")
 
     for scope in _SCOPES:
-        swings = checkpoint(_swings(observed.join(places, "location_id"), scope))
+        swings = materialized(_swings(observed.join(places, "location_id"), scope))
         hints = swings.join(_shares(swings), "parameter").select(
             scope,
             "parameter",

@@ -1,4 +1,4 @@
-"""Kinds of sites, such as rush-hour, night-smoke and background, by the shape of their PM2.5 day."""
+"""Kinds of sites, such as rush-hour or night-smoke, by the shape of their PM2.5 day."""
 
 from __future__ import annotations
 

@@ -99,7 +99,7 @@ class AlertRule:
             level.alias("peak_value"),
             F.lit(False).alias("settled"),
         )
-        for seconds in (clock.SECONDS_PER_HOUR, clock.SECONDS_PER_DAY):
+        for seconds in (clock.SECONDS_PER_MINUTE, clock.SECONDS_PER_DAY):
             pieces = _join_until_cleared(pieces, clock.time_block("starts_at", seconds))
         return pieces.withColumn("measurement_date", clock.utc_date("starts_at"))
 

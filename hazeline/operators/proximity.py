@@ -1,7 +1,7 @@
 """Exact searches by distance that stay cheap where points crowd together.
 
-Points are rows of ``id``, ``latitude`` and ``longitude``. Targets are sorted into cubic cells, and a
-probe looks only into the cells that its radius touches. Where cells are crowded they are split,
+Points are rows of ``id``, ``latitude`` and ``longitude``. Targets are sorted into cubic cells, and
+a probe looks only into the cells that its radius touches. Where cells are crowded they are split,
 level by level, and at each level a probe lets go of the cells that can no longer hold its answer.
 Distances are computed only once no cell holds more than ``cell_capacity`` positions.
 

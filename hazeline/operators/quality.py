@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hazeline.operators.keyed import any_of
@@ -85,11 +85,12 @@ def run_checks(rows: DataFrame, asset: str, checks: Sequence[Check]) -> DataFram
     return results.withColumn("passed", F.col("violations") == 0)
 
 
-def report_failures(results: DataFrame, strict: bool = False) -> None:
+def report_failures(results: Iterable[Row], strict: bool = False) -> None:
     """Log each failed check; with ``strict``, raise :class:`ChecksFailedError` if there is one."""
     failures = [
         f"{row.asset}.{row.column_name} fails {row.check_name} in {row.violations} rows"
-        for row in results.where(~F.col("passed")).collect()
+        for row in results
+        if not row.passed
     ]
     for failure in failures:
         log.warning("%s", failure)

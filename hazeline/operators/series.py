@@ -32,7 +32,9 @@ def hourly_means(staged: DataFrame, key: Sequence[str] = tuple(SERIES_KEY)) -> D
 def hourly_wide(staged: DataFrame) -> DataFrame:
     """One row per station and hour, with the mean of every parameter in a column of its own."""
     parameter, level = F.col("parameter"), F.col("value_normalized")
-    means = (F.avg(F.when(parameter == name, level)).alias(f"{name}_avg") for name in air.PARAMETERS)
+    means = (
+        F.avg(F.when(parameter == name, level)).alias(f"{name}_avg") for name in air.PARAMETERS
+    )
     hour = clock.hour_start("measurement_datetime").alias("hour_start")
     known = staged.where(parameter.isin(*air.PARAMETERS))
     return known.groupBy("location_id", hour).agg(*means, F.count("*").alias("readings"))
@@ -52,7 +54,7 @@ def date_run_start(key: Sequence[str]) -> Column:
 
 
 def constant_runs(
-    staged: DataFrame, min_readings: int, block_seconds: int = clock.SECONDS_PER_HOUR
+    staged: DataFrame, min_readings: int, block_seconds: int = clock.SECONDS_PER_MINUTE
 ) -> DataFrame:
     """The longest stretches of at least ``min_readings`` equal values in each series.
 
@@ -88,5 +90,6 @@ def constant_runs(
 
     across = Window.partitionBy(*SERIES_KEY, "alone").orderBy("start_at")
     goes_on = (F.lag(value).over(across) == value) & (F.lag("block").over(across) < F.col("block"))
-    runs = pieces.withColumn("run", run_number(goes_on, across))
-    return runs.groupBy(*SERIES_KEY, "alone", "run").agg(*totals).where(is_long).drop("alone", "run")
+    numbered = pieces.withColumn("run", run_number(goes_on, across))
+    runs = numbered.groupBy(*SERIES_KEY, "alone", "run").agg(*totals)
+    return runs.where(is_long).drop("alone", "run")

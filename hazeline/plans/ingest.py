@@ -30,12 +30,13 @@ class StationLoad:
 
 @dataclass(frozen=True)
 class ArchiveLoad:
-    """What a load of the archive did."""
+    """What a load of the archive did. It skips files that are unreadable or lack a column."""
 
-    rows_loaded: int
-    files_loaded: int
-    rows_rejected: int
-    rows_deleted: int
+    rows_loaded: int = 0
+    rows_rejected: int = 0
+    rows_deleted: int = 0
+    files_loaded: int = 0
+    files_skipped: int = 0
 
 
 def load_stations(warehouse: Warehouse, pages: DataFrame) -> StationLoad:
@@ -139,22 +140,25 @@ def _load(
     emptied_days, label = (window.days(), f"reload {window}") if window else ([], None)
     stamp = F.lit(ingested_at or dt.datetime.now(dt.UTC))
 
-    with cached(archive.parse_files(files.where(F.col("body").isNotNull()))) as lines:
+    with cached(archive.parse_files(files)) as lines:
         rows_rejected = quarantine_lines(warehouse, lines, load_no)
-        files_loaded = _log_files(warehouse, lines, load_no)
+        file_counts = _log_files(warehouse, lines, load_no)
         rows_deleted = table.read(emptied_days, label).count() if window else 0
         readings = archive.accepted_readings(lines).withColumn("ingested_at", stamp)
         rows_loaded = table.replace_days(emptied_days, readings, {_LAST_LOAD: load_no}, label)
 
-    report = ArchiveLoad(rows_loaded, files_loaded, rows_rejected, rows_deleted)
+    report = ArchiveLoad(rows_loaded, rows_rejected, rows_deleted, **file_counts)
     log.info("%s", report)
     warehouse.verify("measurements")
     return report
 
 
-def _log_files(warehouse: Warehouse, lines: DataFrame, load_no: int) -> int:
-    tally = Observation()
-    outcomes = archive.file_outcomes(lines).withColumn("load_no", F.lit(load_no))
-    outcomes = outcomes.observe(tally, F.count_if(F.col("status") == "loaded").alias("files"))
-    logged = warehouse.loaded_files.append(outcomes, label=f"load {load_no}")
-    return tally.get["files"] if logged else 0
+def _log_files(warehouse: Warehouse, lines: DataFrame, load_no: int) -> dict[str, int]:
+    tally, status = Observation(), F.col("status")
+    outcomes = archive.file_outcomes(lines).observe(
+        tally,
+        F.count_if(status == "loaded").alias("files_loaded"),
+        F.count_if(status.isin("unreadable", "bad_header")).alias("files_skipped"),
+    )
+    entries = outcomes.withColumn("load_no", F.lit(load_no))
+    return tally.get if warehouse.loaded_files.append(entries, label=f"load {load_no}") else {}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +13,13 @@ from hazeline import schemas
 from hazeline.operators import quality
 from hazeline.operators.city_facts import STATION_DAYS
 from hazeline.operators.history import STATION_HISTORY
+from hazeline.operators.keyed import keep_highest
 from hazeline.operators.quality import accepted_values, non_negative, not_null, positive, unique
 from hazeline.operators.series import HOURLY_WIDE
 from hazeline.operators.staging import PROVENANCE
 from hazeline.operators.station_dim import RELIABILITY_TIERS
 from hazeline.session import apply_defaults, new_run_folder
+from hazeline.sources.folder import Folder
 from hazeline.sources.register import LISTING_ORDER, current_stations
 from hazeline.sources.table import Layout, Table
 
@@ -112,12 +116,12 @@ class Warehouse:
         self.station_dim = self.table("marts/station_dim", Layout(schemas.STATION_DIM))
         self.station_hourly = self.table("marts/station_hourly", _STATION_HOURLY)
         self.station_history = self.table("marts/station_history", Layout(STATION_HISTORY))
-        self.check_results = self.table("ops/check_results", Layout(quality.CHECK_RESULTS))
         self.loaded_files = self.table("ops/loaded_files", _LOADED_FILES)
         self.unreadable_pages = self.table("quarantine/pages", Layout(schemas.STATION_PAGES))
         self.rejected_lines = self.table("quarantine/lines", _REJECTED_LINES)
         self.dead_letters = self.table("quarantine/messages", _DEAD_LETTERS)
 
+        self._check_log = Folder(spark, f"{root}/ops/check_log")
         self.checked_tables = {
             "locations": self.locations,
             "measurements": self.measurements,
@@ -144,11 +148,22 @@ class Warehouse:
         return f"{self.root}/checkpoints/{job}"
 
     def verify(self, asset: str) -> None:
-        """Run a table's checks on what is stored, and keep the results in ``check_results``."""
-        results = quality.run_checks(self.checked_tables[asset].read(), asset, CHECKS[asset])
-        self.check_results.append(results, label=asset)
-        stored = self.check_results.read()
-        quality.report_failures(stored.where(stored["asset"] == asset), self.strict)
+        """Run a table's checks on what is stored, and add one line per check to the log."""
+        stored, now = self.checked_tables[asset].read(), dt.datetime.now(dt.UTC)
+        results = quality.run_checks(stored, asset, CHECKS[asset]).collect()
+        lines = (json.dumps(row.asDict() | {"checked_at": now.isoformat()}) for row in results)
+        self._check_log.publish_text(f"{now:%Y%m%dT%H%M%S.%f}-{asset}.json", "\n".join(lines))
+        quality.report_failures(results, self.strict)
+
+    def check_history(self) -> DataFrame:
+        """Every result that :meth:`verify` has logged, with its ``checked_at``."""
+        columns = schemas.ddl(quality.CHECK_RESULTS | {"checked_at": "timestamp"})
+        return self.spark.read.json(self._check_log.path, columns, pathGlobFilter="*.json")
+
+    def check_results(self) -> DataFrame:
+        """The latest result of each check."""
+        check = ["asset", "column_name", "check_name"]
+        return keep_highest(self.check_history(), check, ["checked_at"])
 
 
 def check_assets(assets: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from hazeline.plans import ingest
 from hazeline.plans.daily import preview_city_facts
 from hazeline.plans.warehouse import Warehouse
 from hazeline.queries.common import END_DATE, RUN_TIME, LandedLayers, open_layers
-from hazeline.reports import changes, content_audits, load_audits
+from hazeline.reports import changes, content_audits, load_audits, register
 from hazeline.sources import archive
 from hazeline.sources.landing import Landing
 
@@ -88,9 +88,15 @@ def unit_conversion_audit(spark: SparkSession, folder: str) -> DataFrame:
 def station_registry_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Silent sensors, undeclared parameters and unlisted stations."""
     layers = open_layers(spark, folder)
-    return content_audits.register_against_readings(layers.staged_levels(), layers.stations())
+    return register.parameters_against_readings(layers.staged_levels(), layers.stations())
+
+
+def station_position_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each station measures where the register says that it stands."""
+    layers = open_layers(spark, folder)
+    return register.positions_against_readings(layers.staging(), layers.stations())
 
 
 def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Cities that the register spells in several ways."""
-    return content_audits.city_name_variants(open_layers(spark, folder).stations())
+    return register.city_name_variants(open_layers(spark, folder).stations())

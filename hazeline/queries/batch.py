@@ -100,7 +100,7 @@ def run_quality_checks(spark: SparkSession, folder: str, strict: bool = False) -
     )
     if strict:
         results = checkpoint(results)
-        report_failures(results, strict)
+        report_failures(results.collect(), strict)
     return results
 
 

@@ -6,7 +6,6 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazeline.operators.city_facts import city_facts
 from hazeline.operators.staging import LEVEL, LEVEL_AND_POSITION, staged_view

@@ -13,6 +13,7 @@ from hazeline.sources.landing import Landing
 from hazeline.sources.register import station_entries
 from hazeline.sources.topic import FolderTopic
 from hazeline.streaming import cities, consumer, monitoring, producer, readings
+from hazeline.streaming.batches import Pacing
 from hazeline.streaming.feed import Feed
 
 
@@ -36,9 +37,11 @@ def publish_latest_readings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_readings(
+    spark: SparkSession, folder: str, pacing: Pacing = Pacing()
+) -> DataFrame:
     """Consume the topic into an empty stream table."""
-    stored = _consumed(spark, folder).measurements_stream.read()
+    stored = _consumed(spark, folder, pacing).measurements_stream.read()
     return stored.select("msg_partition", "msg_offset", *schemas.STREAM_READINGS)
 
 
@@ -110,9 +113,9 @@ def _feed(spark: SparkSession, folder: str) -> Feed:
     return Feed(Warehouse.scratch(spark), landing.topic(), landing.sensors, landing.stations)
 
 
-def _consumed(spark: SparkSession, folder: str) -> Warehouse:
+def _consumed(spark: SparkSession, folder: str, pacing: Pacing = Pacing()) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    consumer.start_consumer(warehouse, Landing(spark, folder).topic()).awaitTermination()
+    consumer.start_consumer(warehouse, Landing(spark, folder).topic(), pacing).awaitTermination()
     return warehouse
 
 

@@ -101,7 +101,8 @@ def compare_two_cities(
     selection: Selection = Selection(),
 ) -> DataFrame:
     """Two cities side by side, day by day."""
-    return analyst.compare_cities(open_layers(spark, folder).city_facts(), city_a, city_b, selection)
+    facts = open_layers(spark, folder).city_facts()
+    return analyst.compare_cities(facts, city_a, city_b, selection)
 
 
 def city_category_breakdown(spark: SparkSession, folder: str) -> DataFrame:

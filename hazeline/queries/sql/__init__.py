@@ -1,8 +1,8 @@
 """The results of the ready-made runs, stated as plain DuckDB SQL over the landed tables.
 
-These statements are written for clarity, with no thought of scale, and serve as an independent check
-on the Spark jobs. In a file, ``{{name}}`` stands for the result of the file ``name.sql``. They
-expect the connection's time zone to be UTC.
+These statements are written for clarity, with no thought of scale, and serve as an independent
+check on the Spark jobs. In a file, ``{{name}}`` stands for the result of the file ``name.sql``.
+They expect the connection's time zone to be UTC.
 """
 
 from __future__ import annotations

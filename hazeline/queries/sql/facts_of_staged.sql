@@ -18,12 +18,7 @@ WITH sites AS (
     FROM sites JOIN raw_locations USING (location_id)
     WHERE locality IS NOT NULL
     GROUP BY ALL
-), rules (parameter, guideline, bounds) AS (
-    VALUES ('pm25', 15, [15, 25, 50, 100, 250]), ('pm10', 45, [45, 100, 150]),
-        ('no2', 25, NULL), ('o3', 100, NULL)
 )
-SELECT figures.*,
-    ['Good', 'Moderate', 'Unhealthy for Sensitive Groups', 'Unhealthy', 'Very Unhealthy', 'Hazardous']
-        [1 + len([b FOR b IN bounds IF city_avg_value > b])] AS aqi_category,
+SELECT figures.*, categories[1 + len([b FOR b IN bounds IF city_avg_value > b])] AS aqi_category,
     coalesce(city_avg_value > guideline, false) AS exceeds_who_guideline
-FROM figures LEFT JOIN rules USING (parameter)
+FROM figures LEFT JOIN {{pollutant_rules}} USING (parameter)

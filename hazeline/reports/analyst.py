@@ -32,9 +32,9 @@ def ask(
     """
     query = question.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     marts = f"{CITY_FACTS_NAME} AS (TABLE {{facts}}), {STATION_DIM_NAME} AS (TABLE {{dim}})"
-    statement = f"WITH {marts} (\n{query}\n)"
+    spark, statement = facts.sparkSession, f"WITH {marts} (\n{query}\n)"
     try:
-        return facts.sparkSession.sql(statement, dict(arguments or {}), facts=facts, dim=station_dim)
+        return spark.sql(statement, dict(arguments or {}), facts=facts, dim=station_dim)
     except ParseException as error:
         raise ValueError(f"not a single read-only query: {error.getMessage()}") from error
 

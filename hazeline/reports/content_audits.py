@@ -1,16 +1,13 @@
-"""Audits of what the data says: copies that disagree, odd units, and errors in the register."""
+"""Audits of what the readings say: copies that disagree, and units that aren't converted."""
 
 from __future__ import annotations
 
-import unicodedata
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions import air, variant
+from hazeline.functions import air
 from hazeline.operators.staging import LEVEL, precedence, valid_readings, with_derived_columns
-from hazeline.schemas import READING_KEY, SERIES_KEY
-from hazeline.sources.parsing import with_json
+from hazeline.schemas import READING_KEY
 
 CONFLICT_TOLERANCE = 1e-6
 
@@ -44,50 +41,3 @@ def unit_conversions(staged: DataFrame) -> DataFrame:
         F.avg("value").alias("mean_value"),
         F.avg("value_normalized").alias("mean_normalized"),
     )
-
-
-def register_against_readings(staged: DataFrame, stations: DataFrame) -> DataFrame:
-    """Compare the parameters that each station declares with those that it delivers."""
-    names = F.transform(variant.as_list(F.col("declared")), variant.as_text)
-    listed = with_json(stations, "declared", F.col("parameters")).select(
-        "location_id", F.explode(F.when(F.forall(names, F.isnotnull), names)).alias("parameter")
-    )
-    declared = listed.groupBy(*SERIES_KEY).agg(F.count("*").alias("declared_sensors"))
-    named = staged.where(F.col("parameter").isNotNull())
-    delivered = named.groupBy(*SERIES_KEY).agg(
-        F.count("*").alias("readings"), F.max("measurement_datetime").alias("last_reading_at")
-    )
-    register = stations.select("location_id", F.lit(True).alias("is_listed"))
-    compared = declared.join(delivered, SERIES_KEY, "full").join(register, "location_id", "left")
-    status = (
-        F.when(F.col("is_listed").isNull(), "unlisted_station")
-        .when(F.col("declared_sensors").isNull(), "undeclared")
-        .when(F.col("readings").isNull(), "silent")
-        .otherwise("ok")
-    )
-    counts = (F.zeroifnull(name).alias(name) for name in ("declared_sensors", "readings"))
-    return compared.select(*SERIES_KEY, status.alias("status"), *counts, "last_reading_at")
-
-
-def city_name_variants(stations: DataFrame) -> DataFrame:
-    """Spellings of a city that differ only in case, accents or outer spaces, and the usual one."""
-    named = stations.where(F.col("locality").isNotNull())
-    spellings = named.groupBy("locality").agg(F.count("*").alias("stations"))
-    same_city = Window.partitionBy("folded_name")
-    most_used = F.min(F.struct(-F.col("stations"), "locality")).over(same_city)
-    grouped = spellings.withColumn("folded_name", _folded("locality")).withColumns(
-        {"spellings": F.count("*").over(same_city), "preferred_name": most_used["locality"]}
-    )
-    split = grouped.where((F.col("spellings") > 1) & (F.col("folded_name") != ""))
-    return split.select("locality", "folded_name", "stations", "preferred_name")
-
-
-def _folded(name: str) -> Column:
-    """Spark has no Unicode normalisation, so this runs in Python, once per distinct spelling."""
-
-    @F.udf("string", useArrow=True)
-    def fold(spelling: str) -> str:
-        letters = unicodedata.normalize("NFD", spelling)
-        return "".join(c for c in letters if unicodedata.category(c) != "Mn").lower().strip(" ")
-
-    return fold.asNondeterministic()(name)

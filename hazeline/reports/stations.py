@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, clock
-from hazeline.functions.rounding import without_noise
+from hazeline.functions.rounding import round_half_up, without_noise
 from hazeline.operators.city_facts import site_days
 from hazeline.operators.series import hourly_means
 from hazeline.schemas import SERIES_KEY
@@ -17,6 +17,12 @@ from hazeline.schemas import SERIES_KEY
 MIN_COMPLETENESS = 0.75
 MAX_BRIDGED_HOURS = 3
 
+# The US Environmental Protection Agency's NowCast for particles: its span, the least weight of an
+# hour against the next, and how many of the latest hours must have readings.
+NOWCAST_HOURS = 12
+NOWCAST_MIN_DECAY = 0.5
+NOWCAST_NEEDED, NOWCAST_LATEST = 2, 3
+
 
 def daily_stats(staged: DataFrame, stations: DataFrame) -> DataFrame:
     """Daily figures per station, parameter and position: the rows beneath the city facts."""
@@ -46,6 +52,34 @@ def rolling_guideline_means(staged: DataFrame) -> DataFrame:
     return periods.withColumns({"rolling_mean": mean, "exceeds": exceeds})
 
 
+def nowcasts(staged: DataFrame) -> DataFrame:
+    """Each hour's particle level and index category, without waiting for the day to end.
+
+    The level is a weighted mean of the last hours. The more those differ from each other, the
+    faster the weights decay, so it follows a sudden change and smooths steady air.
+    """
+    by_hour = Window.partitionBy(*SERIES_KEY).orderBy("hour")
+    span, latest = (by_hour.rangeBetween(1 - n, 0) for n in (NOWCAST_HOURS, NOWCAST_LATEST))
+    steadiness = F.try_divide(F.min("level").over(span), F.max("level").over(span))
+    hours = hourly_means(staged.where(F.col("parameter").isin(*air.CATEGORY_BOUNDS))).withColumns(
+        {
+            "past": F.collect_list(F.struct("hour", "level")).over(span),
+            "decay": F.greatest(steadiness, F.lit(NOWCAST_MIN_DECAY)),
+            "is_current": F.count("*").over(latest) >= NOWCAST_NEEDED,
+        }
+    )
+    weights = F.transform("past.hour", lambda hour: F.pow("decay", F.col("hour") - hour))
+    terms = F.zip_with(weights, "past.level", lambda weight, level: weight * level)
+    level = round_half_up(_total(terms) / _total(weights), 2)
+    current = hours.where("is_current").select(
+        *SERIES_KEY,
+        clock.start_of_epoch_hour(F.col("hour")).alias("hour_start"),
+        F.col("level").alias("hourly_mean"),
+        level.alias("nowcast"),
+    )
+    return current.withColumn("aqi_category", air.aqi_category(current.parameter, current.nowcast))
+
+
 def filled_hours(staged: DataFrame, max_bridged_hours: int = MAX_BRIDGED_HOURS) -> DataFrame:
     """Hourly means, with short gaps bridged by a straight line and marked as ``filled``."""
     by_hour = Window.partitionBy(*SERIES_KEY).orderBy("hour")
@@ -61,3 +95,7 @@ def filled_hours(staged: DataFrame, max_bridged_hours: int = MAX_BRIDGED_HOURS)
         on_the_line.alias("hourly_value"),
         (step > 0).alias("filled"),
     )
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

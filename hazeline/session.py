@@ -18,6 +18,8 @@ RUNTIME_DEFAULTS = {
     # Readings compress to a few bytes each, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Let a cached micro-batch have as few partitions as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default INT96 timestamps carry no statistics, so filters on time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A quarter's worth of day folders is listed faster directly than by a Spark job.
@@ -80,6 +82,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for large results that are read several times.
+
+    They are kept as Parquet, which is smaller and lets each reader skip what it doesn't need.
+    """
+    path = new_run_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost partitions are computed again."""

@@ -6,6 +6,9 @@ Files are rows of ``file_path`` and ``body``, whether they come from a table or
 from __future__ import annotations
 
 import datetime as dt
+import gzip
+import re
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,21 +64,27 @@ class DayRange:
 def read_archive_folder(spark: SparkSession, root: str, days: DayRange | None = None) -> DataFrame:
     """The gzipped files under ``root``; one that isn't whole UTF-8 gzip has a null body.
 
-    With ``days``, the files of other days are dropped from the listing and never opened.
+    With ``days``, only the folders of their months are listed and only their files are opened.
+    Finding no such folder is an error, so that a wrong path can't make a reload empty its window.
     """
-    stamps = ",".join(f"{day:%Y%m%d}" for day in days.days()) if days else "*"
-    options = {
-        "recursiveFileLookup": "true",
-        "pathGlobFilter": f"*{{{stamps}}}.csv.gz",
-        "ignoreCorruptFiles": "true",
-        "ignoreMissingFiles": "true",
-    }
-    file_path = F.regexp_extract("_metadata.file_path", _PATH_IN_FOLDER, 0).alias("file_path")
-    texts = spark.read.options(**options).text(root, wholetext=True)
-    unpacked = texts.select(file_path, F.try_validate_utf8("value").alias("body"))
-    listed = spark.read.options(**options).format("binaryFile").load(root).select(file_path)
-    broken = listed.join(unpacked, "file_path", "left_anti")
-    return unpacked.unionByName(broken, allowMissingColumns=True)
+
+    # Spark's own readers can only skip a damaged file together with one that merely failed to be
+    # read. Unpacking the bytes here lets the second kind fail its task and be tried again.
+    @F.udf("string", useArrow=True)
+    def unpack(content: bytes) -> str | None:
+        try:
+            return gzip.decompress(content).decode()
+        except (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError):
+            return None
+
+    months, stamps = (_glob(days, pattern) for pattern in ("year=%Y/month=%m", "%Y%m%d"))
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter=f"*{stamps}.csv.gz", ignoreMissingFiles=True
+    )
+    return reader.load(f"{root}/locationid=*/{months}").select(
+        F.regexp_extract("path", _PATH_IN_FOLDER, 0).alias("file_path"),
+        unpack("content").alias("body"),
+    )
 
 
 def archive_path(location_id: Column, day: Column) -> Column:
@@ -156,6 +165,13 @@ def file_outcomes(lines: DataFrame) -> DataFrame:
     return outcomes.drop("file_problem")
 
 
+def _glob(days: DayRange | None, date_format: str) -> str:
+    """A file name pattern for the range's days in this format, or for any day."""
+    if days is None:
+        return re.sub(r"(%.)+", "*", date_format)
+    return "{" + ",".join(sorted({day.strftime(date_format) for day in days.days()})) + "}"
+
+
 def _lines(files: DataFrame, lines_per_chunk: int) -> DataFrame:
     """The numbered lines after each usable header, with the ``places`` of the columns in it."""
     names = list(schemas.ARCHIVE_READINGS)

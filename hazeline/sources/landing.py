@@ -49,10 +49,9 @@ class Landing:
         """The topic's log."""
         return self._read("topic_messages", schemas.MESSAGES)
 
-    def poll_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def poll_stream(self) -> DataFrame:
         """The poll answers as a stream."""
-        path = self._stream_path("latest_polls")
-        return read_parquet_stream(self.spark, path, schemas.POLLS, files_per_batch)
+        return read_parquet_stream(self.spark, self._stream_path("latest_polls"), schemas.POLLS)
 
     def topic(self) -> FolderTopic:
         """The topic's log as a topic to consume."""

@@ -17,7 +17,7 @@ import bisect
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -34,6 +34,7 @@ Marks = Mapping[str, str | int]
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _ROWS_APPENDED = "rows_appended"
 _SOURCE_VERSION = "source_version"
+_PUBLISH_ATTEMPTS = 5
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -106,9 +107,15 @@ class _Version(NamedTuple):
     def labelled(self, label: str | None) -> set[_Part]:
         return {part for part in self.parts if label and part.label == label}
 
+    def successor(self, removed: set[_Part], added: list[_Part], marks: Marks | None) -> _Version:
+        if not removed.issubset(self.parts):
+            raise ConcurrentChangeError("the rows to replace have been replaced in the meantime")
+        kept = [part for part in self.parts if part not in removed]
+        return _Version(self.number + 1, kept + added, {**self.marks, **(marks or {})})
+
 
 class Table:
-    """A stored table. The methods that change it return the number of rows they wrote.
+    """A stored table. The methods that write to it return the number of rows they wrote.
 
     Two optional arguments make jobs repeatable. ``marks`` are notes, such as the last batch
     applied, that are stored in the same step as the rows. A write with a ``label`` takes the place
@@ -149,35 +156,50 @@ class Table:
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Make ``rows`` the whole table, forgetting its earlier marks."""
         added, count = self._write(rows)
-        self._publish(_Version(self._current().number + 1, added, marks or {}))
+        self._publish(lambda now: _Version(now.number + 1, added, marks or {}))
         return count
 
     def append(self, rows: DataFrame, marks: Marks | None = None, label: str | None = None) -> int:
         """Add ``rows``, creating the table if it is absent."""
-        added, count = self._write(rows, label)
-        added = [part._replace(is_loose=label is None) for part in added]
-        current = self._current()
-        total = {_ROWS_APPENDED: current.marks.get(_ROWS_APPENDED, 0) + count}
-        self._exchange(current, current.labelled(label), added, total | dict(marks or {}))
+        written, count = self._write(rows, label)
+        added = [part._replace(is_loose=label is None) for part in written]
+
+        def extended(now: _Version) -> _Version:
+            total = {_ROWS_APPENDED: now.marks.get(_ROWS_APPENDED, 0) + count}
+            return now.successor(now.labelled(label), added, {**total, **(marks or {})})
+
+        self._publish(extended)
         return count
 
     def replace_days(
         self,
-        days: Iterable[Day],
+        days: Collection[Day],
         rows: DataFrame,
         marks: Marks | None = None,
         label: str | None = None,
     ) -> int:
         """Empty ``days`` and add ``rows``, whichever days those belong to, in one step."""
         added, count = self._write(rows, label)
-        current = self._current()
-        self._exchange(current, current.on_days(days) | current.labelled(label), added, marks)
+        self._publish(
+            lambda now: now.successor(now.on_days(days) | now.labelled(label), added, marks)
+        )
         return count
 
-    def delete_days(self, days: Iterable[Day]) -> None:
+    def delete_days(self, days: Collection[Day]) -> None:
         """Empty ``days``."""
-        current = self._current()
-        self._exchange(current, current.on_days(days), [], None)
+        self._publish(lambda now: now.successor(now.on_days(days), [], None))
+
+    def update(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        days: Iterable[Day] | None = None,
+        marks: Marks | None = None,
+    ) -> int:
+        """Replace the rows of ``days``, or all rows, by what ``change`` makes of them.
+
+        Rows that another job appends in the meantime are kept.
+        """
+        return self._rewrite(self._current().on_days(days), change, marks)
 
     def derive_from(self, source: Table, derive: Callable[[DataFrame], DataFrame]) -> int:
         """Become ``derive`` of ``source``, where each day here depends only on that day there.
@@ -193,18 +215,6 @@ class Table:
             return 0
         return self.replace_days(days, derive(source._scan(now.on_days(days))), marks)
 
-    def update(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        days: Iterable[Day] | None = None,
-        marks: Marks | None = None,
-    ) -> int:
-        """Replace the rows of ``days``, or all rows, by what ``change`` makes of them.
-
-        Rows that another job appends in the meantime are kept.
-        """
-        return self._rewrite(self._current().on_days(days), change, marks)
-
     def fold_appends(self, min_folders: int) -> int:
         """Rewrite the appended folders as one a day, once there are ``min_folders`` of them.
 
@@ -240,22 +250,17 @@ class Table:
         self, parts: set[_Part], change: Callable[[DataFrame], DataFrame], marks: Marks | None
     ) -> int:
         added, count = self._write(change(self._scan(parts)))
-        current = self._current()
-        if not parts.issubset(current.parts):
-            raise ConcurrentChangeError(self.path)
-        self._exchange(current, parts, added, marks)
+        self._publish(lambda now: now.successor(parts, added, marks))
         return count
 
-    def _exchange(
-        self, current: _Version, removed: set[_Part], added: list[_Part], marks: Marks | None
-    ) -> None:
-        parts = [part for part in current.parts if part not in removed] + added
-        self._publish(_Version(current.number + 1, parts, {**current.marks, **(marks or {})}))
-
-    def _publish(self, version: _Version) -> None:
-        text = json.dumps({"parts": version.parts, "marks": version.marks})
-        if not self._folder.publish_text(f"versions/{version.number}.json", text):
-            raise ConcurrentChangeError(self.path)
+    def _publish(self, successor_of: Callable[[_Version], _Version]) -> None:
+        """Store the next version. If another job takes its number first, build on that job's."""
+        for _ in range(_PUBLISH_ATTEMPTS):
+            version = successor_of(self._current())
+            text = json.dumps({"parts": version.parts, "marks": version.marks})
+            if self._folder.publish_text(f"versions/{version.number}.json", text):
+                return
+        raise ConcurrentChangeError(f"other jobs keep changing {self.path}")
 
     def _has_version(self, number: int) -> bool:
         return self._folder.has(f"versions/{number}.json")

@@ -16,6 +16,9 @@ from hazeline import schemas
 
 TOPIC_PARTITIONS = 3
 
+# What one task decodes in a few seconds.
+MESSAGES_PER_SPLIT = 100_000
+
 _KAFKA_SCHEME = "kafka://"
 
 # Kafka's column names, and ours.
@@ -43,14 +46,14 @@ class FolderTopic:
     """A topic kept as Parquet files of at most ``messages_per_file`` messages."""
 
     path: str
-    messages_per_file: int = 100_000
+    messages_per_file: int = MESSAGES_PER_SPLIT
 
-    def read(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, batch_size: int) -> DataFrame:
         """All messages from the earliest on; ``batch_size`` is rounded up to whole files."""
-        files_per_batch = math.ceil(batch_size / self.messages_per_file) if batch_size else None
+        files_per_batch = math.ceil(batch_size / self.messages_per_file)
         messages = read_parquet_stream(spark, self.path, schemas.MESSAGES, files_per_batch)
         # Decoding a message costs far more than moving it, and a batch may be one large file.
-        return messages.repartition(spark.sparkContext.defaultParallelism, "msg_offset")
+        return messages.repartition("msg_offset")
 
     def contents(self, spark: SparkSession, columns: schemas.Columns) -> DataFrame:
         """The messages published so far, as a table."""
@@ -69,21 +72,22 @@ class KafkaTopic:
     bootstrap_servers: str
     name: str
 
-    def read(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, batch_size: int) -> DataFrame:
         """All messages from the earliest on, at most ``batch_size`` in a batch."""
         options = self.read_options(spark.sparkContext.defaultParallelism, batch_size)
         records = spark.readStream.format("kafka").options(**options).load()
         return records.withColumnsRenamed(_KAFKA_COLUMNS).select(*schemas.MESSAGES)
 
-    def read_options(self, tasks: int, batch_size: int | None = None) -> dict[str, str]:
-        """Source options. Offset ranges are split into ``tasks``, however few the partitions."""
-        options = {
+    def read_options(self, tasks: int, batch_size: int) -> dict[str, str]:
+        """Source options. A batch makes at least ``tasks`` tasks, however few the partitions."""
+        return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "minPartitions": str(tasks),
+            "maxRecordsPerPartition": str(MESSAGES_PER_SPLIT),
+            "maxOffsetsPerTrigger": str(batch_size),
         }
-        return options | {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else options
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Kafka's sink, which delivers at least once and picks the partition from the key."""

@@ -6,6 +6,7 @@ again. Each table therefore stores the id of the last batch in the same step as
 
 from __future__ import annotations
 
+import contextlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,10 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazeline.session import cached
-from hazeline.sources.table import Day, Marks, Table
+from hazeline.sources.table import ConcurrentChangeError, Day, Marks, Table
 
 log = logging.getLogger(__name__)
 
+# A long backlog is worked off in batches of this many messages, so a stop costs little work.
+DEFAULT_BATCH_SIZE = 100_000_000
+
 # Every batch appends a folder for each of its days. This many are then folded into one a day.
 FOLD_AFTER_FOLDERS = 100
 
@@ -30,7 +34,7 @@ class Pacing:
     stopped and starts a batch at that interval; without, it works off what is there and ends.
     """
 
-    batch_size: int | None = None
+    batch_size: int = DEFAULT_BATCH_SIZE
     flush_seconds: float | None = None
 
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -55,7 +59,9 @@ class Batch:
         if self._is_new_to(table):
             count, total = table.append(rows, self._marks()), table.rows_appended()
             log.info("batch %d: %d rows to %s, %d in total", self.number, count, table.path, total)
-            table.fold_appends(FOLD_AFTER_FOLDERS)
+            # If a compaction gets to the same folders first, there is nothing left to fold.
+            with contextlib.suppress(ConcurrentChangeError):
+                table.fold_appends(FOLD_AFTER_FOLDERS)
 
     def append_unseen(self, table: Table, key: Sequence[str], days: list[Day]) -> None:
         """Append one row for each key of the batch that the table's ``days`` don't hold yet.

@@ -35,7 +35,7 @@ _RECORD_MEMBERS = {
 
 _JSON_TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
-# In a folder topic, a message's offset is its poll's id followed by this many bits of record number.
+# In a folder topic, an offset is the poll's id followed by this many bits of record number.
 _RECORD_BITS = 20
 
 
@@ -69,7 +69,8 @@ def encode_messages(polls: DataFrame, partitions: int = TOPIC_PARTITIONS) -> Dat
     own_station = member(record, "location_id")
     added_station = F.when(own_station.isNull(), F.col("location_id"))
     added = F.struct(added_station.alias("location_id"), F.col("polled_at").alias("produced_at"))
-    members = F.concat_ws(",", _without_braces(F.to_json(added, _JSON_TIME_OPTIONS)), _own_members())
+    added_members = _without_braces(F.to_json(added, _JSON_TIME_OPTIONS))
+    members = F.concat_ws(",", added_members, _own_members())
     return poll_records(polls).select(
         F.pmod(F.hash(key), F.lit(partitions)).alias("msg_partition"),
         F.shiftleft("poll_id", _RECORD_BITS).bitwiseOR(F.col("record_no")).alias("msg_offset"),

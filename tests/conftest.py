@@ -10,11 +10,14 @@ from pyspark.sql import SparkSession
 from hazeline.plans.warehouse import Warehouse
 from hazeline.session import build_session
 
+# Thousands of tiny jobs never repay the JVM's optimising compiler or its concurrent collector.
+JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+
 SETTINGS = {
     "spark.master": "local[*]",
-    "spark.driver.memory": "4g",
-    # Thousands of tiny jobs never repay the JVM's optimising compiler.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+    "spark.buffer.pageSize": "1m",
     "spark.sql.shuffle.partitions": "8",
     # A session zone far from UTC, and off the full hour, exposes any code that depends on it.
     "spark.sql.session.timeZone": "Asia/Kathmandu",

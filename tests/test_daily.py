@@ -56,7 +56,7 @@ def test_a_stopped_run_starts_no_later_step_and_resumes(spark, warehouse):
     assert levels(warehouse) == [("Alba", day(0), 10), ("Alba", day(1), 20)]
     assert_same_rows(preview, warehouse.city_daily.read())
 
-    results = warehouse.check_results.read()
+    results = warehouse.check_results()
     assert results.count() == 17
     failed = results.where("NOT passed")
     assert tuples(failed, "asset", "column_name") == [("measurements", "value")]

@@ -96,7 +96,8 @@ def test_calibration_removes_gain_and_damp_bias(spark, tmp_path):
     newcomer, without_weather, cutoff_hour = 10, 11, 240
     for device in range(10, 16):
         monitor, gain = device - 10, chance.uniform(1.3, 1.6)
-        stations += [station(n, latitude=device, is_monitor=n == monitor) for n in (device, monitor)]
+        stations.append(station(monitor, latitude=device))
+        stations.append(station(device, latitude=device, is_monitor=False))
         for hour in range(cutoff_hour if device == newcomer else 0, 360):
             truth, humidity = chance.uniform(10, 60), chance.uniform(30, 95)
             shown = truth * gain * (1 + (humidity / 130) ** 2) * chance.normal(1, 0.02)
@@ -143,9 +144,10 @@ def test_departures_equal_those_of_a_dense_least_squares_fit(spark, tmp_path):
     cells = gappy + chained + split + [("Alone", 300, number) for number in range(3)]
     values = chance.uniform(0, 100, len(cells))
 
-    effects = sorted({(str(n),) for _, n, _ in cells} | {(c, int(number)) for c, _, number in cells})
-    design = [[e in ((str(n),), (c, number)) for e in effects] for c, n, number in cells]
-    fitted = np.array(design) @ np.linalg.lstsq(np.array(design, float), np.log1p(values))[0]
+    terms = [{f"station {n}", f"{city} on day {number}"} for city, n, number in cells]
+    effects = sorted(set().union(*terms))
+    design = np.array([[effect in row for effect in effects] for row in terms], float)
+    fitted = design @ np.linalg.lstsq(design, np.log1p(values))[0]
     expected = [
         (n, day(int(number)), city, float(value), float((1 + value) / math.exp(fit)))
         for (city, n, number), value, fit in zip(cells, values, fitted)
@@ -165,13 +167,11 @@ def test_drift_is_told_from_noise_weather_and_a_sudden_jump(spark, tmp_path):
         1: lambda days: -0.04 * max(0, days - 18),
         2: lambda days: 0.5 * (days > 16),
     }
-    shared = weather(chance, len(hours), 0.97)
-    readings = [
-        reading(math.exp(3 + n / 9 + level + fault + chance.normal(0, 0.1)), at(hour), location_id=n)
-        for n in [*range(9), 20]
-        for hour, level in zip(hours, shared)
-        for fault in [faults[n](hour / 24) if n in faults else 0]
-    ]
+    shared, readings = weather(chance, len(hours), 0.97), []
+    for n in [*range(9), 20]:
+        for hour, level in zip(hours, shared):
+            error = chance.normal(0, 0.1) + (faults[n](hour / 24) if n in faults else 0)
+            readings.append(reading(math.exp(3 + n / 9 + level + error), at(hour), location_id=n))
     stations = [*(station(n, "Alba" if n else None) for n in range(9)), station(20, "Lonely")]
     verdicts = models.detect_sensor_drift(spark, network(tmp_path, readings, stations))
 

@@ -31,8 +31,8 @@ def test_alerts_open_above_fifty_and_clear_at_twenty_five(spark):
     chance, points, expected = random.Random(8), [], []
     for location_id, clean_share in enumerate([0, 0.02, 0.1, 0.3, 0.6, 1]):
         seconds, alert = 0, None
-        for _ in range(300):
-            seconds += chance.choice([1, 300, 300, 4000, 50_000])
+        for _ in range(600):
+            seconds += chance.choice([1, 1, 5, 5, 5, 300, 300, 4000, 50_000])
             clean = chance.random() < clean_share
             level = chance.choice([3.0, 25.0] if clean else [25.1, 50.0, chance.uniform(50, 300)])
             time = at(seconds=seconds)

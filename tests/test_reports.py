@@ -8,7 +8,7 @@ import pytest
 from hazeline import schemas
 from hazeline.queries.audits import approx_active_sensors
 from hazeline.queries.cities import approx_city_percentiles
-from hazeline.reports import analyst, cities, content_audits, dashboard, faults, maps, stations
+from hazeline.reports import analyst, cities, dashboard, faults, maps, register, stations
 from hazeline.reports.dashboard import Selection
 from tests.support import (
     assert_same_rows,
@@ -138,6 +138,18 @@ def test_running_means_span_each_guidelines_own_period(spark):
     assert_same_rows(means.select(*columns), expected)
 
 
+def test_a_nowcast_follows_change_and_needs_two_of_the_last_three_hours(spark):
+    series = {1: {0: 40, 1: 10, 3: 100, 6: 5}, 2: {0: 8, 2: 10}, 3: {0: 99, 11: 0, 12: 0}}
+    rows = [reading(v, at(h), location_id=n) for n in series for h, v in series[n].items()]
+    nowcasts = stations.nowcasts(staged_frame(spark, rows))
+    assert tuples(nowcasts, "location_id", "hour_start", "nowcast", "aqi_category") == [
+        (1, at(1), 20, "Moderate"),
+        (1, at(3), round((100 + 10 / 4 + 40 / 8) / (1 + 1 / 4 + 1 / 8), 2), "Unhealthy"),
+        (2, at(2), round((10 + 8 * 0.8**2) / (1 + 0.8**2), 2), "Good"),
+        (3, at(12), 0, "Good"),
+    ]
+
+
 def test_gaps_of_up_to_three_hours_are_bridged(spark):
     staged = staged_frame(spark, [reading(2.0 * hour, at(hour)) for hour in (0, 4, 9)])
     assert tuples(stations.filled_hours(staged), "hour_start", "hourly_value", "filled") == [
@@ -164,9 +176,9 @@ def test_spikes_need_a_long_series_with_some_spread(spark):
 
 def test_only_a_json_list_of_texts_declares_parameters(spark):
     lists = ['["pm25", "pm25", "o3"]', '["pm25", 5]', '["pm25", null]', '["pm25"] x', '"pm25"']
-    register = [station(number, parameters=text) for number, text in enumerate(lists, 1)]
+    listed = [station(number, parameters=text) for number, text in enumerate(lists, 1)]
     staged = staged_frame(spark, [reading(location_id=number) for number in (1, 2, 9)])
-    audit = content_audits.register_against_readings(staged, station_frame(spark, register))
+    audit = register.parameters_against_readings(staged, station_frame(spark, listed))
     assert tuples(audit, "location_id", "parameter", "status", "declared_sensors") == [
         (1, "o3", "silent", 1),
         (1, "pm25", "ok", 2),
@@ -175,10 +187,23 @@ def test_only_a_json_list_of_texts_declares_parameters(spark):
     ]
 
 
+def test_listed_positions_are_held_against_the_readings(spark):
+    latitudes = {1: [15.0, 15.002], 2: [15.0, 15.003], 3: [16.0, None], 4: [-999.0], 5: [16.0]}
+    rows = [
+        reading(time=at(hour), location_id=n, lat=latitude)
+        for n in latitudes
+        for hour, latitude in enumerate(latitudes[n])
+    ]
+    listed = station_frame(spark, [station(n, is_mobile=n == 5 or None) for n in latitudes])
+    audit = register.positions_against_readings(staged_frame(spark, rows), listed)
+    statuses = ["in_place", "wanders", "misplaced", "unverifiable", "mobile"]
+    assert tuples(audit, "location_id", "status") == list(enumerate(statuses, 1))
+
+
 def test_spellings_of_a_city_are_matched_across_case_accents_and_spaces(spark):
     spellings = ["León", "León", "Leo\u0301n", "LEON ", "Leon\t", "", " ", None]
-    register = station_frame(spark, [station(n, name) for n, name in enumerate(spellings)])
-    assert tuples(content_audits.city_name_variants(register)) == [
+    listed = station_frame(spark, [station(n, name) for n, name in enumerate(spellings)])
+    assert tuples(register.city_name_variants(listed)) == [
         ("LEON ", "leon", 1, "León"),
         ("Leo\u0301n", "leon", 1, "León"),
         ("León", "leon", 2, "León"),
@@ -187,8 +212,8 @@ def test_spellings_of_a_city_are_matched_across_case_accents_and_spaces(spark):
 
 @pytest.mark.parametrize("position", [(0.05, 179.95), (70.0, -180.0), (89.7, 3.0), (-89.9, 3.0)])
 def test_the_surface_reaches_across_the_date_line_and_the_poles(spark, position):
-    register = station_frame(spark, [station(latitude=position[0], longitude=position[1])])
-    surface = maps.pollution_surface(staged_frame(spark, [reading()]), register)
+    listed = station_frame(spark, [station(latitude=position[0], longitude=position[1])])
+    surface = maps.pollution_surface(staged_frame(spark, [reading()]), listed)
     rows = [row / 8 for row in range(-719, 720) if abs(row / 8 - position[0]) < 1]
     nodes = [(row, column / 8) for row in rows for column in range(-1440, 1440)]
     in_reach = [node for node in nodes if haversine_km(node, position) <= 25]
@@ -215,8 +240,8 @@ def test_estimated_percentiles_are_within_half_a_percent_of_their_place(spark, t
         for city in sizes
         for number, value in enumerate(values[city])
     ]
-    register = [station(size, city) for city, size in sizes.items()]
-    folder = land(tmp_path, raw_measurements=rows * 2 + odd_readings(), raw_locations=register)
+    listed = [station(size, city) for city, size in sizes.items()]
+    folder = land(tmp_path, raw_measurements=rows * 2 + odd_readings(), raw_locations=listed)
 
     estimates = records(approx_city_percentiles(spark, folder))
     assert {row["city"]: row["readings"] for row in estimates} == sizes
@@ -235,7 +260,8 @@ def test_estimated_activity_is_close_to_an_exact_count(spark, tmp_path):
         for sensor in sensors[number]
     ]
     invalid = [reading(math.nan, at(days=3)), reading(time=None)]
-    estimates = records(approx_active_sensors(spark, land(tmp_path, raw_measurements=rows + invalid)))
+    folder = land(tmp_path, raw_measurements=rows + invalid)
+    estimates = records(approx_active_sensors(spark, folder))
 
     assert len(estimates) == len(sensors)
     for row in estimates:

@@ -104,6 +104,17 @@ def test_an_update_gives_way_to_a_rewrite_of_the_same_day(table, rows):
     assert names(table.read()) == "b"
 
 
+def test_of_two_appends_that_race_for_a_version_neither_is_lost(table, rows, monkeypatch):
+    def overtaken(folder, name, text):
+        monkeypatch.undo()
+        table.append(rows(b=0))
+        return folder.publish_text(name, text)
+
+    monkeypatch.setattr(Folder, "publish_text", overtaken)
+    table.append(rows(a=0))
+    assert (names(table.read()), table.rows_appended()) == ("ab", 2)
+
+
 def test_appends_are_folded_once(table, rows):
     table.append(rows(a=0), {"batch": 1})
     table.append(rows(b=0), {"batch": 2})
