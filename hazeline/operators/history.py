@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.keyed import side_by_side, sides_agree
+from hazeline.operators.keyed import all_of, side_by_side
 from hazeline.schemas import STATIONS
 
 # A change in any of these starts a new version.
@@ -35,7 +35,7 @@ def merge_listing(history: DataFrame, listing: DataFrame, listed_on: dt.date) ->
 
     today, open_ended, since = F.lit(listed_on), F.lit(None).cast("date"), F.col("old.valid_from")
     is_listed = F.col("new").isNotNull()
-    is_same = is_listed & sides_agree(TRACKED)
+    is_same = is_listed & all_of(F.equal_null(f"old.{name}", f"new.{name}") for name in TRACKED)
     is_from_before = F.coalesce(since < today, F.lit(False))
 
     earlier_version = (

@@ -1,16 +1,24 @@
-"""From raw readings to staged ones: plausible, in common units, and without copies."""
+"""From raw readings to staged ones: plausible, in common units, and without copies.
+
+Choosing among the copies of each reading is the costliest step of the platform. Where the result is
+stored, one shuffle by ranges of ``STORED_ORDER`` both brings the copies together and arranges the
+rows for the table's files. Ranges adapt to the data, so a busy station or day fills many tasks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, clock
-from hazeline.operators.keyed import keep_lowest, nulls_last, side_by_side, sides_agree
+from hazeline.operators.keyed import has_crowded_key, keep_highest, keep_lowest, nulls_last
 from hazeline.schemas import RAW_READINGS, READING_KEY, STAGING
 
+# A series' day lies together, so whatever reads staging can add it up before shuffling.
+STORED_ORDER = ("measurement_date", "parameter", "location_id", "measurement_datetime")
+
 # Kept with every staged reading, so that a later delivery can be weighed against it. ``message``
 # is set for readings merged in from the topic, ``merge_action`` for those from an archive merge.
 PROVENANCE = {
@@ -30,20 +38,22 @@ _STAGED_NAMES = {"datetime": "measurement_datetime", "lat": "latitude", "lon": "
 
 
 def stage_readings(raw: DataFrame, streamed: DataFrame | None = None) -> DataFrame:
-    """The staged readings: of the valid copies of each reading, the one ingested last.
+    """The staging table's rows: of the valid copies of each reading, the one ingested last.
 
     ``streamed`` rows, from :func:`streamed_as_raw`, compete with the batch rows on equal terms.
     Only a complete tie goes to the batch row.
     """
-    copies = raw.select(*RAW_READINGS)
+    copies, tie_breaks = raw.select(*RAW_READINGS), REPORTED
     if streamed is not None:
-        copies = copies.withColumn("source", F.lit("batch"))
-        copies = copies.unionByName(streamed.withColumn("source", F.lit("stream")))
-    return as_staged(keep_last_ingested(valid_readings(copies)))
+        batch = copies.withColumn("source", F.lit("batch"))
+        copies = batch.unionByName(streamed.withColumn("source", F.lit("stream")))
+        tie_breaks = (*REPORTED, "source")
+    arranged = _arranged(_without_crowds(valid_readings(copies)))
+    return as_staged(_first_copies(arranged, _last_ingested_first(tie_breaks)))
 
 
 def staged_view(raw: DataFrame, reported: Sequence[str]) -> DataFrame:
-    """The staged readings with no provenance and only the first columns of ``REPORTED``.
+    """The staged readings for a report: unarranged, with only the first columns of ``REPORTED``.
 
     The later columns decide only between copies that agree in the earlier ones, so a report that
     doesn't read them needn't shuffle them.
@@ -53,17 +63,48 @@ def staged_view(raw: DataFrame, reported: Sequence[str]) -> DataFrame:
     return with_derived_columns(kept.drop("age"))
 
 
+def merge_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Stored rows after further valid readings have competed with them by staging's rule."""
+    copies = stored.unionByName(as_staged(_without_crowds(arrivals)))
+    return _first_copies(_arranged(copies), _last_ingested_first((*REPORTED, "source")))
+
+
+def merge_streamed(stored: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Stored rows with staged rows from the topic merged in, in whatever order those come.
+
+    The newest message wins, and any message beats a reading from the batch load.
+    """
+    copies = stored.unionByName(keep_highest(streamed, READING_KEY, ["message"]))
+    return _first_copies(_arranged(copies), _copies_by(F.desc_nulls_last("message")))
+
+
+def merge_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored rows, replaced or joined by ``incoming`` ones, of which there is one per reading.
+
+    Each incoming row's ``merge_action`` says whether it was ``inserted``, ``updated`` a reading
+    or ``confirmed`` it.
+    """
+    flagged = incoming.withColumn("is_incoming", F.lit(True))
+    both = _arranged(stored.unionByName(flagged, allowMissingColumns=True))
+    incoming_first = _copies_by(F.desc_nulls_last("is_incoming"))
+    reported = F.struct(*REPORTED)
+    replaced = F.lead(reported).over(incoming_first)
+    action = (
+        F.when(F.isnull("is_incoming"), F.col("merge_action"))
+        .when(replaced.isNull(), "inserted")
+        .when(replaced == reported, "confirmed")
+        .otherwise("updated")
+    )
+    merged = _first_copies(both.withColumn("merge_action", action), incoming_first)
+    return merged.drop("is_incoming")
+
+
 def valid_readings(raw: DataFrame) -> DataFrame:
     """The raw rows with a time and a plausible value, under the staged column names."""
     is_valid = F.col("datetime").isNotNull() & air.is_plausible(F.col("value"))
     return raw.where(is_valid).withColumnsRenamed(_STAGED_NAMES)
 
 
-def keep_last_ingested(copies: DataFrame) -> DataFrame:
-    """One row per reading: the copy that was ingested last. Row order never matters."""
-    return keep_lowest(copies, READING_KEY, precedence(REPORTED))
-
-
 def precedence(reported: Sequence[str]) -> list[Column | str]:
     """The rank among the copies of a reading, of which the lowest is staged."""
     return [_age(), *nulls_last(*reported)]
@@ -71,14 +112,12 @@ def precedence(reported: Sequence[str]) -> list[Column | str]:
 
 def with_derived_columns(readings: DataFrame) -> DataFrame:
     """Add the value in common units, and the UTC date, hour and day of the week (1 is Sunday)."""
-    date = clock.utc_date("measurement_datetime")
     value, parameter, units = F.col("value"), F.col("parameter"), F.col("units")
-    return readings.withColumns(
+    return _dated(readings).withColumns(
         {
             "value_normalized": air.normalized_value(value, parameter, units),
-            "measurement_date": date,
             "measurement_hour": clock.utc_hour("measurement_datetime"),
-            "day_of_week": F.dayofweek(date).cast("bigint"),
+            "day_of_week": F.dayofweek("measurement_date").cast("bigint"),
         }
     )
 
@@ -118,20 +157,35 @@ def streamed_as_raw(stream_readings: DataFrame, sensors: DataFrame) -> DataFrame
     )
 
 
-def merge_readings(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Let ``incoming`` staged readings replace or join the stored ones.
+def _without_crowds(copies: DataFrame) -> DataFrame:
+    """A range can't split one reading, so vast numbers of its copies are reduced beforehand."""
+    if has_crowded_key(copies, READING_KEY):
+        return keep_lowest(copies, READING_KEY, precedence(REPORTED))
+    return copies
 
-    Each incoming row's ``merge_action`` says whether it was ``inserted``, ``updated`` a reading
-    or ``confirmed`` it.
-    """
-    action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(sides_agree(REPORTED), "confirmed")
-        .otherwise("updated")
-    )
-    winner = F.coalesce(F.col("new").withField("merge_action", action), "old")
-    matched = side_by_side(stored, incoming.select(*stored.columns), READING_KEY)
-    return matched.withColumn("winner", winner).select(*READING_KEY, "winner.*")
+
+def _arranged(copies: DataFrame) -> DataFrame:
+    return _dated(copies).repartitionByRange(*STORED_ORDER)
+
+
+def _first_copies(arranged: DataFrame, copies: WindowSpec) -> DataFrame:
+    numbered = arranged.withColumn("place", F.row_number().over(copies))
+    return numbered.where(F.col("place") == 1).drop("place")
+
+
+def _copies_by(*order: Column) -> WindowSpec:
+    return Window.partitionBy(*STORED_ORDER).orderBy(*order)
+
+
+def _last_ingested_first(tie_breaks: Sequence[str]) -> WindowSpec:
+    return _copies_by(F.desc("ingested_at"), *map(F.asc_nulls_last, tie_breaks))
+
+
+def _dated(readings: DataFrame) -> DataFrame:
+    # Computing the date again would hide from Spark that the rows are already in its order.
+    if "measurement_date" in readings.columns:
+        return readings
+    return readings.withColumn("measurement_date", clock.utc_date("measurement_datetime"))
 
 
 def _age() -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.clock import utc_date
 from hazeline.operators.city_facts import city_facts
-from hazeline.operators.staging import stage_readings
+from hazeline.operators.staging import LEVEL_AND_POSITION, staged_view
 from hazeline.plans import incremental, ingest, transform
 from hazeline.plans.warehouse import Warehouse
 from hazeline.sources import archive, register
@@ -104,7 +104,7 @@ def preview_city_facts(
     lines = archive.parse_files(archive.of_stations(archive.of_days(files, window), stations))
     reloaded = archive.accepted_readings(lines).withColumn("ingested_at", F.lit(ingested_at))
     kept = raw.where(~window.holds(utc_date("datetime"))).select(*reloaded.columns)
-    return city_facts(stage_readings(kept.unionByName(reloaded)), stations)
+    return city_facts(staged_view(kept.unionByName(reloaded), LEVEL_AND_POSITION), stations)
 
 
 def _stage(warehouse: Warehouse, pages: DataFrame, mode: Mode) -> int:

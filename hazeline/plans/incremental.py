@@ -73,9 +73,8 @@ def refresh_staging(
 ) -> None:
     """Stage the rows ingested since the last refresh, and before ``before`` if that is given."""
     if backlog := _backlog(warehouse.staging, raw, before):
-        arrivals = staging.as_staged(backlog.readings)
         warehouse.staging.update(
-            lambda stored: staging.keep_last_ingested(stored.unionByName(arrivals)),
+            lambda stored: staging.merge_arrivals(stored, backlog.readings),
             backlog.days,
             backlog.marks,
         )
@@ -119,9 +118,10 @@ def merge_archive(
     table, stamp = warehouse.staging, F.lit(ingested_at or dt.datetime.now(dt.UTC))
     lines = archive.parse_files(archive.of_stations(files, stations))
     raw = archive.accepted_readings(lines).withColumn("ingested_at", stamp)
-    with cached(staging.stage_readings(raw)) as incoming:
-        days = table.days_of(incoming)
-        table.update(lambda stored: staging.merge_readings(stored, incoming), days)
+    with cached(staging.staged_view(raw, staging.REPORTED)) as readings:
+        days = table.days_of(readings)
+        incoming = staging.as_staged(readings.withColumn("ingested_at", stamp))
+        table.update(lambda stored: staging.merge_corrections(stored, incoming), days)
 
     merged = table.read(days).where((F.col("ingested_at") == stamp) & F.isnotnull("merge_action"))
     report = ArchiveMerge(**dict(merged.groupBy("merge_action").count().collect()))

@@ -16,7 +16,7 @@ from hazeline.operators.history import STATION_HISTORY
 from hazeline.operators.keyed import keep_highest
 from hazeline.operators.quality import accepted_values, non_negative, not_null, positive, unique
 from hazeline.operators.series import HOURLY_WIDE
-from hazeline.operators.staging import PROVENANCE
+from hazeline.operators.staging import PROVENANCE, STORED_ORDER
 from hazeline.operators.station_dim import RELIABILITY_TIERS
 from hazeline.session import apply_defaults, new_run_folder
 from hazeline.sources.folder import Folder
@@ -55,13 +55,8 @@ _MEASUREMENTS_STREAM = Layout(
     cluster_by=("location_id", "sensors_id"),
 )
 
-# Choosing among copies scatters a series over the cluster. Clustering across files brings its day
-# back together, so that whatever reads staging can add it up before shuffling.
 _STAGING = Layout(
-    schemas.STAGING | PROVENANCE,
-    "measurement_date",
-    cluster_by=("parameter", "location_id", "measurement_datetime"),
-    across_files=True,
+    schemas.STAGING | PROVENANCE, STORED_ORDER[0], cluster_by=STORED_ORDER[1:], prearranged=True
 )
 
 _STATION_DAYS = Layout(STATION_DAYS, "measurement_date", cluster_by=("location_id",))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.city_facts import with_city
-from hazeline.operators.keyed import side_by_side, sides_agree
+from hazeline.operators.keyed import side_by_side
 from hazeline.operators.staging import valid_readings, with_derived_columns
 from hazeline.operators.station_dim import daily_activity
 from hazeline.schemas import CITY_DAY_KEY
@@ -22,7 +22,7 @@ def restatements(old_facts: DataFrame, new_facts: DataFrame) -> DataFrame:
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
-        .when(~sides_agree(["city_avg_value"]), "restated")
+        .when(F.col("old.city_avg_value") != F.col("new.city_avg_value"), "restated")
     )
     old, new = (facts.select(*CITY_DAY_KEY, *shown.values()) for facts in (old_facts, new_facts))
     figures = (

@@ -48,15 +48,15 @@ class Layout:
     ``day_column`` partitions the table. If ``day_of`` names a timestamp, the day column is added
     on writing as that timestamp's UTC date. Within a file, rows are ordered by ``cluster_by``.
 
-    With ``across_files``, each file of a large day holds one range of that order. That costs a
-    sampling pass when writing, and balances only if ``cluster_by`` tells a day's rows apart.
+    The rows are shuffled before writing, unless the table's jobs deliver them ``prearranged`` in
+    even ranges of that order.
     """
 
     columns: Columns
     day_column: str | None = None
     day_of: str | None = None
     cluster_by: tuple[str, ...] = ()
-    across_files: bool = False
+    prearranged: bool = False
 
     @property
     def stored_columns(self) -> Columns:
@@ -74,10 +74,8 @@ class Layout:
             rows = rows.withColumn(self.day_column, self.day())
         partitioning = [self.day_column] if self.day_column else []
         order, written = [*partitioning, *self.cluster_by], Observation()
-        # Either way a small day gets a file or two, and a large one is spread over many tasks.
-        if self.across_files:
-            rows = rows.repartitionByRange(*order)
-        else:
+        if not self.prearranged:
+            # Rebalancing gives a small day one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *partitioning)
         rows = rows.observe(written, F.count("*").alias("rows"))
         if order:

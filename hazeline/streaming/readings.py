@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.city_facts import with_city
 from hazeline.operators.keyed import keep_highest, upsert_highest
-from hazeline.operators.staging import PROVENANCE, as_staged
+from hazeline.operators.staging import PROVENANCE, as_staged, merge_streamed
 from hazeline.schemas import READING_KEY, SERIES_KEY
 from hazeline.sources.table import Day, Layout, Table
 from hazeline.streaming.batches import Batch
@@ -116,15 +116,7 @@ def as_streamed(readings: DataFrame) -> DataFrame:
 
 
 def upsert_staged(batch: Batch, staging: Table) -> list[Day]:
-    """Merge a batch of :func:`as_streamed` rows into its days, and return those.
-
-    The newest message wins, and any message beats a reading from the batch load. Staging keeps the
-    message's place with the reading, so the order of arrival doesn't matter.
-    """
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return upsert_highest(stored, batch.rows, READING_KEY, ["message"])
-
+    """Merge a batch of :func:`as_streamed` rows into its days, and return those."""
     days = staging.days_of(batch.rows)
-    batch.update(staging, merge, days)
+    batch.update(staging, lambda stored: merge_streamed(stored, batch.rows), days)
     return days

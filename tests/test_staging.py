@@ -1,6 +1,8 @@
 import math
 import random
 
+import pytest
+
 from hazeline import schemas
 from hazeline.operators import staging
 from tests.support import (
@@ -17,6 +19,12 @@ from tests.support import (
 )
 
 
+@pytest.fixture(params=[False, True], ids=["ordinary", "crowded"])
+def either_plan(request, monkeypatch):
+    """Run a test both without and with the reduction of crowded readings."""
+    monkeypatch.setattr(staging, "has_crowded_key", lambda rows, key: request.param)
+
+
 def test_a_reading_is_renamed_converted_and_dated(spark):
     saturday_night = at(23.5, days=5)
     staged = staged_frame(spark, [reading(9.0, saturday_night, parameter="co", units="ppm")])
@@ -38,7 +46,7 @@ def test_parameters_are_compared_exactly_and_null_is_one_of_them(spark):
     assert tuples(staged, "parameter") == [(name,) for name in spellings]
 
 
-def test_the_last_ingested_copy_wins_and_then_the_lowest(spark):
+def test_the_last_ingested_copy_wins_and_then_the_lowest(spark, either_plan):
     choices = {
         "sensors_id": [1, 2**40],
         "value": [1.0, 2.0],
@@ -71,7 +79,7 @@ def test_the_last_ingested_copy_wins_and_then_the_lowest(spark):
         assert_same_rows(view, staged.select(*view.columns))
 
 
-def test_batch_and_stream_compete_on_equal_terms(spark):
+def test_batch_and_stream_compete_on_equal_terms(spark, either_plan):
     def streamed(hour, days, location_id=1, sensors_id=100):
         return (location_id, sensors_id, 10.0, at(hour), None, 15.0, -105.0, None, at(days=days))
 
@@ -91,7 +99,7 @@ def test_a_merge_tells_what_it_did_to_each_reading(spark):
     odd = {"parameter": None, "lat": math.nan, "lon": None}
     stored = [reading(1.0, at(0)), reading(1.0, at(1), **odd), reading(1.0, at(2))]
     incoming = [reading(1.0, at(1), **odd), reading(2.0, at(2)), reading(3.0, at(3))]
-    merged = staging.merge_readings(staged_frame(spark, stored), staged_frame(spark, incoming))
+    merged = staging.merge_corrections(staged_frame(spark, stored), staged_frame(spark, incoming))
     assert tuples(merged, "measurement_hour", "value", "merge_action") == [
         (0, 1.0, None),
         (1, 1.0, "confirmed"),

@@ -1,6 +1,3 @@
-import dataclasses
-import itertools
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -140,15 +137,15 @@ def test_a_derived_table_recomputes_changed_days_only(spark, tmp_path, table, ro
     assert names(derived.read()) == "ABD"
 
 
-def test_clustering_across_files_gives_each_file_its_own_range(spark, tmp_path):
-    shuffled = spark.range(4000).select(F.md5(F.bin("id")).alias("name"), F.lit(at()).alias("time"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        dataclasses.replace(LAYOUT, across_files=True).write(shuffled, str(tmp_path / "table"))
-    files = tmp_path.glob("table/*/*.parquet")
-    contents = sorted(pq.ParquetFile(file).read()["name"].to_pylist() for file in files)
-    in_file_order = list(itertools.chain(*contents))
-    assert len(contents) > 1 and len(in_file_order) == 4000
-    assert in_file_order == sorted(in_file_order)
+def test_a_large_day_is_spread_over_files_that_are_each_in_order(spark, table, tmp_path):
+    day_of_rows = spark.range(8000).withColumns({"name": F.md5(F.bin("id")), "time": F.lit(at())})
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        assert table.replace(day_of_rows.repartition(8)) == 8000
+    files = list(tmp_path.rglob("*.parquet"))
+    assert len(files) > 2
+    for file in files:
+        in_file_order = pq.ParquetFile(file).read()["name"].to_pylist()
+        assert in_file_order == sorted(in_file_order)
 
 
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
