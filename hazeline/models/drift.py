@@ -4,6 +4,8 @@ Weather moves all sensors of a city together. A sensor's own level and daily rhy
 its logarithmic readings, and then the median of its city's sensors on the same day. For a sound
 sensor what is left is level noise. For a drifting one it is level up to some day and a slope from
 there on, and that day is found by trying them all.
+
+Sensors in other cities are no help: their weather differs for days on end, which looks like drift.
 """
 
 from __future__ import annotations

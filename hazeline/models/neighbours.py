@@ -13,7 +13,7 @@ from hazeline.reports.maps import nearest_cities
 
 # A station without a city shares the air of the nearest one only if that is this close.
 ADOPTION_KM = 10.0
-REGION_DEGREES = 0.5
+REGION_DEGREES = 1.0
 
 
 def neighbourhoods(stations: DataFrame) -> DataFrame:
