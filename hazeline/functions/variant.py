@@ -2,6 +2,9 @@
 
 Spark's casts convert freely between JSON types, ``true`` to 1.0 for one. The ``as_`` functions give
 a value only if it has the JSON type asked for.
+
+VARIANT decodes its strings by the JVM's default charset, and so destroys accents on machines where
+that isn't UTF-8. Text therefore takes only its type from VARIANT, and its content from the JSON.
 """
 
 from __future__ import annotations
@@ -15,9 +18,31 @@ def member(value: Column, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "variant")
 
 
-def is_given(value: Column) -> Column:
-    """Whether the value is neither absent nor JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def member_text(json_text: Column, path: str) -> Column:
+    """The member at a dotted path: a string's content, or any other value's JSON text."""
+    for name in path.split("."):
+        json_text = F.from_json(json_text, f"`{name}` string")[name]
+    return json_text
+
+
+def element_texts(json_text: Column) -> Column:
+    """The elements of a JSON list, each as :func:`member_text` would give it."""
+    return F.from_json(json_text, "array<string>")
+
+
+def quoted(text: Column) -> Column:
+    """The text as a JSON string, or ``null``."""
+    return without_brackets(F.to_json(F.array(text)))
+
+
+def without_brackets(json_text: Column) -> Column:
+    """What stands inside a JSON list or object."""
+    return F.substring(json_text, 2, F.length(json_text) - 2)
+
+
+def is_text(value: Column) -> Column:
+    """Whether the value is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
 
 
 def is_object(value: Column) -> Column:
@@ -30,9 +55,9 @@ def as_list(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def as_text(value: Column) -> Column:
-    """A JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def as_text(value: Column, content: Column) -> Column:
+    """A JSON string, whose ``content`` comes from :func:`member_text` or the like."""
+    return F.when(is_text(value), content)
 
 
 def as_boolean(value: Column) -> Column:
@@ -52,7 +77,7 @@ def as_number(value: Column) -> Column:
 
 
 def spelling(value: Column) -> Column:
-    """A string's content or any other value's JSON text; null for JSON null.
+    """A value that should be a number, quoted or not, as text to parse; null for JSON null.
 
     A number that was written with a fraction keeps one, so 12.0 can't pass for an integer.
     """

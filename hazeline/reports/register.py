@@ -19,9 +19,10 @@ IN_PLACE_KM = 0.25
 
 def parameters_against_readings(staged: DataFrame, stations: DataFrame) -> DataFrame:
     """Compare the parameters that each station declares with those that it delivers."""
-    names = F.transform(variant.as_list(F.col("declared")), variant.as_text)
+    only_texts = F.forall(variant.as_list(F.col("declared")), variant.is_text)
+    names = F.when(only_texts, variant.element_texts(F.col("parameters")))
     listed = with_json(stations, "declared", F.col("parameters")).select(
-        "location_id", F.explode(F.when(F.forall(names, F.isnotnull), names)).alias("parameter")
+        "location_id", F.explode(names).alias("parameter")
     )
     declared = listed.groupBy(*SERIES_KEY).agg(F.count("*").alias("declared_sensors"))
     named = staged.where(F.col("parameter").isNotNull())

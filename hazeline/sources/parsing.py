@@ -45,11 +45,24 @@ def with_json_object(rows: DataFrame, name: str, text: Column, members: Columns)
     return parsed_once(parsed.withColumn(name, F.when(is_whole, F.get(elements, 0))), name)
 
 
-def with_results(responses: DataFrame, element: str = "variant") -> DataFrame:
+def with_results(responses: DataFrame, element_type: str = "variant") -> DataFrame:
     """Add ``results``, the result list in an API response's ``body``; null if it has none.
 
-    Its elements get the type ``element``. Whatever part of one doesn't have that shape is null.
+    Whatever part of an element doesn't have the shape of ``element_type`` is null.
     """
     parsed = with_json(responses, "results", F.col("body"))
-    results = F.try_variant_get("results", "$.results", f"array<{element}>")
+    results = F.try_variant_get("results", "$.results", f"array<{element_type}>")
     return parsed.withColumn("results", results)
+
+
+def explode_results(responses: DataFrame, name: str, element_type: str = "variant") -> DataFrame:
+    """One row per element of :func:`with_results`, in place of the ``body``.
+
+    ``name`` is the element, ``<name>_text`` its JSON text and ``<name>_no`` its place from 1.
+    """
+    texts = F.from_json("body", "results array<string>")["results"]
+    elements = F.arrays_zip(F.col("results").alias(name), texts.alias(f"{name}_text"))
+    others = [column for column in responses.columns if column != "body"]
+    listed = with_results(responses, element_type).select(*others, F.posexplode_outer(elements))
+    numbered = listed.select(*others, (F.col("pos") + 1).alias(f"{name}_no"), "col.*")
+    return numbered.where(F.isnotnull(name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline import schemas
 from hazeline.functions import variant
 from hazeline.operators.keyed import keep_highest
-from hazeline.sources.parsing import with_results
+from hazeline.sources.parsing import explode_results, with_results
 
 # Where an entry stood in the fetch: its page, and its place in that page's list from 1.
 LISTING_ORDER = {"page_no": "bigint", "entry_no": "int"}
@@ -41,18 +41,16 @@ def station_entries(pages: DataFrame) -> DataFrame:
     Repeated stations and entries without an id stay, so that the table's checks can report them.
     """
     entry = F.col("entry")
-    sensors = F.coalesce(entry["sensors"], F.array())
-    return _entries(pages).select(
+    entries = _entries(pages).withColumn("sensors", _sensors())
+    return entries.select(
         variant.as_integer(entry["id"]).alias("location_id"),
-        variant.as_text(entry["name"]).alias("name"),
-        variant.as_text(entry["locality"]).alias("locality"),
-        variant.as_text(entry["timezone"]).alias("timezone"),
+        *(_text(name).alias(name) for name in ("name", "locality", "timezone")),
         _flag(entry["isMobile"]).alias("is_mobile"),
         _flag(entry["isMonitor"]).alias("is_monitor"),
         variant.as_number(entry["coordinates"]["latitude"]).alias("latitude"),
         variant.as_number(entry["coordinates"]["longitude"]).alias("longitude"),
-        _parameter_list(sensors).alias("parameters"),
-        F.size(sensors).cast("bigint").alias("sensor_count"),
+        _json_list(F.col("sensors.parameter")).alias("parameters"),
+        F.size("sensors").cast("bigint").alias("sensor_count"),
         *LISTING_ORDER,
     )
 
@@ -62,15 +60,9 @@ def listed_sensors(pages: DataFrame) -> DataFrame:
     mentions = _entries(pages).select(
         variant.as_integer(F.col("entry.id")).alias("location_id"),
         *LISTING_ORDER,
-        F.posexplode("entry.sensors").alias("sensor_no", "sensor"),
-    )
-    described = mentions.select(
-        variant.as_integer(F.col("sensor.id")).alias("sensors_id"),
-        "location_id",
-        variant.as_text(F.col("sensor.parameter.name")).alias("parameter"),
-        variant.as_text(F.col("sensor.parameter.units")).alias("units"),
-        *_SENSOR_ORDER,
+        F.posexplode_outer(_sensors()).alias("sensor_no", "sensor"),
     )
+    described = mentions.select("location_id", "sensor.*", *_SENSOR_ORDER)
     identified = described.dropna(subset=["sensors_id", "location_id"])
     return keep_highest(identified, ["sensors_id"], _SENSOR_ORDER).select(*schemas.SENSORS)
 
@@ -92,9 +84,27 @@ def fixed_stations(stations: DataFrame) -> DataFrame:
 
 
 def _entries(pages: DataFrame) -> DataFrame:
-    elements = F.posexplode_outer("results").alias("position", "entry")
-    listed = with_results(pages, ENTRY_SCHEMA).select("page_no", elements)
-    return listed.where(F.isnotnull("entry")).withColumn("entry_no", F.col("position") + 1)
+    return explode_results(pages, "entry", ENTRY_SCHEMA)
+
+
+def _text(name: str) -> Column:
+    return variant.as_text(F.col("entry")[name], variant.member_text(F.col("entry_text"), name))
+
+
+def _sensors() -> Column:
+    """The entry's sensors in listed order; none if it has no list of them."""
+
+    def described(sensor: Column, json_text: Column) -> Column:
+        parameter, parameter_text = sensor["parameter"], variant.member_text(json_text, "parameter")
+        name, units = (
+            variant.as_text(parameter[key], variant.member_text(parameter_text, key))
+            for key in ("name", "units")
+        )
+        sensor_id = variant.as_integer(sensor["id"]).alias("sensors_id")
+        return F.struct(sensor_id, name.alias("parameter"), units.alias("units"))
+
+    texts = variant.element_texts(variant.member_text(F.col("entry_text"), "sensors"))
+    return F.coalesce(F.zip_with("entry.sensors", texts, described), F.array())
 
 
 def _flag(value: Column) -> Column:
@@ -102,11 +112,6 @@ def _flag(value: Column) -> Column:
     return F.when(value.isNull(), False).otherwise(variant.as_boolean(value))
 
 
-def _parameter_list(sensors: Column) -> Column:
-    """JSON text like ``["pm25", "o3"]``, with one element per sensor."""
-
-    def name_as_json(sensor: Column) -> Column:
-        name = variant.as_text(sensor["parameter"]["name"])
-        return F.coalesce(F.to_json(name.cast("variant")), F.lit("null"))
-
-    return F.concat(F.lit("["), F.array_join(F.transform(sensors, name_as_json), ", "), F.lit("]"))
+def _json_list(texts: Column) -> Column:
+    """JSON text like ``["pm25", "o3"]``."""
+    return F.concat(F.lit("["), F.array_join(F.transform(texts, variant.quoted), ", "), F.lit("]"))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from hazeline import schemas
 from hazeline.functions import air, text, variant
-from hazeline.functions.variant import member
+from hazeline.functions.variant import member, member_text
 from hazeline.operators.keyed import all_of
 from hazeline.operators.staging import with_derived_columns, with_sensor
-from hazeline.sources.parsing import parsed_once, with_json, with_json_object, with_results
+from hazeline.sources.parsing import explode_results, parsed_once, with_json, with_json_object
 from hazeline.sources.topic import TOPIC_PARTITIONS
 
 HTTP_OK = 200
@@ -44,12 +44,7 @@ def poll_records(polls: DataFrame) -> DataFrame:
 
     ``record`` is the parsed object and ``record_text`` its JSON text.
     """
-    answered = with_results(polls.where(F.col("http_status") == HTTP_OK))
-    texts = F.from_json("body", "results array<string>")["results"]
-    elements = F.arrays_zip(F.col("results").alias("record"), texts.alias("record_text"))
-    poll = ["poll_id", "location_id", "polled_at"]
-    listed = answered.select(*poll, F.posexplode_outer(elements).alias("position", "element"))
-    records = listed.select(*poll, (F.col("position") + 1).alias("record_no"), "element.*")
+    records = explode_results(polls.where(F.col("http_status") == HTTP_OK), "record")
     return records.where(variant.is_object(F.col("record")))
 
 
@@ -60,16 +55,15 @@ def encode_messages(polls: DataFrame, partitions: int = TOPIC_PARTITIONS) -> Dat
     ``location_id`` unless the record has its own. Equal keys go to the same partition.
     """
     record = F.col("record")
-    parameter = F.coalesce(
-        variant.as_text(member(record, "parameter.name")),
-        variant.as_text(member(record, "parameter")),
-        F.lit("unknown"),
+    names = (
+        variant.as_text(member(record, path), member_text(F.col("record_text"), path))
+        for path in ("parameter.name", "parameter")
     )
-    key = F.concat_ws("_", "location_id", parameter)
+    key = F.concat_ws("_", "location_id", F.coalesce(*names, F.lit("unknown")))
     own_station = member(record, "location_id")
     added_station = F.when(own_station.isNull(), F.col("location_id"))
     added = F.struct(added_station.alias("location_id"), F.col("polled_at").alias("produced_at"))
-    added_members = _without_braces(F.to_json(added, _JSON_TIME_OPTIONS))
+    added_members = variant.without_brackets(F.to_json(added, _JSON_TIME_OPTIONS))
     members = F.concat_ws(",", added_members, _own_members())
     return poll_records(polls).select(
         F.pmod(F.hash(key), F.lit(partitions)).alias("msg_partition"),
@@ -109,7 +103,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(record.isNull(), "not_object")
         .when(~fits, "bad_field")
     )
-    decoded = typed.select(*schemas.MESSAGES, *names, reason.alias("reason"))
+    local_time = _local_time(record, content).alias("datetime_local")
+    decoded = typed.select(*schemas.MESSAGES, *names, local_time, reason.alias("reason"))
     return parsed_once(decoded, *names, "reason")
 
 
@@ -151,22 +146,25 @@ def _own_members() -> Column:
     values = F.map_values(F.from_json("record_text", "map<string, variant>"))
 
     def as_json(entry: Column, value: Column) -> Column:
-        is_verbatim = variant.is_given(value) & variant.as_text(value).isNull()
-        content = F.when(is_verbatim, entry["value"]).otherwise(F.to_json(value))
-        pair = F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), content)
-        return F.when(entry["key"] != "produced_at", pair)
+        name, content = entry["key"], entry["value"]
+        is_verbatim = content.isNotNull() & ~variant.is_text(value)
+        spelled = F.when(is_verbatim, content).otherwise(variant.quoted(content))
+        return F.when(name != "produced_at", F.concat(variant.quoted(name), F.lit(":"), spelled))
 
-    has_own_stamp = member(F.col("record"), "produced_at").isNotNull()
-    all_members = F.when(F.col("record_text") != "{}", _without_braces(F.col("record_text")))
+    whole, has_own_stamp = F.col("record_text"), member(F.col("record"), "produced_at").isNotNull()
+    all_members = F.when(whole != "{}", variant.without_brackets(whole))
     return F.when(has_own_stamp, F.zip_with(texts, values, as_json)).otherwise(F.array(all_members))
 
 
-def _without_braces(json_object: Column) -> Column:
-    return F.substring(json_object, 2, F.length(json_object) - 2)
+def _local_time(record: Column, json_text: Column) -> Column:
+    # Only text that isn't plain ASCII, which VARIANT may have damaged, is worth a second parse.
+    local = F.try_variant_get(record["datetime"], "$.local", "string")
+    is_doubtful = F.octet_length(local) > F.length(local)
+    return F.when(is_doubtful, member_text(json_text, "datetime.local")).otherwise(local)
 
 
 def _reading_as_text(record: Column) -> list[Column]:
-    """The text of the member behind each column of a reading; null if absent or null."""
+    """The text behind each number and time of a reading; null if the member is absent or null."""
     station, time, place = record["location_id"], record["datetime"], record["coordinates"]
     names_a_station = ~F.to_json(station).isin("null", "0", '""')
     utc = F.when(variant.is_object(time), member(time, "utc")).otherwise(time)
@@ -177,7 +175,6 @@ def _reading_as_text(record: Column) -> list[Column]:
         record["sensorsId"].alias("sensors_id"),
         record["value"].alias("value"),
         utc.try_cast("string").alias("datetime_utc"),
-        F.try_variant_get(time, "$.local", "string").alias("datetime_local"),
         F.try_variant_get(place, "$.latitude", "string").alias("latitude"),
         F.try_variant_get(place, "$.longitude", "string").alias("longitude"),
         record["produced_at"].alias("produced_at"),

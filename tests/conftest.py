@@ -10,8 +10,14 @@ from pyspark.sql import SparkSession
 from hazeline.plans.warehouse import Warehouse
 from hazeline.session import build_session
 
-# Thousands of tiny jobs never repay the JVM's optimising compiler or its concurrent collector.
-JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+JVM_OPTIONS = [
+    # Cluster machines often lack a UTF-8 locale, and no result may depend on one.
+    "-Dfile.encoding=US-ASCII",
+    # Thousands of tiny jobs never repay the optimising compiler or the concurrent collector.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+]
 
 SETTINGS = {
     "spark.master": "local[*]",

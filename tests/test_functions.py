@@ -148,7 +148,6 @@ def test_csv_lines_are_split_at_unquoted_commas(check):
 @pytest.mark.parametrize(
     ("reader", "accepted"),
     [
-        (variant.as_text, {'"12"': "12"}),
         (variant.as_integer, {"12": 12}),
         (variant.as_number, {"12": 12, "12.0": 12, "1e2": 100}),
         (variant.as_boolean, {"true": True}),
@@ -159,6 +158,17 @@ def test_json_values_are_read_only_as_their_own_type(check, reader, accepted):
     check(lambda json: reader(F.parse_json(json)), "string", dict.fromkeys(values) | accepted)
 
 
+def test_only_json_strings_are_text_and_keep_their_accents(check):
+    def inner_text(json):
+        value = variant.member(F.parse_json(json), "a.b")
+        return variant.as_text(value, variant.member_text(json, "a.b"))
+
+    members = dict.fromkeys(["12", "12.0", "1e2", "true", "null", "[12]", '{"a": 12}'])
+    members |= {'"12"': "12", '"µg/m³"': "µg/m³", '"\\u00e1"': "á"}
+    expected = {f'{{"a": {{"b": {json}}}}}': content for json, content in members.items()}
+    check(inner_text, "string", expected | {'{"a": "{\\"b\\": \\"quoted\\"}"}': None})
+
+
 def test_distances_follow_the_great_circle(spark):
     pairs = [(15.0, -105.0, 15.0, -105.0), (0.0, 179.9, 0.0, -179.9), (10.0, 20.0, -10.0, -160.0)]
     distances = evaluate(spark, geo.great_circle_km, "double double double double", pairs)

@@ -41,13 +41,13 @@ def test_a_missing_station_falls_back_to_the_records_own(spark):
 def test_time_and_place_come_in_several_shapes(spark):
     contents = [
         {"datetime": "2025-03-03T01:00:00+01:00", "coordinates": [1, 2]},
-        {"datetime": {"local": "noon"}, "coordinates": {"latitude": "1e1"}},
+        {"datetime": {"local": "mediodía"}, "coordinates": {"latitude": "1e1"}},
         {"datetime": {"utc": None, "local": None}, "coordinates": {"latitude": None}},
         {"datetime": None, "coordinates": None},
     ]
     assert column_of(spark, contents, "datetime_utc", "datetime_local", "latitude") == [
         (at(), None, None),
-        (None, "noon", 10.0),
+        (None, "mediodía", 10.0),
         (None, None, None),
         (None, None, None),
     ]

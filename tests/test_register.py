@@ -20,11 +20,11 @@ def test_an_entry_is_flattened(spark):
         "isMobile": True,
         "isMonitor": False,
         "coordinates": {"latitude": 15, "longitude": -105.25},
-        "sensors": [sensor(1, "o3"), sensor(2, 'a"b'), {"id": 3}, sensor(4, "o3")],
+        "sensors": [sensor(1, "o3"), sensor(2, 'µ"b'), {"id": 3}, sensor(4, "o3")],
         "provider": {"name": "unused"},
     }
     stations = register.station_entries(pages_frame(spark, [page(1, entry)]))
-    names = '["o3", "a\\"b", null, "o3"]'
+    names = '["o3", "µ\\"b", null, "o3"]'
     assert tuples(stations, *schemas.STATIONS) == [
         (2**40, entry["name"], "Velmorán", "America/Lima", True, False, 15.0, -105.25, names, 4)
     ]
@@ -66,10 +66,10 @@ def test_the_last_entry_of_a_station_is_current(spark):
 def test_a_sensor_is_described_by_its_last_mention(spark):
     pages = [
         page(1, {"id": 1, "sensors": [sensor(10, "o3"), sensor(11, "co"), sensor(None, "no")]}),
-        page(2, {"id": 2, "sensors": [sensor(11, "no2", "ppb")]}, {"sensors": [sensor(12, "o3")]}),
+        page(2, {"id": 2, "sensors": [sensor(11, "no2", "µg")]}, {"sensors": [sensor(12, "o3")]}),
     ]
     sensors = register.listed_sensors(pages_frame(spark, pages))
-    assert tuples(sensors) == [(10, 1, "o3", "ppm"), (11, 2, "no2", "ppb")]
+    assert tuples(sensors) == [(10, 1, "o3", "ppm"), (11, 2, "no2", "µg")]
 
 
 def test_pages_in_a_folder_are_numbered_by_their_names(spark, tmp_path):

@@ -175,12 +175,12 @@ def test_spikes_need_a_long_series_with_some_spread(spark):
 
 
 def test_only_a_json_list_of_texts_declares_parameters(spark):
-    lists = ['["pm25", "pm25", "o3"]', '["pm25", 5]', '["pm25", null]', '["pm25"] x', '"pm25"']
+    lists = ['["pm25", "pm25", "o₃"]', '["pm25", 5]', '["pm25", null]', '["pm25"] x', '"pm25"']
     listed = [station(number, parameters=text) for number, text in enumerate(lists, 1)]
     staged = staged_frame(spark, [reading(location_id=number) for number in (1, 2, 9)])
     audit = register.parameters_against_readings(staged, station_frame(spark, listed))
     assert tuples(audit, "location_id", "parameter", "status", "declared_sensors") == [
-        (1, "o3", "silent", 1),
+        (1, "o₃", "silent", 1),
         (1, "pm25", "ok", 2),
         (2, "pm25", "undeclared", 0),
         (9, "pm25", "unlisted_station", 0),
