@@ -12,15 +12,18 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline import schemas
+from hazeline.functions.air import PM25
 from hazeline.operators.quality import ChecksFailedError
 from hazeline.plans import incremental, ingest
 from hazeline.plans.daily import Mode, run_daily
 from hazeline.plans.warehouse import CHECKS, Warehouse
 from hazeline.queries import all_runs
 from hazeline.reports import analyst
+from hazeline.reports.dashboard import Selection
 from hazeline.session import build_session
 from hazeline.sources.archive import DEFAULT_LOOKBACK_DAYS, DayRange, read_archive_folder
 from hazeline.sources.register import read_page_folder
@@ -62,6 +65,21 @@ def stations(warehouse: Warehouse, pages: str, listed_on: dt.date) -> None:
     incremental.merge_station_history(warehouse, warehouse.stations(), listed_on)
 
 
+def adopt(warehouse: Warehouse, raw: str | None, streamed: str | None) -> None:
+    """Start the raw and stream tables from Parquet exports of an earlier warehouse."""
+    spark = warehouse.spark
+    for path, table in [(raw, warehouse.measurements), (streamed, warehouse.measurements_stream)]:
+        if path and table.exists():
+            raise SystemExit(f"{table.path} exists already")
+    if raw:
+        # An export without load times counts as older than anything that is loaded here.
+        loaded_at = F.coalesce("ingested_at", F.timestamp_seconds(F.lit(0)))
+        exported = _parquet(spark, raw, schemas.RAW_READINGS)
+        ingest.adopt_raw_readings(warehouse, exported.withColumn("ingested_at", loaded_at))
+    if streamed:
+        ingest.adopt_stream_readings(warehouse, _parquet(spark, streamed, schemas.STREAM_READINGS))
+
+
 def backfill(warehouse: Warehouse, archive: str, days: DayRange | None) -> None:
     """Load the archive files that no earlier load has taken."""
     ingest.backfill(warehouse, _files(warehouse.spark, archive, days), warehouse.stations(), days)
@@ -74,6 +92,11 @@ def reload(warehouse: Warehouse, archive: str, end_date: dt.date, lookback: int)
     ingest.reload_window(warehouse, files, warehouse.stations(), window)
 
 
+def withdraw(warehouse: Warehouse, period: DayRange) -> None:
+    """Take some days out of the raw readings. The next daily run takes them out of the marts."""
+    ingest.withdraw_days(warehouse, period)
+
+
 def refresh(warehouse: Warehouse) -> None:
     """Merge newly loaded readings into staging and both marts."""
     raw, register = warehouse.measurements.read(), warehouse.stations()
@@ -147,12 +170,24 @@ def ask(warehouse: Warehouse, question: str, output: str | None) -> None:
     _deliver(analyst.ask(question, *marts), output)
 
 
-def run(warehouse: Warehouse, name: str, output: str | None) -> None:
+def run(
+    warehouse: Warehouse,
+    name: str,
+    parameter: str | None,
+    days: DayRange | None,
+    output: str | None,
+) -> None:
     """Run a report or model by name. ROOT may also be a landing folder, which takes any run."""
-    _deliver(all_runs()[name](warehouse.spark, warehouse.root), output)
+    chosen, filters = all_runs()[name], {}
+    if parameter or days:
+        if "selection" not in inspect.signature(chosen).parameters:
+            raise SystemExit(f"{name} takes neither --parameter nor --days")
+        dates = (days.first, days.last) if days else ()
+        filters["selection"] = Selection(parameter or PM25, *dates)
+    _deliver(chosen(warehouse.spark, warehouse.root, **filters), output)
 
 
-_BATCH_COMMANDS = (daily, stations, backfill, reload, refresh, compact, check)
+_BATCH_COMMANDS = (daily, stations, adopt, backfill, reload, withdraw, refresh, compact, check)
 _COMMANDS = (*_BATCH_COMMANDS, produce, consume, live, follow, ask, run)
 
 
@@ -175,7 +210,11 @@ def _parser() -> argparse.ArgumentParser:
     commands, arguments = parser.add_subparsers(required=True, metavar="COMMAND"), _arguments()
     for command in _COMMANDS:
         usage = commands.add_parser(
-            command.__name__, help=command.__doc__, description=command.__doc__
+            command.__name__,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=_catalogue() if command is run else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         usage.set_defaults(command=command)
         usage.add_argument("root", metavar="ROOT", help="the warehouse's folder")
@@ -189,9 +228,13 @@ def _parser() -> argparse.ArgumentParser:
 def _arguments() -> dict[str, dict]:
     a_day = {"type": dt.date.fromisoformat, "default": dt.datetime.now(dt.UTC).date()}
     return {
-        "name": {"choices": all_runs(), "metavar": "NAME", "help": "one of: %(choices)s"},
+        "name": {"choices": all_runs(), "metavar": "NAME", "help": "one of the runs below"},
         "table": {"choices": LIVE_TABLES},
         "question": {"help": "one Spark SQL query"},
+        "period": {"type": DayRange.parse, "metavar": "FIRST..LAST", "help": "days in UTC"},
+        "--raw": {"help": "Parquet table of batch readings"},
+        "--streamed": {"help": "Parquet table of readings that a consumer stored"},
+        "--parameter": {"help": f"for a dashboard tile (default: {PM25})"},
         "--pages": {"required": True, "help": "folder of numbered JSON pages, or a .parquet table"},
         "--archive": {"required": True, "help": "folder of gzipped CSV files, or a .parquet table"},
         "--polls": {"required": True, "help": "folder where Parquet files of poll answers arrive"},
@@ -223,15 +266,24 @@ def _arguments() -> dict[str, dict]:
     }
 
 
+def _catalogue() -> str:
+    runs = all_runs().items()
+    return "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in runs)
+
+
+def _parquet(spark: SparkSession, path: str, columns: schemas.Columns) -> DataFrame:
+    return spark.read.schema(schemas.ddl(columns)).parquet(path)
+
+
 def _pages(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".parquet"):
-        return spark.read.schema(schemas.ddl(schemas.STATION_PAGES)).parquet(path)
+        return _parquet(spark, path, schemas.STATION_PAGES)
     return read_page_folder(spark, path)
 
 
 def _files(spark: SparkSession, path: str, days: DayRange | None) -> DataFrame:
     if path.endswith(".parquet"):
-        return spark.read.schema(schemas.ddl(schemas.ARCHIVE_FILES)).parquet(path)
+        return _parquet(spark, path, schemas.ARCHIVE_FILES)
     return read_archive_folder(spark, path, days)
 
 

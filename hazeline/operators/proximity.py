@@ -92,8 +92,9 @@ def linking_edges(
     members = cubed.join(firsts, [*on, "cube"])
     inside = members.select(F.col("id").alias("a"), F.col("hub").alias("b"))
 
-    probes = members.select(*on, F.struct("hub", "id").alias("id"), "latitude", "longitude")
-    reached = nearest_within(probes, members, radius_km, on, ["hub"], cell_capacity)
+    sites = members.groupBy(*on, "hub", "latitude", "longitude").agg(F.min("id").alias("id"))
+    probes = sites.withColumn("id", F.struct("hub", "id"))
+    reached = nearest_within(probes, sites, radius_km, on, ["hub"], cell_capacity)
     between = reached.select(F.col("probe_id.hub").alias("a"), F.col("hub").alias("b"))
     return inside.unionByName(between)
 

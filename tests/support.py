@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -268,14 +268,15 @@ def assert_same_rows(
     actual: DataFrame | pa.Table | list[tuple], expected: DataFrame | pa.Table | list[tuple]
 ) -> None:
     """Equal as bags of rows, with floats allowed to differ by rounding errors."""
-    actual, expected = (
-        sorted(rows, key=_sort_key) if isinstance(rows, list) else tuples(rows)
-        for rows in (actual, expected)
-    )
-    assert len(actual) == len(expected), (len(actual), len(expected), actual[:3], expected[:3])
-    for got, wanted in zip(actual, expected):
-        if got != wanted:
-            assert len(got) == len(wanted) and all(map(_is_close, got, wanted)), (got, wanted)
+    sides = [rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)]
+    if all(isinstance(rows, pa.Table) for rows in sides):
+        sides = [_with_times_as_numbers(rows) for rows in sides]
+    got, wanted = (Counter(rows if isinstance(rows, list) else tuples(rows)) for rows in sides)
+    extra = sorted((got - wanted).elements(), key=_sort_key)
+    missing = sorted((wanted - got).elements(), key=_sort_key)
+    assert got.total() == wanted.total(), (extra[:3], missing[:3])
+    for row, other in zip(extra, missing):
+        assert len(row) == len(other) and all(map(_is_close, row, other)), (row, other)
 
 
 def grouped(rows: Iterable[Mapping], *key: str) -> dict[tuple, list[Mapping]]:
@@ -310,6 +311,12 @@ def haversine_km(a: tuple[float, float], b: tuple[float, float]) -> float:
     return 2 * 6371 * math.asin(math.sqrt(min(1, math.sin((lat_b - lat_a) / 2) ** 2 + across)))
 
 
+def _with_times_as_numbers(table: pa.Table) -> list[tuple]:
+    """The rows with microseconds since the epoch, which are much faster to make than datetimes."""
+    columns = (c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns)
+    return list(zip(*(column.to_pylist() for column in columns)))
+
+
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float | int):
         both_nan = math.isnan(got) and math.isnan(wanted)

@@ -5,7 +5,18 @@ import gzip
 import pytest
 
 from hazeline import cli, schemas
-from tests.support import api_record, archive_file, arrive, at, csv_line, day, page, poll, tuples
+from tests.support import (
+    api_record,
+    archive_file,
+    arrive,
+    at,
+    csv_line,
+    day,
+    page,
+    poll,
+    reading,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -44,6 +55,25 @@ def test_the_batch_commands_keep_a_warehouse_that_answers_questions(
     hazeline("refresh")
     hazeline("run", "worst_cities", "--output", "@worst")
     assert tuples(spark.read.parquet(str(tmp_path / "worst"))) == [("Alba", 1, 10, 3)]
+    hazeline("run", "worst_cities", "--days", f"{day(0)}..{day(1)}", "--output", "@early")
+    assert tuples(spark.read.parquet(str(tmp_path / "early"))) == [("Alba", 1, 5, 2)]
+
+
+def test_an_export_is_adopted_once_and_days_can_be_withdrawn(hazeline, warehouse, tmp_path):
+    export = [reading(number, at(days=number)) for number in range(3)]
+    arrive(tmp_path / "export", schemas.ARCHIVE_READINGS, export)
+    hazeline("adopt", "--raw", "@export")
+    with pytest.raises(SystemExit, match="exists already"):
+        hazeline("adopt", "--raw", "@export")
+
+    hazeline("withdraw", f"{day(0)}..{day(1)}")
+    ((value, ingested_at),) = tuples(warehouse.measurements.read(), "value", "ingested_at")
+    assert (value, ingested_at.timestamp()) == (2, 0)
+
+
+def test_filters_are_refused_where_they_would_be_ignored(hazeline):
+    with pytest.raises(SystemExit, match="takes neither"):
+        hazeline("run", "reliability_tier_counts", "--parameter", "o3")
 
 
 def test_the_live_commands_carry_a_poll_into_a_live_table(hazeline, warehouse, tmp_path):
