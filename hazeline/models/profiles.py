@@ -51,7 +51,8 @@ def cluster_stations(
     """
     assigned = _with_cluster(checkpoint(daily_profiles(staged, stations)), clusters)
     names = assigned.groupBy("cluster").agg(F.min("location_id").alias("cluster_id"))
-    members = assigned.join(names, "cluster")
+    # There is one name per cluster, however many stations there are.
+    members = assigned.join(F.broadcast(names), "cluster")
 
     entries = members.select("cluster_id", F.posexplode("profile").alias("local_hour", "offset"))
     means = entries.groupBy("cluster_id", "local_hour").agg(

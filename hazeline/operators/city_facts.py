@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import air, clock
 from hazeline.functions.rounding import percentage, round_half_up
+from hazeline.operators.lookup import join_lookup
 from hazeline.schemas import CITY_DAY_KEY, SERIES_KEY
 
 STATION_DAYS = {
@@ -92,8 +93,12 @@ def facts_from_totals(totals: DataFrame, stations: DataFrame) -> DataFrame:
 
 def with_city(rows: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``city`` of each row's station; an inner join drops the rows that have none."""
-    cities = stations.select("location_id", F.col("locality").alias("city"))
-    return rows.join(cities.where(F.col("city").isNotNull()), "location_id", how)
+    return rows.join(station_cities(stations), "location_id", how)
+
+
+def station_cities(stations: DataFrame) -> DataFrame:
+    """The ``city`` of each station that has one."""
+    return stations.selectExpr("location_id", "locality AS city").where(F.isnotnull("city"))
 
 
 def in_local_time(staged: DataFrame, stations: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def in_local_time(staged: DataFrame, stations: DataFrame) -> DataFrame:
         "measurement_date": clock.utc_date(wall_clock),
         "measurement_hour": clock.utc_hour(wall_clock),
     }
-    return staged.join(zones, "location_id", "left").withColumns(local_parts).drop("zone")
+    return join_lookup(staged, zones, ["location_id"], "left").withColumns(local_parts).drop("zone")
 
 
 def _mean(total: str, count: str) -> Column:

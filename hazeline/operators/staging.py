@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import air, clock
 from hazeline.operators.keyed import has_crowded_key, keep_highest, keep_lowest, nulls_last
+from hazeline.operators.lookup import join_lookup
 from hazeline.schemas import RAW_READINGS, READING_KEY, STAGING
 
 # A series' day lies together, so whatever reads staging can add it up before shuffling.
@@ -132,18 +133,15 @@ def as_staged(readings: DataFrame) -> DataFrame:
     return with_derived_columns(readings).withColumns(defaults).select(*STAGING, *PROVENANCE)
 
 
-def with_sensor(stream_readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Give streamed readings the parameter and units of their sensor.
-
-    Readings without a station, or whose sensor has no known parameter, are left out.
-    """
-    known = sensors.where(F.col("parameter").isNotNull()).select("sensors_id", "parameter", "units")
-    return stream_readings.where(F.col("location_id").isNotNull()).join(known, "sensors_id")
+def known_sensors(sensors: DataFrame) -> DataFrame:
+    """What streamed readings lack: parameter and units, for each sensor with a parameter."""
+    return sensors.where(F.col("parameter").isNotNull()).select("sensors_id", "parameter", "units")
 
 
 def streamed_as_raw(stream_readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """The rows of the stream table in the shape of the raw readings table."""
-    return with_sensor(stream_readings, sensors).select(
+    """The stream table's rows with a station and a known sensor, shaped like raw readings."""
+    placed = stream_readings.where(F.col("location_id").isNotNull())
+    return join_lookup(placed, known_sensors(sensors), ["sensors_id"]).select(
         "location_id",
         "sensors_id",
         F.lit(None).cast("string").alias("location"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions import geo, variant
+from hazeline.operators.lookup import join_lookup
 from hazeline.reports.maps import nearest_cities
 from hazeline.schemas import SERIES_KEY
 from hazeline.session import checkpoint
@@ -71,7 +72,7 @@ def positions_against_readings(
     def readings_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    sites = staged.groupBy("location_id", *taken_at).count().join(listed, "location_id")
+    sites = join_lookup(staged.groupBy("location_id", *taken_at).count(), listed, ["location_id"])
     located, elsewhere = readings_where(comparable), readings_where(distance > in_place_km)
     status = (
         F.when(F.col("is_mobile"), "mobile")

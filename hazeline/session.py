@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 RUNTIME_DEFAULTS = {
-    # One station can hold a third of the rows: split its join partitions even at a shuffle's cost.
+    # One city can hold a third of the rows: split its join partitions even at a shuffle's cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Readings compress to a few bytes each, so even a small file or shuffle is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Let a cached micro-batch have as few partitions as its size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default INT96 timestamps carry no statistics, so filters on time could skip nothing.
@@ -34,6 +35,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch generates over the default hundred classes, and the next needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Beyond 2000 partitions, Spark would otherwise average shuffle block sizes and miss any skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

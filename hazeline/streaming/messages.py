@@ -12,7 +12,7 @@ from hazeline import schemas
 from hazeline.functions import air, text, variant
 from hazeline.functions.variant import member, member_text
 from hazeline.operators.keyed import all_of
-from hazeline.operators.staging import with_derived_columns, with_sensor
+from hazeline.operators.staging import known_sensors, with_derived_columns
 from hazeline.sources.parsing import explode_results, parsed_once, with_json, with_json_object
 from hazeline.sources.topic import TOPIC_PARTITIONS
 
@@ -132,8 +132,8 @@ def clean_readings(usable: DataFrame, sensors: DataFrame) -> DataFrame:
     Parameter and units come from the sensor lookup, never from the message. Repeats stay, and
     ``message`` tells which of them is the newest.
     """
-    named = with_sensor(usable, sensors).withColumn("message", F.struct(*MESSAGE_ORDER))
-    return with_derived_columns(named)
+    named = usable.join(known_sensors(sensors), "sensors_id")
+    return with_derived_columns(named.withColumn("message", F.struct(*MESSAGE_ORDER)))
 
 
 def _own_members() -> Column:
