@@ -31,6 +31,7 @@ _TO_FULL_INSTANT = {
 # What stands between a field's quotes, where a quote is written twice.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _CSV_FIELD = rf',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
+_QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
 
 
 def parse_integer(text: Column) -> Column:
@@ -69,5 +70,6 @@ def csv_fields(line: Column) -> Column:
 
 def csv_unquote(field: Column) -> Column:
     """The text of one field from :func:`csv_fields`."""
-    inner = F.regexp_replace(field, rf'^"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, _QUOTED_FIELD, part) for part in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

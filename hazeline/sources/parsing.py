@@ -36,12 +36,17 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, members: Columns) -> DataFrame:
-    """Add the struct ``name`` of ``members``: null unless ``text`` is exactly one JSON object."""
-    padded = F.concat(F.lit("["), text, F.lit(f', {{"{_END_MARK}": true}}]'))
-    schema = f"array<struct<{ddl({**members, _END_MARK: 'boolean'})}>>"
-    elements = F.col(name)
-    is_whole = (F.size(elements) == 2) & F.get(elements, 1)[_END_MARK]
-    parsed = rows.withColumn(name, F.from_json(padded, schema, _STANDARD_JSON))
+    """Add the struct ``name`` of ``members``: null unless ``text`` is exactly one JSON object.
+
+    The text is padded as in :func:`with_json`. ``from_json`` can also read on past a syntax error,
+    which shows only in its column for corrupt records.
+    """
+    padded = F.concat(F.lit('{"elements": ['), text, F.lit(f', {{"{_END_MARK}": true}}]}}'))
+    schema = f"elements array<struct<{ddl({**members, _END_MARK: 'boolean'})}>>, corrupt string"
+    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": "corrupt"}
+    elements, is_sound = F.col(name)["elements"], F.col(name)["corrupt"].isNull()
+    is_whole = is_sound & (F.size(elements) == 2) & F.get(elements, 1)[_END_MARK]
+    parsed = rows.withColumn(name, F.from_json(padded, schema, options))
     return parsed_once(parsed.withColumn(name, F.when(is_whole, F.get(elements, 0))), name)
 
 

@@ -49,6 +49,13 @@ def test_every_message_is_either_stored_or_set_aside(spark, tmp_path):
     assert tuples(live.stream_dead_letters(spark, folder), "msg_offset") == [(3,), (4,), (5,)]
 
 
+def test_a_landed_topic_may_be_a_folder_of_files(spark, tmp_path):
+    for offset in range(2):
+        arrive(tmp_path / "topic_messages.parquet", schemas.MESSAGES, [message(offset, {})])
+    stored = records(live.stream_ingest_readings(spark, str(tmp_path), Pacing(batch_size=1)))
+    assert len(stored) == len({row["consumed_at"] for row in stored}) == 2
+
+
 def test_polled_readings_join_the_rows_already_stored(spark, tmp_path):
     earlier = [{"value": 9.0, "consumed_at": at()}] * 2
     polls = [poll(number, api_record(1.5), api_record("n/d"), None) for number in (1, 2)]
