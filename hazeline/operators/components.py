@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.session import checkpoint
+from hazeline.session import checkpoint, materialized
 
 
 def with_component(nodes: DataFrame, node_id: str, edges: DataFrame) -> DataFrame:
@@ -23,7 +23,9 @@ def with_component(nodes: DataFrame, node_id: str, edges: DataFrame) -> DataFram
         merged_into = checkpoint(_lowest_neighbours(remaining, salt=len(merges)))
         merges.append(merged_into)
         contracted = _follow(_follow(remaining, "a", merged_into), "b", merged_into)
-        remaining = checkpoint(_in_both_directions(contracted))
+        # A checkpoint would pass on the joins' size estimate, whose digits triple with each pass
+        # until planning takes minutes. A written table starts from its true size.
+        remaining = materialized(_in_both_directions(contracted))
 
     # Composing from the last, smallest pass backwards keeps every join as small as its pass.
     labelled = [nodes.withColumn("component", F.col(node_id)), *merges]

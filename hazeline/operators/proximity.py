@@ -1,11 +1,9 @@
 """Exact searches by distance that stay cheap where points crowd together.
 
-Points are rows of ``id``, ``latitude`` and ``longitude``. Targets are sorted into cubic cells, and
-a probe looks only into the cells that its radius touches. Where cells are crowded they are split,
-level by level, and at each level a probe lets go of the cells that can no longer hold its answer.
-Distances are computed only once no cell holds more than ``cell_capacity`` positions.
-
-Columns named in ``on`` must be equal on both sides, as in a join.
+Points are rows of ``id``, ``latitude`` and ``longitude``. They are sorted into cubic cells, and a
+search looks only into the cells that its radius touches. Where cells are crowded they are split,
+level by level, and at each level the search lets go of the cells that can't change its answer.
+Positions are compared with each other only once no cell in play has more than ``cell_capacity``.
 """
 
 from __future__ import annotations
@@ -18,9 +16,12 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import geo
 from hazeline.functions.rounding import without_noise
+from hazeline.operators.keyed import keep_lowest
+from hazeline.session import checkpoint
 
 CELL_CAPACITY = 128
 
+_POSITION = ["latitude", "longitude"]
 _AXES = ("x", "y", "z")
 _SPLIT_PER_AXIS = 4
 
@@ -34,7 +35,7 @@ _SLACK_KM = 2e-6
 def points_of(
     rows: DataFrame,
     point_id: Column | str = "location_id",
-    position: tuple[str, str] = ("latitude", "longitude"),
+    position: Sequence[str] = tuple(_POSITION),
     keep: Sequence[Column | str] = (),
 ) -> DataFrame:
     """The rows with usable coordinates, as points."""
@@ -49,32 +50,24 @@ def pairs_within(
     probes: DataFrame, targets: DataFrame, radius_km: float, cell_capacity: int = CELL_CAPACITY
 ) -> DataFrame:
     """Every ``probe_id`` and ``target_id`` at most ``radius_km`` apart, with ``distance_km``."""
-    position = ["latitude", "longitude"]
-    sites = targets.select(*position).distinct()
+    sites = targets.select(*_POSITION).distinct()
     reached = _sites_in_reach(probes, sites, radius_km, cell_capacity)
-    return reached.join(targets.withColumnRenamed("id", "target_id"), position).select(
+    return reached.join(targets.withColumnRenamed("id", "target_id"), _POSITION).select(
         "probe_id", "target_id", "distance_km"
     )
 
 
 def nearest_within(
-    probes: DataFrame,
-    targets: DataFrame,
-    radius_km: float,
-    on: Sequence[str] = (),
-    per: Sequence[str] = (),
-    cell_capacity: int = CELL_CAPACITY,
+    probes: DataFrame, targets: DataFrame, radius_km: float, cell_capacity: int = CELL_CAPACITY
 ) -> DataFrame:
     """Each ``probe_id`` with its nearest ``target_id`` in reach and the ``distance_km``.
 
-    A tie goes to the lowest id. With ``per``, columns of the targets, a probe gets its nearest
-    target from each group of them.
+    A tie goes to the lowest id.
     """
-    sites = targets.groupBy(*on, *per, "latitude", "longitude").agg(F.min("id").alias("target_id"))
-    reached = _sites_in_reach(probes, sites, radius_km, cell_capacity, on, per, nearest_only=True)
-    ranking = F.struct(without_noise(F.col("distance_km")), "target_id", "distance_km")
-    nearest = reached.groupBy("probe_id", *per).agg(F.min(ranking).alias("best"))
-    return nearest.select("probe_id", *per, "best.target_id", "best.distance_km")
+    sites = targets.groupBy(*_POSITION).agg(F.min("id").alias("target_id"))
+    reached = _sites_in_reach(probes, sites, radius_km, cell_capacity, nearest_only=True)
+    candidates = reached.select("probe_id", "target_id", "distance_km")
+    return keep_lowest(candidates, ["probe_id"], [without_noise(F.col("distance_km")), "target_id"])
 
 
 def linking_edges(
@@ -82,21 +75,53 @@ def linking_edges(
 ) -> DataFrame:
     """Edges ``a``, ``b`` that connect the points just as all pairs within ``radius_km`` would.
 
-    There are only a few per point. All points of a cube whose diagonal is the radius are in reach
-    of each other, so each is tied to the cube's first point, and to the nearest point in reach of
-    every cube around it.
+    Only points that are equal in the columns ``on`` can be linked. All points of a cube whose
+    diagonal is the radius are in reach of each other, so each is tied to the cube's lowest id. Two
+    cubes then need a single edge, and are looked into only until one pair in reach has been found.
     """
-    cube = _cell(radius_km / math.sqrt(3) * 0.99)
-    cubed = _in_space(points).select(*points.columns, cube.alias("cube"))
-    firsts = cubed.groupBy(*on, "cube").agg(F.min("id").alias("hub"))
-    members = cubed.join(firsts, [*on, "cube"])
-    inside = members.select(F.col("id").alias("a"), F.col("hub").alias("b"))
-
-    sites = members.groupBy(*on, "hub", "latitude", "longitude").agg(F.min("id").alias("id"))
-    probes = sites.withColumn("id", F.struct("hub", "id"))
-    reached = nearest_within(probes, sites, radius_km, on, ["hub"], cell_capacity)
-    between = reached.select(F.col("probe_id.hub").alias("a"), F.col("hub").alias("b"))
-    return inside.unionByName(between)
+    side = radius_km / math.sqrt(3) * 0.99
+    placed = _in_space(points).withColumn("cell", _cell(side))
+    sites = placed.groupBy(*on, *_POSITION, *_AXES).agg(F.min("id").alias("id"))
+    cubes = checkpoint(_boxes(sites, on, side))
+    edges = placed.join(cubes, [*on, "cell"]).selectExpr("id AS a", "box.first.id AS b")
+
+    pairs, ends = _neighbouring_cubes(cubes, on, side), ["a", "b"]
+    in_reach = _distance_km(F.col("box_a.first"), F.col("box_b.first")) <= radius_km
+    is_crowded = F.greatest("box_a.positions", "box_b.positions") > cell_capacity
+    while True:
+        pairs = checkpoint(pairs.where(_gap_km("box_a", "box_b") <= radius_km + _SLACK_KM))
+        linked = pairs.where(in_reach).select(*ends).distinct()
+        edges, pairs = edges.unionByName(linked), pairs.join(linked, ends, "left_anti")
+        if side <= _SMALLEST_SIDE_KM or pairs.where(is_crowded).isEmpty():
+            break
+        parts = _boxes(sites, [*on, _cell(side).alias("parent")], side / _SPLIT_PER_AXIS)
+        pairs, side = _split_boxes(pairs, parts, on), side / _SPLIT_PER_AXIS
+
+    itself = F.struct(F.struct(*_POSITION).alias("first"))
+    singles = sites.select(*on, _cell(side).alias("parent"), itself.alias("box"))
+    last = _split_boxes(pairs, singles, on).where(in_reach).select(*ends).distinct()
+    return edges.unionByName(last)
+
+
+def _neighbouring_cubes(cubes: DataFrame, on: Sequence[str], side: float) -> DataFrame:
+    """Each two cubes that are at most two cubes apart on every axis, and a few further ones."""
+    centres = cubes.withColumns({axis: (F.col("cell")[axis] + 0.5) * side for axis in _AXES})
+
+    def as_end(end: str, block: Column) -> DataFrame:
+        hub, box = F.col("box.first.id").alias(end), F.col("box").alias(f"box_{end}")
+        return centres.select(*on, hub, box, block.alias("block"))
+
+    seeking, sought = as_end("a", F.explode(_cells_around(4 * side))), as_end("b", _cell(4 * side))
+    return seeking.join(sought, [*on, "block"]).where(F.col("a") < F.col("b")).drop("block")
+
+
+def _split_boxes(pairs: DataFrame, parts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Replace both boxes of each pair by those of the ``parts`` that have them as ``parent``."""
+    for box in ("box_a", "box_b"):
+        parents = pairs.withColumn("parent", F.col(box)["cell"]).drop(box)
+        children = parts.select(*on, "parent", F.col("box").alias(box))
+        pairs = parents.join(children, [*on, "parent"]).drop("parent")
+    return pairs
 
 
 def _sites_in_reach(
@@ -104,39 +129,30 @@ def _sites_in_reach(
     sites: DataFrame,
     radius_km: float,
     cell_capacity: int,
-    on: Sequence[str] = (),
-    per: Sequence[str] = (),
     nearest_only: bool = False,
 ) -> DataFrame:
     """Probes joined to the distinct positions in reach, or at least to the nearest of them."""
-    sites, group = _in_space(sites), [*on, *per]
-    side = 2 * (radius_km + _SLACK_KM)
-    renamed = {name: f"probe_{name}" for name in ("id", "latitude", "longitude", *_AXES)}
-    probes = _in_space(probes).select(*on, *renamed).withColumnsRenamed(renamed)
-    visits = probes.withColumn("cell", F.explode(_cells_around_probe(side)))
-    visit_key = [*on, "cell"]
-
-    while side > _SMALLEST_SIDE_KM and _is_crowded(sites, group, side, cell_capacity):
-        finer = side / _SPLIT_PER_AXIS
-        boxes = sites.groupBy(*group, _cell(side).alias("cell"), _cell(finer).alias("part")).agg(
-            *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
-            *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
-        )
-        reach = F.lit(radius_km)
-        if nearest_only:
-            surely_within = F.min(_farthest_in_box()).over(Window.partitionBy("probe_id", *per))
-            reach = F.least(reach, surely_within)
-        visits = (
-            visits.join(boxes, visit_key)
-            .withColumn("reach", reach)
-            .where(_nearest_in_box() <= F.col("reach") + _SLACK_KM)
-            .select(*probes.columns, *per, F.col("part").alias("cell"))
-        )
-        side, visit_key = finer, [*group, "cell"]
-
-    ends = ("probe_latitude", "probe_longitude", "latitude", "longitude")
-    met = visits.join(sites.withColumn("cell", _cell(side)), visit_key)
-    met = met.withColumn("distance_km", geo.great_circle_km(*map(F.col, ends)))
+    sites, side = _in_space(sites), 2 * (radius_km + _SLACK_KM)
+    corners = (F.struct(*_AXES).alias(corner) for corner in ("low", "high"))
+    visits = _in_space(probes).select(
+        F.col("id").alias("probe_id"),
+        F.struct(*_POSITION, *corners).alias("probe"),
+        F.explode(_cells_around(side)).alias("cell"),
+    )
+
+    reach = F.lit(radius_km)
+    if nearest_only:
+        to_a_site = _distance_km(F.col("probe"), F.col("box.first"))
+        reach = F.least(reach, F.min(to_a_site).over(Window.partitionBy("probe_id")))
+    while side > _SMALLEST_SIDE_KM and _has_crowded_cell(sites, side, cell_capacity):
+        parts = _boxes(sites, [_cell(side).alias("parent")], side / _SPLIT_PER_AXIS)
+        seen = visits.withColumnRenamed("cell", "parent").join(parts, "parent")
+        worth_a_visit = _gap_km("probe", "box") <= F.col("reach") + _SLACK_KM
+        visits = seen.withColumn("reach", reach).where(worth_a_visit).select(*visits.columns)
+        side /= _SPLIT_PER_AXIS
+
+    met = visits.join(sites.withColumn("cell", _cell(side)), "cell")
+    met = met.withColumn("distance_km", _distance_km(F.col("probe"), F.struct(*_POSITION)))
     return met.where(F.col("distance_km") <= radius_km)
 
 
@@ -148,37 +164,43 @@ def _cell(side: float) -> Column:
     return F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES))
 
 
-def _cells_around_probe(side: float) -> Column:
-    """The eight cells that a ball of diameter ``side`` around the probe can touch."""
+def _cells_around(side: float) -> Column:
+    """The eight cells that a ball of diameter ``side`` around the point can touch."""
 
     def corner(number: Column) -> Column:
-        lowest = (F.floor(F.col(f"probe_{axis}") / side - 0.5) for axis in _AXES)
+        lowest = (F.floor(F.col(axis) / side - 0.5) for axis in _AXES)
         steps = (F.getbit(number, F.lit(bit)) for bit in range(len(_AXES)))
         return F.struct(*((low + step).alias(a) for low, step, a in zip(lowest, steps, _AXES)))
 
     return F.transform(F.sequence(F.lit(0), F.lit(7)), corner)
 
 
-def _is_crowded(sites: DataFrame, group: Sequence[str], side: float, capacity: int) -> bool:
-    return not sites.groupBy(*group, _cell(side)).count().where(F.col("count") > capacity).isEmpty()
+def _has_crowded_cell(sites: DataFrame, side: float, capacity: int) -> bool:
+    return not sites.groupBy(_cell(side)).count().where(F.col("count") > capacity).isEmpty()
 
 
-def _nearest_in_box() -> Column:
-    return _length([F.greatest(low, -high, F.lit(0.0)) for low, high in _box_from_probe()])
+def _boxes(sites: DataFrame, group: Sequence[Column | str], side: float) -> DataFrame:
+    """Each occupied ``cell`` with the ``box`` around its sites, their number, and the first."""
+    site = F.struct(*(name for name in ("id", *_POSITION) if name in sites.columns))
+    box = F.struct(
+        "cell",
+        F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
+        F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
+        F.count("*").alias("positions"),
+        F.min(site).alias("first"),
+    )
+    return sites.withColumn("cell", _cell(side)).groupBy(*group, "cell").agg(box.alias("box"))
 
 
-def _farthest_in_box() -> Column:
-    return _length([F.greatest(-low, high) for low, high in _box_from_probe()])
+def _distance_km(a: Column, b: Column) -> Column:
+    return geo.great_circle_km(a["latitude"], a["longitude"], b["latitude"], b["longitude"])
 
 
-def _box_from_probe() -> list[tuple[Column, Column]]:
-    """The box's lower and upper bound on each axis, with the probe as the origin."""
-    return [
-        (F.col(f"min_{a}") - F.col(f"probe_{a}"), F.col(f"max_{a}") - F.col(f"probe_{a}"))
-        for a in _AXES
-    ]
+def _gap_km(a: str, b: str) -> Column:
+    """The straight line between two boxes, which no distance between their points falls below."""
 
+    def beyond(upper: str, lower: str, axis: str) -> Column:
+        return F.col(f"{upper}.low.{axis}") - F.col(f"{lower}.high.{axis}")
 
-def _length(vector: Sequence[Column]) -> Column:
-    x, y, z = vector
+    x, y, z = (F.greatest(beyond(a, b, axis), beyond(b, a, axis), F.lit(0.0)) for axis in _AXES)
     return F.sqrt(x * x + y * y + z * z)

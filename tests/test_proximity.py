@@ -1,6 +1,7 @@
 """Searches by distance and connected components, against a comparison of every pair."""
 
 import itertools
+import math
 import random
 
 import pytest
@@ -73,6 +74,18 @@ def test_few_edges_link_what_all_close_pairs_would(spark, capacity):
     assert len(edges) < len(all_links) / 2
 
 
+@pytest.mark.parametrize("capacity", CAPACITIES)
+def test_crowded_towns_are_linked_only_if_their_closest_points_are_in_reach(spark, capacity):
+    chance = random.Random(7)
+    twins = [(lat, lon) for lat in range(20) for lon in (0, 0.045 / math.cos(math.radians(lat)))]
+    towns = [(chance.gauss(y, 0.002), chance.gauss(x, 0.002)) for y, x in twins for _ in range(30)]
+    positions = dict(enumerate(towns))
+    areas = components(positions, [pair[:2] for pair in close_pairs(positions, positions, 4)])
+    edges = tuples(proximity.linking_edges(points(spark, positions), 4, cell_capacity=capacity))
+    assert len(twins) / 2 < len(areas) < len(twins)
+    assert components(positions, edges) == areas
+
+
 def test_components_of_chains_stars_and_lone_nodes(spark):
     chance, nodes = random.Random(6), range(600)
     edges = [(n, n + 1) for n in range(200)] + [(250, n) for n in range(251, 400)] + [(220, 220)]
@@ -82,3 +95,10 @@ def test_components_of_chains_stars_and_lone_nodes(spark):
     )
     found = grouped(records(labelled), "component").values()
     assert {frozenset(row["id"] for row in rows) for rows in found} == components(nodes, edges)
+
+
+def test_very_long_chains_are_joined_too(spark):
+    nodes = spark.range(200_000)
+    edges = nodes.where("id % 100000 > 0").selectExpr("id AS a", "id - 1 AS b")
+    sizes = with_component(nodes, "id", edges).groupBy("component").count()
+    assert tuples(sizes, "count") == [(100_000,)] * 2
