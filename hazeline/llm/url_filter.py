@@ -31,7 +31,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = PREFIX_BYTES
 ) -> DataFrame:
-    """For each row of ``pages``, its ``page_id``, ``url``, ``host``, ``path``, ``rule`` and ``verdict``.
+    """Each page's ``page_id``, ``url``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     The host runs from the first ``://`` to a ``/``, ``?``, ``#`` or the end, with A-Z in lower
     case; the path from there to a ``?``, ``#`` or the end. ``rules`` has ``verdict`` (allow or
@@ -41,10 +41,12 @@ def judge_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path, which no rule fits. A rule
     without a host or a verdict is ignored, and one with a null path fits every path. Repeated rules
-    count once, repeated pages are judged each time, and null ids are passed on. No pages give no rows.
+    count once, repeated pages are judged each time, and null ids are passed on. No pages give no
+    rows.
     """
     listed = _listed(rules)
-    # Only expressions of the shapes that some rule has are made. These are as few as a rule is long.
+    # Only expressions of the shapes that some rule has are made. These are as few as a rule is
+    # long.
     shapes = F.max(F.size(F.split("rule_host", r"\."))), F.collect_set(F.length("rule_path"))
     most_labels, path_lengths = listed.agg(*shapes).first()
 
@@ -64,7 +66,7 @@ def judge_urls(
         "left",
     )
 
-    confirmed = F.get(F.filter("rules", lambda rule: rule["digest"] == F.col("digest")), 0)
+    confirmed = F.array_max(F.filter("rules", lambda rule: rule["digest"] == F.col("digest")))
     # A page's expressions stand together, so they are one row again before the shuffle.
     decided = matched.groupBy(*parts.columns).agg(
         F.max(confirmed).alias("winner"),
