@@ -23,6 +23,7 @@ END, FOREIGN, FIRST_SYMBOL = 0, 1, 2
 KEY_SYMBOLS = 4
 KEYS_PER_WALK = 8
 MAX_STRIDE = 4
+MAX_WINDOW = 16 * MAX_STRIDE
 RECALL_TRIALS = 500
 
 # Arrays of about this many cells are worked on at a time.
@@ -38,7 +39,7 @@ class Match(NamedTuple):
     item: int
 
 
-def joined(sequences: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def joined(sequences: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
     """The sequences in one array, each followed by ``END``, and where each of them starts."""
     sizes = np.array([len(sequence) + 1 for sequence in sequences])
     symbols = np.concatenate([np.append(sequence, END) for sequence in sequences])
@@ -46,7 +47,7 @@ def joined(sequences: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Walk:
-    """One random embedding, with the keys that its bit samples give the indexed items."""
+    """One random embedding, with the keys that its bit samples give the items' windows."""
 
     def __init__(self, index: WindowIndex, alphabet: int, random: np.random.Generator) -> None:
         # A walk moves on at every other step, so it takes twice as many steps as it reads symbols.
@@ -57,9 +58,9 @@ class Walk:
         self.samples = [np.sort(random.choice(steps, width, False)) for _ in range(KEYS_PER_WALK)]
         self.factors = random.integers(-(2**63), 2**63, (KEYS_PER_WALK, width)) | 1
 
-        symbols, ends = index.symbols, np.repeat(index.starts + index.lengths, index.stride)
-        starts = np.add.outer(index.starts, np.arange(index.stride)).ravel()
-        positions = self.positions(symbols, starts, ends)
+        symbols, starts = index.symbols, index.starts[index.owners]
+        ends = starts + index.lengths[index.owners]
+        positions = self.positions(symbols, starts + index.offsets, ends)
         # A key that reads one symbol twice, or reads past the item, would match far too much.
         telling = np.array(
             [
@@ -70,15 +71,14 @@ class Walk:
         )
         keys = self._keys(symbols, positions)[telling]
         order = np.argsort(keys)
-        self.keys = keys[order]
-        self.items = (np.nonzero(telling)[1][order] // index.stride).astype(np.int32)
+        self.keys, self.windows = keys[order], np.nonzero(telling)[1][order].astype(np.int32)
         # Most windows are turned away by one look at the top bits of their key.
         self.shift = min(48, 61 - len(keys).bit_length())
         self.in_use = np.zeros(2 ** (64 - self.shift), bool)
         self.in_use[keys >> self.shift] = True
 
     def positions(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Where the walk from each start stands at each step. The symbols there are its embedding."""
+        """Where each start's walk stands at each step. The symbols there are its embedding."""
         trail = np.empty((len(self.places), len(starts)), np.intp)
         trail[0] = starts
         for here, onward, place in zip(trail, trail[1:], self.places):
@@ -88,12 +88,12 @@ class Walk:
     def collisions(
         self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The starts whose window shares a key with an item, and those items."""
+        """The starts whose window shares a key with an item's window, and those windows."""
         keys = self._keys(symbols, self.positions(symbols, starts, ends)).ravel()
         likely = np.flatnonzero(self.in_use.take(keys >> self.shift))
         first = np.searchsorted(self.keys, keys[likely], "left")
         count = np.searchsorted(self.keys, keys[likely], "right") - first
-        return np.repeat(starts[likely % len(starts)], count), self.items[ranges(first, count)]
+        return np.repeat(starts[likely % len(starts)], count), self.windows[ranges(first, count)]
 
     def _keys(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         keys = np.zeros((KEYS_PER_WALK, positions.shape[1]), np.int64)
@@ -107,10 +107,12 @@ class WindowIndex:
     """Items of similar length, to be found in windows about as long as the shortest of them.
 
     Windows start at every ``stride``-th symbol of a sequence, and items are embedded from each of
-    their first ``stride`` symbols, so wherever an item stands, some window lines up with it.
+    their first ``stride`` symbols, so wherever an item stands, some window lines up with it. Walks
+    that are far out of step don't meet again, so a very long item is a row of several windows.
 
-    Walks are added until every item has a key, so that no unchanged copy is ever missed, and until
-    ``recall`` is reached on trial copies with as many random edits as are allowed.
+    Walks are added until each of the items' windows has a key, so that no unchanged copy is ever
+    missed, and until ``recall`` is reached on trial copies with as many random edits as are
+    allowed.
     """
 
     def __init__(
@@ -119,49 +121,66 @@ class WindowIndex:
         self.symbols, self.starts = joined(items)
         self.lengths = np.array([len(item) for item in items])
         self.allowed = (self.lengths * edit_rate + 1e-9).astype(int)
-        self.slack, shortest = int(self.allowed.max()), int(self.lengths.min())
+        shortest = int(self.lengths.min())
         self.stride = min(MAX_STRIDE, 1 + shortest // 7)
-        self.window = shortest - (self.stride - 1)
-        self.walks: list[Walk] = []
+        self.window = min(MAX_WINDOW, shortest - (self.stride - 1))
 
+        in_a_row = np.maximum(1, (self.lengths - (self.stride - 1)) // MAX_WINDOW)
+        # However the edits fall, one window of each row has no more than this many.
+        self.slack = int((self.allowed // in_a_row).max())
+        self.owners = np.repeat(np.arange(len(items)), in_a_row * self.stride)
+        place, shift = np.divmod(ranges(0 * in_a_row, in_a_row * self.stride), self.stride)
+        self.offsets = place * self.window + shift
+        self.walks = self._enough_walks(items, alphabet, recall)
+
+    def search(self, symbols: np.ndarray) -> Iterator[Match]:
+        """The verified matches in an array of sequences. One may be reported more than once."""
+        for candidates in self._candidates(symbols, self.walks):
+            for block in _blocks(candidates, 3 * int(self.lengths.max())):
+                yield from self._verified(symbols, *block.T)
+
+    def _enough_walks(
+        self, items: Sequence[np.ndarray], alphabet: int, recall: float
+    ) -> list[Walk]:
         random = np.random.default_rng(self.window)
-        chosen = random.integers(0, len(items), RECALL_TRIALS)
-        missed = [_edited(items[item], self.allowed[item], random) for item in chosen]
+        chosen = random.integers(len(items), size=RECALL_TRIALS)
+        indents = random.integers(3 * MAX_STRIDE, size=RECALL_TRIALS)
+        copies = (_edited(items[item], self.allowed[item], random) for item in chosen)
+        symbols, starts = joined([[FOREIGN] * n + copy for n, copy in zip(indents, copies)])
         # Two standard errors above the target, since the trials only estimate the recall.
-        tolerated = RECALL_TRIALS * (1 - recall) - 2 * (RECALL_TRIALS * recall * (1 - recall)) ** 0.5
-        has_key = np.zeros(len(items), bool)
-        while len(missed) > max(tolerated, 0) or not has_key.all():
-            self.walks.append(walk := Walk(self, alphabet, random))
-            has_key[walk.items] = True
-            if missed:
-                symbols, starts = joined(missed)
-                hits = [match.start for match in self.search(symbols, [walk])]
-                found = set(np.searchsorted(starts, hits, "right") - 1)
-                missed = [trial for number, trial in enumerate(missed) if number not in found]
-
-    def search(self, symbols: np.ndarray, walks: Sequence[Walk] = ()) -> Iterator[Match]:
-        """The verified matches in an array of sequences. One may be reported more than once."""
+        target = min(1, recall + 2 * (recall * (1 - recall) / RECALL_TRIALS) ** 0.5)
+
+        walks, has_key, is_found = [], np.zeros(len(self.owners), bool), np.zeros(len(chosen), bool)
+        while is_found.mean() < target or not has_key.all():
+            walks.append(Walk(self, alphabet, random))
+            has_key[walks[-1].windows] = True
+            for item, low, high in (block.T for block in self._candidates(symbols, walks[-1:])):
+                trial = np.searchsorted(starts, low, "right") - 1
+                is_whole = (low <= starts[trial] + indents[trial]) & (symbols[high] == END)
+                is_found[trial[is_whole & (item == chosen[trial])]] = True
+        return walks
+
+    def _candidates(self, symbols: np.ndarray, walks: Sequence[Walk]) -> Iterator[np.ndarray]:
+        """Rows of an item, and the low and high end of a region in which it may stand."""
         ends = np.flatnonzero(symbols == END)
         firsts = np.append(0, ends[:-1] + 1)
-        margin = self.slack + self.stride
+        margin = int(self.allowed.max()) + self.stride
         for starts in _blocks(self._possible_starts(symbols, firsts, ends), 2 * self.window):
             stops = ends[np.searchsorted(ends, starts)]
-            found = [walk.collisions(symbols, starts, stops) for walk in walks or self.walks]
-            places, items = (np.concatenate(side) for side in zip(*found))
-            # Neighbouring windows that hit the same item are verified as one.
-            sequences = np.searchsorted(ends, places)
+            found = [walk.collisions(symbols, starts, stops) for walk in walks]
+            places, windows = (np.concatenate(side) for side in zip(*found))
+            items, sequences = self.owners[windows], np.searchsorted(ends, places)
+            # Collisions that put an item at about the same place are verified as one.
+            places -= self.offsets[windows]
             places -= (places - firsts[sequences]) % margin
-            _, distinct = np.unique(places * len(self.lengths) + items, return_index=True)
-            for own in _blocks(distinct, 3 * self.window):
-                low = np.maximum(places[own] - margin, firsts[sequences[own]])
-                reach = places[own] + self.lengths[items[own]] + self.slack + 2 * margin
-                high = np.minimum(reach, ends[sequences[own]])
-                yield from self._verified(symbols, items[own], low, high)
+            low = np.maximum(places - margin, firsts[sequences])
+            high = np.minimum(places + self.lengths[items] + 3 * margin, ends[sequences])
+            yield np.unique(np.column_stack([items, low, high]), axis=0)
 
     def _possible_starts(
         self, symbols: np.ndarray, firsts: np.ndarray, ends: np.ndarray
     ) -> np.ndarray:
-        """All windows but those with more foreign symbols, an edit each, than any item allows."""
+        """All windows but those with more foreign symbols, an edit each, than the slack allows."""
         counts = -((firsts - ends) // self.stride)
         starts = np.repeat(firsts, counts) + self.stride * ranges(np.zeros_like(counts), counts)
         stops = np.minimum(starts + self.window, np.repeat(ends, counts))
@@ -196,11 +215,11 @@ def _blocks(values: np.ndarray, cells_each: int) -> Iterator[np.ndarray]:
     return (values[start : start + size] for start in range(0, len(values), size))
 
 
-def _edited(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
-    """The item with symbols replaced, inserted and deleted at random, after a few foreign ones."""
+def _edited(item: np.ndarray, edits: int, random: np.random.Generator) -> list[int]:
+    """The item with symbols replaced, inserted and deleted at random."""
     symbols = item.tolist()
     for _ in range(edits):
         at = random.integers(len(symbols))
         removed, added = [(1, 1), (0, 1), (1, 0)][random.integers(3)]
         symbols[at : at + removed] = [FOREIGN] * added
-    return np.array([FOREIGN] * random.integers(3 * MAX_STRIDE) + symbols, np.intp)
+    return symbols

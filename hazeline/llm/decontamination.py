@@ -27,7 +27,9 @@ from hazeline.session import materialized
 # Items whose lengths are within this factor share their windows.
 LENGTH_FACTOR = 1.3
 
-_LEAK = pa.struct({"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int32()})
+_LEAK = pa.struct(
+    {"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int32()}
+)
 
 
 @dataclass(frozen=True)
@@ -51,12 +53,15 @@ class LeakSearch:
             raise ValueError("needs an edit rate up to 0.3, a recall below 1 and items with words")
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def with_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """Add ``leaks`` to every row of ``docs``: the items of ``benchmark`` that its ``text`` holds.
 
-    The benchmark has ``item_id`` and ``text``. A leak has the ``item_id``, the ``start`` and ``end``
-    of the passage in code points, and its ``edits``, all verified exactly. Of several passages that
-    match one item, the closest is given, and of those the first. Leaks are in order of item id.
+    The benchmark has ``item_id`` and ``text``. A leak has the ``item_id``, the ``start`` and
+    ``end`` of the passage in code points, and its ``edits``, all verified exactly. Of several
+    passages that match one item, the closest is given, and of those the first. Leaks are in order
+    of item id.
 
     A null or empty text has no leaks, and a null or empty item matches nothing. A repeated item
     counts once, and a repeated row gets the same leaks each time. Null ids are passed on. With an
@@ -79,7 +84,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
         found = found.unionByName(_leak_rows(docs, indexed(block)))
     findings = found.groupBy("document").agg(F.collect_set("leak").alias("finding"))
     all_leaks = F.sort_array(F.concat("leaks", F.coalesce(more, F.array())))
-    return with_finding(marked, findings, more, document_key()).withColumn("leaks", all_leaks).drop(more)
+    return with_finding(
+        marked, findings, more, document_key()
+    ).withColumn("leaks", all_leaks).drop(more)
 
 
 def drop_contaminated(
