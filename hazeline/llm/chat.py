@@ -51,7 +51,9 @@ class ChatTemplate:
         openers = {control[:1] for control in self.controls}
         for control in self.controls:
             if len(control) < 2 or "\\" in control or openers & set(control[1:]):
-                raise ValueError(f"{control!r} is too short, has a backslash or can overlap another")
+                raise ValueError(
+                    f"{control!r} is too short, has a backslash or can overlap another"
+                )
 
     @property
     def controls(self) -> tuple[str, ...]:
@@ -84,8 +86,8 @@ def format_chats(
     """Render the :func:`final_messages`: a row per ``conv_id`` and ``part``, which are in order.
 
     A row has the ``formatted`` text, its ``n_turns``, and the ``loss_spans``: for each message of a
-    trained role, where its text has its ``start`` and ``end``, in code points. Messages are in order
-    of turn and then message id, nulls last. A conversation with no message left has no row.
+    trained role, where its text has its ``start`` and ``end``, in code points. Messages are in
+    order of turn and then message id, nulls last. A conversation with no message left has no row.
     """
     place = [F.isnull("turn"), "turn", F.isnull("message_id"), "message_id"]
     role, text = template.escaped(F.col("role")), template.escaped(F.col("text"))
@@ -116,7 +118,8 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     The role is the last that any of its events gives, or else empty. A null text is empty. An event
     that is delivered twice counts once, and one of an unknown or null kind is ignored. A null
     sequence comes first; of events with the same sequence, deltas come last, and further ties go by
-    their content. Null is a conversation, turn or message id like any other. No events give no rows.
+    their content. Null is a conversation, turn or message id like any other. No events give no
+    rows.
     """
     last_part = F.lit(2**63 - 1)
     known = events.where(F.col("event").isin("delta", *_REPLACING)).select(
@@ -132,7 +135,9 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     is_delta = F.col("event") == "delta"
     in_order = Window.partitionBy(*_MESSAGE).orderBy("sequence", is_delta, "event", "text", "role")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = known.repartition(*_PART).distinct().withColumn("step", F.row_number().over(in_order))
+    numbered = known.repartition(*_PART).distinct().withColumn(
+        "step", F.row_number().over(in_order)
+    )
     # All before the last replacement is void, and is dropped before any text is gathered.
     standing = numbered.withColumns(
         {
@@ -152,6 +157,8 @@ def masked_texts(formatted: Column, loss_spans: Column, template: ChatTemplate)
     """The texts under the loss mask, unescaped, as an array."""
 
     def cut(own: Column) -> Column:
-        return template.unescaped(F.substring(formatted, own["start"] + 1, own["end"] - own["start"]))
+        return template.unescaped(
+            F.substring(formatted, own["start"] + 1, own["end"] - own["start"])
+        )
 
     return F.transform(loss_spans, cut)

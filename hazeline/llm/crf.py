@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field with two labels (Lafferty, McCallum and Pereira, 2001)."""
+"""A linear-chain conditional random field with two labels (Lafferty et al., ICML 2001)."""
 
 from __future__ import annotations
 
@@ -51,14 +51,16 @@ def fit_chain_model(chains: Sequence[Chain], penalty: float = 0.1, steps: int =
 
 
 class Likelihood:
-    """The log-likelihood of labelled chains, in the feature weights and then the four transitions."""
+    """The log-likelihood of labelled chains, in the weights and then the four transitions."""
 
     def __init__(self, chains: Sequence[Chain]) -> None:
         positions = [position for chain in chains for position in chain]
         self.features = sorted({feature for features, _ in positions for feature in features})
         numbers = {feature: number for number, feature in enumerate(self.features)}
         self.owners = np.repeat(np.arange(len(positions)), [len(own) for own, _ in positions])
-        self.columns = np.fromiter((numbers[name] for own, _ in positions for name in sorted(own)), int)
+        self.columns = np.fromiter(
+            (numbers[name] for own, _ in positions for name in sorted(own)), int
+        )
         self.labels = np.array([label for _, label in positions], int)
         # All chains are stepped through together: their second positions, their third, and so on.
         depths = np.fromiter((depth for chain in chains for depth in range(len(chain))), int)

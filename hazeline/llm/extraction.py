@@ -25,9 +25,9 @@ _CHAIN = pa.list_(pa.struct({"features": pa.string(), "main": pa.bool_()}))
 def train_extractor(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> ChainModel:
     """Fit the field to pages that have ``html`` and their ``main_text``, one block to a line.
 
-    Spark parses a sample of at most ``max_pages`` of them, and only the features and labels of their
-    blocks are collected. A page with either column null teaches nothing, and a repeated page counts
-    each time. Without any page, the model keeps no block.
+    Spark parses a sample of at most ``max_pages`` of them, and only the features and labels of
+    their blocks are collected. A page with either column null teaches nothing, and a repeated page
+    counts each time. Without any page, the model keeps no block.
     """
 
     @F.arrow_udf("array<struct<features: string, main: boolean>>")

@@ -50,7 +50,9 @@ def near_links(
     @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
     def search(nodes: pa.Array, parents: pa.Array, probes: pa.Array) -> pa.Array:
         trees = (bk_tree.BkTree(own.as_py(), above.as_py()) for own, above in zip(nodes, parents))
-        return pa.array([tree.links(own.as_py(), radius) for tree, own in zip(trees, probes)], _LINKS)
+        return pa.array(
+            [tree.links(own.as_py(), radius) for tree, own in zip(trees, probes)], _LINKS
+        )
 
     members = F.sort_array(F.collect_set("fingerprint")).alias("nodes")
     shards = _sharded(fingerprints, radius, tree_nodes).groupBy(*_SHARD).agg(members)
@@ -66,7 +68,7 @@ def near_links(
 
 
 def _sharded(fingerprints: DataFrame, radius: int, tree_nodes: int) -> DataFrame:
-    """Each fingerprint with its shards, named by the ``bits`` that members have under a ``mask``."""
+    """Each fingerprint with its shards, named by their members' ``bits`` under a ``mask``."""
     crowded = fingerprints.select("fingerprint", _long(0).alias("mask"))
     # Members that differ in no more bits than the radius can't be cut, and there are only so many.
     limit = max(tree_nodes, 2**radius)

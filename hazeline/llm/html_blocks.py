@@ -1,4 +1,4 @@
-"""Cut a web page into its leaf blocks of text, each with features of its ancestors and its words."""
+"""Cut a web page into its leaf blocks of text, each with features of its ancestors and words."""
 
 from __future__ import annotations
 

@@ -24,8 +24,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
 
     A window is a run of ``window_lines`` lines that aren't blank, compared without the white space
     at their ends. Its first occurrence, by ``doc_id`` and then position, stays unless another
-    repeated window covers it; later ones go, within a document too, with the blank lines between
-    them. ``removed_lines`` is added: the merged spans of line numbers, from 0, end excluded.
+    repeated window covers it; later ones go, within a document too. Blank lines go if the lines on
+    both sides do. ``removed_lines`` is added: the merged spans of line numbers, end excluded.
 
     A null text stays null, one with too few lines stays as it is, and one that loses every line
     becomes empty. Null ids come after all others. A repeated row is one document, whose result
@@ -62,7 +62,9 @@ def _first_occurrences(docs: DataFrame, window_lines: int) -> DataFrame:
     ).select("document", F.posexplode_outer("windows").alias("place", "window"))
     earliest = F.min(F.struct("document", "place")).alias("first")
     firsts = occurrences.where(F.isnotnull("place")).groupBy("window").agg(earliest)
-    return firsts.select("first.*").groupBy("document").agg(F.collect_list("place").alias("finding"))
+    return firsts.select("first.*").groupBy("document").agg(
+        F.collect_list("place").alias("finding")
+    )
 
 
 def _trimmed_lines() -> Column:

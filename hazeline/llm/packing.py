@@ -41,8 +41,8 @@ def pack_documents(
 
     A document is the ids of its whole text followed by ``end_id``, ``doc_tokens`` in all, and each
     of them is in exactly one piece. A piece has its ``ids``, their ``start`` in the document and
-    their ``length``, its ``sequence_id`` and its ``offset`` there, and the document's ``doc_id`` and
-    ``curve_key``. Sequences are numbered from 0 and filled without gaps.
+    their ``length``, its ``sequence_id`` and its ``offset`` there, and the document's ``doc_id``
+    and ``curve_key``. Sequences are numbered from 0 and filled without gaps.
 
     Documents with the same key are ordered by a hash of their id, which spreads a crowd of copies
     over many ranges; the result doesn't depend on how the input is partitioned. A null or empty
@@ -54,7 +54,9 @@ def pack_documents(
     placed = _with_position(_encoded(docs, encoder, end_id, id_type))
 
     first, end = F.col("position"), F.col("position") + F.col("doc_tokens")
-    touched = F.sequence(*(F.call_function("div", at, F.lit(sequence_tokens)) for at in (first, end - 1)))
+    touched = F.sequence(
+        *(F.call_function("div", at, F.lit(sequence_tokens)) for at in (first, end - 1))
+    )
     opening = F.col("sequence_id") * sequence_tokens
     begin = F.greatest(first, opening)
     start, length = begin - first, F.least(end, opening + sequence_tokens) - begin
@@ -67,7 +69,8 @@ def pack_documents(
         "sequence_id",
         (begin - opening).alias("offset"),
         "curve_key",
-        # As a step of its own, so that a long document doesn't go to Python with each of its pieces.
+        # As a step of its own, so that a long document doesn't go to Python with each of its
+        # pieces.
         F.explode(F.array(own_bytes)).alias("ids"),
     )
     return pieces.withColumn("ids", _unpacked("ids", id_type))
@@ -102,7 +105,9 @@ def _encoded(docs: DataFrame, encoder: Encoder, end_id: int, id_type: np.dtype)
         ids, offsets = shared.value.encode(texts)
         ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
         bounds = offsets + np.arange(len(offsets))
-        packed = pa.array([ended[a:b].tobytes() for a, b in itertools.pairwise(bounds)], pa.binary())
+        packed = pa.array(
+            [ended[a:b].tobytes() for a, b in itertools.pairwise(bounds)], pa.binary()
+        )
         columns = [curve.curve_keys(ids, offsets), np.diff(bounds), packed]
         return pa.StructArray.from_arrays(columns, fields=list(_ENCODED))
 

@@ -67,7 +67,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     profiles = _profiles(docs, rules.host_column)
     lines = profiles.select("document", "host", F.inline("lines"))
     marked = lines.join(_boilerplate(profiles, rules), ["host", "line_hash"], "left_semi")
-    found = marked.groupBy("document").agg(F.collect_set(F.struct("number", "words")).alias("found"))
+    found = marked.groupBy("document").agg(
+        F.collect_set(F.struct("number", "words")).alias("found")
+    )
 
     removed, n_words = F.sort_array(F.coalesce("found", F.array())), F.col("n_words")
     removed_words = F.aggregate(removed["words"], F.lit(0).cast("long"), lambda a, b: a + b)

@@ -93,7 +93,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the basic kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of base kinds."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -123,7 +123,8 @@ def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """
     formatted, line_end = F.col("formatted"), F.lit("\n")
     lines = F.transform(
-        template.turns(formatted), lambda turn: F.concat(turn["role"], line_end, turn["text"], line_end)
+        template.turns(formatted),
+        lambda turn: F.concat(turn["role"], line_end, turn["text"], line_end),
     )
     trained = masked_texts(formatted, F.col("loss_spans"), template)
     read_back = F.struct("part", lines.alias("turns"), trained.alias("trained"))

@@ -66,7 +66,8 @@ class ExtremeValueLaw:
     def fit(cls, scores: np.ndarray, tokens: int, threshold: float) -> ExtremeValueLaw:
         """Fit the law to the segments, scoring at least ``threshold``, in so many ordinary tokens.
 
-        Exact log-odds would decay at the rate 1, which counts as twenty segments' worth of evidence.
+        Exact log-odds would decay at the rate 1, which counts as twenty segments' worth of
+        evidence.
         """
         decay = (len(scores) + 20) / (float(np.sum(scores - threshold)) + 20)
         return cls((len(scores) + 1) / (tokens + 1) * math.exp(decay * threshold), decay)

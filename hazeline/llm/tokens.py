@@ -87,4 +87,6 @@ class Encoder:
             coded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += coded.ids
             counts += np.bincount(np.array(coded.word_ids, int), minlength=len(some)).tolist()
-        return pa.ListArray.from_arrays(list(itertools.accumulate(counts)), pa.array(ids, pa.int32()))
+        return pa.ListArray.from_arrays(
+            list(itertools.accumulate(counts)), pa.array(ids, pa.int32())
+        )

@@ -73,7 +73,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the law of its scores in clean text, and the curve from evidence to probability."""
+    """A lexicon, the law of its scores in clean text, and a curve from evidence to probability."""
 
     lexicon: Lexicon
     law: ExtremeValueLaw
@@ -122,19 +122,27 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     score alike. A null or empty text has no passage and the lowest score; no rows give no rows.
     """
     shared, rating = per_worker(docs.sparkSession, model), unused_name(docs, "rating")
-    rated = docs.withColumn(rating, over_texts(lambda texts: shared.value.rate(texts), _RATING, "text"))
+    rated = docs.withColumn(
+        rating, over_texts(lambda texts: shared.value.rate(texts), _RATING, "text")
+    )
     return rated.withColumns({name: F.col(rating)[name] for name in _RATING.names}).drop(rating)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """The sampled texts with ``toxic`` and a ``fold``, one of each family of near copies."""
     rated = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    sample = bounded_sample(rated.agg((F.max("toxic") == 1).alias("toxic")), "doc_id", max_documents)
-    texts = docs.select("doc_id", readable("text").alias("text")).join(F.broadcast(sample), "doc_id")
+    sample = bounded_sample(
+        rated.agg((F.max("toxic") == 1).alias("toxic")), "doc_id", max_documents
+    )
+    texts = docs.select("doc_id", readable("text").alias("text")).join(
+        F.broadcast(sample), "doc_id"
+    )
     family = over_texts(_lowest_shingle_hashes, pa.int64(), "text").alias("family")
     stored = materialized(texts.select("text", "toxic", family))
     # Unlike an id or a hash, a row's place in a stored table tells even repeated rows apart.
-    place = F.struct(F.xxhash64("text"), "_metadata.file_name", "_metadata.row_index").alias("place")
+    place = (
+        F.struct(F.xxhash64("text"), "_metadata.file_name", "_metadata.row_index").alias("place")
+    )
     placed = stored.select("*", place)
     chosen = materialized(placed.groupBy("family", "toxic").agg(F.min("place").alias("place")))
     distinct = placed.join(F.broadcast(chosen.select("place")), "place")
@@ -145,7 +153,9 @@ def _lowest_shingle_hashes(texts: pa.Array) -> pa.Array:
     """A MinHash over runs of five words, which near copies are likely to share."""
     words = folded_words(texts)
     spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64).view(np.int64)[words.ids]
+    hashes = (
+        np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64).view(np.int64)[words.ids]
+    )
     factors = np.array([1, 3, 9, 27, 81])
     own = (hashes[start:end] for start, end in itertools.pairwise(words.offsets))
     lowest = [np.convolve(run, factors, "valid").min() if len(run) else 0 for run in own]
@@ -173,7 +183,7 @@ def _by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, Wor
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each term occurs, a word counting once per document however often it is repeated."""
+    """How often each term occurs, a word counting only once per document."""
     for fold, toxic, words in _by_fold(batches):
         size = max(len(words.vocabulary), 1)
         uses = np.sort(words.owners * size + words.ids)
@@ -183,7 +193,11 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summed = pa.concat_tables(tables).drop_null().group_by("term", use_threads=False)
         terms, totals = summed.aggregate([("n", "sum")]).select(["term", "n_sum"])
         none = np.zeros(len(terms), np.int64)
-        columns = [terms, (none + fold).astype(np.int32), *((totals, none) if toxic else (none, totals))]
+        columns = [
+            terms,
+            (none + fold).astype(np.int32),
+            *((totals, none) if toxic else (none, totals)),
+        ]
         yield from pa.table(columns, names=["term", "fold", "toxic", "clean"]).to_batches()
 
 
@@ -192,7 +206,10 @@ def _lexicons(examples: DataFrame) -> list[Lexicon]:
 
     def without(fold: int) -> Column:
         others = F.col("fold") != fold
-        sums = (F.sum(F.when(others, F.col(side)).otherwise(0)).alias(side) for side in ("toxic", "clean"))
+        sums = (
+            F.sum(F.when(others, F.col(side)).otherwise(0)).alias(side)
+            for side in ("toxic", "clean")
+        )
         return F.struct(F.lit(fold).alias("fold"), *sums)
 
     counted = examples.mapInArrow(_count_terms, _COUNTS).groupBy("term")
@@ -201,25 +218,34 @@ def _lexicons(examples: DataFrame) -> list[Lexicon]:
     possible = summed.where((F.col("sums")[FOLDS]["toxic"] > 0) | (F.col("term") == _ALL_WORDS))
     counts = materialized(possible).select("term", F.inline("sums"))
     totals = {row.fold: row for row in counts.where(F.col("term") == _ALL_WORDS).collect()}
-    shares = [(totals[f].toxic + 1) / (totals[f].toxic + totals[f].clean + 2) if totals else 0.5 for f in range(FOLDS + 1)]
+    shares = [
+        (totals[f].toxic + 1) / (totals[f].toxic + totals[f].clean + 2) if totals else 0.5
+        for f in range(FOLDS + 1)
+    ]
 
     # The prior expects a term to be as common in toxic words as in clean ones.
     share = F.lit(shares)[F.col("fold")]
-    toxic, clean = F.col("toxic") + PRIOR_WEIGHT * share, F.col("clean") + PRIOR_WEIGHT * (1 - share)
-    log_odds, error = F.log(toxic / share) - F.log(clean / (1 - share)), F.sqrt(1 / toxic + 1 / clean)
+    toxic, clean = (
+        F.col("toxic") + PRIOR_WEIGHT * share, F.col("clean") + PRIOR_WEIGHT * (1 - share)
+    )
+    log_odds, error = F.log(toxic / share) - F.log(clean / (1 - share)), F.sqrt(
+        1 / toxic + 1 / clean
+    )
     telling = counts.where((log_odds >= MIN_LOG_ODDS) & (log_odds >= MIN_Z * error))
     found = telling.withColumn("log_odds", log_odds).toArrow().sort_by("term")
 
     def lexicon(fold: int) -> Lexicon:
         own = found.filter(pc.equal(found["fold"], fold))
         terms = own["term"].combine_chunks()
-        return Lexicon(terms, own["log_odds"].to_numpy(), _loss(own, totals[fold].toxic if totals else 0))
+        return Lexicon(
+            terms, own["log_odds"].to_numpy(), _loss(own, totals[fold].toxic if totals else 0)
+        )
 
     return [lexicon(fold) for fold in range(FOLDS + 1)]
 
 
 def _loss(telling: pa.Table, toxic_words: int) -> float:
-    """Minus the log-odds of all other words together, which toxic text has a little less room for."""
+    """Minus the log-odds of all other words together, for which toxic text has less room."""
     counts = dict(zip(telling["term"].to_pylist(), telling["toxic"].to_pylist()))
 
     def has_shorter_stem(term: str) -> bool:
@@ -235,7 +261,11 @@ def _scanned(examples: DataFrame, blind: Sequence[Lexicon]) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold, toxic, words in _by_fold(batches):
             scores = [[segment.score for segment in own] for own in blind[fold].segments(words)]
-            columns = [[toxic] * len(scores), words.counts, pa.array(scores, pa.list_(pa.float64()))]
+            columns = [
+                [toxic] * len(scores),
+                words.counts,
+                pa.array(scores, pa.list_(pa.float64())),
+            ]
             yield pa.record_batch(columns, names=["toxic", "tokens", "scores"])
 
     return examples.mapInArrow(scan, "toxic boolean, tokens bigint, scores array<double>")
@@ -248,11 +278,15 @@ def _evidence(law: ExtremeValueLaw, scores: Sequence[float], tokens: int) -> flo
 
 def _fit_curve(points: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of a logistic regression of label on evidence, by Newton's method."""
-    inputs, weights, ridge = np.column_stack([np.ones(len(points)), points[:, 0]]), np.zeros(2), 0.05
+    inputs, weights, ridge = (
+        np.column_stack([np.ones(len(points)), points[:, 0]]), np.zeros(2), 0.05
+    )
     for _ in range(30):
         expected = _logistic(inputs @ weights)
         curvature = (inputs.T * expected * (1 - expected)) @ inputs + ridge * np.eye(2)
-        weights += np.linalg.solve(curvature, inputs.T @ (points[:, 1] - expected) - ridge * weights)
+        weights += np.linalg.solve(
+            curvature, inputs.T @ (points[:, 1] - expected) - ridge * weights
+        )
     return float(weights[0]), max(0.0, float(weights[1]))
 
 

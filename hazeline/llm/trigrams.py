@@ -67,7 +67,9 @@ class TrigramIndex:
 
         places = np.flatnonzero(is_wanted[codes])
         owners = np.searchsorted(ends, places, "right")
-        entries = np.unique((codes[places].astype(np.int64) << 32 | owners)[places + 3 <= ends[owners]])
+        entries = np.unique(
+            (codes[places].astype(np.int64) << 32 | owners)[places + 3 <= ends[owners]]
+        )
         self.postings = {
             trigram: entries[slice(*entries.searchsorted([code << 32, code + 1 << 32]))] % 2**32
             for trigram, code in wanted.items()

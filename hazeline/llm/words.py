@@ -39,7 +39,9 @@ def spaced_words(texts: pa.Array) -> Words:
     is_word = pc.binary_length(flat).to_numpy() > 0
     words_before = np.concatenate([[0], np.cumsum(is_word)])
     coded = flat.filter(is_word).dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), words_before[pieces.offsets.to_numpy()])
+    return Words(
+        coded.dictionary, coded.indices.to_numpy(), words_before[pieces.offsets.to_numpy()]
+    )
 
 
 def folded_words(texts: pa.Array) -> Words:
