@@ -1,11 +1,12 @@
 """Sensors that slowly drift away from their neighbours.
 
 Weather moves all sensors of a city together. A sensor's own level and daily rhythm are taken out of
-its logarithmic readings, and then the median of its city's sensors on the same day. For a sound
-sensor what is left is level noise. For a drifting one it is level up to some day and a slope from
-there on, and that day is found by trying them all.
+its logarithmic readings, and then the median of its neighbours on the same day. For a sound sensor
+what is left is level noise. For a drifting one it is level up to some day and a slope from there
+on, and that day is found by trying them all.
 
-Sensors in other cities are no help: their weather differs for days on end, which looks like drift.
+The neighbours are the other sensors of the parameter in the city. Where those are too few, they are
+the ones within reach, whose weather may differ for days on end; more evidence is then needed.
 """
 
 from __future__ import annotations
@@ -16,50 +17,151 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.clock import HOURS_PER_DAY
+from hazeline.functions.clock import HOURS_PER_DAY, epoch_hour
 from hazeline.models.neighbours import neighbourhoods
 from hazeline.operators.keyed import keep_highest
-from hazeline.operators.series import hourly_means
-from hazeline.session import checkpoint
+from hazeline.operators.proximity import pairs_within, points_of
+from hazeline.session import checkpoint, materialized
 
 _SENSOR = ["location_id", "sensors_id", "parameter"]
 
 # No sensor follows its neighbours to better than about a percent, whatever a short series suggests.
 _MIN_VARIANCE = 0.01**2
 
+# A level of zero has no logarithm, and counts as this share of the sensor's mean.
+_FLOOR = 0.01
+
+# The sensors of a large city are compared in panels of about this many, so that no group is large.
+_PANEL_SIZE = 64
+
+# For neighbours by distance, stations are gathered at the nodes of a grid of about 7 km.
+_NODES_PER_DEGREE = 16
+
 
 @dataclass(frozen=True)
 class DriftRule:
     """How much evidence it takes to judge a sensor, and to call it drifting."""
 
-    min_sensors_in_city: int = 3
+    min_neighbours: int = 2
+    reach_km: float = 100.0
     min_days: int = 14
     min_drift_days: int = 7
     min_total_drift: float = 0.2
     min_significance: float = 5.0
+    min_distant_significance: float = 8.0
 
 
 def sensor_drift(
     staged: DataFrame, stations: DataFrame, rule: DriftRule = DriftRule()
 ) -> DataFrame:
-    """One row per sensor that has enough days with neighbours to be judged.
+    """One row for every sensor, with the ``status`` ``drifting``, ``steady`` or ``not_judged``.
+
+    ``significance`` is the best slope over its standard error. A sensor is ``drifting`` if that and
+    its total drift are large, unless a sudden jump explains its days far better or its neighbours
+    disagree by as much. Only then does it get an ``onset_date``, its last day at the normal level.
+    ``basis`` tells whether the neighbours were of the ``city`` or ``nearby``. The
+    ``reason`` for not judging is ``no_parameter``, ``always_zero``, ``too_few_days`` or
+    ``too_few_neighbours``.
+    """
+    cities = neighbourhoods(stations).select("location_id", "city")
+    days = materialized(_daily_anomalies(staged).join(cities, "location_id", "left"))
+    usable = days.dropna(subset=["parameter", "anomaly"])
+    in_city = checkpoint(_verdicts(_with_city_peers(usable), rule, "city", rule.min_significance))
+    lonely = usable.join(in_city, _SENSOR, "left_anti")
+    distant = _with_nearby_peers(lonely, usable, stations, rule.reach_km)
+    verdicts = in_city.union(_verdicts(distant, rule, "nearby", rule.min_distant_significance))
+
+    sensors = days.groupBy(*_SENSOR, "city").agg(F.count("anomaly").alias("own_days"))
+    drifting, own_days = F.col("drifting"), F.col("own_days")
+    status = F.when(drifting, "drifting").when(~drifting, "steady").otherwise("not_judged")
+    reason = (
+        F.when(drifting.isNotNull(), None)
+        .when(F.isnull("parameter"), "no_parameter")
+        .when(own_days == 0, "always_zero")
+        .when(own_days < rule.min_days, "too_few_days")
+        .otherwise("too_few_neighbours")
+    )
+    figures = verdicts.drop(*_SENSOR).columns
+    return sensors.join(verdicts, _SENSOR, "left").select(
+        *_SENSOR, "city", status.alias("status"), reason.alias("reason"), *figures
+    )
+
+
+def _daily_anomalies(staged: DataFrame) -> DataFrame:
+    """Each sensor's ``anomaly`` per ``day``; null if it has never read more than zero."""
+    hours = staged.groupBy(*_SENSOR, epoch_hour("measurement_datetime").alias("hour"))
+    hours = hours.agg(F.avg("value_normalized").alias("level")).repartition(*_SENSOR)
+    floor = _FLOOR * F.avg("level").over(Window.partitionBy(*_SENSOR))
+    hours = hours.withColumn("level", F.log(F.greatest("level", floor)))
+    same_time_of_day = Window.partitionBy(*_SENSOR, F.col("hour") % HOURS_PER_DAY)
+    anomaly = F.col("level") - F.avg("level").over(same_time_of_day)
+    day = F.floor(F.col("hour") / HOURS_PER_DAY).cast("int").alias("day")
+    days = hours.withColumn("anomaly", anomaly).groupBy(*_SENSOR, day)
+    return days.agg(F.median("anomaly").alias("anomaly"))
+
+
+def _with_city_peers(days: DataFrame) -> DataFrame:
+    """Add ``peers``: the ascending anomalies of the other sensors of the city's panel that day."""
+    sensors = F.count_distinct("location_id", "sensors_id")
+    sizes = days.groupBy("city", "parameter").agg(F.ceil(sensors / _PANEL_SIZE).alias("panels"))
+    panel = Window.partitionBy("city", "parameter", "day", F.pmod(F.hash(*_SENSOR), "panels"))
+    itself = F.struct("anomaly", "location_id", "sensors_id")
+    members = F.sort_array(F.collect_list(itself).over(panel))
+    peers = F.array_remove(members, itself)["anomaly"]
+    return days.join(sizes, ["city", "parameter"]).withColumn("peers", peers)
+
 
-    ``significance`` is the best slope over its standard error. A sensor is ``drifting`` if that
-    and its total drift are large, unless a sudden jump explains its days far better. Only then
-    does it get an ``onset_date``, its last day at the normal level.
+def _with_nearby_peers(
+    lonely: DataFrame, days: DataFrame, stations: DataFrame, reach_km: float
+) -> DataFrame:
+    """Add ``peers``: for each grid node in reach, the mean anomaly of the other sensors there.
+
+    A sensor thus meets a bounded number of rows a day, however large a city it stands next to.
     """
-    fits = _best_bends(_daily_residuals(staged, stations, rule), rule)
+    rounded = (
+        (F.round(F.col(name) * _NODES_PER_DEGREE) / _NODES_PER_DEGREE).alias(name)
+        for name in ("latitude", "longitude")
+    )
+    homes = points_of(stations).select(
+        F.col("id").alias("location_id"), F.struct(*rounded).alias("node")
+    )
+    nodes = checkpoint(homes.select(F.col("node").alias("id"), "node.*").distinct())
+    in_reach = pairs_within(nodes, nodes, reach_km).selectExpr("probe_id AS node", "target_id")
+    per_node = days.join(homes, "location_id").groupBy(
+        F.col("node").alias("target_id"), "parameter", "day"
+    )
+    sums = per_node.agg(F.sum("anomaly").alias("total"), F.count("*").alias("sensors"))
+
+    met = lonely.join(homes, "location_id").join(in_reach, "node")
+    own = (F.col("node") == F.col("target_id")).cast("int")
+    others = F.try_divide(F.col("total") - own * F.col("anomaly"), F.col("sensors") - own)
+    per_day = met.join(sums, ["target_id", "parameter", "day"]).groupBy(*_SENSOR, "day", "anomaly")
+    return per_day.agg(F.sort_array(F.collect_list(others)).alias("peers"))
+
+
+def _verdicts(days: DataFrame, rule: DriftRule, basis: str, min_significance: float) -> DataFrame:
+    """A row for each sensor that has enough ``days`` with enough ``peers``."""
+    count = F.size("peers")
+    low, high = (F.get("peers", F.shiftright(place, 1)) for place in (count - 1, count))
+    residual, whole = F.col("anomaly") - (low + high) / 2, Window.partitionBy(*_SENSOR)
+    # If one of two neighbours drifts, their median leaves a sound sensor by half of what parts
+    # them.
+    stands_apart = F.sum(residual**2).over(whole) > F.sum((high - low) ** 2).over(whole)
+    compared = days.where(count >= rule.min_neighbours).select(
+        *_SENSOR, "day", residual.alias("residual"), stands_apart.alias("stands_apart")
+    )
     total_drift = F.col("slope") * (F.col("last_day") - F.col("day"))
     variance = F.greatest(F.try_divide("bend_error", F.col("days") - 3), F.lit(_MIN_VARIANCE))
     significance = F.sqrt(F.col("bend_gain") / variance)
     drifting = (
-        (significance >= rule.min_significance)
+        (significance >= min_significance)
         & (F.abs(total_drift) >= math.log1p(rule.min_total_drift))
         & (F.col("jump_error") >= F.col("bend_error") / 2)
+        & F.col("stands_apart")
     )
-    return fits.select(
+    return _best_bends(compared, rule).select(
         *_SENSOR,
-        "city",
+        F.lit(basis).alias("basis"),
         F.col("days").alias("days_compared"),
         drifting.alias("drifting"),
         F.when(drifting, F.date_from_unix_date("day")).alias("onset_date"),
@@ -69,23 +171,6 @@ def sensor_drift(
     )
 
 
-def _daily_residuals(staged: DataFrame, stations: DataFrame, rule: DriftRule) -> DataFrame:
-    hours = hourly_means(staged, _SENSOR).where(F.col("level") > 0).repartition(*_SENSOR)
-    same_time_of_day = Window.partitionBy(*_SENSOR, F.col("hour") % HOURS_PER_DAY)
-    anomaly = F.log("level") - F.avg(F.log("level")).over(same_time_of_day)
-    day = F.floor(F.col("hour") / HOURS_PER_DAY).cast("int").alias("day")
-    days = hours.withColumn("anomaly", anomaly).groupBy(*_SENSOR, day)
-    days = days.agg(F.median("anomaly").alias("anomaly"))
-
-    cities = neighbourhoods(stations).select("location_id", "city").dropna()
-    days, city_day = checkpoint(days.join(cities, "location_id")), ["city", "parameter", "day"]
-    consensus = days.groupBy(*city_day).agg(
-        F.percentile_approx("anomaly", 0.5).alias("consensus"), F.count("*").alias("sensors")
-    )
-    compared = days.join(consensus.where(F.col("sensors") >= rule.min_sensors_in_city), city_day)
-    return compared.withColumn("residual", F.col("anomaly") - F.col("consensus"))
-
-
 def _best_bends(residuals: DataFrame, rule: DriftRule) -> DataFrame:
     """For each sensor, the ``day`` after which a slope explains most of its residuals.
 

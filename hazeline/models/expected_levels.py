@@ -1,9 +1,10 @@
 """Each station's departure from what its own level and its city's day would predict.
 
 The model is ``ln(1 + level) = station effect + city-day effect``, fitted by least squares. Gaps
-make the two kinds of effect depend on each other. The station effects can be eliminated exactly,
-though, which leaves one equation per city and day, however many stations the city has. Blocks of
-stations each contribute their share of those equations, and Spark adds the shares up.
+make the two kinds of effect depend on each other. Either kind can be eliminated exactly, though. In
+each city the more numerous kind goes, which leaves one equation per ``kept`` effect: per day for a
+city of many stations, per station for a long history. Blocks of the ``eliminated`` effects each
+contribute their share of those equations, and Spark adds the shares up.
 
 The functions that run in tasks are nested, so they travel to the executors with the job.
 """
@@ -17,86 +18,93 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.air import PM25
 from hazeline.operators.city_facts import with_city
-from hazeline.session import checkpoint
+from hazeline.session import materialized
 
-STATIONS_PER_BLOCK = 2000
+BLOCK_SIZE = 2000
 
 
 def departures(
     staged: DataFrame,
     stations: DataFrame,
-    stations_per_block: int = STATIONS_PER_BLOCK,
+    block_size: int = BLOCK_SIZE,
     parameter: str = PM25,
 ) -> DataFrame:
     """Each station-day's ``observed`` mean, and its ``departure``: 1 is as expected, 2 is twice."""
     days = staged.where(F.col("parameter") == parameter).groupBy("location_id", "measurement_date")
     observed = days.agg(F.avg("value_normalized").alias("observed"))
     in_cities = stations.where(F.col("locality") != "")
-    numeric = {"day": F.unix_date("measurement_date"), "level": F.log1p("observed")}
-    levels = checkpoint(with_city(observed, in_cities).withColumns(numeric))
-    effects = _day_effects(_day_equations(_in_blocks(levels, stations_per_block)))
-
-    own_level = F.col("level") - F.col("day_effect")
-    residual = own_level - F.avg(own_level).over(Window.partitionBy("location_id"))
-    departure = F.exp(F.zeroifnull(residual)).alias("departure")
-    fitted = levels.join(effects, ["city", "day"], "left")
-    return fitted.select("location_id", "measurement_date", "city", "observed", departure)
+    levels = with_city(observed, in_cities).withColumn("level", F.log1p("observed"))
+    levels = materialized(_with_roles(materialized(levels), block_size))
+    effects = _kept_effects(_equations(levels))
+
+    rest = F.col("level") - F.zeroifnull("effect")
+    residual = rest - F.avg(rest).over(Window.partitionBy("city", "eliminated"))
+    return levels.join(effects, ["city", "kept"], "left").select(
+        "location_id", "measurement_date", "city", "observed", F.exp(residual).alias("departure")
+    )
 
 
-def _in_blocks(levels: DataFrame, stations_per_block: int) -> DataFrame:
-    """The rows that take part in the fit, each with the ``block`` of its station.
+def _with_roles(levels: DataFrame, block_size: int) -> DataFrame:
+    """Add each row's ``kept`` and ``eliminated`` effect, and the ``block`` of the latter."""
+    station, day = F.col("location_id"), F.unix_date("measurement_date")
+    sizes = levels.groupBy("city").agg(
+        F.count_distinct(station).alias("stations"), F.count_distinct(day).alias("days")
+    )
+    keeps_days = F.col("days") <= F.col("stations")
+    eliminated = F.when(keeps_days, station).otherwise(day)
+    blocks = F.ceil(F.greatest("stations", "days") / block_size)
+    return levels.join(sizes, "city").select(
+        *levels.columns,
+        F.when(keeps_days, day).otherwise(station).alias("kept"),
+        eliminated.alias("eliminated"),
+        F.pmod(F.hash(eliminated), blocks).alias("block"),
+    )
 
-    A station that is alone in its city on some day is fitted exactly by that day's effect. Such
-    rows say nothing about the others, and are left out.
-    """
-    days = levels.groupBy("city", "day").count().where(F.col("count") > 1)
-    blocks = F.ceil(F.max("count").over(Window.partitionBy("city")) / stations_per_block)
-    shared = levels.join(days.select("city", "day", blocks.alias("blocks")), ["city", "day"])
-    return shared.withColumn("block", F.pmod(F.hash("location_id"), "blocks"))
 
+def _equations(levels: DataFrame) -> DataFrame:
+    """Each city's normal equations: the entries of the upper triangle that aren't zero.
 
-def _day_equations(levels: DataFrame) -> DataFrame:
-    """The upper triangle of each city's normal equations, the right side on the diagonal's rows."""
+    The right side is on the diagonal's rows.
+    """
 
     def share_of_block(key: tuple, block: pa.Table) -> pa.Table:
-        _, station = np.unique(block["location_id"].to_numpy(), return_inverse=True)
-        days, day = np.unique(block["day"].to_numpy(), return_inverse=True)
-        level, days_present = block["level"].to_numpy(), np.bincount(station)
-        present = np.zeros((len(days_present), len(days)))
-        present[station, day] = 1
-
-        left = np.diag(present.sum(axis=0)) - (present.T / days_present) @ present
-        station_mean = np.bincount(station, level) / days_present
-        right = np.diag(np.bincount(day, level - station_mean[station]))
-        row, column = np.triu_indices(len(days))
+        _, gone = np.unique(block["eliminated"].to_numpy(), return_inverse=True)
+        names, kept = np.unique(block["kept"].to_numpy(), return_inverse=True)
+        level, sizes = block["level"].to_numpy(), np.bincount(gone)
+        present = np.zeros((len(sizes), len(names)))
+        present[gone, kept] = 1
+
+        left = np.diag(present.sum(axis=0)) - (present.T / sizes) @ present
+        right = np.bincount(kept, level - (np.bincount(gone, level) / sizes)[gone])
+        row, column = np.nonzero(np.triu(left))
         return pa.table(
             {
                 "city": pa.repeat(key[0], len(row)),
-                "day": days[row],
-                "other_day": days[column],
+                "kept": names[row],
+                "other": names[column],
                 "left": left[row, column],
-                "right": right[row, column],
+                "right": right[row] * (row == column),
             }
         )
 
-    blocks = levels.select("city", "block", "location_id", "day", "level").groupBy("city", "block")
+    blocks = levels.select("city", "block", "kept", "eliminated", "level").groupBy("city", "block")
     shares = blocks.applyInArrow(
-        share_of_block, "city string, day int, other_day int, left double, right double"
+        share_of_block, "city string, kept bigint, other bigint, left double, right double"
     )
     sums = (F.sum(side).alias(side) for side in ("left", "right"))
-    return shares.groupBy("city", "day", "other_day").agg(*sums)
+    return shares.groupBy("city", "kept", "other").agg(*sums)
 
 
-def _day_effects(equations: DataFrame) -> DataFrame:
+def _kept_effects(equations: DataFrame) -> DataFrame:
     """Solve each city's equations. Of their many solutions any will do: all fit the same values."""
 
     def solve(key: tuple, entries: pa.Table) -> pa.Table:
-        days, row = np.unique(entries["day"].to_numpy(), return_inverse=True)
-        column = np.searchsorted(days, entries["other_day"].to_numpy())
-        left = np.zeros((len(days), len(days)))
+        names, row = np.unique(entries["kept"].to_numpy(), return_inverse=True)
+        column = np.searchsorted(names, entries["other"].to_numpy())
+        left = np.zeros((len(names), len(names)))
         left[row, column] = left[column, row] = entries["left"].to_numpy()
         right = np.bincount(row, entries["right"].to_numpy())
         effects = np.linalg.lstsq(left, right, rcond=1e-11)[0]
-        return pa.table({"city": pa.repeat(key[0], len(days)), "day": days, "day_effect": effects})
+        return pa.table({"city": pa.repeat(key[0], len(names)), "kept": names, "effect": effects})
 
-    return equations.groupBy("city").applyInArrow(solve, "city string, day int, day_effect double")
+    return equations.groupBy("city").applyInArrow(solve, "city string, kept bigint, effect double")

@@ -19,25 +19,28 @@ from hazeline.session import checkpoint, materialized
 
 MIN_OUTAGE_HOURS = 24
 
-# A silence of over a year is no outage: one of its two ends comes from a wrong clock, or the
-# station was closed and later reopened.
-MAX_OUTAGE_HOURS = 366 * 24
-
 # Kinds of neighbourhood, the most telling first.
 _SCOPES = ("city", "region")
 
+_OUTAGE = ["outage_start", "outage_hours", "ongoing"]
+
 
 def impute_outages(
     staged: DataFrame, stations: DataFrame, min_outage_hours: int = MIN_OUTAGE_HOURS
 ) -> DataFrame:
     """One row per hour of each outage, with its ``estimate`` and the ``basis`` of that.
 
-    An outage lies between two readings of a series that usually reports more often than that.
-    ``basis`` is ``city``, ``region`` or, without any neighbour, ``own_pattern``.
+    An outage follows a reading of a series. It ends at the next one or, if it is ``ongoing``, with
+    the network's last hour. ``basis`` is ``city``, ``region`` or, without any neighbour,
+    ``own_pattern``. Where hours can't be estimated, the outage has one row without an hour that
+    gives the ``reason``: the series ``reports_rarely``, so that it has no hourly readings to lose,
+    or they lie on days when the whole network was silent, as after a wrong clock
+    (``network_silent``).
     """
     observed = materialized(_with_anomaly(hourly_means(staged)))
     places = checkpoint(neighbourhoods(stations))
-    lost = _lost_hours(observed, min_outage_hours).join(places, "location_id", "left")
+    outages = materialized(_outages(observed, min_outage_hours))
+    lost = _lost_hours(outages.where("reports_often")).join(places, "location_id", "left")
 
     for scope in _SCOPES:
         swings = materialized(_swings(observed.join(places, "location_id"), scope))
@@ -55,15 +58,24 @@ def impute_outages(
 
     hint = F.coalesce(*(f"{scope}_hint" for scope in _SCOPES))
     estimate = F.expm1(F.col("usual") + F.zeroifnull(hint["anomaly"]))
-    return lost.select(
+    estimates = lost.select(
         *SERIES_KEY,
         clock.start_of_epoch_hour(F.col("hour")).alias("hour_start"),
         F.greatest(estimate, F.lit(0.0)).alias("estimate"),
         F.coalesce(hint["basis"], F.lit("own_pattern")).alias("basis"),
         F.zeroifnull(hint["neighbours"]).alias("neighbours"),
-        "outage_start",
-        "outage_hours",
+        *_OUTAGE,
+    )
+    days_spanned = _day_of(F.col("last")) - _day_of(F.col("first")) + 1
+    reason = F.when(~F.col("reports_often"), "reports_rarely").when(
+        F.size("days") < days_spanned, "network_silent"
     )
+    excuses = outages.select(*SERIES_KEY, *_OUTAGE, reason.alias("reason")).dropna(subset="reason")
+    return estimates.unionByName(excuses, allowMissingColumns=True)
+
+
+def _day_of(hour: Column) -> Column:
+    return F.floor(hour / clock.HOURS_PER_DAY)
 
 
 def _time_of_day() -> Column:
@@ -83,9 +95,13 @@ def _with_anomaly(hourly: DataFrame) -> DataFrame:
     )
 
 
-def _lost_hours(observed: DataFrame, min_outage_hours: int) -> DataFrame:
-    """The hours of the outages, each with the series' ``usual`` level at that time of day."""
+def _outages(observed: DataFrame, min_outage_hours: int) -> DataFrame:
+    """Each outage's ``first`` and ``last`` hour, the network's ``days`` in it, and habits."""
     hour, silence = F.col("hour"), F.col("silence")
+    network = observed.agg(
+        F.struct(F.max(hour).alias("end"), F.collect_set(_day_of(hour)).alias("days"))
+    )
+    network = checkpoint(network).scalar()
     times_of_day = observed.groupBy(*SERIES_KEY, "time_of_day").agg(
         F.max("usual").alias("usual"),
         F.count(silence).alias("steps"),
@@ -96,17 +112,31 @@ def _lost_hours(observed: DataFrame, min_outage_hours: int) -> DataFrame:
         F.avg("usual").alias("overall"),
         (F.sum("short_steps") * 2 > F.sum("steps")).alias("reports_often"),
     )
-    outages = observed.where(silence.between(min_outage_hours, MAX_OUTAGE_HOURS)).select(
+    length = F.coalesce(silence, network["end"] - hour)
+    first, last = hour + 1, hour + length
+    outages = observed.where(length >= min_outage_hours).select(
         *SERIES_KEY,
-        clock.start_of_epoch_hour(hour + 1).alias("outage_start"),
-        silence.alias("outage_hours"),
-        F.sequence(hour + 1, hour + silence).alias("hours"),
+        clock.start_of_epoch_hour(first).alias("outage_start"),
+        length.alias("outage_hours"),
+        silence.isNull().alias("ongoing"),
+        first.alias("first"),
+        last.alias("last"),
+        network["days"].alias("days"),
     )
-    lost = outages.join(habits.where("reports_often"), SERIES_KEY)
-    usual = F.coalesce(F.try_element_at("pattern", _time_of_day()), "overall")
-    return lost.withColumn("hour", F.explode("hours")).select(
-        *SERIES_KEY, "hour", usual.alias("usual"), "outage_start", "outage_hours"
+    ends = _day_of(F.col("first")), _day_of(F.col("last"))
+    outages = outages.withColumn("days", F.filter("days", lambda day: day.between(*ends)))
+    return outages.join(habits, SERIES_KEY)
+
+
+def _lost_hours(outages: DataFrame) -> DataFrame:
+    """The hours of the outages, each with the series' ``usual`` level at that time of day."""
+    midnight = F.col("day") * clock.HOURS_PER_DAY
+    ends = F.greatest("first", midnight), F.least("last", midnight + (clock.HOURS_PER_DAY - 1))
+    hours = outages.withColumn("day", F.explode("days")).withColumn(
+        "hour", F.explode(F.sequence(*ends))
     )
+    usual = F.coalesce(F.try_element_at("pattern", _time_of_day()), "overall")
+    return hours.select(*SERIES_KEY, "hour", usual.alias("usual"), *_OUTAGE)
 
 
 def _swings(observed: DataFrame, scope: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from hazeline.session import cached
 from hazeline.sources.table import Layout, Table
 
-WEIGHTS = Layout({"feature": "string", "weight": "double"})
+log = logging.getLogger(__name__)
 
-MIN_ROWS_PER_WEIGHT = 5
+WEIGHTS = Layout({"feature": "string", "weight": "double"})
 
 # A slight ridge penalty keeps the fit defined when a feature is constant or separates the labels.
 _RIDGE = 1e-3
@@ -24,10 +25,11 @@ _INTERCEPT = "(intercept)"
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A weight for each feature column, and an intercept."""
+    """Weights of feature columns and an intercept, ``fitted_on`` so many rows; 0 if assumed."""
 
     weights: Mapping[str, float]
     intercept: float = 0.0
+    fitted_on: int = 0
 
     def score(self) -> Column:
         """The weighted sum of the features."""
@@ -37,23 +39,26 @@ class LinearModel:
     def refit(self, examples: DataFrame, label: Column, family: str = "gaussian") -> LinearModel:
         """This model's features fitted to ``label``; ``binomial`` makes the score a log-odds.
 
-        With too few examples, or a label that never varies, there is nothing to learn and the
-        model stays as it is.
+        Only without examples, or with a label that never varies, is there nothing to learn. The
+        model then stays as it is.
         """
         features = list(self.weights)
         vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
         with cached(vectors.select("features", label.cast("double").alias("label"))) as training:
             rows, varies = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
-            if rows < MIN_ROWS_PER_WEIGHT * (len(features) + 1) or not varies:
+            if not varies:
+                log.warning("%d examples show nothing to learn; keeping the assumed weights", rows)
                 return self
             fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(training)
-        return LinearModel(dict(zip(features, map(float, fitted.coefficients))), fitted.intercept)
+        weights = dict(zip(features, map(float, fitted.coefficients)))
+        return LinearModel(weights, fitted.intercept, rows)
 
     def save(self, table: Table) -> None:
         """Replace the model in a table with the layout ``WEIGHTS``."""
         named = {**self.weights, _INTERCEPT: self.intercept}
         weights = F.create_map(*(F.lit(part) for entry in named.items() for part in entry))
-        table.replace(table.spark.range(1).select(F.explode(weights).alias(*WEIGHTS.columns)))
+        rows = table.spark.range(1).select(F.explode(weights).alias(*WEIGHTS.columns))
+        table.replace(rows, {"fitted_on": self.fitted_on})
 
     @classmethod
     def load(cls, table: Table) -> LinearModel:
@@ -62,4 +67,4 @@ class LinearModel:
         if _INTERCEPT not in weights:
             raise LookupError(f"no model has been stored in {table.path}")
         intercept = weights.pop(_INTERCEPT)
-        return cls(weights, intercept)
+        return cls(weights, intercept, **table.marks())

@@ -45,11 +45,11 @@ def cluster_station_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_expected_levels(
-    spark: SparkSession, folder: str, stations_per_block: int = expected_levels.STATIONS_PER_BLOCK
+    spark: SparkSession, folder: str, block_size: int = expected_levels.BLOCK_SIZE
 ) -> DataFrame:
     """How far each station's daily PM2.5 departs from its own level and its city's day."""
     layers = open_layers(spark, folder)
-    return expected_levels.departures(layers.staged_levels(), layers.stations(), stations_per_block)
+    return expected_levels.departures(layers.staged_levels(), layers.stations(), block_size)
 
 
 def detect_sensor_drift(spark: SparkSession, folder: str) -> DataFrame:

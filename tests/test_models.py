@@ -5,13 +5,16 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hazeline.models.linear import WEIGHTS, LinearModel
 from hazeline.queries import models
+from tests.metering import metered
 from tests.support import (
     assert_same_rows,
     at,
     day,
+    frame,
     grouped,
     land,
     odd_readings,
@@ -52,11 +55,24 @@ def test_a_model_is_loaded_as_it_was_saved(warehouse):
     table = warehouse.table("models/example", WEIGHTS)
     with pytest.raises(LookupError):
         LinearModel.load(table)
-    model = LinearModel({"a": 0.1, "b": -2.0}, 1 / 3)
+    model = LinearModel({"a": 0.1, "b": -2.0}, 1 / 3, fitted_on=7)
     model.save(table)
     assert LinearModel.load(table) == model
 
 
+@pytest.mark.parametrize("rows", [2, 10])
+def test_a_few_examples_are_enough_for_a_fit(spark, rows):
+    assumed, columns = LinearModel(dict.fromkeys("abc", 0.0)), dict.fromkeys("abc", "double")
+    examples = frame(spark, columns, [(float(n), 1.0, float(n // 5)) for n in range(rows)])
+    line = assumed.refit(examples, 3 * F.col("a") + 1)
+    assert (line.weights["a"], line.fitted_on) == (pytest.approx(3, abs=0.05), rows)
+    odds = assumed.refit(examples, F.col("a") >= rows / 2, "binomial")
+    assert odds.weights["a"] > 0 and odds.fitted_on == rows
+    assert (
+        assumed.refit(examples, F.lit(1)) == assumed.refit(examples.limit(0), F.col("a")) == assumed
+    )
+
+
 @pytest.mark.parametrize(
     ("run", "output"),
     [
@@ -157,7 +173,21 @@ def test_departures_equal_those_of_a_dense_least_squares_fit(spark, tmp_path):
     stations = [station(n, city) for city, n in {cell[:2] for cell in cells}] + [station(400, "")]
     folder = network(tmp_path, [*readings, reading(location_id=400)], stations)
     assert_same_rows(models.station_expected_levels(spark, folder), expected)
-    assert_same_rows(models.station_expected_levels(spark, folder, stations_per_block=3), expected)
+    assert_same_rows(models.station_expected_levels(spark, folder, block_size=3), expected)
+
+
+def test_a_long_history_of_few_stations_needs_no_table_of_days_by_days(spark, tmp_path):
+    days = range(3000)
+    readings = [
+        reading(float(n * (d % 7)), at(days=d), location_id=n) for n in (1, 2) for d in days
+    ]
+    folder = network(tmp_path, readings, [station(1), station(2)])
+    with metered(spark) as work:
+        rows = records(models.station_expected_levels(spark, folder))
+    assert len(rows) == 6000 and work.rows_shuffled < 10 * 6000
+    for key in ("location_id", "measurement_date"):
+        for own in grouped(rows, key).values():
+            assert sum(math.log(row["departure"]) for row in own) == pytest.approx(0, abs=1e-8)
 
 
 def test_drift_is_told_from_noise_weather_and_a_sudden_jump(spark, tmp_path):
@@ -172,16 +202,78 @@ def test_drift_is_told_from_noise_weather_and_a_sudden_jump(spark, tmp_path):
         for hour, level in zip(hours, shared):
             error = chance.normal(0, 0.1) + (faults[n](hour / 24) if n in faults else 0)
             readings.append(reading(math.exp(3 + n / 9 + level + error), at(hour), location_id=n))
-    stations = [*(station(n, "Alba" if n else None) for n in range(9)), station(20, "Lonely")]
+    stations = [
+        *(station(n, "Alba" if n else None) for n in range(9)), station(20, "Far", latitude=40.0)
+    ]
     verdicts = models.detect_sensor_drift(spark, network(tmp_path, readings, stations))
 
-    rising, falling, *others = records(verdicts.orderBy("location_id"))
+    rising, falling, *others = records(verdicts.where("location_id < 20").orderBy("location_id"))
     assert [(row["drifting"], row["onset_date"]) for row in others] == [(False, None)] * 7
     for row, onset, percent in [(rising, day(12), 3), (falling, day(18), -4)]:
         assert row["drifting"] and abs((row["onset_date"] - onset).days) <= 2
         assert row["drift_pct_per_day"] == pytest.approx(percent, abs=0.6)
 
 
+def test_every_sensor_gets_a_drift_status(spark, tmp_path):
+    chance, hours = np.random.default_rng(7), range(0, 32 * 24, 3)
+    shared = weather(chance, len(hours), 0.97)
+    # Station 0 fades to zero in a city of three; 3 and 4 stand alone, 20 and 40 km from it.
+    gains = {0: lambda d: min(1, max(0, (28 - d) / 16)), 3: lambda d: 1.05 ** max(0, d - 12)}
+    gains |= {6: lambda d: 0}
+    readings = [
+        reading(20 * gain * math.exp(level + chance.normal(0, 0.05)), at(hour), location_id=n)
+        for n in range(8)
+        for hour, level in zip(hours[: 40 if n == 7 else None], shared)
+        for gain in [gains[n](hour / 24) if n in gains else 1]
+    ]
+    places = {3: 15.2, 4: 15.4, 5: 40.0, 6: 41.0, 7: 45.0}
+    stations = [
+        *map(station, range(3)),
+        *(station(n, f"Town {n}", latitude=north) for n, north in places.items()),
+    ]
+    verdicts = models.detect_sensor_drift(spark, network(tmp_path, readings, stations))
+    assert tuples(verdicts, "location_id", "status", "basis", "reason") == [
+        (0, "drifting", "city", None),
+        (1, "steady", "city", None),
+        (2, "steady", "city", None),
+        (3, "drifting", "nearby", None),
+        (4, "steady", "nearby", None),
+        (5, "not_judged", None, "too_few_neighbours"),
+        (6, "not_judged", None, "always_zero"),
+        (7, "not_judged", None, "too_few_days"),
+        (2**40, "not_judged", None, "no_parameter"),
+        (2**40, "not_judged", None, "too_few_days"),
+    ]
+
+
+def test_outages_of_any_length_are_estimated_or_explained(spark, tmp_path):
+    def series(location_id, *days):
+        times = (at(hour, number) for number in days for hour in (0, 12, 23))
+        return [reading(time=time, location_id=location_id) for time in times]
+
+    steady, gap, down = series(1, *range(404)), series(2, 0, 1, 402, 403), series(3, *range(399))
+    wrong_clock, weekly = series(4, -36500, *range(404)), [
+        reading(location_id=5),
+        reading(time=at(days=403), location_id=5),
+    ]
+    stations = [station(n) for n in range(1, 6)]
+    folder = land(
+        tmp_path,
+        raw_measurements=steady + gap + down + wrong_clock + weekly,
+        raw_locations=stations,
+    )
+    rows = records(models.impute_long_outages(spark, folder))
+
+    outages = grouped(rows, "location_id", "outage_hours", "ongoing", "reason")
+    assert {outage: len(own) for outage, own in outages.items()} == {
+        (2, 400 * 24, False, None): 400 * 24,
+        (3, 5 * 24, True, None): 5 * 24,
+        (4, 36499 * 24, False, "network_silent"): 1,
+        (5, 403 * 24 - 1, False, "reports_rarely"): 1,
+    }
+    assert all(row["estimate"] == (None if row["reason"] else pytest.approx(10)) for row in rows)
+
+
 def test_imputed_hours_are_close_to_the_readings_held_out(spark, tmp_path):
     chance = np.random.default_rng(6)
     shared = weather(chance, 20 * 24, 0.9)
@@ -200,7 +292,7 @@ def test_imputed_hours_are_close_to_the_readings_held_out(spark, tmp_path):
     stations = [*map(station, range(5)), station(5, "Next Door"), station(6, "Far", latitude=40.0)]
     imputed = records(models.impute_long_outages(spark, network(tmp_path, readings, stations)))
 
-    outages = grouped(imputed, "location_id", "basis")
+    outages = grouped((row for row in imputed if not row["reason"]), "location_id", "basis")
     tolerances = {(0, "city"): 0.1, (5, "region"): 0.1, (6, "own_pattern"): 0.5}
     assert set(outages) == set(tolerances)
     for (n, basis), rows in outages.items():
@@ -239,3 +331,33 @@ class TestOnHeldOutDays:
     def test_calibration_at_least_halves_the_error(self, spark, folder):
         rows = records(models.calibrate_low_cost_sensors(spark, folder))
         assert median_error(rows, "corrected_value") <= median_error(rows, "device_value") / 2
+
+
+def test_the_sample_stations_are_near_their_own_cluster(spark, data_root):
+    folder = data_root / "sf0.01"
+    cluster_of = dict(
+        tuples(models.cluster_station_profiles(spark, str(folder)), "location_id", "cluster_id")
+    )
+    fine = (
+        row for row in run_sql(folder, "local_readings").to_pylist() if row["parameter"] == "pm25"
+    )
+    hours = grouped(fine, "location_id", "measurement_hour")
+    means = np.array(
+        [
+            [
+                np.log1p([row["value_normalized"] for row in hours[n, hour]]).mean()
+                for hour in range(24)
+            ]
+            for n in cluster_of
+        ]
+    )
+    profiles = means - means.mean(axis=1, keepdims=True)
+    _, labels = np.unique(list(cluster_of.values()), return_inverse=True)
+    centres = np.array(
+        [profiles[labels == label].mean(axis=0) for label in range(labels.max() + 1)]
+    )
+    distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
+    assert len(profiles) >= 20 and (distances.argmin(axis=1) == labels).mean() >= 0.95
+    assert ((profiles - centres[labels]) ** 2).sum() <= (
+        (profiles - profiles.mean(axis=0)) ** 2
+    ).sum() / 2
