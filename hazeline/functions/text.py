@@ -17,9 +17,11 @@ _NUMBER = r"^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinit
 _FULL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 
 # Any ISO 8601 calendar time, and the rewrites that turn it into the form above: put in all the
-# separators, then zeros for missing parts of the time, then Z for a missing offset.
+# separators, then zeros for missing parts of the time, then Z for a missing offset. Its date and
+# time of day must have either all their separators or none.
 _ISO_INSTANT = (
-    r"^(\d{4})-?(\d\d)-?(\d\d)"
+    r"^(?=\d{4}-\d\d-\d\d(?:[T ]\d\d(?::\d\d)*+(?!\d)|\z)|\d{8}(?:[T ]\d++(?!:)|\z))"
+    r"(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
 _TO_FULL_INSTANT = {

@@ -131,6 +131,7 @@ def test_times_are_iso_8601_and_in_utc_without_an_offset(check):
         "2025-03-03": at(),
     }
     refused = ["2025", "2025-02-30T00:00:00Z", "2025-03-03T25:00:00Z", "03/03/2025", "now", ""]
+    refused += ["2025-0315", "202503-15", "2025-03-03T06:0000", "2025-03-03T0600", "20250303T06:00"]
     check(text.parse_instant, "string", accepted | dict.fromkeys(refused))
 
 
