@@ -1,3 +1,3 @@
 """Air-quality data platform on Apache Spark: loads, marts, live feeds, reports and models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

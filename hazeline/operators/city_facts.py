@@ -8,13 +8,17 @@ readings a station has.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, clock
 from hazeline.functions.rounding import percentage, round_half_up
 from hazeline.operators.lookup import join_lookup
+from hazeline.operators.staging import SLICES_PER_DAY
 from hazeline.schemas import CITY_DAY_KEY, SERIES_KEY
+from hazeline.session import estimated_bytes
 
 STATION_DAYS = {
     "location_id": "bigint",
@@ -32,13 +36,15 @@ STATION_DAYS = {
     "longitudes": "bigint",
 }
 
+_STAGED_BYTES_PER_SLICE = 2**30
+
 
 def city_facts(staged: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per city, date and parameter. Readings of stations without a city drop out."""
     return facts_from_totals(station_day_totals(staged), stations)
 
 
-def site_days(staged: DataFrame) -> DataFrame:
+def site_days(staged: DataFrame, *further: Column) -> DataFrame:
     """Daily figures per station, parameter and position; a moving station has several rows."""
     # Each hour sets one bit, which counts distinct hours without a second shuffle.
     hours_seen = F.bit_or(F.expr("shiftleft(1, CAST(measurement_hour AS INT))"))
@@ -48,12 +54,18 @@ def site_days(staged: DataFrame) -> DataFrame:
         F.max("value_normalized").alias("max_value"),
         F.count("*").alias("reading_count"),
         F.bit_count(hours_seen).cast("bigint").alias("hours_with_readings"),
+        *further,
     )
 
 
-def station_day_totals(staged: DataFrame) -> DataFrame:
-    """Sums over the sites of each station, parameter and date, from which city means follow."""
-    per_station = site_days(staged).groupBy(*SERIES_KEY, "measurement_date")
+def station_day_totals(staged: DataFrame, counts: Mapping[str, Column] | None = None) -> DataFrame:
+    """Sums over the sites of each station, parameter and date, from which city means follow.
+
+    Further ``counts`` of the readings can be taken in the same pass.
+    """
+    counts = counts or {}
+    sites = site_days(staged, *(count.alias(name) for name, count in counts.items()))
+    per_station = sites.groupBy(*SERIES_KEY, "measurement_date")
     return per_station.agg(
         F.count("*").alias("sites"),
         F.sum("avg_value").alias("sum_of_means"),
@@ -65,9 +77,16 @@ def station_day_totals(staged: DataFrame) -> DataFrame:
         F.count("latitude").alias("latitudes"),
         F.sum("longitude").alias("sum_of_longitudes"),
         F.count("longitude").alias("longitudes"),
+        *(F.sum(name).alias(name) for name in counts),
     )
 
 
+def sliced_totals(staged: DataFrame) -> DataFrame:
+    """The :func:`station_day_totals` as they are stored, in more slices the more there may be."""
+    slices = min(1 + estimated_bytes(staged) // _STAGED_BYTES_PER_SLICE, SLICES_PER_DAY)
+    return station_day_totals(staged).withColumn("slice", F.pmod(F.hash("location_id"), slices))
+
+
 def facts_from_totals(totals: DataFrame, stations: DataFrame) -> DataFrame:
     """The city facts over the rows of :func:`station_day_totals` that belong to ``stations``."""
     possible_hours = F.sum("sites") * clock.HOURS_PER_DAY
@@ -96,6 +115,11 @@ def with_city(rows: DataFrame, stations: DataFrame, how: str = "inner") -> DataF
     return rows.join(station_cities(stations), "location_id", how)
 
 
+def readings_with_city(readings: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
+    """:func:`with_city` for single readings, of which one station may have most."""
+    return join_lookup(readings, station_cities(stations), ["location_id"], how)
+
+
 def station_cities(stations: DataFrame) -> DataFrame:
     """The ``city`` of each station that has one."""
     return stations.selectExpr("location_id", "locality AS city").where(F.isnotnull("city"))

@@ -9,10 +9,6 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is crowded from about ten thousand rows: twenty in a sample of one row in five hundred.
-_CROWD_SAMPLE = 1 / 500
-_CROWD_IN_SAMPLE = 20
-
 
 def keep_lowest(rows: DataFrame, key: Sequence[str], rank: Sequence[Column | str]) -> DataFrame:
     """The row of each key that is lowest in ``rank``, where null comes before any value.
@@ -33,15 +29,6 @@ def nulls_last(*names: str) -> list[Column | str]:
     return [part for name in names for part in (F.isnull(name), name)]
 
 
-def has_crowded_key(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Estimate whether any key has so many rows that they should be reduced before a shuffle.
-
-    This only chooses between plans that give the same result.
-    """
-    sizes = rows.select(*key).sample(_CROWD_SAMPLE, seed=0).groupBy(*key).count()
-    return not sizes.where(F.col("count") >= _CROWD_IN_SAMPLE).isEmpty()
-
-
 def replace_groups(
     stored: DataFrame, fresh: DataFrame, key: Sequence[str], touched: DataFrame | None = None
 ) -> DataFrame:

@@ -51,12 +51,13 @@ class SessionRule:
         return self._join_close(blocks, "location_id", "measurement_date")
 
     def periods(self, pieces: DataFrame) -> DataFrame:
-        """Whole sessions from the pieces of all days."""
+        """Whole sessions from pieces, which may be earlier sessions and may lie within another."""
         return self._join_close(pieces, "location_id")
 
     def _join_close(self, pieces: DataFrame, *scope: str) -> DataFrame:
         order = Window.partitionBy(*scope).orderBy("first_at")
-        pause = clock.seconds_between(F.lag("last_at").over(order), "first_at")
+        reached = F.max("last_at").over(order.rowsBetween(Window.unboundedPreceding, -1))
+        pause = clock.seconds_between(reached, "first_at")
         numbered = pieces.withColumn("session", run_number(pause <= self.max_pause_seconds, order))
         joined = numbered.groupBy(*scope, "session").agg(
             F.min("first_at").alias("first_at"),
@@ -86,8 +87,11 @@ class AlertRule:
         if self.clears_at > self.opens_above:
             raise ValueError("an alert can't clear at a level that opens one")
 
-    def day_pieces(self, readings: DataFrame) -> DataFrame:
-        """Each day's stretches up to a clearing level; of several values at a time, the highest."""
+    def day_pieces(self, readings: DataFrame, seconds: int = clock.SECONDS_PER_DAY) -> DataFrame:
+        """The stretches up to a clearing level within each day, or each part of so many seconds.
+
+        Of several values at one time, the highest counts.
+        """
         time, level = F.col("measurement_datetime"), F.col("level")
         levels = readings.groupBy("location_id", time).agg(F.max("value_normalized").alias("level"))
         opens, clears = level > self.opens_above, level <= self.clears_at
@@ -99,8 +103,8 @@ class AlertRule:
             level.alias("peak_value"),
             F.lit(False).alias("settled"),
         )
-        for seconds in (clock.SECONDS_PER_MINUTE, clock.SECONDS_PER_DAY):
-            pieces = _join_until_cleared(pieces, clock.time_block("starts_at", seconds))
+        for block in (clock.SECONDS_PER_MINUTE, seconds):
+            pieces = _join_until_cleared(pieces, clock.time_block("starts_at", block))
         return pieces.withColumn("measurement_date", clock.utc_date("starts_at"))
 
     def periods(self, pieces: DataFrame) -> DataFrame:

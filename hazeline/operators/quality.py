@@ -34,6 +34,11 @@ class Check:
     name: str
     offends: Callable[[Column], Column] | None = None
 
+    @property
+    def label(self) -> str:
+        """A column name for the check's count."""
+        return f"{self.column}_{self.name}"
+
     def violations(self) -> Column:
         """The aggregate that counts the offending rows."""
         values = F.col(self.column)
@@ -69,19 +74,29 @@ def accepted_values(column: str, *accepted: object) -> Check:
 
 def run_checks(rows: DataFrame, asset: str, checks: Sequence[Check]) -> DataFrame:
     """One result row per check. A failed check is a row, not an error."""
+    return summed_results(count_violations(rows, checks), asset, checks)
+
+
+def count_violations(rows: DataFrame, checks: Sequence[Check], *key: Column) -> DataFrame:
+    """Each check's violations under its label. A ``key`` that has none may have no row."""
     if all(check.offends for check in checks):
         # As a filter, the rules let the scan skip whatever Parquet's statistics show to be clean.
         rows = rows.where(any_of(check.offends(F.col(check.column)) for check in checks))
-    counts = [
+    return rows.groupBy(*key).agg(*(check.violations().alias(check.label) for check in checks))
+
+
+def summed_results(counts: DataFrame, asset: str, checks: Sequence[Check]) -> DataFrame:
+    """One result row per check, from rows that have shares of its violations under its label."""
+    totals = [
         F.struct(
             F.lit(check.column).alias("column_name"),
             F.lit(check.name).alias("check_name"),
-            check.violations().alias("violations"),
+            F.zeroifnull(F.sum(check.label)).alias("violations"),
         )
         for check in checks
     ]
-    counted = rows.agg(F.array(*counts).alias("counts"))
-    results = counted.select(F.lit(asset).alias("asset"), F.inline("counts"))
+    summed = counts.agg(F.array(*totals).alias("totals"))
+    results = summed.select(F.lit(asset).alias("asset"), F.inline("totals"))
     return results.withColumn("passed", F.col("violations") == 0)
 
 

@@ -1,24 +1,38 @@
 """From raw readings to staged ones: plausible, in common units, and without copies.
 
 Choosing among the copies of each reading is the costliest step of the platform. Where the result is
-stored, one shuffle by ranges of ``STORED_ORDER`` both brings the copies together and arranges the
-rows for the table's files. Ranges adapt to the data, so a busy station or day fills many tasks.
+stored, one shuffle by day and bucket both brings the copies together and arranges the rows for the
+table's files. A day has as many buckets as its size calls for, and they make up its slices, so that
+a late correction rewrites one slice instead of the day.
 """
 
 from __future__ import annotations
 
+import json
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, clock
-from hazeline.operators.keyed import has_crowded_key, keep_highest, keep_lowest, nulls_last
+from hazeline.operators.keyed import keep_lowest, nulls_last
 from hazeline.operators.lookup import join_lookup
-from hazeline.schemas import RAW_READINGS, READING_KEY, STAGING
+from hazeline.schemas import RAW_READINGS, READING_KEY, SERIES_KEY, STAGING
+from hazeline.session import is_small
 
 # A series' day lies together, so whatever reads staging can add it up before shuffling.
-STORED_ORDER = ("measurement_date", "parameter", "location_id", "measurement_datetime")
+STORED_ORDER = ("measurement_date", "slice", "parameter", "location_id", "measurement_datetime")
+SLICE = {"slice": "int"}
+
+ROWS_PER_BUCKET = 2_000_000
+SLICES_PER_DAY = 64
+
+# A reading is crowded from about ten thousand copies: twenty in a sample of one row in five
+# hundred.
+_SAMPLE = 1 / 500
+_CROWD_IN_SAMPLE = 20
 
 # Kept with every staged reading, so that a later delivery can be weighed against it. ``message``
 # is set for readings merged in from the topic, ``merge_action`` for those from an archive merge.
@@ -38,6 +52,13 @@ REPORTED = (*LEVEL_AND_POSITION, "location")
 _STAGED_NAMES = {"datetime": "measurement_datetime", "lat": "latitude", "lon": "longitude"}
 
 
+class _Shape(NamedTuple):
+    """The ``buckets`` of each day that needs several, and whether any reading is ``crowded``."""
+
+    buckets: dict[str, int]
+    crowded: bool
+
+
 def stage_readings(raw: DataFrame, streamed: DataFrame | None = None) -> DataFrame:
     """The staging table's rows: of the valid copies of each reading, the one ingested last.
 
@@ -49,8 +70,12 @@ def stage_readings(raw: DataFrame, streamed: DataFrame | None = None) -> DataFra
         batch = copies.withColumn("source", F.lit("batch"))
         copies = batch.unionByName(streamed.withColumn("source", F.lit("stream")))
         tie_breaks = (*REPORTED, "source")
-    arranged = _arranged(_without_crowds(valid_readings(copies)))
-    return as_staged(_first_copies(arranged, _last_ingested_first(tie_breaks)))
+    copies = valid_readings(copies)
+    shape = _shape_of(copies)
+    if shape.crowded:
+        # No bucket can split one reading, so vast numbers of its copies are reduced beforehand.
+        copies = keep_lowest(copies, READING_KEY, precedence(REPORTED))
+    return as_staged(_first_copies(_arranged(copies, shape), _last_ingested_first(tie_breaks)))
 
 
 def staged_view(raw: DataFrame, reported: Sequence[str]) -> DataFrame:
@@ -64,21 +89,6 @@ def staged_view(raw: DataFrame, reported: Sequence[str]) -> DataFrame:
     return with_derived_columns(kept.drop("age"))
 
 
-def merge_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Stored rows after further valid readings have competed with them by staging's rule."""
-    copies = stored.unionByName(as_staged(_without_crowds(arrivals)))
-    return _first_copies(_arranged(copies), _last_ingested_first((*REPORTED, "source")))
-
-
-def merge_streamed(stored: DataFrame, streamed: DataFrame) -> DataFrame:
-    """Stored rows with staged rows from the topic merged in, in whatever order those come.
-
-    The newest message wins, and any message beats a reading from the batch load.
-    """
-    copies = stored.unionByName(keep_highest(streamed, READING_KEY, ["message"]))
-    return _first_copies(_arranged(copies), _copies_by(F.desc_nulls_last("message")))
-
-
 def merge_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Stored rows, replaced or joined by ``incoming`` ones, of which there is one per reading.
 
@@ -86,7 +96,8 @@ def merge_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     or ``confirmed`` it.
     """
     flagged = incoming.withColumn("is_incoming", F.lit(True))
-    both = _arranged(stored.unionByName(flagged, allowMissingColumns=True))
+    both = stored.unionByName(flagged, allowMissingColumns=True)
+    both = _arranged(both, _shape_of(both))
     incoming_first = _copies_by(F.desc_nulls_last("is_incoming"))
     reported = F.struct(*REPORTED)
     replaced = F.lead(reported).over(incoming_first)
@@ -97,7 +108,7 @@ def merge_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     merged = _first_copies(both.withColumn("merge_action", action), incoming_first)
-    return merged.drop("is_incoming")
+    return merged.drop("is_incoming", "bucket")
 
 
 def valid_readings(raw: DataFrame) -> DataFrame:
@@ -130,7 +141,15 @@ def as_staged(readings: DataFrame) -> DataFrame:
         for name, sql_type in PROVENANCE.items()
         if name not in readings.columns
     }
-    return with_derived_columns(readings).withColumns(defaults).select(*STAGING, *PROVENANCE)
+    if "slice" not in readings.columns:
+        defaults["slice"] = hour_slice("measurement_datetime")
+    staged = with_derived_columns(readings).withColumns(defaults)
+    return staged.select(*STAGING, *PROVENANCE, *SLICE)
+
+
+def hour_slice(time: str) -> Column:
+    """The slice for rows that arrive one by one: one for each hour, apart from those of a build."""
+    return (-1 - clock.utc_hour(time)).cast("int")
 
 
 def known_sensors(sensors: DataFrame) -> DataFrame:
@@ -155,15 +174,28 @@ def streamed_as_raw(stream_readings: DataFrame, sensors: DataFrame) -> DataFrame
     )
 
 
-def _without_crowds(copies: DataFrame) -> DataFrame:
-    """A range can't split one reading, so vast numbers of its copies are reduced beforehand."""
-    if has_crowded_key(copies, READING_KEY):
-        return keep_lowest(copies, READING_KEY, precedence(REPORTED))
-    return copies
+def _shape_of(copies: DataFrame) -> _Shape:
+    """An estimate from a sample of the key columns, unless one task could take all the rows."""
+    if is_small(copies):
+        return _Shape({}, crowded=False)
+    readings = _dated(copies.select(*READING_KEY).sample(_SAMPLE, 0).groupBy(*READING_KEY).count())
+    per_day = readings.groupBy(F.col("measurement_date").cast("string"))
+    days = per_day.agg(F.sum("count"), F.max("count")).collect()
+    return _Shape(
+        {day: math.ceil(rows / _SAMPLE / ROWS_PER_BUCKET) for day, rows, _ in days},
+        crowded=any(most >= _CROWD_IN_SAMPLE for *_, most in days),
+    )
 
 
-def _arranged(copies: DataFrame) -> DataFrame:
-    return _dated(copies).repartitionByRange(*STORED_ORDER)
+def _arranged(copies: DataFrame, shape: _Shape) -> DataFrame:
+    # A series that reports on the minute stays together. One with more readings than a day has
+    # minutes can't, and is spread by its odd seconds.
+    odd_part = F.unix_micros("measurement_datetime") % (clock.SECONDS_PER_MINUTE * 10**6)
+    by_day = F.from_json(F.lit(json.dumps(shape.buckets)), "map<string, int>")
+    buckets = F.coalesce(by_day[F.col("measurement_date").cast("string")], F.lit(1))
+    bucket = F.pmod(F.hash(*SERIES_KEY, odd_part), buckets if shape.buckets else F.lit(1))
+    spread = _dated(copies).withColumn("bucket", bucket).repartition("measurement_date", "bucket")
+    return spread.withColumn("slice", F.col("bucket") % SLICES_PER_DAY)
 
 
 def _first_copies(arranged: DataFrame, copies: WindowSpec) -> DataFrame:
@@ -172,7 +204,7 @@ def _first_copies(arranged: DataFrame, copies: WindowSpec) -> DataFrame:
 
 
 def _copies_by(*order: Column) -> WindowSpec:
-    return Window.partitionBy(*STORED_ORDER).orderBy(*order)
+    return Window.partitionBy(*STORED_ORDER, "bucket").orderBy(*order)
 
 
 def _last_ingested_first(tie_breaks: Sequence[str]) -> WindowSpec:

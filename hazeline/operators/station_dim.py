@@ -36,8 +36,20 @@ def station_dim(activity: DataFrame, stations: DataFrame) -> DataFrame:
     rated = spans.withColumns(
         {"uptime_pct": percentage(active, span, 1), "reliability_tier": _tier(active / span)}
     )
+    return rated.join(_listed(stations), "location_id", "left").select(*STATION_DIM)
+
+
+def listed_differently(dimension: DataFrame, stations: DataFrame) -> DataFrame:
+    """The rows of the dimension that no longer say of their station what the register says."""
+    register = _listed(stations)
+    details = F.struct(*register.drop("location_id").columns)
+    stated = dimension.select("location_id", details.alias("stated"))
+    return stated.join(register, "location_id", "left").where(F.col("stated") != details)
+
+
+def _listed(stations: DataFrame) -> DataFrame:
     register = stations.withColumnsRenamed({"name": "station_name", "locality": "city"})
-    return rated.join(register, "location_id", "left").select(*STATION_DIM)
+    return register.select(*(name for name in STATION_DIM if name in register.columns))
 
 
 def _tier(uptime: Column) -> Column:

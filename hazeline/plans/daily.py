@@ -7,7 +7,7 @@ import enum
 import itertools
 import json
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,8 +28,8 @@ log = logging.getLogger(__name__)
 class Mode(enum.StrEnum):
     """How the daily batch gets from the raw readings to the marts.
 
-    ``full`` stages all batch readings anew. ``incremental`` gives the same tables, but reads the
-    readings of changed days only. ``with-stream`` stages the consumer's readings as well.
+    ``full`` stages all batch readings anew. ``incremental`` gives the same tables, but reads,
+    writes and checks changed days only. ``with-stream`` stages the consumer's readings as well.
     """
 
     FULL = "full"
@@ -53,11 +53,13 @@ def run_daily(
     window: DayRange,
     ingested_at: dt.datetime | None = None,
     mode: Mode = Mode.FULL,
+    lossless: bool = False,
 ) -> list[StepOutcome]:
     """Bring the warehouse up to date from a fetch of the register and the archive's files.
 
     Each step reads the tables stored before it, stores its own and checks it. Staging is read only
-    once, into daily totals from which both marts follow.
+    once, into daily totals from which both marts follow. A ``lossless`` run reloads the window file
+    by file instead of emptying its days.
 
     An error ends the run at its step. The next call for the same window and mode resumes there;
     once a run is complete, the next call starts over.
@@ -65,17 +67,20 @@ def run_daily(
     stations = warehouse.stations
 
     def reload() -> int:
-        return ingest.reload_window(warehouse, files, stations(), window, ingested_at).rows_loaded
+        load = ingest.reload_files if lossless else ingest.reload_window
+        return load(warehouse, files, stations(), window, ingested_at).rows_loaded
 
-    def totals() -> DataFrame:
-        return incremental.current_station_days(warehouse)
+    def mart(build: Callable[..., int], refresh: Callable[..., int]) -> int:
+        if mode == Mode.INCREMENTAL:
+            return refresh(warehouse, stations())
+        return build(warehouse, stations(), incremental.current_station_days(warehouse))
 
     steps = {
         "locations": lambda: ingest.load_stations(warehouse, pages).stations_loaded,
         "measurements": reload,
         "staging": lambda: _stage(warehouse, pages, mode),
-        "city_daily": lambda: transform.build_city_facts(warehouse, stations(), totals()),
-        "station_dim": lambda: transform.build_station_dim(warehouse, stations(), totals()),
+        "city_daily": lambda: mart(transform.build_city_facts, incremental.refresh_city_facts),
+        "station_dim": lambda: mart(transform.build_station_dim, incremental.refresh_station_dim),
     }
 
     journal = _open_journal(warehouse, f"{window}/{mode}", steps)
@@ -110,10 +115,10 @@ def preview_city_facts(
 def _stage(warehouse: Warehouse, pages: DataFrame, mode: Mode) -> int:
     if mode == Mode.INCREMENTAL:
         return incremental.restage_changed_days(warehouse)
-    raw = warehouse.measurements.read()
     if mode == Mode.FULL:
-        return transform.build_staging(warehouse, raw)
+        return transform.build_staging(warehouse)
     ingest.load_sensors(warehouse, pages)
+    raw = warehouse.measurements.read()
     streamed, sensors = warehouse.measurements_stream.read(), warehouse.sensors.read()
     return transform.build_staging_with_stream(warehouse, raw, streamed, sensors).rows_staged
 

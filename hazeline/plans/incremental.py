@@ -1,13 +1,15 @@
 """Jobs that bring stored tables up to date by rewriting only what new data touches.
 
-A refreshed table records, in the same step as its rows, up to which ``ingested_at`` it is current.
-A refresh that is repeated, or resumed after a stop, picks up from each table's own record. This
-relies on every load being stamped later than the loads before it.
+Each table follows the one before it, day by day: staging the raw readings, the station-day totals
+staging, and both marts those totals. A day is computed again if it has gained or lost rows there,
+or if another job has written it, so a refresh always ends where a rebuild would. One that is
+repeated, or resumed after a stop, picks up from each table's own marks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
 from dataclasses import dataclass
 
@@ -15,21 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline import schemas
-from hazeline.functions.clock import utc_date
 from hazeline.operators import staging
-from hazeline.operators.city_facts import city_facts, station_day_totals
+from hazeline.operators.city_facts import facts_from_totals, sliced_totals, station_cities
 from hazeline.operators.history import merge_listing
 from hazeline.operators.keyed import replace_groups
-from hazeline.operators.station_dim import station_dim
+from hazeline.operators.station_dim import listed_differently, station_dim
+from hazeline.plans.derived import backlog, derive
 from hazeline.plans.warehouse import Warehouse
-from hazeline.session import cached
+from hazeline.session import cached, checkpoint
 from hazeline.sources import archive
-from hazeline.sources.table import Day, Marks, Table
+from hazeline.sources.table import Day, Marks
 
 log = logging.getLogger(__name__)
 
 CURRENT_THROUGH = "current_through"
 
+_CITIES = "cities"
 _LAST_LISTING = "last_listing"
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
 
@@ -43,18 +46,9 @@ class ArchiveMerge:
     confirmed: int = 0
 
 
-@dataclass(frozen=True)
-class _Backlog:
-    """The valid readings that a table has yet to see, their days, and its marks once it has."""
-
-    readings: DataFrame
-    days: list[Day]
-    marks: Marks
-
-
 def restage_changed_days(warehouse: Warehouse) -> int:
-    """Stage again just the days on which the raw table has gained or lost rows."""
-    rows = warehouse.staging.derive_from(warehouse.measurements, staging.stage_readings)
+    """Stage again just the days on which staging may differ from the raw readings."""
+    rows = derive(warehouse.staging, warehouse.measurements, staging.stage_readings)
     warehouse.verify("staging")
     return rows
 
@@ -64,48 +58,57 @@ def current_station_days(warehouse: Warehouse) -> DataFrame:
 
     Both marts follow from these totals, which are far fewer than the readings.
     """
-    warehouse.station_days.derive_from(warehouse.staging, station_day_totals)
+    derive(warehouse.station_days, warehouse.staging, sliced_totals)
     return warehouse.station_days.read()
 
 
-def refresh_staging(
-    warehouse: Warehouse, raw: DataFrame, before: dt.datetime | None = None
-) -> None:
-    """Stage the rows ingested since the last refresh, and before ``before`` if that is given."""
-    if backlog := _backlog(warehouse.staging, raw, before):
-        warehouse.staging.update(
-            lambda stored: staging.merge_arrivals(stored, backlog.readings),
-            backlog.days,
-            backlog.marks,
-        )
+def refresh_city_facts(warehouse: Warehouse, stations: DataFrame) -> int:
+    """Bring staging and then the city facts up to date with the raw readings and the register.
 
-
-def refresh_city_facts(
-    warehouse: Warehouse, raw: DataFrame, stations: DataFrame, before: dt.datetime | None = None
-) -> None:
-    """Refresh staging, then restate the city facts of the dates that new readings belong to."""
-    refresh_staging(warehouse, raw, before)
-    if backlog := _backlog(warehouse.city_daily, raw, before):
-        facts = city_facts(warehouse.staging.read(backlog.days), stations)
-        warehouse.city_daily.replace_days(backlog.days, facts, backlog.marks)
+    Only those dates are restated whose readings have changed, or on which a station reported that
+    has since changed its city.
+    """
+    table, totals = warehouse.city_daily, _refreshed_totals(warehouse)
+    due, cities = backlog(table, warehouse.station_days), station_cities(stations)
+    register = {_CITIES: cities.agg(F.bit_xor(F.xxhash64("location_id", "city"))).first()[0] or 0}
+    days = {*due.days, *_days_of_moved_stations(warehouse, totals, cities, register[_CITIES])}
+
+    facts = facts_from_totals(warehouse.station_days.read(days), stations)
+    through = _current_through(warehouse, due.days, table.marks())
+    rows = table.replace_days(days, facts, {**due.marks, **register, **through})
+    if warehouse.fact_cities.marks() != register:
+        warehouse.fact_cities.replace(cities, register)
+    log.info("city facts of %d days restated in %d rows", len(days), rows)
+    warehouse.verify("city_daily")
+    return rows
 
 
-def refresh_station_dim(
-    warehouse: Warehouse, raw: DataFrame, stations: DataFrame, before: dt.datetime | None = None
-) -> None:
-    """Refresh staging, then upsert the stations that have new readings.
+def refresh_station_dim(warehouse: Warehouse, stations: DataFrame) -> int:
+    """Bring staging and then the dimension up to date with the raw readings and the register.
 
-    A station's earlier days come from the stored daily totals, never from its readings.
+    A station is upserted if it has readings on a changed day, may have lost some there, or is
+    listed differently. Its earlier days come from the stored totals, never from its readings.
     """
-    refresh_staging(warehouse, raw, before)
-    if backlog := _backlog(warehouse.station_dim, raw, before):
-        touched = backlog.readings.select("location_id").distinct()
-        activity = current_station_days(warehouse).join(touched, "location_id", "left_semi")
-        fresh = station_dim(activity, stations)
-        warehouse.station_dim.update(
-            lambda stored: replace_groups(stored, fresh, ["location_id"], touched),
-            marks=backlog.marks,
+    table, totals = warehouse.station_dim, _refreshed_totals(warehouse)
+    due = backlog(table, warehouse.station_days)
+    days = F.split(F.lit(" ".join(due.days)), " ").try_cast("array<date>")
+
+    def upserted(stored: DataFrame) -> DataFrame:
+        first, last = F.col("first_reading_date"), F.col("last_reading_date")
+        reasons = (
+            warehouse.station_days.read(due.days),
+            stored.where(F.exists(days, lambda day: day.between(first, last))),
+            listed_differently(stored, stations),
         )
+        touched = functools.reduce(DataFrame.union, (own.select("location_id") for own in reasons))
+        touched = checkpoint(touched.distinct())
+        fresh = station_dim(totals.join(touched, "location_id", "left_semi"), stations)
+        return replace_groups(stored, fresh, ["location_id"], touched)
+
+    through = _current_through(warehouse, due.days, table.marks())
+    rows = table.update(upserted, marks={**due.marks, **through})
+    warehouse.verify("station_dim")
+    return rows
 
 
 def merge_archive(
@@ -132,7 +135,7 @@ def merge_archive(
 def merge_station_history(warehouse: Warehouse, listing: DataFrame, listed_on: dt.date) -> int:
     """Record a listing of the register, one row per station, in the history of stations."""
     table, day = warehouse.station_history, listed_on.isoformat()
-    if day < table.mark(_LAST_LISTING, day):
+    if day < table.marks().get(_LAST_LISTING, day):
         raise ValueError(f"the history already holds a listing later than {day}")
     return table.update(
         lambda history: merge_listing(history, listing, listed_on), marks={_LAST_LISTING: day}
@@ -142,7 +145,7 @@ def merge_station_history(warehouse: Warehouse, listing: DataFrame, listed_on: d
 def compact_stream_table(warehouse: Warehouse, days: list[Day] | None = None) -> int:
     """Fold rows that were delivered more than once into their first delivery, in few files a day.
 
-    The consumer may keep running: what it appends in the meantime is left as it is.
+    Stop the consumer first: of two jobs that write one table at the same time, one fails.
     """
     content = [name for name in schemas.STREAM_READINGS if name != "consumed_at"]
     first_delivery = F.min(F.struct("consumed_at", "msg_partition", "msg_offset")).alias("first")
@@ -156,17 +159,30 @@ def compact_stream_table(warehouse: Warehouse, days: list[Day] | None = None) ->
     return rows
 
 
-def _backlog(table: Table, raw: DataFrame, before: dt.datetime | None) -> _Backlog | None:
-    readings, ingested_at = staging.valid_readings(raw), F.col("ingested_at")
-    if current_through := table.mark(CURRENT_THROUGH):
-        readings = readings.where(ingested_at > dt.datetime.fromisoformat(current_through))
-    if before:
-        readings = readings.where(ingested_at < before)
-    per_day = readings.groupBy(utc_date("measurement_datetime").alias("day"))
-    latest = per_day.agg(F.unix_micros(F.max(ingested_at)).alias("micros"))
-    latest_by_day = dict(latest.select(F.col("day").cast("string"), "micros").collect())
-    if not latest_by_day:
-        return None
-    through = _EPOCH + dt.timedelta(microseconds=max(latest_by_day.values()))
-    log.info("%s: refreshing %d days through %s", table.path, len(latest_by_day), through)
-    return _Backlog(readings, list(latest_by_day), {CURRENT_THROUGH: through.isoformat()})
+def _refreshed_totals(warehouse: Warehouse) -> DataFrame:
+    if backlog(warehouse.staging, warehouse.measurements).days:
+        restage_changed_days(warehouse)
+    return current_station_days(warehouse)
+
+
+def _days_of_moved_stations(
+    warehouse: Warehouse, totals: DataFrame, cities: DataFrame, digest: int
+) -> list[Day]:
+    """The days with readings of stations whose city is not the one that the facts went by."""
+    facts, earlier = warehouse.city_daily, warehouse.fact_cities
+    went_by = facts.marks().get(_CITIES)
+    if went_by == digest:
+        return []
+    if went_by is not None and went_by == earlier.marks().get(_CITIES):
+        moved = earlier.read().union(cities).groupBy("location_id", "city").count()
+        totals = totals.join(moved.where(F.col("count") == 1), "location_id", "left_semi")
+    return facts.days_of(totals)
+
+
+def _current_through(warehouse: Warehouse, days: list[str], marks: Marks) -> Marks:
+    """The mark of the latest ``ingested_at`` that a table has seen once it has taken ``days``."""
+    (micros,) = warehouse.staging.read(days).agg(F.unix_micros(F.max("ingested_at"))).first()
+    if micros is None:
+        return {}
+    latest = (_EPOCH + dt.timedelta(microseconds=micros)).isoformat()
+    return {CURRENT_THROUGH: max(latest, marks.get(CURRENT_THROUGH, latest))}

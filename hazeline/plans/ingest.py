@@ -4,20 +4,26 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from hazeline.functions.clock import utc_date
 from hazeline.operators.keyed import replace_groups
+from hazeline.operators.lookup import join_lookup
 from hazeline.plans.warehouse import Warehouse
-from hazeline.session import cached
+from hazeline.session import cached, materialized
 from hazeline.sources import archive, register
 from hazeline.sources.archive import DayRange
+from hazeline.sources.table import Marks, Table
 
 log = logging.getLogger(__name__)
 
 _LAST_LOAD = "last_archive_load"
+_WITHDRAWN = "withdrawn"
+_SAME_READING = ["location_id", "sensors_id", "datetime"]
 
 
 @dataclass(frozen=True)
@@ -63,11 +69,16 @@ def load_sensors(warehouse: Warehouse, pages: DataFrame) -> int:
 
 def adopt_raw_readings(warehouse: Warehouse, raw: DataFrame) -> int:
     """Make existing raw readings the warehouse's table, by day and clustered by parameter."""
-    rows = warehouse.measurements.replace(raw)
+    rows = warehouse.measurements.replace(raw.withColumn("file_path", F.lit(None)))
     log.info("raw readings table replaced by %d rows", rows)
     return rows
 
 
+def append_raw_readings(warehouse: Warehouse, raw: DataFrame) -> int:
+    """Add raw readings that were loaded elsewhere."""
+    return warehouse.measurements.append(raw.withColumn("file_path", F.lit(None)))
+
+
 def adopt_stream_readings(warehouse: Warehouse, stream_readings: DataFrame) -> int:
     """Make the rows that an earlier consumer stored the warehouse's stream table."""
     defaults = {"msg_partition": F.lit(None), "msg_offset": F.lit(None), "copies": F.lit(1)}
@@ -83,15 +94,25 @@ def backfill(
     days: DayRange | None = None,
     ingested_at: dt.datetime | None = None,
 ) -> ArchiveLoad:
-    """Append the files of known stations that no earlier load has taken.
+    """Load the files of known stations that no earlier load has taken.
 
+    A file that has had rows withdrawn since is taken again, in place of the rows that it has left.
     A large archive can be loaded in slices of ``days``; each slice is all or nothing.
     """
     wanted = archive.of_stations(archive.of_days(files, days) if days else files, stations)
-    was_completed = F.col("load_no") <= warehouse.measurements.mark(_LAST_LOAD, 0)
+    entries = _load_log(warehouse)
+    is_withdrawal = F.col("status") == _WITHDRAWN
     had_lines = F.col("rows_loaded") + F.col("rows_rejected") > 0
-    taken = warehouse.loaded_files.read().where(was_completed & had_lines)
-    return _load(warehouse, wanted.join(taken, "file_path", "left_anti"), ingested_at)
+    latest = entries.where(had_lines | is_withdrawal).groupBy("file_path")
+    latest = latest.agg(F.max_by("status", "load_no").alias("status"))
+
+    def store(readings: DataFrame, marks: Marks) -> tuple[int, int]:
+        if not warehouse.measurements.marks().get(_WITHDRAWN):
+            return warehouse.measurements.append(readings, marks), 0
+        return _replace_files(warehouse, readings, marks, with_adopted=False)
+
+    untaken = wanted.join(latest.where(~is_withdrawal), "file_path", "left_anti")
+    return _load(warehouse, untaken, ingested_at, store)
 
 
 def reload_window(
@@ -104,48 +125,79 @@ def reload_window(
     """Replace the window's UTC days by the known stations' files of those dates, in one step.
 
     Files hold local days, so some of their rows fall outside the window. Those are added too, and
-    a second reload of the same window replaces them instead of adding them again.
+    a second reload of the same window replaces them instead of adding them again. The hours that a
+    file from before the window has inside it are lost; :func:`reload_files` keeps them.
+    """
+    table, days, label = warehouse.measurements, window.days(), f"reload-{window}"
+
+    def store(readings: DataFrame, marks: Marks) -> tuple[int, int]:
+        deleted = table.read(days, label).count()
+        return table.replace_days(days, readings, marks, label), deleted
+
+    wanted = archive.of_stations(archive.of_days(files, window), stations)
+    return _load(warehouse, wanted, ingested_at, store)
+
+
+def reload_files(
+    warehouse: Warehouse,
+    files: DataFrame,
+    stations: DataFrame,
+    window: DayRange,
+    ingested_at: dt.datetime | None = None,
+) -> ArchiveLoad:
+    """Reload the known stations' files of the window's dates, losing and repeating nothing.
+
+    A readable file takes the place of the rows that came from it before, and of the adopted rows
+    that have the station, sensor and time of one of its lines. Every other row stays, so any run of
+    nights leaves what one backfill of their files would.
     """
+
+    def store(readings: DataFrame, marks: Marks) -> tuple[int, int]:
+        return _replace_files(warehouse, readings, marks, with_adopted=True)
+
     wanted = archive.of_stations(archive.of_days(files, window), stations)
-    return _load(warehouse, wanted, ingested_at, window)
+    return _load(warehouse, wanted, ingested_at, store)
 
 
 def withdraw_days(warehouse: Warehouse, days: DayRange) -> int:
-    """Take the raw readings of some UTC days out, and count them. Rows without a time stay."""
-    rows = warehouse.measurements.read(days.days()).count()
-    warehouse.measurements.delete_days(days.days())
-    log.info("%d raw readings of %s withdrawn", rows, days)
-    return rows
+    """Take the raw readings of some UTC days out, and count them. Rows without a time stay.
+
+    Their files are logged as withdrawn, so that the next backfill restores the days.
+    """
+    table, load_no = warehouse.measurements, _last_load(warehouse) + 1
+    rows = table.read(days.days())
+    entries = rows.select("file_path").dropna().distinct().withColumn("status", F.lit(_WITHDRAWN))
+    unknown = dict.fromkeys(("rows_loaded", "rows_rejected", "days"), F.lit(None))
+    _store_for_load(warehouse.loaded_files, entries.withColumns(unknown), load_no)
+    count = rows.count()
+    table.replace_days(days.days(), rows.limit(0), {_LAST_LOAD: load_no, _WITHDRAWN: True})
+    log.info("%d raw readings of %s withdrawn", count, days)
+    return count
 
 
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame, load_no: int = 0) -> int:
     """Store the rejected ones among parsed ``lines``. Load 0 is a trial that loads nothing."""
-    rejected = archive.rejected_lines(lines).withColumn("load_no", F.lit(load_no))
-    return warehouse.rejected_lines.append(rejected, label=f"load {load_no}")
+    return _store_for_load(warehouse.rejected_lines, archive.rejected_lines(lines), load_no)
 
 
 def _load(
     warehouse: Warehouse,
     files: DataFrame,
     ingested_at: dt.datetime | None,
-    window: DayRange | None = None,
+    store: Callable[[DataFrame, Marks], tuple[int, int]],
 ) -> ArchiveLoad:
     """Parse the files once; store their rejected lines, their log entries and then their readings.
 
-    A load counts only when the readings are stored with its number. An attempt that stops earlier
-    leaves that number free, and the next one overwrites what it wrote.
+    ``store`` writes the readings and counts the rows loaded and deleted. A load counts only when
+    the readings are stored with its number. An attempt that stops earlier leaves that number free,
+    and the next one overwrites what it wrote.
     """
-    table = warehouse.measurements
-    load_no = table.mark(_LAST_LOAD, 0) + 1
-    emptied_days, label = (window.days(), f"reload {window}") if window else ([], None)
-    stamp = F.lit(ingested_at or dt.datetime.now(dt.UTC))
-
-    with cached(archive.parse_files(files)) as lines:
-        rows_rejected = quarantine_lines(warehouse, lines, load_no)
-        file_counts = _log_files(warehouse, lines, load_no)
-        rows_deleted = table.read(emptied_days, label).count() if window else 0
-        readings = archive.accepted_readings(lines).withColumn("ingested_at", stamp)
-        rows_loaded = table.replace_days(emptied_days, readings, {_LAST_LOAD: load_no}, label)
+    load_no, stamp = _last_load(warehouse) + 1, F.lit(ingested_at or dt.datetime.now(dt.UTC))
+    lines = materialized(archive.parse_files(files))
+    rows_rejected = quarantine_lines(warehouse, lines, load_no)
+    file_counts = _log_files(warehouse, lines, load_no)
+    readings = archive.accepted_readings(lines, "file_path").withColumn("ingested_at", stamp)
+    rows_loaded, rows_deleted = store(readings, {_LAST_LOAD: load_no})
 
     report = ArchiveLoad(rows_loaded, rows_rejected, rows_deleted, **file_counts)
     log.info("%s", report)
@@ -153,12 +205,63 @@ def _load(
     return report
 
 
+def _replace_files(
+    warehouse: Warehouse, readings: DataFrame, marks: Marks, with_adopted: bool
+) -> tuple[int, int]:
+    """Store a load's readings in place of the earlier rows of its files, and count both.
+
+    The log knows on which days a file has ever had rows, so no other day is read.
+    """
+    table, entries = warehouse.measurements, warehouse.loaded_files.read()
+    is_read = (F.col("load_no") == marks[_LAST_LOAD]) & F.col("status").isin("loaded", "no_rows")
+    files = entries.where(is_read).select("file_path", F.lit(True).alias("reloaded"))
+    logged = entries.join(files, "file_path", "left_semi").select(F.explode("days").alias("day"))
+    days = [
+        None, *(day for (day,) in logged.distinct().select(F.col("day").cast("string")).collect())
+    ]
+
+    def with_verdict(stored: DataFrame) -> DataFrame:
+        adopted = stored.where(F.isnull("file_path"))
+        if with_adopted:
+            keys = readings.select(*_SAME_READING).dropna().distinct()
+            timed = adopted.where(F.isnotnull("datetime"))
+            matched = timed.join(keys.withColumn("reloaded", F.lit(True)), _SAME_READING, "left")
+            adopted = matched.unionByName(adopted.where(F.isnull("datetime")), True)
+        loaded = join_lookup(stored.where(F.isnotnull("file_path")), files, ["file_path"], "left")
+        return loaded.unionByName(adopted, allowMissingColumns=True)
+
+    def replaced(stored: DataFrame) -> DataFrame:
+        staying = with_verdict(stored).where(F.isnull("reloaded"))
+        return staying.select(*readings.columns).unionByName(readings)
+
+    going = with_verdict(table.read(days)).where("reloaded")
+    deleted = dict(going.groupBy(F.col("reading_date").cast("string")).count().collect())
+    table.update(replaced, deleted, marks)
+    return readings.count(), sum(deleted.values())
+
+
+def _last_load(warehouse: Warehouse) -> int:
+    return warehouse.measurements.marks().get(_LAST_LOAD, 0)
+
+
+def _load_log(warehouse: Warehouse) -> DataFrame:
+    """The entries of the loads and withdrawals that were completed."""
+    return warehouse.loaded_files.read().where(F.col("load_no") <= _last_load(warehouse))
+
+
 def _log_files(warehouse: Warehouse, lines: DataFrame, load_no: int) -> dict[str, int]:
     tally, status = Observation(), F.col("status")
-    outcomes = archive.file_outcomes(lines).observe(
+    days = F.collect_set(utc_date("datetime")).alias("days")
+    outcomes = archive.file_outcomes(lines, days).observe(
         tally,
         F.count_if(status == "loaded").alias("files_loaded"),
         F.count_if(status.isin("unreadable", "bad_header")).alias("files_skipped"),
     )
-    entries = outcomes.withColumn("load_no", F.lit(load_no))
-    return tally.get if warehouse.loaded_files.append(entries, label=f"load {load_no}") else {}
+    return tally.get if _store_for_load(warehouse.loaded_files, outcomes, load_no) else {}
+
+
+def _store_for_load(table: Table, rows: DataFrame, load_no: int) -> int:
+    """Add rows under a load's number, in place of those of any earlier attempt at that load."""
+    return table.replace_days(
+        [], rows.withColumn("load_no", F.lit(load_no)), label=f"load-{load_no}"
+    )

@@ -11,7 +11,9 @@ from hazeline.operators.city_facts import facts_from_totals, station_day_totals
 from hazeline.operators.series import hourly_wide
 from hazeline.operators.staging import stage_readings, streamed_as_raw
 from hazeline.operators.station_dim import daily_activity, station_dim
+from hazeline.plans.derived import backlog
 from hazeline.plans.warehouse import Warehouse
+from hazeline.sources.table import Marks
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +26,12 @@ class CombinedStaging:
     stream_rows_left_out: int
 
 
-def build_staging(warehouse: Warehouse, raw: DataFrame) -> int:
-    """Stage the batch readings."""
-    return _rebuild(warehouse, "staging", stage_readings(raw))
+def build_staging(warehouse: Warehouse, raw: DataFrame | None = None) -> int:
+    """Stage the given batch readings, or else the warehouse's own."""
+    if raw is not None:
+        return _rebuild(warehouse, "staging", stage_readings(raw))
+    marks = backlog(warehouse.staging, warehouse.measurements).marks
+    return _rebuild(warehouse, "staging", stage_readings(warehouse.measurements.read()), marks)
 
 
 def build_staging_with_stream(
@@ -65,8 +70,8 @@ def build_station_hourly(warehouse: Warehouse, staged: DataFrame) -> int:
     return warehouse.station_hourly.replace(hourly_wide(staged))
 
 
-def _rebuild(warehouse: Warehouse, asset: str, rows: DataFrame) -> int:
-    count = warehouse.checked_tables[asset].replace(rows)
+def _rebuild(warehouse: Warehouse, asset: str, rows: DataFrame, marks: Marks | None = None) -> int:
+    count = warehouse.checked_tables[asset].replace(rows, marks)
     log.info("%s rebuilt with %d rows", asset, count)
     warehouse.verify(asset)
     return count

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import functools
 import json
+from collections import Counter
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from hazeline import schemas
 from hazeline.operators import quality
@@ -16,12 +18,14 @@ from hazeline.operators.history import STATION_HISTORY
 from hazeline.operators.keyed import keep_highest
 from hazeline.operators.quality import accepted_values, non_negative, not_null, positive, unique
 from hazeline.operators.series import HOURLY_WIDE
-from hazeline.operators.staging import PROVENANCE, STORED_ORDER
+from hazeline.operators.staging import PROVENANCE, SLICE, STORED_ORDER
 from hazeline.operators.station_dim import RELIABILITY_TIERS
+from hazeline.plans.derived import day_digests
 from hazeline.session import apply_defaults, new_run_folder
 from hazeline.sources.folder import Folder
+from hazeline.sources.pointer import Pointer
 from hazeline.sources.register import LISTING_ORDER, current_stations
-from hazeline.sources.table import Layout, Table
+from hazeline.sources.table import NULL_DAY, Layout, Table
 
 CHECKS = {
     "locations": [not_null("location_id"), unique("location_id"), not_null("name")],
@@ -43,8 +47,12 @@ CHECKS = {
 
 _LOCATIONS = Layout(schemas.STATIONS | LISTING_ORDER)
 
+# ``file_path`` is the archive file that a row came from, and null for an adopted row.
 _MEASUREMENTS = Layout(
-    schemas.RAW_READINGS, "reading_date", day_of="datetime", cluster_by=("parameter", "location_id")
+    schemas.RAW_READINGS | {"file_path": "string"},
+    "reading_date",
+    day_of="datetime",
+    cluster_by=("parameter", "location_id"),
 )
 
 # ``copies`` is the number of stored rows that compaction has folded into this one.
@@ -56,10 +64,18 @@ _MEASUREMENTS_STREAM = Layout(
 )
 
 _STAGING = Layout(
-    schemas.STAGING | PROVENANCE, STORED_ORDER[0], cluster_by=STORED_ORDER[1:], prearranged=True
+    schemas.STAGING | PROVENANCE | SLICE,
+    "measurement_date",
+    slice_column="slice",
+    cluster_by=STORED_ORDER[2:],
+    prearranged=True,
+)
+
+_STATION_DAYS = Layout(
+    STATION_DAYS | SLICE, "measurement_date", slice_column="slice", cluster_by=("location_id",)
 )
 
-_STATION_DAYS = Layout(STATION_DAYS, "measurement_date", cluster_by=("location_id",))
+_FACT_CITIES = Layout({"location_id": "bigint", "city": "string"})
 
 _CITY_DAILY = Layout(schemas.CITY_FACTS, "measurement_date", cluster_by=("parameter", "city"))
 
@@ -74,9 +90,14 @@ _LOADED_FILES = Layout(
         "status": "string",
         "rows_loaded": "bigint",
         "rows_rejected": "bigint",
+        "days": "array<date>",
     }
 )
 
+_BATCH_LOG = Layout(
+    {"msg_partition": "int", "msg_offset": "bigint", "outcome": "string", "batch_no": "bigint"}
+)
+
 _REJECTED_LINES = Layout(
     {
         "load_no": "int",
@@ -107,11 +128,13 @@ class Warehouse:
         self.measurements_stream = self.table("raw/measurements_stream", _MEASUREMENTS_STREAM)
         self.staging = self.table("staging/measurements", _STAGING)
         self.station_days = self.table("staging/station_days", _STATION_DAYS)
+        self.fact_cities = self.table("staging/fact_cities", _FACT_CITIES)
         self.city_daily = self.table("marts/city_daily", _CITY_DAILY)
         self.station_dim = self.table("marts/station_dim", Layout(schemas.STATION_DIM))
         self.station_hourly = self.table("marts/station_hourly", _STATION_HOURLY)
         self.station_history = self.table("marts/station_history", Layout(STATION_HISTORY))
         self.loaded_files = self.table("ops/loaded_files", _LOADED_FILES)
+        self.batch_log = self.table("ops/batch_log", _BATCH_LOG)
         self.unreadable_pages = self.table("quarantine/pages", Layout(schemas.STATION_PAGES))
         self.rejected_lines = self.table("quarantine/lines", _REJECTED_LINES)
         self.dead_letters = self.table("quarantine/messages", _DEAD_LETTERS)
@@ -144,8 +167,10 @@ class Warehouse:
 
     def verify(self, asset: str) -> None:
         """Run a table's checks on what is stored, and add one line per check to the log."""
-        stored, now = self.checked_tables[asset].read(), dt.datetime.now(dt.UTC)
-        results = quality.run_checks(stored, asset, CHECKS[asset]).collect()
+        violations, now = self._violations(asset), dt.datetime.now(dt.UTC)
+        counted = ((check, violations[check.label]) for check in CHECKS[asset])
+        result = Row(*quality.CHECK_RESULTS)
+        results = [result(asset, check.column, check.name, n, n == 0) for check, n in counted]
         lines = (json.dumps(row.asDict() | {"checked_at": now.isoformat()}) for row in results)
         self._check_log.publish_text(f"{now:%Y%m%dT%H%M%S.%f}-{asset}.json", "\n".join(lines))
         quality.report_failures(results, self.strict)
@@ -160,6 +185,24 @@ class Warehouse:
         check = ["asset", "column_name", "check_name"]
         return keep_highest(self.check_history(), check, ["checked_at"])
 
+    def _violations(self, asset: str) -> Mapping[str, int]:
+        """The count of each check. Those of a day are reused until it is written again."""
+        table, checks = self.checked_tables[asset], CHECKS[asset]
+        if not (table.layout.day_column and all(check.offends for check in checks)):
+            return quality.count_violations(table.read(), checks).collect()[0].asDict()
+
+        memory = Pointer(Folder(self.spark, f"{self.root}/ops/violations/{asset}"))
+        (number, known), labels = memory.read(), [check.label for check in checks]
+        days = {" ".join([digest, *labels]): day for day, digest in day_digests(table).items()}
+        changed = table.read(day for content, day in days.items() if content not in known)
+        day = F.coalesce(F.col(table.layout.day_column).cast("string"), F.lit(NULL_DAY))
+        found = {
+            row[0]: row[1:] for row in quality.count_violations(changed, checks, day).collect()
+        }
+        counts = {content: known.get(content, found.get(day, ())) for content, day in days.items()}
+        memory.advance(number, counts)
+        return sum((Counter(dict(zip(labels, own))) for own in counts.values()), Counter())
+
 
 def check_assets(assets: Mapping[str, DataFrame]) -> DataFrame:
     """The results of the declared checks for rows given by asset name."""

@@ -10,12 +10,14 @@ from hazeline import schemas
 from hazeline.operators.quality import report_failures
 from hazeline.plans import incremental, ingest, transform
 from hazeline.plans.daily import Mode, run_daily
-from hazeline.plans.warehouse import Warehouse, check_assets
+from hazeline.plans.warehouse import Warehouse
 from hazeline.queries.common import END_DATE, RUN_TIME, open_layers
 from hazeline.session import checkpoint
 from hazeline.sources.archive import DEFAULT_LOOKBACK_DAYS, DayRange
 from hazeline.sources.landing import Landing
 
+THREE_NIGHTS = DayRange.looking_back(RUN_TIME.date(), 2)
+
 
 def load_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Load the station register from its fetched JSON pages."""
@@ -54,6 +56,24 @@ def reload_recent_measurements(
     return warehouse.measurements.read().select(*schemas.RAW_READINGS)
 
 
+def reload_without_loss(
+    spark: SparkSession,
+    folder: str,
+    end_dates: DayRange = THREE_NIGHTS,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Reload the archive file by file on several nights, each at noon after its end date."""
+    landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
+    ingest.adopt_raw_readings(warehouse, landing.raw_readings())
+    for end_date in end_dates.days():
+        window = DayRange.looking_back(end_date, lookback_days)
+        run_time = dt.datetime.combine(end_date + dt.timedelta(days=1), RUN_TIME.timetz())
+        ingest.reload_files(
+            warehouse, landing.archive_files(), landing.stations(), window, run_time
+        )
+    return warehouse.measurements.read().select(*schemas.RAW_READINGS, "file_path")
+
+
 def build_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the raw readings: plausible, in common units, one per station, parameter and time."""
     warehouse = Warehouse.scratch(spark)
@@ -88,16 +108,7 @@ def build_station_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_quality_checks(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Count the violations of every declared check; with ``strict``, raise if there are any."""
-    layers = open_layers(spark, folder)
-    results = check_assets(
-        {
-            "locations": layers.stations(),
-            "measurements": layers.raw_readings(),
-            "staging": layers.staged_levels(),
-            "city_daily": layers.city_facts(),
-            "station_dim": layers.station_dim(),
-        }
-    )
+    results = open_layers(spark, folder).check_results()
     if strict:
         results = checkpoint(results)
         report_failures(results.collect(), strict)
@@ -127,10 +138,10 @@ def daily_run(
 
 
 def daily_run_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily batch on top of last night's staging, reading only the days that it reloads."""
-    warehouse = Warehouse.scratch(spark)
-    ingest.adopt_raw_readings(warehouse, Landing(spark, folder).raw_readings())
-    incremental.restage_changed_days(warehouse)
+    """The daily batch on top of last night's tables, reading only the days that it reloads."""
+    landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
+    ingest.adopt_raw_readings(warehouse, landing.raw_readings())
+    incremental.refresh_city_facts(warehouse, landing.stations())
     return daily_run(spark, folder, warehouse.root, mode=Mode.INCREMENTAL)
 
 

@@ -7,10 +7,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.operators.city_facts import city_facts
+from hazeline.operators.city_facts import city_facts, facts_from_totals, station_day_totals
+from hazeline.operators.quality import summed_results
 from hazeline.operators.staging import LEVEL, LEVEL_AND_POSITION, staged_view
 from hazeline.operators.station_dim import daily_activity, station_dim
-from hazeline.plans.warehouse import Warehouse
+from hazeline.plans.warehouse import CHECKS, Warehouse, check_assets
+from hazeline.session import materialized
 from hazeline.sources.landing import Landing
 
 # The register was last loaded on the 15th. Tonight's run, on the 17th, reloads up to the 16th.
@@ -29,9 +31,15 @@ class StoredLayers:
         self.stream_readings = warehouse.measurements_stream.read
         self.staging = warehouse.staging.read
         self.staged_levels = warehouse.staging.read
+        self.stored_staging = warehouse.staging.read
         self.city_facts = warehouse.city_daily.read
         self.station_dim = warehouse.station_dim.read
 
+    def check_results(self) -> DataFrame:
+        """The result of every declared check."""
+        tables = self.warehouse.checked_tables
+        return check_assets({asset: table.read() for asset, table in tables.items()})
+
 
 class LandedLayers(Landing):
     """The layers as views of a landing folder, planned together with whatever reads them.
@@ -53,6 +61,10 @@ class LandedLayers(Landing):
         """The staged readings for reports that don't ask where they were taken either."""
         return staged_view(self.raw_readings(), LEVEL)
 
+    def stored_staging(self) -> DataFrame:
+        """The staged readings for a job that reads them several times."""
+        return materialized(self.staging())
+
     def city_facts(self) -> DataFrame:
         """The city facts."""
         return city_facts(self.staging(), self.stations())
@@ -61,6 +73,23 @@ class LandedLayers(Landing):
         """The station dimension."""
         return station_dim(daily_activity(self.staged_levels()), self.stations())
 
+    def check_results(self) -> DataFrame:
+        """The result of every declared check.
+
+        The readings are staged once. Their violations are counted along with the station-day
+        totals, from which both marts follow.
+        """
+        checks, stations = CHECKS["staging"], self.stations()
+        violations = {check.label: check.violations() for check in checks}
+        totals = materialized(station_day_totals(self.staging(), violations))
+        others = {
+            "locations": stations,
+            "measurements": self.raw_readings(),
+            "city_daily": facts_from_totals(totals, stations),
+            "station_dim": station_dim(totals, stations),
+        }
+        return check_assets(others).unionByName(summed_results(totals, "staging", checks))
+
 
 def open_layers(spark: SparkSession, folder: str) -> StoredLayers | LandedLayers:
     """The layers of ``folder``, which is a warehouse's root or else a landing folder."""

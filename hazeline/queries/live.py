@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from hazeline.streaming import cities, consumer, monitoring, producer, readings
 from hazeline.streaming.batches import Pacing
 from hazeline.streaming.feed import Feed
 
+# Unless told a size, a backlog is drained in this many batches, of at least this many messages.
+DRAIN_BATCHES = 10
+MIN_DRAIN_BATCH_SIZE = 200
+
 
 def tracked_stations(
     spark: SparkSession, folder: str, max_stations: int = producer.DEFAULT_MAX_STATIONS
@@ -50,6 +56,30 @@ def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     return _consumed(spark, folder).dead_letters.read().select(*schemas.MESSAGES, "reason")
 
 
+def stream_drain_backlog(
+    spark: SparkSession, folder: str, pacing: Pacing | None = None
+) -> DataFrame:
+    """Work off the topic in batches of bounded size, and tell which batch took each message."""
+    landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
+    if pacing is None:
+        pacing = Pacing(
+            max(MIN_DRAIN_BATCH_SIZE, math.ceil(landing.messages().count() / DRAIN_BATCHES))
+        )
+    query = consumer.start_consumer(
+        warehouse, landing.topic(in_order=False), pacing, log_batches=True
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return warehouse.batch_log.read()
+
+
+def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Consume the topic, then recover what can be mended of the messages that were set aside."""
+    return consumer.replay_dead_letters(_consumed(spark, folder))
+
+
 def stream_polls_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Run producer and consumer, from the poll answers into the existing stream table."""
     landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)

@@ -39,7 +39,7 @@ def dashboard_slice(
     table = layers.warehouse.city_daily
     if not table.exists():
         table.replace(layers.city_facts())
-    return selection.of(table.read())
+    return selection.of(table.read(filter(selection.includes, table.days())))
 
 
 def kpi_scorecard(

@@ -59,10 +59,10 @@ def refresh_city_daily_aqi(
 ) -> DataFrame:
     """Store the city facts as of ``cutoff``, then refresh them with everything ingested since."""
     landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
-    raw, stations = landing.raw_readings(), landing.stations()
-    incremental.refresh_city_facts(warehouse, raw, stations, before=cutoff)
-    incremental.refresh_city_facts(warehouse, raw, stations)
-    new_load = raw.where(F.col("ingested_at") >= cutoff)
+    (earlier, new_load), stations = _loads(landing, cutoff), landing.stations()
+    for load in (earlier, new_load):
+        ingest.append_raw_readings(warehouse, load)
+        incremental.refresh_city_facts(warehouse, stations)
     return changes.with_refreshed_flag(warehouse.city_daily.read(), new_load, stations)
 
 
@@ -71,10 +71,10 @@ def refresh_station_dim(
 ) -> DataFrame:
     """Store the station dimension as of ``cutoff``, then refresh it and show what has changed."""
     landing, warehouse = Landing(spark, folder), Warehouse.scratch(spark)
-    raw, stations = landing.raw_readings(), landing.stations()
-    incremental.refresh_station_dim(warehouse, raw, stations, before=cutoff)
-    previous = warehouse.station_dim.read()
-    incremental.refresh_station_dim(warehouse, raw, stations)
+    for load in _loads(landing, cutoff):
+        previous = warehouse.station_dim.read()
+        ingest.append_raw_readings(warehouse, load)
+        incremental.refresh_station_dim(warehouse, landing.stations())
     return changes.with_station_changes(previous, warehouse.station_dim.read())
 
 
@@ -90,3 +90,8 @@ def merge_station_history(
     incremental.merge_station_history(warehouse, landing.stations(), previous_listing_date)
     incremental.merge_station_history(warehouse, listing, listing_date)
     return warehouse.station_history.read()
+
+
+def _loads(landing: Landing, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    raw, is_new = landing.raw_readings(), F.col("ingested_at") >= cutoff
+    return raw.where(~is_new), raw.where(is_new)

@@ -22,6 +22,10 @@ class Selection:
     first: dt.date | None = None
     last: dt.date | None = None
 
+    def includes(self, day: str) -> bool:
+        """Whether a date in ISO 8601 is among those selected."""
+        return str(self.first or day) <= day <= str(self.last or day)
+
     def of(self, facts: DataFrame) -> DataFrame:
         """The selected facts. From the stored table, only the selected days' files are read."""
         selected = facts.where(F.col("parameter") == self.parameter)

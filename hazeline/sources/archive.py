@@ -1,21 +1,28 @@
 """The archive of daily CSV files, one per station and local day.
 
-Files are rows of ``file_path`` and ``body``, whether they come from a table or from a folder.
+Files are rows of ``file_path`` and ``body``, whether they come from a table or from a folder. A
+long file of a folder comes as several rows, each with the header and the number of
+``lines_skipped``.
 """
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import gzip
+import io
 import re
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline import schemas
 from hazeline.functions import text
+from hazeline.session import is_small
 from hazeline.sources.parsing import parsed_once
 
 DEFAULT_LOOKBACK_DAYS = 7
@@ -23,6 +30,12 @@ DEFAULT_LOOKBACK_DAYS = 7
 # Long files are cut into chunks of this many lines, which are parsed all over the cluster.
 LINES_PER_CHUNK = 2000
 
+# A file is long from this many bytes. Shorter ones are parsed by the task that reads them.
+LONG_FILE_BYTES = 2**20
+
+# A gzipped file is unpacked about this many characters at a time.
+UNPACKED_CHARACTERS = 4 * 2**20
+
 _PATH_FORMAT = "locationid=%s/year=%s/month=%s/location-%s-%s.csv.gz"
 _PATH_IN_FOLDER = r"locationid=[^/]*/year=[^/]*/month=[^/]*/[^/]*$"
 
@@ -64,27 +77,49 @@ class DayRange:
 def read_archive_folder(spark: SparkSession, root: str, days: DayRange | None = None) -> DataFrame:
     """The gzipped files under ``root``; one that isn't whole UTF-8 gzip has a null body.
 
+    A task holds a file's packed bytes, but never more than a bounded piece of its text.
+
     With ``days``, only the folders of their months are listed and only their files are opened.
     Finding no such folder is an error, so that a wrong path can't make a reload empty its window.
     """
-
-    # Spark's own readers can only skip a damaged file together with one that merely failed to be
-    # read. Unpacking the bytes here lets the second kind fail its task and be tried again.
-    @F.udf("string", useArrow=True)
-    def unpack(content: bytes) -> str | None:
+    limit = UNPACKED_CHARACTERS
+    schema = pa.schema({"file_path": pa.string(), "body": pa.string(), "lines_skipped": pa.int64()})
+
+    # These functions are nested, so they travel to the executors with the job.
+    def pieces(packed: pa.Buffer) -> Iterator[tuple[str, int]]:
+        with io.TextIOWrapper(gzip.open(pa.BufferReader(packed)), "utf-8", newline="\n") as file:
+            header, skipped = file.readline(), 0
+            while (lines := file.readlines(limit)) or not skipped:
+                yield "".join([header, *lines]), skipped
+                skipped += max(len(lines), 1)
+
+    def whole_or_nothing(packed: pa.Buffer) -> Iterator[tuple[str | None, int]]:
+        # Spark's own readers can only skip a damaged file together with one that merely failed to
+        # be read. Unpacking the bytes here lets the second kind fail its task and be tried again.
         try:
-            return gzip.decompress(content).decode()
+            ((last, skipped),) = collections.deque(pieces(packed), maxlen=1)
         except (gzip.BadGzipFile, EOFError, zlib.error, UnicodeDecodeError):
-            return None
+            last, skipped = None, 0
+        yield from pieces(packed) if skipped else [(last, 0)]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for path, content in (file for batch in batches for file in zip(*batch.columns)):
+            for body, skipped in whole_or_nothing(content.as_buffer()):
+                rows.append(dict(zip(schema.names, (path.as_py(), body, skipped))))
+                if (size := size + len(body or "")) >= limit:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
     months, stamps = (_glob(days, pattern) for pattern in ("year=%Y/month=%m", "%Y%m%d"))
     reader = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter=f"*{stamps}.csv.gz", ignoreMissingFiles=True
     )
-    return reader.load(f"{root}/locationid=*/{months}").select(
-        F.regexp_extract("path", _PATH_IN_FOLDER, 0).alias("file_path"),
-        unpack("content").alias("body"),
+    packed_files = reader.load(f"{root}/locationid=*/{months}").select(
+        F.regexp_extract("path", _PATH_IN_FOLDER, 0).alias("file_path"), "content"
     )
+    return packed_files.mapInArrow(unpack, "file_path string, body string, lines_skipped bigint")
 
 
 def archive_path(location_id: Column, day: Column) -> Column:
@@ -142,9 +177,9 @@ def parse_files(files: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Dat
     )
 
 
-def accepted_readings(lines: DataFrame) -> DataFrame:
-    """The typed readings among the rows of :func:`parse_files`."""
-    return lines.where(_is_accepted()).select(*schemas.ARCHIVE_READINGS)
+def accepted_readings(lines: DataFrame, *further: str) -> DataFrame:
+    """The typed readings among the rows of :func:`parse_files`, with any ``further`` columns."""
+    return lines.where(_is_accepted()).select(*schemas.ARCHIVE_READINGS, *further)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -153,7 +188,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.select("file_path", "line_no", F.col("outcome").alias("reason"), "line_text")
 
 
-def file_outcomes(lines: DataFrame) -> DataFrame:
+def file_outcomes(lines: DataFrame, *further: Column) -> DataFrame:
     """One row per file: its status and how many of its lines were accepted and rejected."""
     accepted = F.count_if(_is_accepted())
     status = F.coalesce("file_problem", F.when(accepted > 0, "loaded").otherwise("no_rows"))
@@ -161,6 +196,7 @@ def file_outcomes(lines: DataFrame) -> DataFrame:
         status.alias("status"),
         accepted.alias("rows_loaded"),
         F.count_if(~_is_accepted()).alias("rows_rejected"),
+        *further,
     )
     return outcomes.drop("file_problem")
 
@@ -174,6 +210,24 @@ def _glob(days: DayRange | None, date_format: str) -> str:
 
 def _lines(files: DataFrame, lines_per_chunk: int) -> DataFrame:
     """The numbered lines after each usable header, with the ``places`` of the columns in it."""
+    if "lines_skipped" not in files.columns:
+        files = files.withColumn("lines_skipped", F.lit(0))
+
+    def spread(some: DataFrame) -> DataFrame:
+        return _chunks(some, lines_per_chunk).repartition("file_path", "first_line")
+
+    if is_small(files):
+        # So few bytes may all be read by one task, and parsing them costs more than moving them.
+        chunks = spread(files)
+    else:
+        is_long = F.coalesce(F.octet_length("body") > LONG_FILE_BYTES, F.lit(False))
+        chunks = _chunks(files.where(~is_long), lines_per_chunk).union(spread(files.where(is_long)))
+    lines = chunks.select("*", F.posexplode_outer("chunk").alias("position", "line_text"))
+    numbered = lines.withColumn("line_no", F.col("first_line") + F.col("position"))
+    return numbered.drop("chunk", "first_line", "position")
+
+
+def _chunks(files: DataFrame, lines_per_chunk: int) -> DataFrame:
     names = list(schemas.ARCHIVE_READINGS)
     header = F.transform(text.csv_fields(F.get("lines", 0)), text.csv_unquote)
     all_lines = F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
@@ -187,15 +241,13 @@ def _lines(files: DataFrame, lines_per_chunk: int) -> DataFrame:
     has_data = problem.isNull() & (F.size("lines") > 1)
     chunked = opened.select(
         "file_path",
+        "lines_skipped",
         problem.alias("file_problem"),
         places.alias("places"),
         F.posexplode_outer(F.when(has_data, chunks)).alias("chunk_no", "chunk"),
     )
-    lines = chunked.repartition("file_path", "chunk_no").select(
-        "*", F.posexplode_outer("chunk").alias("position", "line_text")
-    )
-    line_no = F.col("chunk_no").cast("bigint") * lines_per_chunk + F.col("position") + 2
-    return lines.withColumn("line_no", line_no).drop("chunk", "chunk_no", "position")
+    first_line = F.col("lines_skipped") + F.col("chunk_no").cast("bigint") * lines_per_chunk + 2
+    return chunked.withColumn("first_line", first_line).drop("lines_skipped", "chunk_no")
 
 
 def _is_unparsed(name: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from functools import cached_property
 
@@ -20,10 +21,12 @@ class Folder:
         """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._child(name))
 
-    def subfolders(self, name: str) -> list[str]:
-        """The names of the folders directly inside the folder ``name``."""
-        entries = self._files.listStatus(self._child(name))
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    def matching(self, pattern: str) -> list[str]:
+        """The paths within the folder that match a glob pattern."""
+        entries, levels = self._files.globStatus(self._child(pattern)) or [], pattern.count("/") + 1
+        return sorted(
+            "/".join(entry.getPath().toString().split("/")[-levels:]) for entry in entries
+        )
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
@@ -34,14 +37,33 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
-        """Make a new file appear with all its content at once; false if the name is taken."""
+        """Make a new file appear with all its content at once; false if the name is taken.
+
+        Of several writers that race for one name, exactly one succeeds.
+        """
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.has(name) and self._files.rename(draft, self._child(name))
+        try:
+            return self._give_name(draft, self._child(name))
+        finally:
+            self._files.delete(draft, False)
+
+    def _give_name(self, draft: JavaObject, target: JavaObject) -> bool:
+        location = self._files.resolvePath(draft).toUri()
+        if location.getScheme() != "file":
+            return not self._files.exists(target) and self._files.rename(draft, target)
+        # Unlike HDFS, POSIX lets a rename overwrite. It is a new link that fails on a taken name.
+        try:
+            os.link(
+                path := location.getPath(), os.path.join(os.path.dirname(path), target.getName())
+            )
+        except FileExistsError:
+            return False
+        return True
 
     @cached_property
     def _hadoop_path(self) -> JavaClass:

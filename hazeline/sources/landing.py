@@ -53,9 +53,9 @@ class Landing:
         """The poll answers as a stream."""
         return read_parquet_stream(self.spark, self._stream_path("latest_polls"), schemas.POLLS)
 
-    def topic(self) -> FolderTopic:
+    def topic(self, in_order: bool = True) -> FolderTopic:
         """The topic's log as a topic to consume."""
-        return FolderTopic(self._stream_path("topic_messages"))
+        return FolderTopic(self._stream_path("topic_messages"), in_order=in_order)
 
     def _read(self, table: str, columns: schemas.Columns) -> DataFrame:
         path = f"{self.folder}/{table}.parquet"

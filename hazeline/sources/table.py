@@ -1,25 +1,21 @@
-"""Day-partitioned Parquet tables whose changes are all or nothing.
+"""Day-partitioned Parquet tables with one writer at a time, whose changes are all or nothing.
 
 Spark's overwrite modes delete before they write, can't read what they replace, and leave a day in
 place when nothing replaces it. So every change here is an ordinary partitioned write into a new
-folder, followed by one small file that lists the day folders now in force::
+folder, after which a pointer names the folders in force::
 
     data/write=<id>/measurement_date=2025-03-01/part-*.parquet
-    versions/7.json
 
-A job that stops before that file appears has changed nothing. No data is ever deleted, so a reader
-keeps the version that it started with.
+A job that stops before the pointer moves has changed nothing, and one that finds it moved by
+another job fails. No data is ever deleted, so a reader keeps the rows that it started with.
 """
 
 from __future__ import annotations
 
-import bisect
 import datetime as dt
-import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,34 +23,33 @@ from pyspark.sql import functions as F
 from hazeline.functions.clock import utc_date
 from hazeline.schemas import Columns, ddl
 from hazeline.sources.folder import Folder
+from hazeline.sources.pointer import Pointer
 
 Day = dt.date | str | None
-Marks = Mapping[str, str | int]
-
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-_ROWS_APPENDED = "rows_appended"
-_SOURCE_VERSION = "source_version"
-_PUBLISH_ATTEMPTS = 5
+# A whole day, or a day and one of its slices.
+Place = Day | tuple[Day, int]
+Marks = Mapping[str, object]
 
+NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+DAY_MARK = "day "
 
-class ConcurrentChangeError(RuntimeError):
-    """Another job changed the table first. Nothing was stored; run the job again."""
+_ROWS_APPENDED = "rows_appended"
 
 
 @dataclass(frozen=True)
 class Layout:
     """A table's columns and how its rows are arranged in files.
 
-    ``day_column`` partitions the table. If ``day_of`` names a timestamp, the day column is added
-    on writing as that timestamp's UTC date. Within a file, rows are ordered by ``cluster_by``.
-
-    The rows are shuffled before writing, unless the table's jobs deliver them ``prearranged`` in
-    even ranges of that order.
+    ``day_column`` partitions the table, and ``slice_column`` each day. If ``day_of`` names a
+    timestamp, the day column is added on writing as that timestamp's UTC date. Within a file, rows
+    are ordered by ``cluster_by``. They are shuffled before writing, unless the table's jobs deliver
+    them ``prearranged``, with few days and slices to a task.
     """
 
     columns: Columns
     day_column: str | None = None
     day_of: str | None = None
+    slice_column: str | None = None
     cluster_by: tuple[str, ...] = ()
     prearranged: bool = False
 
@@ -63,6 +58,11 @@ class Layout:
         """The declared columns and the day column."""
         return {**self.columns, self.day_column: "date"} if self.day_column else self.columns
 
+    @property
+    def partitioning(self) -> list[str]:
+        """The columns that name the folders."""
+        return [name for name in (self.day_column, self.slice_column) if name]
+
     def day(self) -> Column:
         """The day under which a row is stored."""
         return utc_date(self.day_of) if self.day_of else F.col(self.day_column)
@@ -72,79 +72,60 @@ class Layout:
         rows = rows.selectExpr(*(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in self.columns.items()))
         if self.day_of:
             rows = rows.withColumn(self.day_column, self.day())
-        partitioning = [self.day_column] if self.day_column else []
-        order, written = [*partitioning, *self.cluster_by], Observation()
+        order, written = [*self.partitioning, *self.cluster_by], Observation()
         if not self.prearranged:
             # Rebalancing gives a small day one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *partitioning)
+            rows = rows.hint("rebalance", *self.partitioning)
         rows = rows.observe(written, F.count("*").alias("rows"))
         if order:
             rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*partitioning).parquet(path)
+        rows.write.partitionBy(*self.partitioning).parquet(path)
         return written.get["rows"]
 
 
-class _Part(NamedTuple):
-    folder: str
-    day: str | None
-    label: str | None
-    is_loose: bool = False
-
-
-class _Version(NamedTuple):
-    number: int
-    parts: list[_Part]
-    marks: Marks
-
-    def on_days(self, days: Iterable[Day] | None) -> set[_Part]:
-        if days is None:
-            return set(self.parts)
-        names = {_NULL_DAY if day is None else str(day) for day in days}
-        return {part for part in self.parts if part.day in names}
-
-    def labelled(self, label: str | None) -> set[_Part]:
-        return {part for part in self.parts if label and part.label == label}
-
-    def successor(self, removed: set[_Part], added: list[_Part], marks: Marks | None) -> _Version:
-        if not removed.issubset(self.parts):
-            raise ConcurrentChangeError("the rows to replace have been replaced in the meantime")
-        kept = [part for part in self.parts if part not in removed]
-        return _Version(self.number + 1, kept + added, {**self.marks, **(marks or {})})
-
-
 class Table:
     """A stored table. The methods that write to it return the number of rows they wrote.
 
-    Two optional arguments make jobs repeatable. ``marks`` are notes, such as the last batch
-    applied, that are stored in the same step as the rows. A write with a ``label`` takes the place
-    of any earlier write with that label.
+    ``marks`` are notes, such as the last batch applied, that are stored in the same step as the
+    rows; one that is named ``DAY_MARK`` and a day lasts only until that day is next written. A
+    ``label`` becomes part of a write's folder names, by which it can be found again.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
         self.path = path
         self.layout = layout
-        self._folder = Folder(spark, path)
+        self._data = Folder(spark, f"{path}/data")
+        self._pointer = Pointer(Folder(spark, path))
 
     def exists(self) -> bool:
         """Whether anything, even an empty result, has been stored."""
-        return self._has_version(1)
+        return self._pointer.read()[0] > 0
 
-    def mark(self, name: str, default: str | int | None = None) -> str | int | None:
-        """The value last stored under this mark."""
-        return self._current().marks.get(name, default)
+    def marks(self) -> Marks:
+        """The marks as last stored."""
+        return self._pointer.read()[1].get("marks", {})
 
     def rows_appended(self) -> int:
         """How many rows :meth:`append` has written since the table was created or replaced."""
-        return self.mark(_ROWS_APPENDED, 0)
+        return self.marks().get(_ROWS_APPENDED, 0)
 
-    def read(self, days: Iterable[Day] | None = None, label: str | None = None) -> DataFrame:
-        """The rows as of now: all, or those of ``days`` and of the write with ``label``.
+    def folders(self, places: Iterable[Place] | None = None, label: str = "") -> list[str]:
+        """The folders in force: all, or those of ``places`` and those with the ``label``."""
+        return _chosen(self._pointer.read()[1].get("folders", []), places, label)
 
-        An absent table has no rows.
-        """
-        current = self._current()
-        return self._scan(current.on_days(days) | current.labelled(label))
+    def days(self) -> set[str]:
+        """The days that have rows, ``NULL_DAY`` included."""
+        return set(map(day_of_folder, self.folders()))
+
+    def superseded_folders(self) -> list[str]:
+        """The other folders, which a retention policy may remove while no job is running."""
+        unused = set(self._folders_of("*")).difference(self.folders())
+        return sorted(f"{self._data.path}/{folder}" for folder in unused)
+
+    def read(self, places: Iterable[Place] | None = None, label: str = "") -> DataFrame:
+        """The rows of :meth:`folders` as of now. An absent table has none."""
+        return self._scan(self.folders(places, label))
 
     def days_of(self, rows: DataFrame) -> list[Day]:
         """The days that ``rows`` belong to. The calendar bounds the length of this list."""
@@ -153,126 +134,83 @@ class Table:
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> int:
         """Make ``rows`` the whole table, forgetting its earlier marks."""
+        number, _ = self._pointer.read()
         added, count = self._write(rows)
-        self._publish(lambda now: _Version(now.number + 1, added, marks or {}))
+        self._advance(number, {}, [], added, marks)
         return count
 
-    def append(self, rows: DataFrame, marks: Marks | None = None, label: str | None = None) -> int:
+    def append(self, rows: DataFrame, marks: Marks | None = None, label: str = "") -> int:
         """Add ``rows``, creating the table if it is absent."""
-        written, count = self._write(rows, label)
-        added = [part._replace(is_loose=label is None) for part in written]
-
-        def extended(now: _Version) -> _Version:
-            total = {_ROWS_APPENDED: now.marks.get(_ROWS_APPENDED, 0) + count}
-            return now.successor(now.labelled(label), added, {**total, **(marks or {})})
-
-        self._publish(extended)
+        number, state = self._pointer.read()
+        added, count = self._write(rows, label)
+        total = {_ROWS_APPENDED: state.get("marks", {}).get(_ROWS_APPENDED, 0) + count}
+        self._advance(number, state, [], added, {**total, **(marks or {})})
         return count
 
     def replace_days(
-        self,
-        days: Collection[Day],
-        rows: DataFrame,
-        marks: Marks | None = None,
-        label: str | None = None,
+        self, days: Collection[Day], rows: DataFrame, marks: Marks | None = None, label: str = ""
     ) -> int:
-        """Empty ``days`` and add ``rows``, whichever days those belong to, in one step."""
+        """Put ``rows``, of any days, in place of ``days`` and of earlier writes with the label."""
+        number, state = self._pointer.read()
         added, count = self._write(rows, label)
-        self._publish(
-            lambda now: now.successor(now.on_days(days) | now.labelled(label), added, marks)
-        )
+        self._advance(number, state, _chosen(state.get("folders", []), days, label), added, marks)
         return count
 
-    def delete_days(self, days: Collection[Day]) -> None:
-        """Empty ``days``."""
-        self._publish(lambda now: now.successor(now.on_days(days), [], None))
-
     def update(
         self,
         change: Callable[[DataFrame], DataFrame],
-        days: Iterable[Day] | None = None,
+        places: Iterable[Place] | None = None,
         marks: Marks | None = None,
+        label: str = "",
     ) -> int:
-        """Replace the rows of ``days``, or all rows, by what ``change`` makes of them.
-
-        Rows that another job appends in the meantime are kept.
-        """
-        return self._rewrite(self._current().on_days(days), change, marks)
-
-    def derive_from(self, source: Table, derive: Callable[[DataFrame], DataFrame]) -> int:
-        """Become ``derive`` of ``source``, where each day here depends only on that day there.
-
-        Only the days that have changed in ``source`` since the last call are computed again.
-        """
-        now, last_seen = source._current(), self.mark(_SOURCE_VERSION)
-        marks = {_SOURCE_VERSION: now.number}
-        if last_seen is None:
-            return self.replace(derive(source._scan(now.parts)), marks)
-        days = {part.day for part in set(now.parts) ^ set(source._load(last_seen).parts)}
-        if not days:
-            return 0
-        return self.replace_days(days, derive(source._scan(now.on_days(days))), marks)
-
-    def fold_appends(self, min_folders: int) -> int:
-        """Rewrite the appended folders as one a day, once there are ``min_folders`` of them.
-
-        A row is folded only once, so the work stays in proportion to what is appended.
-        """
-        loose = {part for part in self._current().parts if part.is_loose}
-        return self._rewrite(loose, lambda rows: rows, None) if len(loose) >= min_folders else 0
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that only earlier versions use, for the storage's retention policy to remove."""
-        current = self._current()
-        earlier = {part for number in range(current.number) for part in self._load(number).parts}
-        return sorted(f"{self.path}/{part.folder}" for part in earlier.difference(current.parts))
+        """Replace the rows that :meth:`read` gives by what ``change`` makes of them."""
+        number, state = self._pointer.read()
+        removed = _chosen(state.get("folders", []), places, label)
+        added, count = self._write(change(self._scan(removed)))
+        self._advance(number, state, removed, added, marks)
+        return count
 
-    def _scan(self, parts: Iterable[_Part]) -> DataFrame:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         columns = self.layout.stored_columns
-        folders = sorted(f"{self.path}/{part.folder}" for part in parts)
         if not folders:
             nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/data")
-        return reader.parquet(*folders).select(*columns)
-
-    def _write(self, rows: DataFrame, label: str | None = None) -> tuple[list[_Part], int]:
-        folder = f"data/write=w{uuid.uuid4().hex}"
-        count = self.layout.write(rows, f"{self.path}/{folder}")
-        if not self.layout.day_column:
-            return ([_Part(folder, None, label)] if count else []), count
-        names = self._folder.subfolders(folder)
-        return [_Part(f"{folder}/{name}", name.partition("=")[2], label) for name in names], count
-
-    def _rewrite(
-        self, parts: set[_Part], change: Callable[[DataFrame], DataFrame], marks: Marks | None
-    ) -> int:
-        added, count = self._write(change(self._scan(parts)))
-        self._publish(lambda now: now.successor(parts, added, marks))
-        return count
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._data.path)
+        return reader.parquet(*(f"{self._data.path}/{name}" for name in folders)).select(*columns)
+
+    def _write(self, rows: DataFrame, label: str = "") -> tuple[list[str], int]:
+        write = f"write=w{uuid.uuid4().hex}_{label}"
+        count = self.layout.write(rows, f"{self._data.path}/{write}")
+        return self._folders_of(write) if count else [], count
+
+    def _folders_of(self, write: str) -> list[str]:
+        return self._data.matching("/".join([write, *(f"{c}=*" for c in self.layout.partitioning)]))
+
+    def _advance(
+        self, number: int, state: dict, removed: list[str], added: list[str], marks: Marks | None
+    ) -> None:
+        void = {DAY_MARK + day_of_folder(folder) for folder in removed + added if "/" in folder}
+        kept = {name: value for name, value in state.get("marks", {}).items() if name not in void}
+        folders = sorted(set(state.get("folders", [])).difference(removed).union(added))
+        self._pointer.advance(number, {"folders": folders, "marks": {**kept, **(marks or {})}})
+
+
+def day_of_folder(folder: str) -> str:
+    """The day that one of a table's folders belongs to, or ``NULL_DAY``."""
+    return _values(folder)[1]
+
+
+def _values(folder: str) -> tuple[str, ...]:
+    return tuple(level.partition("=")[2] for level in folder.split("/"))
+
+
+def _chosen(folders: list[str], places: Iterable[Place] | None, label: str) -> list[str]:
+    if places is None:
+        return folders
+    as_tuples = (place if isinstance(place, tuple) else (place,) for place in places)
+    wanted = {tuple(NULL_DAY if part is None else str(part) for part in own) for own in as_tuples}
+
+    def is_chosen(write: str, *place: str) -> bool:
+        return place in wanted or place[:1] in wanted or bool(label and write.endswith(f"_{label}"))
 
-    def _publish(self, successor_of: Callable[[_Version], _Version]) -> None:
-        """Store the next version. If another job takes its number first, build on that job's."""
-        for _ in range(_PUBLISH_ATTEMPTS):
-            version = successor_of(self._current())
-            text = json.dumps({"parts": version.parts, "marks": version.marks})
-            if self._folder.publish_text(f"versions/{version.number}.json", text):
-                return
-        raise ConcurrentChangeError(f"other jobs keep changing {self.path}")
-
-    def _has_version(self, number: int) -> bool:
-        return self._folder.has(f"versions/{number}.json")
-
-    def _current(self) -> _Version:
-        # Versions count up from 1 without gaps, so a few probes find the last without a listing.
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        last = bisect.bisect(range(1, beyond), False, key=lambda n: not self._has_version(n))
-        return self._load(last)
-
-    def _load(self, number: int) -> _Version:
-        if number == 0:
-            return _Version(0, [], {})
-        stored = json.loads(self._folder.read_text(f"versions/{number}.json"))
-        return _Version(number, [_Part(*part) for part in stored["parts"]], stored["marks"])
+    return [folder for folder in folders if is_chosen(*_values(folder))]

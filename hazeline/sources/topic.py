@@ -43,14 +43,19 @@ def read_parquet_stream(
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files of at most ``messages_per_file`` messages."""
+    """A topic kept as Parquet files, written with at most ``messages_per_file`` messages each.
+
+    If the files aren't ``in_order``, a later one may hold earlier offsets, and so all that are
+    waiting are taken together.
+    """
 
     path: str
     messages_per_file: int = MESSAGES_PER_SPLIT
+    in_order: bool = True
 
     def read(self, spark: SparkSession, batch_size: int) -> DataFrame:
-        """All messages from the earliest on; ``batch_size`` is rounded up to whole files."""
-        files_per_batch = math.ceil(batch_size / self.messages_per_file)
+        """All messages from the earliest on, as many whole files at a time as fill a batch."""
+        files_per_batch = math.ceil(batch_size / self.messages_per_file) if self.in_order else None
         messages = read_parquet_stream(spark, self.path, schemas.MESSAGES, files_per_batch)
         # Decoding a message costs far more than moving it, and a batch may be one large file.
         return messages.repartition("msg_offset")

@@ -1,21 +1,26 @@
-"""Running a stream in micro-batches that change warehouse tables exactly once.
+"""Running a stream in batches of bounded size that change warehouse tables exactly once.
 
-Spark records a batch as done only after it was handled, so a restart may hand over the last batch
-again. Each table therefore stores the id of the last batch in the same step as that batch's rows.
+Spark records a micro-batch as done only after it was handled, so a restart may hand over the last
+one again. Each table therefore stores the number of the last batch in the same step as its rows.
 """
 
 from __future__ import annotations
 
-import contextlib
+import bisect
+import itertools
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hazeline.session import cached
-from hazeline.sources.table import ConcurrentChangeError, Day, Marks, Table
+from hazeline.session import cached, materialized
+from hazeline.sources.folder import Folder
+from hazeline.sources.table import Marks, Place, Table
+from hazeline.streaming.nearby import read_station_hours
 
 log = logging.getLogger(__name__)
 
@@ -25,18 +30,29 @@ DEFAULT_BATCH_SIZE = 100_000_000
 # Every batch appends a folder for each of its days. This many are then folded into one a day.
 FOLD_AFTER_FOLDERS = 100
 
+_APPENDED = "batch"
+_MESSAGE_ID = ("msg_offset", "msg_partition")
+
+# Spark's increasing ids are the partition's number followed by this many bits of row number.
+_ROW_BITS = 33
+
 
 @dataclass(frozen=True)
 class Pacing:
     """How much a stream takes at once, and how often.
 
     ``batch_size`` limits the messages per batch. With ``flush_seconds`` the stream runs until it is
-    stopped and starts a batch at that interval; without, it works off what is there and ends.
+    stopped and takes what has arrived at that interval; without, it works off what is there and
+    ends.
     """
 
     batch_size: int = DEFAULT_BATCH_SIZE
     flush_seconds: float | None = None
 
+    def __post_init__(self) -> None:
+        if self.batch_size < 1:
+            raise ValueError("a batch must hold at least one message")
+
     def start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start ``writer`` at this pace, resuming from ``checkpoint``."""
         if self.flush_seconds is None:
@@ -48,44 +64,70 @@ class Pacing:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. Its methods do nothing to a table that has already taken it."""
+    """A micro-batch, or a part of one that leaves some of its messages ``waiting``.
+
+    Its methods do nothing to a table that has already taken it.
+    """
 
     rows: DataFrame
     stream_id: str
     number: int
+    waiting: int = 0
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Append ``rows``."""
-        if self._is_new_to(table):
-            count, total = table.append(rows, self._marks()), table.rows_appended()
-            log.info("batch %d: %d rows to %s, %d in total", self.number, count, table.path, total)
-            # If a compaction gets to the same folders first, there is nothing left to fold.
-            with contextlib.suppress(ConcurrentChangeError):
-                table.fold_appends(FOLD_AFTER_FOLDERS)
+    def is_new_to(self, table: Table) -> bool:
+        """Whether the table has yet to take this batch."""
+        return self._marks[self.stream_id] > table.marks().get(self.stream_id, [])
 
-    def append_unseen(self, table: Table, key: Sequence[str], days: list[Day]) -> None:
-        """Append one row for each key of the batch that the table's ``days`` don't hold yet.
+    def unseen(self, table: Table, key: Sequence[str]) -> DataFrame:
+        """One row for each key of the batch that the table of readings doesn't hold yet.
 
-        The table itself is the memory, so no state grows and no reading is ever too late. The semi
-        join narrows the stored keys to those of the batch before anything is compared.
+        The table itself is the memory, so no state grows and no reading is ever too late. Append
+        to it last, and a batch that is handed over again finds the same rows unseen.
         """
+        stored = read_station_hours(table, self.rows, "measurement_datetime")
         arrivals = self.rows.dropDuplicates(list(key))
-        seen = table.read(days).join(arrivals, list(key), "left_semi")
-        self.append(table, arrivals.join(seen, list(key), "left_anti"))
+        return arrivals.join(stored.join(arrivals, list(key), "left_semi"), list(key), "left_anti")
+
+    def append(self, table: Table, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Append ``rows``. Each is folded only once, so the work stays in proportion to them."""
+        if self.is_new_to(table):
+            count = table.append(rows, {**self._marks, **(marks or {})}, _APPENDED)
+            progress = count, table.path, table.rows_appended(), self.waiting
+            log.info("%d rows to %s, %d in total; %d messages waiting", *progress)
+            if len(table.folders([], _APPENDED)) >= FOLD_AFTER_FOLDERS:
+                table.update(lambda appended: appended, [], label=_APPENDED)
 
     def update(
-        self, table: Table, change: Callable[[DataFrame], DataFrame], days: list[Day] | None = None
+        self,
+        table: Table,
+        change: Callable[[DataFrame], DataFrame],
+        places: Sequence[Place] | None = None,
     ) -> None:
-        """Rewrite the table's ``days``, or all of it, by ``change``."""
-        if self._is_new_to(table):
-            count = table.update(change, days, self._marks())
-            log.info("batch %d: %d rows rewritten in %s", self.number, count, table.path)
-
+        """Rewrite the table's ``places``, or all of it, by ``change``."""
+        if self.is_new_to(table):
+            count = table.update(change, places, self._marks)
+            log.info(
+                "%d rows rewritten in %s; %d messages waiting", count, table.path, self.waiting
+            )
+
+    def exchange(self, table: Table, key: Sequence[str], old: DataFrame, new: DataFrame) -> None:
+        """Replace the stored rows ``old`` by ``new``, rewriting only the folders that hold them."""
+        if not self.is_new_to(table):
+            return
+        columns, day, *slices = table.layout.columns, *table.layout.partitioning
+        # Once cached, their size is known, and Spark broadcasts them if it is small.
+        with cached(old.select(*dict.fromkeys([*key, day, *slices]))) as gone:
+
+            def exchanged(stored: DataFrame) -> DataFrame:
+                staying = stored.join(gone, list(key), "left_anti")
+                return staying.select(*columns).unionByName(new.select(*columns))
+
+            places = gone.select(F.col(day).cast("string"), *slices).distinct().collect()
+            self.update(table, exchanged, places)
+
+    @property
     def _marks(self) -> Marks:
-        return {self.stream_id: self.number}
-
-    def _is_new_to(self, table: Table) -> bool:
-        return self.number > table.mark(self.stream_id, -1)
+        return {self.stream_id: [self.number, -self.waiting]}
 
 
 def start_batches(
@@ -95,15 +137,44 @@ def start_batches(
     pacing: Pacing,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Call ``handle`` for every micro-batch: the new rows, or an aggregate's changed groups.
+    """Call ``handle`` for every batch: of new messages, or of an aggregate's changed groups.
 
-    The rows, or what ``prepare`` makes of them, are computed only once.
+    A source can overshoot the batch size, as files must be taken whole. Its messages are then
+    handled in several batches, in order of offset. The rows, and what ``prepare`` makes of them,
+    are computed only once.
     """
 
-    def on_batch(rows: DataFrame, number: int) -> None:
+    def on_micro_batch(rows: DataFrame, number: int) -> None:
         # The id lasts as long as the checkpoint, so a stream begun anew isn't taken for a replay.
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(prepare(rows) if prepare else rows) as prepared:
-            handle(Batch(prepared, f"stream {stream_id}", number))
-
-    return pacing.start(stream.writeStream.outputMode("update").foreachBatch(on_batch), checkpoint)
+        notes = Folder(rows.sparkSession, f"{checkpoint}/batch_sizes")
+        with cached(rows):
+            for part, waiting in _parts(rows, pacing.batch_size, notes, str(number)):
+                with cached(prepare(part)) if prepare else nullcontext(part) as prepared:
+                    handle(Batch(prepared, f"stream {stream_id}", number, waiting))
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_micro_batch)
+    return pacing.start(writer, checkpoint)
+
+
+def _parts(rows: DataFrame, size: int, notes: Folder, name: str) -> Iterator[tuple[DataFrame, int]]:
+    """At most ``size`` messages at a time, each part with the number that are left after it."""
+    # A micro-batch that is handed over again must be cut as it was the first time.
+    size = int(notes.read_text(name)) if notes.has(name) else size
+    if not set(_MESSAGE_ID) <= set(rows.columns) or (total := rows.count()) <= size:
+        yield rows, 0
+        return
+    notes.publish_text(name, str(size))
+    queue = materialized(
+        rows.orderBy(*_MESSAGE_ID).withColumn("turn", F.monotonically_increasing_id())
+    )
+    blocks, counts = zip(*sorted(queue.groupBy(F.shiftright("turn", _ROW_BITS)).count().collect()))
+    before = [0, *itertools.accumulate(counts)]
+
+    def turn_of(rank: int) -> int:
+        block = bisect.bisect(before, rank) - 1
+        return (blocks[block] << _ROW_BITS) + rank - before[block]
+
+    for start, end in itertools.pairwise([*range(0, total, size), total]):
+        is_due = F.col("turn").between(turn_of(start), turn_of(end - 1))
+        yield queue.where(is_due).drop("turn"), total - end

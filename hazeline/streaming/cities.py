@@ -6,11 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import clock
-from hazeline.operators.city_facts import city_facts, with_city
-from hazeline.operators.keyed import replace_groups
+from hazeline.operators.city_facts import (
+    facts_from_totals,
+    readings_with_city,
+    sliced_totals,
+    station_cities,
+    with_city,
+)
+from hazeline.operators.staging import SLICE, hour_slice
+from hazeline.plans.incremental import current_station_days
+from hazeline.plans.warehouse import Warehouse
+from hazeline.schemas import CITY_DAY_KEY, SERIES_KEY
+from hazeline.session import cached
 from hazeline.sources.table import Layout
 from hazeline.streaming.batches import Batch
 from hazeline.streaming.feed import Feed, LiveTable
+from hazeline.streaming.nearby import read_station_days
 from hazeline.streaming.readings import as_streamed, upsert_staged
 
 CITY_HOURLY = Layout(
@@ -21,68 +32,100 @@ CITY_HOURLY = Layout(
         "readings": "bigint",
         "mean_value": "double",
         "max_value": "double",
+        **SLICE,
     },
     "measurement_date",
     day_of="hour_start",
+    slice_column="slice",
     cluster_by=("parameter", "city"),
 )
 
+# A repeated poll gives the same values in all of these; a revised value is a further reading.
 _COUNTED_READINGS = Layout(
     {
         "location_id": "bigint",
         "sensors_id": "bigint",
         "measurement_datetime": "timestamp",
         "value": "double",
-        "city": "string",
-        "parameter": "string",
-        "hour_start": "timestamp",
-        "value_normalized": "double",
     },
     "measurement_date",
-    day_of="hour_start",
+    day_of="measurement_datetime",
+    cluster_by=("measurement_datetime", "location_id"),
 )
 
-# A repeated poll gives the same values in all of these; a revised value is a further reading.
-_REPEAT_KEY = ["location_id", "sensors_id", "measurement_datetime", "value"]
 _HOUR_KEY = ["city", "parameter", "hour_start"]
+_SERIES_DAY = [*SERIES_KEY, "measurement_date"]
 
 
 def start_city_hourly(feed: Feed) -> LiveTable:
-    """Keep count, mean and peak per city, parameter and hour of reading time."""
+    """Keep count, mean and peak per city, parameter and hour of reading time.
+
+    Readings that haven't been counted yet are added to the stored figures of their hours.
+    """
     table = feed.warehouse.table("live/city_hourly", CITY_HOURLY)
     counted = feed.warehouse.table("live/city_hourly_readings", _COUNTED_READINGS)
 
     def located(readings: DataFrame) -> DataFrame:
-        hourly = readings.withColumn("hour_start", clock.hour_start("measurement_datetime"))
-        return with_city(hourly, feed.stations()).select(*_COUNTED_READINGS.columns)
-
-    def restate(batch: Batch) -> None:
-        days = counted.days_of(batch.rows)
-        batch.append_unseen(counted, _REPEAT_KEY, days)
-        touched = batch.rows.select(*_HOUR_KEY).distinct()
-        fresh = _hourly_figures(counted.read(days).join(touched, _HOUR_KEY, "left_semi"))
-        batch.update(table, lambda stored: replace_groups(stored, fresh, _HOUR_KEY, touched), days)
-
-    return feed.follow_readings(table, located, restate)
+        return readings_with_city(readings, feed.stations()).select(
+            *counted.layout.columns,
+            "city",
+            "parameter",
+            clock.hour_start("measurement_datetime").alias("hour_start"),
+            F.lit(1).alias("readings"),
+            F.col("value_normalized").alias("mean_value"),
+            F.col("value_normalized").alias("max_value"),
+            hour_slice("measurement_datetime").alias("slice"),
+        )
+
+    def add_up(batch: Batch) -> None:
+        with cached(batch.unseen(counted, counted.layout.columns)) as new:
+            hours = new.select(table.layout.day().cast("string"), "slice").distinct().collect()
+            old = table.read(hours).join(new.select(*_HOUR_KEY).distinct(), _HOUR_KEY, "left_semi")
+            both = old.unionByName(new, allowMissingColumns=True)
+            batch.exchange(table, _HOUR_KEY, old, _combined_figures(both))
+            batch.append(counted, new)
+
+    return feed.follow_readings(table, located, add_up)
 
 
 def start_city_daily(feed: Feed) -> LiveTable:
-    """Keep staging and the city facts current between nightly runs.
+    """Keep staging, its station-day totals and the city facts current between nightly runs.
 
+    A batch adds up again the series' days that it touches, and restates just their cities' facts.
     This does the work of ``start_staging_upserts`` too, so run only one of the two.
     """
-    staging, table = feed.warehouse.staging, feed.warehouse.city_daily
+    warehouse = feed.warehouse
 
     def restate(batch: Batch) -> None:
-        days = upsert_staged(batch, staging)
-        batch.update(table, lambda _: city_facts(staging.read(days), feed.stations()), days)
-
-    return feed.follow_readings(table, as_streamed, restate)
-
-
-def _hourly_figures(readings: DataFrame) -> DataFrame:
-    return readings.groupBy(*_HOUR_KEY).agg(
-        F.count("*").alias("readings"),
-        F.avg("value_normalized").alias("mean_value"),
-        F.max("value_normalized").alias("max_value"),
+        upsert_staged(batch, warehouse.staging)
+        with cached(batch.rows.select(*_SERIES_DAY).distinct()) as touched:
+            readings, old = (
+                read_station_days(table, touched).join(touched, _SERIES_DAY, "left_semi")
+                for table in (warehouse.staging, warehouse.station_days)
+            )
+            batch.exchange(warehouse.station_days, _SERIES_DAY, old, sliced_totals(readings))
+            _restate_facts(batch, warehouse, touched, feed.stations())
+
+    current_station_days(warehouse)
+    return feed.follow_readings(warehouse.city_daily, as_streamed, restate)
+
+
+def _restate_facts(
+    batch: Batch, warehouse: Warehouse, series_days: DataFrame, stations: DataFrame
+) -> None:
+    table = warehouse.city_daily
+    with cached(with_city(series_days, stations).select(*CITY_DAY_KEY).distinct()) as touched:
+        members = touched.join(station_cities(stations), "city")
+        near = read_station_days(warehouse.station_days, members)
+        new = facts_from_totals(near.join(members, _SERIES_DAY, "left_semi"), stations)
+        old = table.read(table.days_of(touched)).join(touched, CITY_DAY_KEY, "left_semi")
+        batch.exchange(table, CITY_DAY_KEY, old, new)
+
+
+def _combined_figures(figures: DataFrame) -> DataFrame:
+    total = F.sum(F.col("mean_value") * F.col("readings"))
+    return figures.groupBy(*_HOUR_KEY, "slice").agg(
+        (total / F.sum("readings")).alias("mean_value"),
+        F.sum("readings").alias("readings"),
+        F.max("max_value").alias("max_value"),
     )

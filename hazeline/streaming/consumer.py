@@ -1,4 +1,4 @@
-"""The consumer, which stores the topic's readings, and the live path as a whole."""
+"""The consumer, which stores the topic's readings; its dead letters; the live path as a whole."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazeline import schemas
 from hazeline.plans.warehouse import Warehouse
+from hazeline.session import materialized
 from hazeline.sources.topic import Topic
 from hazeline.streaming import messages
 from hazeline.streaming.batches import Batch, Pacing, start_batches
@@ -17,6 +19,9 @@ from hazeline.streaming.producer import follow_producer, start_producer
 
 log = logging.getLogger(__name__)
 
+_LAST_BATCH = "last_batch"
+_MESSAGE = ["msg_partition", "msg_offset"]
+
 
 @dataclass(frozen=True)
 class LiveRun:
@@ -27,18 +32,60 @@ class LiveRun:
     messages_rejected: int
 
 
-def start_consumer(warehouse: Warehouse, topic: Topic, pacing: Pacing = Pacing()) -> StreamingQuery:
-    """Append every message, exactly once, to either the stream table or the dead letters."""
+def start_consumer(
+    warehouse: Warehouse, topic: Topic, pacing: Pacing = Pacing(), log_batches: bool = False
+) -> StreamingQuery:
+    """Append every message, exactly once, to either the stream table or the dead letters.
+
+    With ``log_batches``, the batch log records which batch took each message, and to what end.
+    """
 
     def store(batch: Batch) -> None:
         readings = messages.accepted(batch.rows).withColumn("copies", F.lit(1))
         batch.append(warehouse.measurements_stream, readings)
         batch.append(warehouse.dead_letters, messages.rejected(batch.rows))
+        if log_batches and not batch.rows.isEmpty():
+            number = warehouse.batch_log.marks().get(_LAST_BATCH, 0) + 1
+            outcome = F.when(F.isnull("reason"), "stored").otherwise("rejected")
+            entries = batch.rows.withColumns({"outcome": outcome, "batch_no": F.lit(number)})
+            batch.append(warehouse.batch_log, entries, {_LAST_BATCH: number})
 
     decoded = messages.decode_messages(topic.read(warehouse.spark, pacing.batch_size))
     return start_batches(decoded, store, warehouse.stream_checkpoint("consumer"), pacing)
 
 
+def replay_dead_letters(warehouse: Warehouse) -> DataFrame:
+    """Move the quarantined messages that can be mended into the stream table.
+
+    Gives each dead letter with its original ``reason``, whether it was ``recovered``, and if so its
+    reading. Readings are stored before their messages leave the quarantine, and only if they aren't
+    stored yet, so a replay can be stopped or repeated. The consumer must not be running.
+    """
+    stream, quarantine = warehouse.measurements_stream, warehouse.dead_letters
+    letters = quarantine.read().withColumnRenamed("reason", "first_reason")
+    replayed = materialized(messages.decode_mended(letters).drop("msg_key", "msg_value"))
+    is_recovered = F.isnull("reason")
+    recovered = replayed.where(is_recovered)
+
+    if days := quarantine.days_of(recovered):
+        readings = messages.accepted(recovered).withColumn("copies", F.lit(1))
+        stored = stream.read(stream.days_of(readings)).join(readings, _MESSAGE, "left_semi")
+        stream.append(readings.join(stored, _MESSAGE, "left_anti"))
+        quarantine.update(lambda kept: kept.join(recovered, _MESSAGE, "left_anti"), days)
+
+    content = (name for name in schemas.STREAM_READINGS if name != "consumed_at")
+    outcomes = replayed.select(
+        *_MESSAGE,
+        F.col("first_reason").alias("reason"),
+        is_recovered.alias("recovered"),
+        *(F.when(is_recovered, F.col(name)).alias(name) for name in content),
+    )
+    tally = outcomes.groupBy("reason").agg(F.count_if("recovered"), F.count_if(~F.col("recovered")))
+    for row in sorted(tally.collect()):
+        log.info("%s: %d messages recovered, %d still rejected", *row)
+    return outcomes
+
+
 def run_live_path(
     warehouse: Warehouse,
     polls: DataFrame,

@@ -23,9 +23,9 @@ class LiveTable:
     table: Table
 
     def when_done(self) -> DataFrame:
-        """Wait for the stream to end, and return the table's declared columns."""
+        """Wait for the stream to end, and return the table's rows without where they lie."""
         self.query.awaitTermination()
-        return self.table.read().select(*self.table.layout.columns)
+        return self.table.read().select(*self.table.layout.columns).drop("slice")
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """The topic's JSON messages: made from poll answers, and decoded into readings.
 
-These functions work on streams and on tables alike.
+Encoding and decoding work on streams and on tables alike.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from hazeline import schemas
 from hazeline.functions import air, text, variant
 from hazeline.functions.variant import member, member_text
 from hazeline.operators.keyed import all_of
+from hazeline.operators.lookup import join_lookup
 from hazeline.operators.staging import known_sensors, with_derived_columns
 from hazeline.sources.parsing import explode_results, parsed_once, with_json, with_json_object
 from hazeline.sources.topic import TOPIC_PARTITIONS
@@ -30,7 +31,7 @@ _RECORD_MEMBERS = {
     "value": "string",
     "datetime": "variant",
     "coordinates": "variant",
-    "produced_at": "string",
+    "produced_at": "variant",
 }
 
 _JSON_TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
@@ -67,7 +68,7 @@ def encode_messages(polls: DataFrame, partitions: int = TOPIC_PARTITIONS) -> Dat
     members = F.concat_ws(",", added_members, _own_members())
     return poll_records(polls).select(
         F.pmod(F.hash(key), F.lit(partitions)).alias("msg_partition"),
-        F.shiftleft("poll_id", _RECORD_BITS).bitwiseOR(F.col("record_no")).alias("msg_offset"),
+        _offset().alias("msg_offset"),
         key.cast("binary").alias("msg_key"),
         F.concat(F.lit("{"), members, F.lit("}")).cast("binary").alias("msg_value"),
         F.current_timestamp().alias("appended_at"),
@@ -78,18 +79,19 @@ def encode_messages(polls: DataFrame, partitions: int = TOPIC_PARTITIONS) -> Dat
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, spare_station: bool = False) -> DataFrame:
     """Every message with the reading that it holds, or else the ``reason`` for rejecting it.
 
     A message is accepted if it is a UTF-8 JSON object and the members in use fit their columns.
-    Absent and null members give null, and numbers may be quoted.
+    Absent and null members give null, and numbers may be quoted. With ``spare_station``, a
+    ``location_id`` that doesn't fit gives way to a ``locationsId`` that does.
     """
     payload, content, record = F.col("msg_value"), F.col("content"), F.col("record")
     parsed = messages.withColumn("content", F.try_validate_utf8(payload.cast("string")))
     parsed = with_json_object(parsed, "record", content, _RECORD_MEMBERS)
     parsed = with_json(parsed, "other_json", F.when(record.isNull(), content))
 
-    texts = _reading_as_text(record)
+    texts = _reading_as_text(record, spare_station)
     typed = parsed_once(parsed.withColumn("texts", F.struct(*texts)), "texts")
     names = typed.schema["texts"].dataType.names
     typed = typed.withColumns(
@@ -104,10 +106,30 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(~fits, "bad_field")
     )
     local_time = _local_time(record, content).alias("datetime_local")
-    decoded = typed.select(*schemas.MESSAGES, *names, local_time, reason.alias("reason"))
+    decoded = typed.select(*messages.columns, *names, local_time, reason.alias("reason"))
     return parsed_once(decoded, *names, "reason")
 
 
+def decode_mended(messages: DataFrame) -> DataFrame:
+    """:func:`decode_messages` after the only repairs that need no guess.
+
+    Bytes that aren't UTF-8 are read as Latin-1, a list of just one object is that object, and a
+    station id that doesn't fit gives way to the record's other one.
+    """
+    payload, content = F.col("msg_value"), F.col("content")
+    readable = F.coalesce(
+        F.try_validate_utf8(payload.cast("string")), F.decode(payload, "ISO-8859-1")
+    )
+    parsed = with_json(messages.withColumn("content", readable), "json", content)
+    elements = variant.as_list(F.col("json"))
+    is_wrapped = (F.size(elements) == 1) & variant.is_object(F.get(elements, 0))
+    inside = variant.without_brackets(F.btrim(content, F.lit(" \t\r\n")))
+    mended = parsed.withColumn(
+        "msg_value", F.when(is_wrapped, inside).otherwise(content).cast("binary")
+    )
+    return decode_messages(mended.select(*messages.columns), spare_station=True)
+
+
 def accepted(decoded: DataFrame) -> DataFrame:
     """The readings of the accepted messages, each with its place and the time of processing."""
     readings = decoded.where(F.isnull("reason")).withColumn("consumed_at", F.current_timestamp())
@@ -132,10 +154,19 @@ def clean_readings(usable: DataFrame, sensors: DataFrame) -> DataFrame:
     Parameter and units come from the sensor lookup, never from the message. Repeats stay, and
     ``message`` tells which of them is the newest.
     """
-    named = usable.join(known_sensors(sensors), "sensors_id")
+    named = join_lookup(usable, known_sensors(sensors), ["sensors_id"])
     return with_derived_columns(named.withColumn("message", F.struct(*MESSAGE_ORDER)))
 
 
+def _offset() -> Column:
+    """The poll's id and the record's number in one; an error if they don't fit."""
+    poll_id, record_no, limit = F.col("poll_id"), F.col("record_no"), 2 ** (63 - _RECORD_BITS)
+    fits = poll_id.between(-limit, limit - 1) & (record_no < 2**_RECORD_BITS)
+    problem = F.format_string("record %s of poll %s doesn't fit an offset", record_no, poll_id)
+    packed = F.shiftleft(poll_id, _RECORD_BITS).bitwiseOR(record_no)
+    return F.when(fits, packed).otherwise(F.raise_error(problem))
+
+
 def _own_members() -> Column:
     """The record's members other than ``produced_at``, as pieces of JSON text.
 
@@ -163,19 +194,28 @@ def _local_time(record: Column, json_text: Column) -> Column:
     return F.when(is_doubtful, member_text(json_text, "datetime.local")).otherwise(local)
 
 
-def _reading_as_text(record: Column) -> list[Column]:
+def _time_as_text(time: Column) -> Column:
+    """The content of a JSON string. Other values are marked, or 20250315 would be a date."""
+    content = time.try_cast("string")
+    return F.when(variant.is_text(time), content).otherwise(F.concat(content, F.lit(" unquoted")))
+
+
+def _reading_as_text(record: Column, spare_station: bool) -> list[Column]:
     """The text behind each number and time of a reading; null if the member is absent or null."""
     station, time, place = record["location_id"], record["datetime"], record["coordinates"]
+    own_id, spare_id = variant.spelling(station), record["locationsId"]
     names_a_station = ~F.to_json(station).isin("null", "0", '""')
+    if spare_station:
+        names_a_station &= (
+            text.parse_integer(own_id).isNotNull() | text.parse_integer(spare_id).isNull()
+        )
     utc = F.when(variant.is_object(time), member(time, "utc")).otherwise(time)
     return [
-        F.when(names_a_station, variant.spelling(station))
-        .otherwise(record["locationsId"])
-        .alias("location_id"),
+        F.when(names_a_station, own_id).otherwise(spare_id).alias("location_id"),
         record["sensorsId"].alias("sensors_id"),
         record["value"].alias("value"),
-        utc.try_cast("string").alias("datetime_utc"),
+        _time_as_text(utc).alias("datetime_utc"),
         F.try_variant_get(place, "$.latitude", "string").alias("latitude"),
         F.try_variant_get(place, "$.longitude", "string").alias("longitude"),
-        record["produced_at"].alias("produced_at"),
+        _time_as_text(record["produced_at"]).alias("produced_at"),
     ]

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, clock
 from hazeline.operators.keyed import replace_groups
+from hazeline.operators.lookup import join_lookup
 from hazeline.operators.periods import AlertRule, SessionRule
-from hazeline.plans.warehouse import Warehouse
-from hazeline.sources.table import Layout
+from hazeline.operators.staging import SLICE, hour_slice
+from hazeline.schemas import Columns
+from hazeline.session import cached
+from hazeline.sources.table import Layout, Table
 from hazeline.streaming.batches import Batch
 from hazeline.streaming.feed import Feed, LiveTable
 from hazeline.streaming.messages import accepted
+from hazeline.streaming.nearby import read_since, read_station_hours
 
 STALE_AFTER_SECONDS = 2 * clock.SECONDS_PER_HOUR
 
@@ -28,26 +32,76 @@ FEED_HEALTH = Layout(
     }
 )
 
-_DAY = "measurement_date"
-_STATION = ["location_id"]
-_STATION_DAY = ["location_id", _DAY]
+_TIME = "measurement_datetime"
+_STATION_HOUR = ["location_id", "hour_start"]
+
+# Periods lie under the day on which they end, so those that a new reading can extend are together.
+_ALERTS = Layout(AlertRule.PERIODS, "end_date", day_of="cleared_at", cluster_by=("location_id",))
+_SESSIONS = Layout(SessionRule.PERIODS, "end_date", day_of="last_at", cluster_by=("location_id",))
+
+_ALERT_PIECES = Layout(
+    AlertRule.PIECES | SLICE,
+    "measurement_date",
+    day_of="starts_at",
+    slice_column="slice",
+    cluster_by=("location_id",),
+)
 
 
 def start_alerts(feed: Feed, rule: AlertRule = AlertRule()) -> LiveTable:
-    """Open and clear PM2.5 alerts per station, correcting them when late readings arrive."""
-    alerts = _PeriodTables(feed.warehouse, "live/alerts", rule)
+    """Open and clear PM2.5 alerts per station, correcting them when late readings arrive.
+
+    A batch condenses again the station-hours that it touches. Alerts that had cleared before those
+    hours can't change; the others are joined up again from the pieces since they opened.
+    """
+    points = feed.warehouse.table("live/alerts_points", _point_layout(rule.POINTS))
+    pieces = feed.warehouse.table("live/alerts_pieces", _ALERT_PIECES)
+    alerts = feed.warehouse.table("live/alerts", _ALERTS)
 
     def levels(readings: DataFrame) -> DataFrame:
         return readings.where(F.col("parameter") == air.PM25).select(*rule.POINTS)
 
-    return feed.follow_readings(alerts.periods, levels, alerts.restate)
+    def restate(batch: Batch) -> None:
+        batch.append(points, batch.unseen(points, rule.POINTS))
+        hours = batch.rows.select("location_id", clock.hour_start(_TIME).alias("hour_start"))
+        with cached(hours.distinct()) as touched:
+            new = rule.day_pieces(_in_hours(points, touched), clock.SECONDS_PER_HOUR)
+            new = new.withColumn("slice", hour_slice("starts_at"))
+            batch.exchange(pieces, ["location_id", "starts_at"], _in_hours(pieces, touched), new)
+
+            starts = _earliest(touched, F.col("hour_start"))
+            old = read_since(alerts, starts)
+            opened = old.select("location_id", clock.hour_start("opened_at").alias("since"))
+            joined = rule.periods(
+                read_since(pieces, _earliest(starts.union(opened), F.col("since")))
+            )
+            is_due = F.isnull("cleared_at") | (F.col("cleared_at") >= F.col("since"))
+            new = joined.join(starts, "location_id").where(is_due)
+            batch.exchange(alerts, ["location_id", "opened_at"], old, new)
+
+    return feed.follow_readings(alerts, levels, restate)
 
 
 def start_sessions(feed: Feed, rule: SessionRule = SessionRule()) -> LiveTable:
-    """Track each station's periods of reporting; a late reading can join two of them into one."""
-    sessions = _PeriodTables(feed.warehouse, "live/sessions", rule)
-    readings = accepted(feed.decoded()).withColumnRenamed("datetime_utc", "measurement_datetime")
-    return feed.follow(sessions.periods, readings.select(*rule.POINTS).dropna(), sessions.restate)
+    """Track each station's periods of reporting; a late reading can join two of them into one.
+
+    Times that haven't been counted yet are added to the stored sessions that they can reach.
+    """
+    points = feed.warehouse.table("live/sessions_points", _point_layout(rule.POINTS))
+    sessions = feed.warehouse.table("live/sessions", _SESSIONS)
+    reach = F.timestamp_micros(F.unix_micros(_TIME) - rule.max_pause_seconds * 10**6)
+
+    def times(readings: DataFrame) -> DataFrame:
+        return readings.withColumnRenamed("datetime_utc", _TIME).select(*rule.POINTS).dropna()
+
+    def extend(batch: Batch) -> None:
+        with cached(batch.unseen(points, rule.POINTS)) as new:
+            old = read_since(sessions, _earliest(new, reach))
+            both = old.unionByName(rule.day_pieces(new), allowMissingColumns=True)
+            batch.exchange(sessions, ["location_id", "first_at"], old, rule.periods(both))
+            batch.append(points, new)
+
+    return feed.follow(sessions, accepted(feed.decoded()), extend, times)
 
 
 def start_feed_health(feed: Feed, stale_after_seconds: float = STALE_AFTER_SECONDS) -> LiveTable:
@@ -72,33 +126,17 @@ def start_feed_health(feed: Feed, stale_after_seconds: float = STALE_AFTER_SECON
     return feed.follow(table, figures, upsert)
 
 
-class _PeriodTables:
-    """The distinct points that a rule has seen, their pieces per station and day, and its periods.
+def _point_layout(columns: Columns) -> Layout:
+    return Layout(columns, "measurement_date", day_of=_TIME, cluster_by=(_TIME, "location_id"))
+
+
+def _earliest(rows: DataFrame, time: Column) -> DataFrame:
+    return rows.groupBy("location_id").agg(F.min(time).alias("since"))
 
-    A batch condenses again only the station-days that it touches, and joins up again only the
-    pieces of those stations.
-    """
 
-    def __init__(self, warehouse: Warehouse, name: str, rule: AlertRule | SessionRule) -> None:
-        point_layout = Layout(rule.POINTS, _DAY, day_of="measurement_datetime")
-        self.rule = rule
-        self.points = warehouse.table(f"{name}_points", point_layout)
-        self.pieces = warehouse.table(f"{name}_pieces", Layout({**rule.PIECES, _DAY: "date"}, _DAY))
-        self.periods = warehouse.table(name, Layout(rule.PERIODS))
-
-    def restate(self, batch: Batch) -> None:
-        """Take in a batch of points."""
-        days = self.points.days_of(batch.rows)
-        touched = batch.rows.select("location_id", self.points.layout.day().alias(_DAY)).distinct()
-
-        def condense(stored: DataFrame) -> DataFrame:
-            points = self.points.read(days).join(touched, _STATION_DAY, "left_semi")
-            return replace_groups(stored, self.rule.day_pieces(points), _STATION_DAY, touched)
-
-        def join_up(stored: DataFrame) -> DataFrame:
-            pieces = self.pieces.read().join(touched, _STATION, "left_semi")
-            return replace_groups(stored, self.rule.periods(pieces), _STATION, touched)
-
-        batch.append_unseen(self.points, list(self.rule.POINTS), days)
-        batch.update(self.pieces, condense, days)
-        batch.update(self.periods, join_up)
+def _in_hours(table: Table, station_hours: DataFrame) -> DataFrame:
+    """The table's rows of exactly these distinct stations and hours."""
+    time = table.layout.day_of
+    near = read_station_hours(table, station_hours.withColumnRenamed("hour_start", time), time)
+    hourly = near.withColumn("hour_start", clock.hour_start(time))
+    return join_lookup(hourly, station_hours, _STATION_HOUR)

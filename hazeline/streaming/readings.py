@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.operators.city_facts import with_city
+from hazeline.operators.city_facts import readings_with_city, with_city
 from hazeline.operators.keyed import keep_highest, upsert_highest
-from hazeline.operators.staging import PROVENANCE, as_staged, merge_streamed
+from hazeline.operators.staging import PROVENANCE, as_staged
 from hazeline.schemas import READING_KEY, SERIES_KEY
-from hazeline.sources.table import Day, Layout, Table
+from hazeline.session import cached
+from hazeline.sources.table import Layout, Table
 from hazeline.streaming.batches import Batch
 from hazeline.streaming.feed import Feed, LiveTable
 from hazeline.streaming.messages import MESSAGE_ORDER, clean_readings, usable_readings
+from hazeline.streaming.nearby import read_station_hours
 
 CLEAN_READINGS = Layout(
     {
@@ -66,7 +68,7 @@ def start_clean_readings(feed: Feed) -> LiveTable:
     table = feed.warehouse.table("live/clean_readings", CLEAN_READINGS)
 
     def located(readings: DataFrame) -> DataFrame:
-        return with_city(readings, feed.stations(), "left").select(*CLEAN_READINGS.columns)
+        return readings_with_city(readings, feed.stations(), "left").select(*CLEAN_READINGS.columns)
 
     return feed.follow_readings(table, located, lambda batch: batch.append(table, batch.rows))
 
@@ -76,7 +78,7 @@ def start_distinct_readings(feed: Feed) -> LiveTable:
     table = feed.warehouse.table("live/distinct_readings", DISTINCT_READINGS)
 
     def pass_on(batch: Batch) -> None:
-        batch.append_unseen(table, READING_KEY, table.days_of(batch.rows))
+        batch.append(table, batch.unseen(table, READING_KEY))
 
     return feed.follow_readings(table, lambda rows: rows.select(*table.layout.columns), pass_on)
 
@@ -115,8 +117,18 @@ def as_streamed(readings: DataFrame) -> DataFrame:
     return as_staged(readings.withColumns(provenance))
 
 
-def upsert_staged(batch: Batch, staging: Table) -> list[Day]:
-    """Merge a batch of :func:`as_streamed` rows into its days, and return those."""
-    days = staging.days_of(batch.rows)
-    batch.update(staging, lambda stored: merge_streamed(stored, batch.rows), days)
-    return days
+def upsert_staged(batch: Batch, staging: Table) -> None:
+    """Merge a batch of :func:`as_streamed` rows into staging, in whatever order batches come.
+
+    The newest message wins, and any message beats a reading from the batch load. Only stored
+    readings with a key of the batch are compared, and only slices where one loses are rewritten.
+    """
+    if not batch.is_new_to(staging):
+        return
+    near = read_station_hours(staging, batch.rows, "measurement_datetime")
+    rivals = near.select(*READING_KEY, F.struct("slice", "message").alias("rival"))
+    newest = keep_highest(batch.rows, READING_KEY, ["message"])
+    wins = F.isnull("rival.message") | (F.col("message") > F.col("rival.message"))
+    with cached(newest.join(rivals, READING_KEY, "left").where(wins)) as winners:
+        losers = winners.where(F.isnotnull("rival")).withColumn("slice", F.col("rival.slice"))
+        batch.exchange(staging, READING_KEY, losers, winners)

@@ -1,6 +1,10 @@
 import pytest
 
-from hazeline.plans import ingest
+from hazeline import schemas
+from hazeline.operators.city_facts import city_facts
+from hazeline.operators.staging import stage_readings
+from hazeline.operators.station_dim import daily_activity, station_dim
+from hazeline.plans import incremental, ingest
 from hazeline.plans.daily import Mode, preview_city_facts, run_daily
 from hazeline.sources.archive import DayRange
 from tests.support import (
@@ -71,3 +75,57 @@ def test_an_incremental_run_restages_its_window_but_renames_cities_throughout(sp
     assert warehouse.staging.read([day(0)]).inputFiles() == untouched
     assert levels(warehouse) == [("Brisa", day(0), 10), ("Brisa", day(1), 25)]
     assert tuples(warehouse.station_dim.read(), "city", "total_readings") == [("Brisa", 2)]
+
+
+def test_with_an_unchanged_register_the_facts_of_other_days_stay_in_place(spark, warehouse):
+    run_daily(warehouse, *inputs(spark, "Alba", 20, 30), WINDOW, mode=Mode.INCREMENTAL)
+    untouched = warehouse.city_daily.folders([day(0)])
+    run_daily(warehouse, *inputs(spark, "Alba", 25), WINDOW, mode=Mode.INCREMENTAL, lossless=True)
+    assert warehouse.city_daily.folders([day(0)]) == untouched
+    assert levels(warehouse) == [("Alba", day(0), 10), ("Alba", day(1), 25), ("Alba", day(2), 30)]
+
+
+def test_after_any_mix_of_jobs_a_refresh_or_run_equals_a_rebuild(spark, warehouse):
+    pages, nightly = inputs(spark, "Alba", 20, 30)
+
+    def files(number, *values):
+        lines = (csv_line(value, at(hour, number)) for hour, value in enumerate(values))
+        return files_frame(spark, [archive_file(*lines, number=number)])
+
+    def refresh():
+        incremental.refresh_city_facts(warehouse, warehouse.stations())
+        incremental.refresh_station_dim(warehouse, warehouse.stations())
+
+    def assert_rebuilt(expected):
+        staged, stations = stage_readings(warehouse.measurements.read()), warehouse.stations()
+        assert_same_rows(
+            *(own.select(*schemas.STAGING) for own in (warehouse.staging.read(), staged))
+        )
+        assert_same_rows(warehouse.city_daily.read(), city_facts(staged, stations))
+        assert_same_rows(
+            warehouse.station_dim.read(), station_dim(daily_activity(staged), stations)
+        )
+        assert levels(warehouse) == [("Alba", day(n), level) for n, level in expected.items()]
+
+    ingest.load_stations(warehouse, pages)
+    ingest.backfill(warehouse, files(5, 10, 900), warehouse.stations())
+    refresh()
+    assert_rebuilt({0: 10, 1: 10, 2: 10, 5: 455})
+
+    ingest.reload_window(warehouse, files(5, 10), warehouse.stations(), DayRange(day(5), day(5)))
+    refresh()
+    assert_rebuilt({0: 10, 1: 10, 2: 10, 5: 10})
+
+    incremental.merge_archive(warehouse, files(0, 99).union(files(7, 99)), warehouse.stations())
+    ingest.withdraw_days(warehouse, DayRange(day(5), day(5)))
+    run_daily(warehouse, pages, nightly, WINDOW, mode=Mode.INCREMENTAL)
+    assert_rebuilt({0: 10, 1: 20, 2: 30})
+
+    ingest.backfill(warehouse, files(5, 12), warehouse.stations())
+    ingest.withdraw_days(warehouse, DayRange(day(0), day(2)))
+    refresh()
+    assert_rebuilt({5: 12})
+
+    ingest.withdraw_days(warehouse, DayRange(day(5), day(5)))
+    refresh()
+    assert_rebuilt({})

@@ -1,6 +1,8 @@
 """Partial updates must give what a rebuild gives, and leave the rest of a table's files alone."""
 
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,6 +12,7 @@ from hazeline.operators.staging import stage_readings
 from hazeline.operators.station_dim import daily_activity, station_dim
 from hazeline.plans import incremental, ingest, transform
 from hazeline.plans.incremental import ArchiveMerge
+from hazeline.sources.archive import DayRange
 from tests.support import (
     archive_file,
     assert_same_rows,
@@ -39,37 +42,77 @@ def raw(spark):
     """A first load, then one with a repeat, a correction, a late reading and a new station."""
     first = [reading(10.0, at(days=number)) for number in (0, 1, 3)] + [reading(location_id=2)]
     second = [reading(10.0, at(days=1)), reading(30.0, at(days=3)), reading(20.0, at(days=2))]
-    second += [reading(5.0, at(days=3), location_id=3, parameter=None), reading(-1.0, at(days=0))]
+    second += [reading(5.0, at(days=3), location_id=3, parameter=None), reading(-1.0, at(days=1))]
     return raw_frame(spark, first + [row | {"ingested_at": CUTOFF} for row in second])
 
 
+def load(warehouse, raw, new):
+    ingest.append_raw_readings(warehouse, raw.where((raw.ingested_at >= CUTOFF) == new))
+
+
 def test_refreshed_city_facts_equal_a_rebuild(warehouse, raw, stations):
     table = warehouse.city_daily
-    incremental.refresh_city_facts(warehouse, raw, stations, before=CUTOFF)
+    load(warehouse, raw, new=False)
+    incremental.refresh_city_facts(warehouse, stations)
     assert tuples(table.read(), "city_avg_value") == [(10,)] * 3
     untouched = table.read([day(0)]).inputFiles()
 
+    load(warehouse, raw, new=True)
     with stopped_before_changing(table):
-        incremental.refresh_city_facts(warehouse, raw, stations)
+        incremental.refresh_city_facts(warehouse, stations)
     for _ in range(2):
-        incremental.refresh_city_facts(warehouse, raw, stations)
+        incremental.refresh_city_facts(warehouse, stations)
     assert_same_rows(table.read(), city_facts(stage_readings(raw), stations))
     assert table.read([day(0)]).inputFiles() == untouched
-    assert table.mark(incremental.CURRENT_THROUGH) == CUTOFF.isoformat()
+    assert table.marks()[incremental.CURRENT_THROUGH] == CUTOFF.isoformat()
 
 
 def test_a_refreshed_station_dimension_equals_a_rebuild(warehouse, raw, stations):
     table = warehouse.station_dim
-    incremental.refresh_station_dim(warehouse, raw, stations, before=CUTOFF)
+    load(warehouse, raw, new=False)
+    incremental.refresh_station_dim(warehouse, stations)
     assert tuples(table.read(), "location_id", "reliability_tier") == [(1, "Medium"), (2, "High")]
 
+    load(warehouse, raw, new=True)
     with stopped_before_changing(table):
-        incremental.refresh_station_dim(warehouse, raw, stations)
+        incremental.refresh_station_dim(warehouse, stations)
     for _ in range(2):
-        incremental.refresh_station_dim(warehouse, raw, stations)
+        incremental.refresh_station_dim(warehouse, stations)
     assert_same_rows(table.read(), station_dim(daily_activity(stage_readings(raw)), stations))
 
 
+def test_a_station_that_changes_its_city_restates_only_its_own_days(
+    spark, warehouse, raw, stations
+):
+    table = warehouse.city_daily
+    ingest.adopt_raw_readings(warehouse, raw)
+    incremental.refresh_city_facts(warehouse, stations)
+    untouched = table.folders([day(1), day(2), day(3)])
+
+    moved = station_frame(spark, [station(1), station(2, "Brisa"), station(3, "Brisa")])
+    incremental.refresh_city_facts(warehouse, moved)
+    assert_same_rows(table.read(), city_facts(stage_readings(raw), moved))
+    assert table.folders([day(1), day(2), day(3)]) == untouched
+
+
+def test_checks_count_only_the_days_that_were_written_since(spark, warehouse):
+    def violations():
+        warehouse.verify("measurements")
+        return dict(tuples(warehouse.check_results(), "column_name", "violations"))["value"]
+
+    table = warehouse.measurements
+    rows = [reading(None, time) for time in (None, at(), at(), at(days=1))]
+    ingest.adopt_raw_readings(warehouse, raw_frame(spark, rows))
+    assert violations() == 4
+
+    # The day's file is ruined for the test, so reading it again would fail.
+    (file,) = table.read([day(0)]).inputFiles()
+    Path(urlparse(file).path).write_bytes(b"ruined")
+    ingest.withdraw_days(warehouse, DayRange(day(1), day(1)))
+    ingest.append_raw_readings(warehouse, raw_frame(spark, [reading(None, None)] * 3))
+    assert violations() == 6
+
+
 def test_merging_an_archive_twice_changes_no_reading(spark, warehouse, stations):
     stored = [reading(10.0, at(hours)) for hours in (0, 24, 25, 26)]
     transform.build_staging(warehouse, raw_frame(spark, stored))

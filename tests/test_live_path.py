@@ -1,6 +1,11 @@
 """Producer and consumer. The corrupted messages here are made up for the tests."""
 
 import json
+import random
+from collections import Counter
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from hazeline import schemas
 from hazeline.queries import live
@@ -14,6 +19,7 @@ from tests.support import (
     arrive,
     assert_same_rows,
     at,
+    grouped,
     land,
     message,
     page,
@@ -118,3 +124,105 @@ def test_the_watch_list_follows_the_order_of_the_listing(spark):
     in_order = [(1, 9), (2, 8), (3, 1), (4, 2)]
     for cap, expected in {3: in_order[:3], 0: in_order, 20: in_order}.items():
         assert tuples(producer.watch_list(entries, cap), "track_rank", "location_id") == expected
+
+
+def test_a_poll_id_too_large_for_an_offset_stops_the_producer(spark, tmp_path):
+    folder = land(
+        tmp_path,
+        latest_polls=[poll(1, api_record()), poll(1, api_record()) | {"poll_id": 2**44 + 1}],
+    )
+    with pytest.raises(StreamingQueryException, match="doesn't fit an offset"):
+        live.publish_latest_readings(spark, folder)
+
+
+def test_only_iso_8601_text_is_a_time(spark, tmp_path):
+    times = [20250315, "2025-0315", "20250315"]
+    shapes = [
+        lambda t: {"datetime": t},
+        lambda t: {"datetime": {"utc": t}},
+        lambda t: {"produced_at": t},
+    ]
+    log = [
+        message(n, shape(time), msg_partition=p)
+        for n, time in enumerate(times)
+        for p, shape in enumerate(shapes)
+    ]
+    rejected = live.stream_dead_letters(spark, land(tmp_path, topic_messages=log))
+    assert (
+        tuples(rejected, "msg_offset", "reason") == [(0, "bad_field")] * 3 + [(1, "bad_field")] * 3
+    )
+
+
+def backlog(size):
+    """Messages in no order, with gaps between their offsets; every seventh is cut."""
+    log = [
+        message(n * n, api_record() if n % 7 else b"{", msg_partition=n % 3) for n in range(size)
+    ]
+    random.Random(3).shuffle(log)
+    return log
+
+
+def test_a_backlog_is_drained_in_bounded_batches_in_order_of_offset(spark, tmp_path):
+    log = backlog(650)
+    for part in (log[:500], log[500:]):
+        arrive(tmp_path / "topic_messages.parquet", schemas.MESSAGES, part)
+    account = records(live.stream_drain_backlog(spark, str(tmp_path)))
+
+    assert Counter(row["batch_no"] for row in account) == {1: 200, 2: 200, 3: 200, 4: 50}
+    outcomes = {row["msg_offset"]: row["outcome"] for row in account}
+    assert outcomes == {n * n: "stored" if n % 7 else "rejected" for n in range(650)}
+    for rows in grouped(account, "msg_partition").values():
+        numbers = [row["batch_no"] for row in sorted(rows, key=lambda row: row["msg_offset"])]
+        assert numbers == sorted(numbers)
+
+
+def test_an_empty_backlog_takes_no_batch(spark, tmp_path):
+    assert live.stream_drain_backlog(spark, land(tmp_path)).count() == 0
+
+
+def test_a_consumer_stopped_within_a_large_file_resumes_at_any_batch_size(warehouse, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    arrive(tmp_path / "topic", schemas.MESSAGES, backlog(25))
+    with stopped_before_changing(warehouse.dead_letters):
+        consumer.start_consumer(warehouse, topic, Pacing(10)).awaitTermination()
+    assert warehouse.measurements_stream.read().count() == 8
+
+    consumer.start_consumer(warehouse, topic, Pacing(1000)).awaitTermination()
+    tables = warehouse.measurements_stream, warehouse.dead_letters
+    offsets = [offset for table in tables for (offset,) in tuples(table.read(), "msg_offset")]
+    assert sorted(offsets) == [n * n for n in range(25)]
+
+
+def test_dead_letters_are_mended_once_and_nothing_is_guessed(warehouse, tmp_path):
+    latin = json.dumps(api_record(1, datetime={"local": "mañana"}), ensure_ascii=False)
+    mendable = [
+        latin.encode("latin-1"),
+        f" [ {json.dumps(api_record(2))} ]\n".encode(),
+        api_record(3, location_id="x", locationsId="7"),
+        f'[{{"location_id": 1.5, {latin[1:]}]'.encode("latin-1"),
+    ]
+    hopeless = [None, latin.encode("latin-1")[:-1], b"[{}, {}]", b"[[{}]]", api_record("n/d")]
+    hopeless += [api_record(location_id="x", locationsId=7.5), {"location_id": "x"}]
+    log = [message(n, content) for n, content in enumerate([*mendable, *hopeless, api_record(9)])]
+    arrive(tmp_path / "topic", schemas.MESSAGES, log)
+    consumer.start_consumer(warehouse, FolderTopic(str(tmp_path / "topic"))).awaitTermination()
+
+    with stopped_before_changing(warehouse.dead_letters):
+        consumer.replay_dead_letters(warehouse)
+    outcomes = consumer.replay_dead_letters(warehouse)
+    columns = "msg_offset", "reason", "recovered", "location_id", "value", "datetime_local"
+    reasons = ["empty", "bad_encoding", "not_object", "not_object", *["bad_field"] * 3]
+    assert tuples(outcomes, *columns) == [
+        (0, "bad_encoding", True, 1, 1, "mañana"),
+        (1, "not_object", True, 1, 2, "local time"),
+        (2, "bad_field", True, 7, 3, "local time"),
+        (3, "bad_encoding", True, 1, 1, "mañana"),
+        *((n, reason, False, None, None, None) for n, reason in enumerate(reasons, 4)),
+    ]
+
+    assert tuples(consumer.replay_dead_letters(warehouse), "recovered") == [(False,)] * 7
+    assert tuples(
+        warehouse.measurements_stream.read(), "msg_offset"
+    ) == [(0,), (1,), (2,), (3,), (11,)]
+    kept = tuples(warehouse.dead_letters.read(), "msg_offset", "msg_value")
+    assert kept == [(row["msg_offset"], row["msg_value"]) for row in log[4:11]]

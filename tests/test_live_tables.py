@@ -3,6 +3,7 @@
 The messages, sound and corrupted, are made up for the tests.
 """
 
+import dataclasses
 import random
 
 import pytest
@@ -93,11 +94,12 @@ def feed(spark, warehouse, folder, tmp_path):
     return Feed(warehouse, FolderTopic(str(tmp_path / "topic")), landing.sensors, landing.stations)
 
 
-def in_two_batches_with_a_replay(start, feed, last_table, topic_folder):
-    log = shuffled_log()
-    arrive(topic_folder, schemas.MESSAGES, log[::2])
+def in_ten_batches_with_a_replay(start, feed, last_table, topic_folder):
+    log, feed = shuffled_log(), dataclasses.replace(feed, pacing=Pacing(batch_size=100))
+    for number in range(9):
+        arrive(topic_folder, schemas.MESSAGES, log[number::10])
     start(feed).when_done()
-    arrive(topic_folder, schemas.MESSAGES, log[1::2])
+    arrive(topic_folder, schemas.MESSAGES, log[9::10])
     with stopped_before_changing(feed.warehouse.table(last_table, Layout({}))):
         start(feed).when_done()
     return start(feed).when_done()
@@ -114,7 +116,7 @@ def test_a_live_table_ends_as_its_statement_says(
     nightly = warehouse.staging, warehouse.city_daily
     untouched = [table.read(day_before).inputFiles() for table in nightly]
 
-    result = in_two_batches_with_a_replay(start, feed, last_table, tmp_path / "topic")
+    result = in_ten_batches_with_a_replay(start, feed, last_table, tmp_path / "topic")
     expected = run_sql(folder, statement)
     assert expected.num_rows > 5
     assert_same_rows(result.select(expected.column_names), expected)
@@ -123,7 +125,7 @@ def test_a_live_table_ends_as_its_statement_says(
 
 def test_each_reading_is_passed_on_once(spark, feed, folder, tmp_path):
     deliveries = run_sql(folder, "stream_clean_readings")
-    in_batches = in_two_batches_with_a_replay(
+    in_batches = in_ten_batches_with_a_replay(
         readings.start_distinct_readings, feed, "live/distinct_readings", tmp_path / "topic"
     )
     for passed_on in (in_batches, stream_dedup_readings(spark, folder)):

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from hazeline import schemas
+from hazeline import schemas, session
 from hazeline.operators import staging
 from tests.support import (
     MICROGRAMS,
@@ -19,10 +19,14 @@ from tests.support import (
 )
 
 
-@pytest.fixture(params=[False, True], ids=["ordinary", "crowded"])
+@pytest.fixture(params=["small", "large", "crowded"])
 def either_plan(request, monkeypatch):
-    """Run a test both without and with the reduction of crowded readings."""
-    monkeypatch.setattr(staging, "has_crowded_key", lambda rows, key: request.param)
+    """Run a test as it is, with days spread over buckets, and with crowded readings reduced too."""
+    if request.param != "small":
+        monkeypatch.setattr(session, "SMALL_BYTES", -1)
+        monkeypatch.setattr(staging, "_SAMPLE", 1.0)
+        monkeypatch.setattr(staging, "ROWS_PER_BUCKET", 2)
+        monkeypatch.setattr(staging, "_CROWD_IN_SAMPLE", 1 if request.param == "crowded" else 99)
 
 
 def test_a_reading_is_renamed_converted_and_dated(spark):

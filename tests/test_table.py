@@ -1,10 +1,15 @@
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hazeline.plans.derived import derive
 from hazeline.sources.folder import Folder
-from hazeline.sources.table import ConcurrentChangeError, Layout, Table
+from hazeline.sources.pointer import ConcurrentChangeError, Pointer
+from hazeline.sources.table import Layout, Table
 from tests.support import at, day, frame, settings, tuples
 
 LAYOUT = Layout({"name": "string", "time": "timestamp"}, "day", day_of="time", cluster_by=("name",))
@@ -38,7 +43,7 @@ def test_replacing_leaves_no_earlier_rows_or_marks(table, rows):
     table.replace(rows(a=0, b=1), {"note": "kept until replaced"})
     assert table.replace(rows(c=1, d=None)) == 2
     assert tuples(table.read(), "name", "day") == [("c", day(1)), ("d", None)]
-    assert table.mark("note") is None
+    assert table.marks() == {}
     assert table.replace(rows()) == 0
     assert table.exists() and names(table.read()) == ""
 
@@ -58,8 +63,8 @@ def test_replaced_days_are_emptied_even_if_nothing_fills_them(table, rows):
 
 def test_a_labelled_write_takes_the_place_of_its_first_attempt(table, rows):
     table.append(rows(a=0))
-    table.append(rows(b=0, c=1), label="load")
-    table.append(rows(d=0), label="load")
+    table.replace_days([], rows(b=0, c=1), label="load")
+    table.replace_days([], rows(d=0), label="load")
     assert names(table.read()) == "ad"
 
 
@@ -68,7 +73,7 @@ def test_a_failed_write_changes_nothing(table, rows):
     failing = rows(b=0, c=1).repartition(2).where(F.assert_true(F.col("name") == "b").isNull())
     with pytest.raises(PySparkException):
         table.replace(failing, {"loads": 2})
-    assert (names(table.read()), table.mark("loads")) == ("a", 1)
+    assert (names(table.read()), table.marks()["loads"]) == ("a", 1)
 
 
 def test_a_reader_keeps_the_version_that_it_started_with(table, rows):
@@ -80,47 +85,45 @@ def test_a_reader_keeps_the_version_that_it_started_with(table, rows):
     assert superseded in earlier.inputFiles()[0]
 
 
-def test_an_update_keeps_rows_appended_meanwhile(table, rows):
-    def capitalise(stored):
-        table.append(rows(c=0))
-        return stored.withColumn("name", F.upper("name"))
-
-    table.replace(rows(a=0, b=1))
-    table.update(capitalise, [day(0)])
-    assert names(table.read()) == "Abc"
-
-
-def test_an_update_gives_way_to_a_rewrite_of_the_same_day(table, rows):
+def test_a_writer_that_was_overtaken_fails_and_changes_nothing(table, rows):
     def overtaken(stored):
-        table.replace_days([day(0)], rows(b=0))
-        return stored
+        table.append(rows(b=1))
+        return stored.withColumn("name", F.upper("name"))
 
     table.replace(rows(a=0))
     with pytest.raises(ConcurrentChangeError):
-        table.update(overtaken)
-    assert names(table.read()) == "b"
+        table.update(overtaken, [day(0)])
+    assert names(table.read()) == "ab"
 
 
-def test_of_two_appends_that_race_for_a_version_neither_is_lost(table, rows, monkeypatch):
-    def overtaken(folder, name, text):
-        monkeypatch.undo()
-        table.append(rows(b=0))
-        return folder.publish_text(name, text)
+def test_of_two_threads_in_lockstep_no_commit_that_succeeds_is_lost(spark, tmp_path):
+    pointer, together = Pointer(Folder(spark, str(tmp_path))), threading.Barrier(2, timeout=60)
 
-    monkeypatch.setattr(Folder, "publish_text", overtaken)
-    table.append(rows(a=0))
-    assert (names(table.read()), table.rows_appended()) == ("ab", 2)
+    def commit_all(writer):
+        succeeded = []
+        for attempt in range(100):
+            number, state = pointer.read()
+            together.wait()
+            try:
+                pointer.advance(number, state | {f"{writer} {attempt}": True})
+                succeeded.append(f"{writer} {attempt}")
+            except ConcurrentChangeError:
+                pass
+            together.wait()
+        return succeeded
+
+    with ThreadPoolExecutor(2) as threads:
+        first, second = threads.map(commit_all, "ab")
+    assert sorted(pointer.read()[1]) == sorted(first + second)
+    assert len(first + second) == 100
 
 
-def test_appends_are_folded_once(table, rows):
-    table.append(rows(a=0), {"batch": 1})
-    table.append(rows(b=0), {"batch": 2})
-    assert table.fold_appends(3) == 0
-    table.append(rows(c=0), {"batch": 3})
-    assert table.fold_appends(3) == 3
-    assert table.fold_appends(1) == 0
-    assert len(table.read().inputFiles()) == 1
-    assert (names(table.read()), table.mark("batch"), table.rows_appended()) == ("abc", 3, 3)
+def test_a_slice_is_rewritten_without_the_rest_of_its_day(spark, tmp_path):
+    columns = {"name": "string", "day": "date", "slice": "int"}
+    table = Table(spark, str(tmp_path), Layout(columns, "day", slice_column="slice"))
+    table.replace(frame(spark, columns, [("a", day(0), 1), ("b", day(0), -1), ("c", day(1), 1)]))
+    table.update(lambda stored: stored.withColumn("name", F.upper("name")), [(day(0), 1)])
+    assert (names(table.read()), names(table.read([day(0)]))) == ("Abc", "Ab")
 
 
 def test_a_derived_table_recomputes_changed_days_only(spark, tmp_path, table, rows):
@@ -129,11 +132,15 @@ def test_a_derived_table_recomputes_changed_days_only(spark, tmp_path, table, ro
 
     derived = Table(spark, str(tmp_path / "derived"), LAYOUT)
     table.replace(rows(a=0, b=1, c=2))
-    assert derived.derive_from(table, capitals) == 3
+    assert derive(derived, table, capitals) == 3
     table.append(rows(d=1))
-    table.delete_days([day(2)])
-    assert derived.derive_from(table, capitals) == 2
-    assert derived.derive_from(table, capitals) == 0
+    table.replace_days([day(2)], rows())
+    assert derive(derived, table, capitals) == 2
+    assert derive(derived, table, capitals) == 0
+    assert names(derived.read()) == "ABD"
+
+    derived.append(rows(x=0, y=2, z=7))
+    assert derive(derived, table, capitals) == 1
     assert names(derived.read()) == "ABD"
 
 
