@@ -20,6 +20,7 @@ from hazeline.functions.air import PM25
 from hazeline.operators.quality import ChecksFailedError
 from hazeline.plans import incremental, ingest
 from hazeline.plans.daily import Mode, run_daily
+from hazeline.plans.export import Export
 from hazeline.plans.warehouse import CHECKS, Warehouse
 from hazeline.queries import all_runs
 from hazeline.reports import analyst
@@ -50,11 +51,18 @@ LIVE_TABLES = {
 
 
 def daily(
-    warehouse: Warehouse, pages: str, archive: str, end_date: dt.date, lookback: int, mode: Mode
+    warehouse: Warehouse,
+    pages: str,
+    archive: str,
+    end_date: dt.date,
+    lookback: int,
+    mode: Mode,
+    lossless: bool,
 ) -> None:
     """Run or resume the daily batch: stations, recent readings, staging and both marts."""
     spark, window = warehouse.spark, DayRange.looking_back(end_date, lookback)
-    run_daily(warehouse, _pages(spark, pages), _files(spark, archive, window), window, mode=mode)
+    inputs = _pages(spark, pages), _files(spark, archive, window)
+    run_daily(warehouse, *inputs, window, mode=mode, lossless=lossless)
 
 
 def stations(warehouse: Warehouse, pages: str, listed_on: dt.date) -> None:
@@ -85,23 +93,29 @@ def backfill(warehouse: Warehouse, archive: str, days: DayRange | None) -> None:
     ingest.backfill(warehouse, _files(warehouse.spark, archive, days), warehouse.stations(), days)
 
 
-def reload(warehouse: Warehouse, archive: str, end_date: dt.date, lookback: int) -> None:
+def reload(
+    warehouse: Warehouse, archive: str, end_date: dt.date, lookback: int, lossless: bool
+) -> None:
     """Replace the last days of the raw readings by the archive's current files."""
     window = DayRange.looking_back(end_date, lookback)
-    files = _files(warehouse.spark, archive, window)
-    ingest.reload_window(warehouse, files, warehouse.stations(), window)
+    load = ingest.reload_files if lossless else ingest.reload_window
+    load(warehouse, _files(warehouse.spark, archive, window), warehouse.stations(), window)
 
 
 def withdraw(warehouse: Warehouse, period: DayRange) -> None:
-    """Take some days out of the raw readings. The next daily run takes them out of the marts."""
+    """Take some days out of the raw readings, until a backfill loads their files again."""
     ingest.withdraw_days(warehouse, period)
 
 
 def refresh(warehouse: Warehouse) -> None:
-    """Merge newly loaded readings into staging and both marts."""
-    raw, register = warehouse.measurements.read(), warehouse.stations()
-    incremental.refresh_city_facts(warehouse, raw, register)
-    incremental.refresh_station_dim(warehouse, raw, register)
+    """Bring staging and both marts up to date with what the raw readings have gained and lost."""
+    incremental.refresh_city_facts(warehouse, warehouse.stations())
+    incremental.refresh_station_dim(warehouse, warehouse.stations())
+
+
+def export(warehouse: Warehouse, target: str) -> None:
+    """Publish the staged readings as gzipped CSV files with a manifest and a flag for faults."""
+    Export(warehouse.spark, target).publish(warehouse.staging.read(), warehouse.stations())
 
 
 def compact(warehouse: Warehouse, days: DayRange | None) -> None:
@@ -135,6 +149,11 @@ def consume(warehouse: Warehouse, topic: str, batch_size: int, flush_seconds: fl
     _wait(consumer.start_consumer(warehouse, open_topic(topic), Pacing(batch_size, flush_seconds)))
 
 
+def replay(warehouse: Warehouse, output: str | None) -> None:
+    """Move the quarantined messages that can be mended into the stream table."""
+    _deliver(consumer.replay_dead_letters(warehouse), output)
+
+
 def live(
     warehouse: Warehouse,
     polls: str,
@@ -188,7 +207,7 @@ def run(
 
 
 _BATCH_COMMANDS = (daily, stations, adopt, backfill, reload, withdraw, refresh, compact, check)
-_COMMANDS = (*_BATCH_COMMANDS, produce, consume, live, follow, ask, run)
+_COMMANDS = (*_BATCH_COMMANDS, export, produce, consume, replay, live, follow, ask, run)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -232,6 +251,7 @@ def _arguments() -> dict[str, dict]:
         "table": {"choices": LIVE_TABLES},
         "question": {"help": "one Spark SQL query"},
         "period": {"type": DayRange.parse, "metavar": "FIRST..LAST", "help": "days in UTC"},
+        "target": {"help": "the folder of the exports"},
         "--raw": {"help": "Parquet table of batch readings"},
         "--streamed": {"help": "Parquet table of readings that a consumer stored"},
         "--parameter": {"help": f"for a dashboard tile (default: {PM25})"},
@@ -248,6 +268,10 @@ def _arguments() -> dict[str, dict]:
         },
         "--days": {"type": DayRange.parse, "metavar": "FIRST..LAST", "help": "default: all days"},
         "--mode": {"type": Mode, "choices": list(Mode), "default": Mode.FULL},
+        "--lossless": {
+            "action": "store_true",
+            "help": "replace file by file instead of emptying UTC days, which loses edge hours",
+        },
         "--max-stations": {
             "type": int,
             "default": 0,

@@ -1,6 +1,7 @@
 """The commands, from gzipped files and JSON pages on disk to answers. All input is made up."""
 
 import gzip
+from collections import Counter
 
 import pytest
 
@@ -12,6 +13,7 @@ from tests.support import (
     at,
     csv_line,
     day,
+    message,
     page,
     poll,
     reading,
@@ -58,6 +60,10 @@ def test_the_batch_commands_keep_a_warehouse_that_answers_questions(
     hazeline("run", "worst_cities", "--days", f"{day(0)}..{day(1)}", "--output", "@early")
     assert tuples(spark.read.parquet(str(tmp_path / "early"))) == [("Alba", 1, 5, 2)]
 
+    hazeline("reload", "--archive", "@archive", "--lossless", *window)
+    hazeline("export", "@export")
+    assert len(list(tmp_path.glob("export/*/measurement_date=*/*.csv.gz"))) == 3
+
 
 def test_an_export_is_adopted_once_and_days_can_be_withdrawn(hazeline, warehouse, tmp_path):
     export = [reading(number, at(days=number)) for number in range(3)]
@@ -89,5 +95,16 @@ def test_the_live_commands_carry_a_poll_into_a_live_table(hazeline, warehouse, t
     assert tuples(warehouse.staging.read(), "parameter", "value") == [("pm25", 7)]
 
 
+def test_the_consumer_keeps_to_its_batch_size_and_dead_letters_can_be_replayed(
+    hazeline, warehouse, tmp_path
+):
+    log = [message(offset, api_record()) for offset in range(450)] + [message(450, b"[{}]")]
+    arrive(tmp_path / "topic", schemas.MESSAGES, log)
+    hazeline("consume", "--topic", "@topic", "--batch-size", 200)
+    hazeline("replay")
+    files = warehouse.measurements_stream.read().selectExpr("input_file_name()")
+    assert sorted(Counter(tuples(files)).values()) == [1, 50, 200, 200]
+
+
 def test_a_failed_check_fails_a_strict_command(hazeline):
     assert hazeline("stations", "--pages", "@pages", "--strict") == 1
