@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.queries.common import open_layers
-from hazeline.reports import maps
+from hazeline.reports import hotspots, maps
 
 
 def nearest_city_for_stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,3 +32,9 @@ def station_metro_areas(spark: SparkSession, folder: str) -> DataFrame:
 def regional_smog_events(spark: SparkSession, folder: str) -> DataFrame:
     """Unhealthy city-days that touch in space or time, joined into regional events."""
     return maps.smog_events(open_layers(spark, folder).city_facts())
+
+
+def mobile_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Where mobile stations read more PM2.5 than the nearest monitor did at the time."""
+    layers = open_layers(spark, folder)
+    return hotspots.mobile_hotspots(layers.staging(), layers.stations())
