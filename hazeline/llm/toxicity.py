@@ -1,10 +1,9 @@
 """Find toxic passages as the segments of a text in which token log-odds add up highest.
 
-Spark counts words and word stems in labelled documents. Log-odds under a Dirichlet prior (Monroe,
-Colaresi and Quinn, 2008) single out the terms that tell of toxicity; every other token counts a
-little against it. An extreme-value law says which segments are too high to be chance in a text of
-that length, and a logistic curve turns their joint surprise into a probability. Law and curve are
-fitted on documents scored by lexicons that haven't seen them.
+A lexicon gives the log-odds of the terms that tell of toxicity; every other token counts a little
+against it. An extreme-value law says which segments are too high to be chance in a text of that
+length, and a logistic curve turns their joint surprise into a probability. Law and curve are fitted
+on documents scored by lexicons that haven't seen them.
 """
 
 from __future__ import annotations
@@ -16,25 +15,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.documents import bounded_sample, unused_name
-from hazeline.llm.segments import ExtremeValueLaw, Segment, maximal_segments
-from hazeline.llm.words import Words, folded_word_spans, folded_words, places_in
-from hazeline.llm.workers import over_texts, per_worker, readable, slices
+from hazeline.llm.lexicon import FOLDS, MIN_LOG_ODDS, Lexicon, learn_lexicons, words_by_fold
+from hazeline.llm.segments import ExtremeValueLaw
+from hazeline.llm.words import folded_word_spans, folded_words
+from hazeline.llm.workers import over_texts, per_worker, readable
 from hazeline.session import materialized
 
 MAX_TRAINING_DOCUMENTS = 50_000
-FOLDS = 4
-STEM_LENGTHS = (4, 5, 6, 7)
-
-# A term is telling from these log-odds and so many standard errors, under a prior of this weight.
-MIN_LOG_ODDS = 2.0
-MIN_Z = 3.5
-PRIOR_WEIGHT = 1.0
 
 # A passage is significant if at most this share of clean texts of that length would have one.
 SIGNIFICANCE = 0.05
@@ -43,32 +35,6 @@ _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
 )
 _RATING = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
-_COUNTS = "term string, fold int, toxic bigint, clean bigint"
-_ALL_WORDS = ""
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """Telling ``terms`` with their ``log_odds``, and the ``loss`` for a token that has none.
-
-    A term is a word, or a stem followed by ``*``. A token scores by its most telling term.
-    """
-
-    terms: pa.Array
-    log_odds: np.ndarray
-    loss: float
-
-    def segments(self, words: Words) -> list[list[Segment]]:
-        """The maximal scoring segments of each text, in positions of its words."""
-        table = np.append(self.log_odds, 0.0)
-        by_term = [table[places_in(self.terms, terms)] for terms in _terms(words.vocabulary)]
-        scores = np.max(by_term, axis=0)[words.ids]
-        telling = np.flatnonzero(scores)
-        by_text = np.split(telling, np.searchsorted(telling, words.offsets[1:-1]))
-        return [
-            maximal_segments(zip((own - start).tolist(), scores[own].tolist()), self.loss)
-            for own, start in zip(by_text, words.offsets)
-        ]
 
 
 @dataclass(frozen=True)
@@ -104,7 +70,7 @@ def train_toxicity(
     telling, and every text gets the same score.
     """
     examples = _examples(docs, labels, max_documents)
-    *blind, lexicon = _lexicons(examples)
+    *blind, lexicon = learn_lexicons(examples)
     trials = _scanned(examples, blind).collect()
 
     clean = [trial for trial in trials if not trial.toxic]
@@ -162,104 +128,11 @@ def _lowest_shingle_hashes(texts: pa.Array) -> pa.Array:
     return pa.array(lowest, pa.int64())
 
 
-def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    """The words themselves, and then their stems of each length; null where a word is too short."""
-    yield vocabulary
-    star, nothing = (pa.scalar(text, vocabulary.type) for text in ("*", ""))
-    lengths = pc.utf8_length(vocabulary)
-    for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(vocabulary, 0, length)
-        marked = pc.binary_join_element_wise(stems, star, nothing)
-        yield pc.if_else(pc.greater_equal(lengths, length), marked, None)
-
-
-def _by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, Words]]:
-    """The examples as slices of words that have one fold and one label."""
-    for batch in batches:
-        for fold, toxic in itertools.product(range(FOLDS), (False, True)):
-            own = pc.and_(pc.equal(batch["fold"], fold), pc.equal(batch["toxic"], toxic))
-            for texts in slices(batch["text"].filter(own)):
-                yield fold, toxic, folded_words(texts)
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each term occurs, a word counting only once per document."""
-    for fold, toxic, words in _by_fold(batches):
-        size = max(len(words.vocabulary), 1)
-        uses = np.sort(words.owners * size + words.ids)
-        counts = np.bincount(uses[np.diff(uses, prepend=-1) > 0] % size)
-        tables = [pa.table({"term": terms, "n": counts}) for terms in _terms(words.vocabulary)]
-        tables.append(pa.table({"term": [_ALL_WORDS], "n": [counts.sum()]}, tables[0].schema))
-        summed = pa.concat_tables(tables).drop_null().group_by("term", use_threads=False)
-        terms, totals = summed.aggregate([("n", "sum")]).select(["term", "n_sum"])
-        none = np.zeros(len(terms), np.int64)
-        columns = [
-            terms,
-            (none + fold).astype(np.int32),
-            *((totals, none) if toxic else (none, totals)),
-        ]
-        yield from pa.table(columns, names=["term", "fold", "toxic", "clean"]).to_batches()
-
-
-def _lexicons(examples: DataFrame) -> list[Lexicon]:
-    """For each fold the lexicon of all other folds, and at the end that of all examples."""
-
-    def without(fold: int) -> Column:
-        others = F.col("fold") != fold
-        sums = (
-            F.sum(F.when(others, F.col(side)).otherwise(0)).alias(side)
-            for side in ("toxic", "clean")
-        )
-        return F.struct(F.lit(fold).alias("fold"), *sums)
-
-    counted = examples.mapInArrow(_count_terms, _COUNTS).groupBy("term")
-    summed = counted.agg(F.array(*map(without, range(FOLDS + 1))).alias("sums"))
-    # Whatever the totals, a term that no toxic document has can't be telling.
-    possible = summed.where((F.col("sums")[FOLDS]["toxic"] > 0) | (F.col("term") == _ALL_WORDS))
-    counts = materialized(possible).select("term", F.inline("sums"))
-    totals = {row.fold: row for row in counts.where(F.col("term") == _ALL_WORDS).collect()}
-    shares = [
-        (totals[f].toxic + 1) / (totals[f].toxic + totals[f].clean + 2) if totals else 0.5
-        for f in range(FOLDS + 1)
-    ]
-
-    # The prior expects a term to be as common in toxic words as in clean ones.
-    share = F.lit(shares)[F.col("fold")]
-    toxic, clean = (
-        F.col("toxic") + PRIOR_WEIGHT * share, F.col("clean") + PRIOR_WEIGHT * (1 - share)
-    )
-    log_odds, error = F.log(toxic / share) - F.log(clean / (1 - share)), F.sqrt(
-        1 / toxic + 1 / clean
-    )
-    telling = counts.where((log_odds >= MIN_LOG_ODDS) & (log_odds >= MIN_Z * error))
-    found = telling.withColumn("log_odds", log_odds).toArrow().sort_by("term")
-
-    def lexicon(fold: int) -> Lexicon:
-        own = found.filter(pc.equal(found["fold"], fold))
-        terms = own["term"].combine_chunks()
-        return Lexicon(
-            terms, own["log_odds"].to_numpy(), _loss(own, totals[fold].toxic if totals else 0)
-        )
-
-    return [lexicon(fold) for fold in range(FOLDS + 1)]
-
-
-def _loss(telling: pa.Table, toxic_words: int) -> float:
-    """Minus the log-odds of all other words together, for which toxic text has less room."""
-    counts = dict(zip(telling["term"].to_pylist(), telling["toxic"].to_pylist()))
-
-    def has_shorter_stem(term: str) -> bool:
-        return any(stem in counts for stem in {f"{term[:n]}*" for n in STEM_LENGTHS} - {term})
-
-    covered = sum(count for term, count in counts.items() if not has_shorter_stem(term))
-    return -math.log1p(-covered / (toxic_words + 1))
-
-
 def _scanned(examples: DataFrame, blind: Sequence[Lexicon]) -> DataFrame:
     """Each example's label, length and segment scores, by the lexicon that left out its fold."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fold, toxic, words in _by_fold(batches):
+        for fold, toxic, words in words_by_fold(batches):
             scores = [[segment.score for segment in own] for own in blind[fold].segments(words)]
             columns = [
                 [toxic] * len(scores),
