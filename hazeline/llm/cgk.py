@@ -25,6 +25,7 @@ KEYS_PER_WALK = 8
 MAX_STRIDE = 4
 MAX_WINDOW = 16 * MAX_STRIDE
 RECALL_TRIALS = 500
+MAX_WALKS = 500
 
 # Arrays of about this many cells are worked on at a time.
 _BLOCK_CELLS = 2**19
@@ -51,7 +52,7 @@ class Walk:
 
     def __init__(self, index: WindowIndex, alphabet: int, random: np.random.Generator) -> None:
         # A walk moves on at every other step, so it takes twice as many steps as it reads symbols.
-        steps, width = 2 * index.window, min(KEY_SYMBOLS, index.window)
+        steps, width = 2 * index.window, min(KEY_SYMBOLS, index.window - index.slack)
         # Each step finds the bits of all symbols at a place of its own in one random string.
         self.bits = random.integers(0, 2, alphabet + 8 * steps, np.uint8)
         self.places = random.choice(8 * steps, steps, replace=False)
@@ -152,6 +153,8 @@ class WindowIndex:
 
         walks, has_key, is_found = [], np.zeros(len(self.owners), bool), np.zeros(len(chosen), bool)
         while is_found.mean() < target or not has_key.all():
+            if len(walks) == MAX_WALKS:
+                raise ValueError(f"{MAX_WALKS} walks don't reach a recall of {recall}")
             walks.append(Walk(self, alphabet, random))
             has_key[walks[-1].windows] = True
             for item, low, high in (block.T for block in self._candidates(symbols, walks[-1:])):

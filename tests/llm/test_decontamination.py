@@ -78,6 +78,12 @@ def test_edited_items_reach_the_recall_and_every_leak_is_true():
     assert due >= 450 and found >= 0.95 * due
 
 
+def test_the_shortest_items_are_found_at_the_highest_edit_rate():
+    search = LeakSearch(edit_rate=0.3, recall=0.999, min_words=1)
+    leaks = leaks_in(["so a b x d", "a b x y", "so z"], ["a b c d", "z"], search)
+    assert [[leak["edits"] for leak in own] for own in leaks] == [[1], [], [0]]
+
+
 def test_case_punctuation_and_script_make_no_difference():
     shouted = "WHICH of the “seven” moons\nrises—first, over the SALT-marsh"
     first, second = leaks_in(
