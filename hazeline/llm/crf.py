@@ -42,10 +42,10 @@ def fit_chain_model(chains: Sequence[Chain], penalty: float = 0.1, steps: int =
     likelihood = Likelihood(chains)
     values = np.zeros(len(likelihood.features) + 4)
     squares = np.full_like(values, 1e-9)
-    for _ in range(steps):
+    for rate in np.linspace(1, 0.02, steps):
         slope = likelihood.gradient(values) - penalty * values
         squares = 0.95 * squares + slope**2
-        values += 0.5 * slope / np.sqrt(squares)
+        values += rate * slope / np.sqrt(squares)
     weights = dict(zip(likelihood.features, values[:-4].tolist()))
     return ChainModel(weights, values[-4:].reshape(2, 2).tolist())
 
