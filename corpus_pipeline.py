@@ -3,10 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns of ``documents``, with ``n_chars`` brought up to date
 where they change the text; further input columns are ignored. No documents give no rows.
+
+As a program, ``corpus_pipeline.py FOLDER OUTPUT`` writes the sequences to a new Parquet table.
 """
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +18,10 @@ from pyspark.sql import functions as F
 from hazeline.llm.corpus import DOCUMENTS, Corpus
 from hazeline.llm.decontamination import drop_contaminated
 from hazeline.llm.line_dedup import remove_repeated_lines
-from hazeline.llm.packing import pack_documents
+from hazeline.llm.packing import assemble_sequences, pack_documents
 from hazeline.llm.quality import keep_good_documents
 from hazeline.llm.simhash import drop_near_duplicates
-from hazeline.session import materialized
+from hazeline.session import build_session, materialized
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -78,5 +81,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    pieces = run(build_session("corpus pipeline"), options.folder)
+    assemble_sequences(pieces).write.parquet(options.output)
+
+
 def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENTS)
+
+
+if __name__ == "__main__":
+    main()
