@@ -24,7 +24,7 @@ from hazeline.operators.keyed import replace_groups
 from hazeline.operators.station_dim import listed_differently, station_dim
 from hazeline.plans.derived import backlog, derive
 from hazeline.plans.warehouse import Warehouse
-from hazeline.session import cached, checkpoint
+from hazeline.session import checkpoint, materialized
 from hazeline.sources import archive
 from hazeline.sources.table import Day, Marks
 
@@ -117,14 +117,18 @@ def merge_archive(
     stations: DataFrame,
     ingested_at: dt.datetime | None = None,
 ) -> ArchiveMerge:
-    """Upsert the known stations' archive files straight into staging, all or nothing."""
+    """Upsert the known stations' archive files straight into staging, all or nothing.
+
+    The raw readings don't change, so the next refresh or daily run stages those days from them
+    again.
+    """
     table, stamp = warehouse.staging, F.lit(ingested_at or dt.datetime.now(dt.UTC))
     lines = archive.parse_files(archive.of_stations(files, stations))
     raw = archive.accepted_readings(lines).withColumn("ingested_at", stamp)
-    with cached(staging.staged_view(raw, staging.REPORTED)) as readings:
-        days = table.days_of(readings)
-        incoming = staging.as_staged(readings.withColumn("ingested_at", stamp))
-        table.update(lambda stored: staging.merge_corrections(stored, incoming), days)
+    readings = materialized(staging.staged_view(raw, staging.REPORTED))
+    days = table.days_of(readings)
+    incoming = staging.as_staged(readings.withColumn("ingested_at", stamp))
+    table.update(lambda stored: staging.merge_corrections(stored, incoming), days)
 
     merged = table.read(days).where((F.col("ingested_at") == stamp) & F.isnotnull("merge_action"))
     report = ArchiveMerge(**dict(merged.groupBy("merge_action").count().collect()))
