@@ -121,10 +121,9 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     their content. Null is a conversation, turn or message id like any other. No events give no
     rows.
     """
-    last_part = F.lit(2**63 - 1)
     known = events.where(F.col("event").isin("delta", *_REPLACING)).select(
         "conv_id",
-        F.coalesce(F.call_function("div", "turn", F.lit(turns_per_part)), last_part).alias("part"),
+        part_of_turn(turns_per_part).alias("part"),
         "turn",
         "message_id",
         "sequence",
@@ -133,11 +132,12 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
         F.coalesce("text", F.lit("")).alias("text"),
     )
     is_delta = F.col("event") == "delta"
-    in_order = Window.partitionBy(*_MESSAGE).orderBy("sequence", is_delta, "event", "text", "role")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = known.repartition(*_PART).distinct().withColumn(
-        "step", F.row_number().over(in_order)
-    )
+    order = "turn", "message_id", "sequence", is_delta, "event", "text", "role"
+    in_order = Window.partitionBy(*_PART).orderBy(*order)
+    steps = {"step": F.rank().over(in_order), "delivery": F.row_number().over(in_order)}
+    numbered = known.withColumns(steps).where("step = delivery")
+    message = Window.partitionBy(*_MESSAGE).orderBy("step")
+    whole = message.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # All before the last replacement is void, and is dropped before any text is gathered.
     standing = numbered.withColumns(
         {
@@ -153,6 +153,11 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     return folded.where("NOT deleted").drop("deleted")
 
 
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part that a ``turn`` is in. A log partitioned by conversation and this isn't shuffled."""
+    return F.coalesce(F.call_function("div", "turn", F.lit(turns_per_part)), F.lit(2**63 - 1))
+
+
 def masked_texts(formatted: Column, loss_spans: Column, template: ChatTemplate) -> Column:
     """The texts under the loss mask, unescaped, as an array."""
 

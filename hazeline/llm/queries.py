@@ -116,28 +116,29 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(Corpus(spark, folder).pages(), rule_table(spark, URL_RULES)).drop("url")
 
 
-def chat_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def chat_digests(
+    parts: DataFrame, template: ChatTemplate = ChatTemplate(), one_part_each: bool = False
+) -> DataFrame:
     """Read formatted chats back, and give digests of each one's turns and of its trained text.
 
-    A digest needs all of its text in one row, so this takes conversations of up to 2 GB.
+    Parts are read back where they are. A digest needs all its text in one row, so they are then
+    gathered, unless the chats are known to have ``one_part_each``. A chat may have up to 2 GB.
     """
     formatted, line_end = F.col("formatted"), F.lit("\n")
-    lines = F.transform(
-        template.turns(formatted),
-        lambda turn: F.concat(turn["role"], line_end, turn["text"], line_end),
-    )
-    trained = masked_texts(formatted, F.col("loss_spans"), template)
-    read_back = F.struct("part", lines.alias("turns"), trained.alias("trained"))
-    chats = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-    )
-    turns, loss = F.flatten("parts.turns"), F.array_join(F.flatten("parts.trained"), "")
+    turns = template.turns(formatted)
+    lines = F.transform(turns, lambda own: F.concat(own["role"], line_end, own["text"], line_end))
+    texts = {"turns": lines, "trained": masked_texts(formatted, F.col("loss_spans"), template)}
+    chats = parts.withColumns({**texts, "size": F.length(formatted)})
+    if not one_part_each:
+        in_order = F.sort_array(F.collect_list(F.struct("part", *texts)))
+        joined = (F.flatten(in_order[name]).alias(name) for name in texts)
+        chats = chats.groupBy("conv_id").agg(*joined, F.sum("size").alias("size"))
+    loss = F.array_join("trained", "")
     return chats.select(
         "conv_id",
-        F.size(turns).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.col("size").cast("long").alias("formatted_chars"),
     )
