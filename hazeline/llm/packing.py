@@ -25,7 +25,7 @@ from hazeline.session import materialized
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
-RANGES_PER_PARTITION = 16
+SAMPLES_PER_RANGE = 64
 
 _SPARE_BITS = 63 - curve.DIMENSIONS * curve.BITS
 _ENCODED = pa.struct({"curve_key": pa.int64(), "doc_tokens": pa.int64(), "packed": pa.binary()})
@@ -119,12 +119,16 @@ def _encoded(docs: DataFrame, encoder: Encoder, end_id: int, id_type: np.dtype)
 def _with_position(encoded: DataFrame) -> DataFrame:
     """Add ``position``, the number of tokens in all documents of lower rank.
 
-    The limits and totals of the ranges are as many as the session's shuffle partitions call for.
-    They only share out the work: any limits give the same positions.
+    There is one range for each of the session's shuffle partitions. Their limits come from a sample
+    and only share out the work: any limits give the same positions.
     """
-    partitions = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = bounded_sample(encoded.select("rank"), "rank", RANGES_PER_PARTITION * partitions)
-    limits = sorted({row.rank for row in sample.collect()})
+    ranges = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = bounded_sample(
+        encoded.select("rank", "doc_tokens"), "rank", SAMPLES_PER_RANGE * ranges
+    )
+    ranks, tokens = (column.to_numpy() for column in sample.toArrow().sort_by("rank"))
+    range_of = (np.cumsum(tokens) - tokens) * ranges // max(tokens.sum(), 1)
+    limits = ranks[np.diff(range_of, prepend=0) > 0].tolist()
     ranged = encoded.withColumn("range", _count_not_above(limits, F.col("rank")))
 
     totals = dict(ranged.groupBy("range").sum("doc_tokens").collect())
@@ -132,7 +136,7 @@ def _with_position(encoded: DataFrame) -> DataFrame:
     along = Window.partitionBy("range").orderBy("rank", "doc_id", F.xxhash64("packed"))
     reached = F.sum("doc_tokens").over(along.rowsBetween(Window.unboundedPreceding, 0))
     position = _longs(list(before))[F.col("range")] + reached - F.col("doc_tokens")
-    return ranged.withColumn("position", position)
+    return ranged.repartitionById(len(limits) + 1, "range").withColumn("position", position)
 
 
 def _count_not_above(limits: Sequence[int], value: Column) -> Column:

@@ -13,6 +13,7 @@ from hazeline.llm.corpus import DOCUMENTS
 from hazeline.llm.curve import hilbert_keys
 from hazeline.llm.packing import assemble_sequences, pack_documents
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
+from tests.metering import metered
 from tests.support import frame, grouped, records, settings, tuples
 
 
@@ -85,6 +86,13 @@ def test_the_pieces_give_back_every_document_however_the_input_is_partitioned(sp
         ) == pieces
 
 
+def test_a_crowd_of_copies_is_spread_evenly_by_one_shuffle(spark):
+    pieces = pack_documents(documents(spark, ["a copy"] * 8000))
+    with metered(spark) as work:
+        assert_one_gapless_stream(in_order(pieces), 4096)
+    assert work.rows_shuffled == 8000 and work.largest_task < 1500
+
+
 def test_documents_on_one_topic_follow_one_another(spark):
     chance = random.Random(3)
     topics = [
