@@ -90,14 +90,15 @@ def refresh_station_dim(warehouse: Warehouse, stations: DataFrame) -> int:
     listed differently. Its earlier days come from the stored totals, never from its readings.
     """
     table, totals = warehouse.station_dim, _refreshed_totals(warehouse)
-    due = backlog(table, warehouse.station_days)
+    due, marks = backlog(table, warehouse.station_days), table.marks()
     days = F.split(F.lit(" ".join(due.days)), " ").try_cast("array<date>")
+    first, last = F.col("first_reading_date"), F.col("last_reading_date")
 
     def upserted(stored: DataFrame) -> DataFrame:
-        first, last = F.col("first_reading_date"), F.col("last_reading_date")
         reasons = (
             warehouse.station_days.read(due.days),
-            stored.where(F.exists(days, lambda day: day.between(first, last))),
+            # A full build leaves no marks to tell which days have been emptied since.
+            stored.where(F.exists(days, lambda day: day.between(first, last))) if marks else stored,
             listed_differently(stored, stations),
         )
         touched = functools.reduce(DataFrame.union, (own.select("location_id") for own in reasons))
@@ -105,7 +106,7 @@ def refresh_station_dim(warehouse: Warehouse, stations: DataFrame) -> int:
         fresh = station_dim(totals.join(touched, "location_id", "left_semi"), stations)
         return replace_groups(stored, fresh, ["location_id"], touched)
 
-    through = _current_through(warehouse, due.days, table.marks())
+    through = _current_through(warehouse, due.days, marks)
     rows = table.update(upserted, marks={**due.marks, **through})
     warehouse.verify("station_dim")
     return rows

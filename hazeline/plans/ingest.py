@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -96,7 +97,8 @@ def backfill(
 ) -> ArchiveLoad:
     """Load the files of known stations that no earlier load has taken.
 
-    A file that has had rows withdrawn since is taken again, in place of the rows that it has left.
+    A file that has had rows withdrawn since is taken again. After any withdrawal, files take the
+    place of their earlier rows as in :func:`reload_files`, so neighbouring days get no repeats.
     A large archive can be loaded in slices of ``days``; each slice is all or nothing.
     """
     wanted = archive.of_stations(archive.of_days(files, days) if days else files, stations)
@@ -109,7 +111,7 @@ def backfill(
     def store(readings: DataFrame, marks: Marks) -> tuple[int, int]:
         if not warehouse.measurements.marks().get(_WITHDRAWN):
             return warehouse.measurements.append(readings, marks), 0
-        return _replace_files(warehouse, readings, marks, with_adopted=False)
+        return _replace_files(warehouse, readings, marks)
 
     untaken = wanted.join(latest.where(~is_withdrawal), "file_path", "left_anti")
     return _load(warehouse, untaken, ingested_at, store)
@@ -151,12 +153,8 @@ def reload_files(
     that have the station, sensor and time of one of its lines. Every other row stays, so any run of
     nights leaves what one backfill of their files would.
     """
-
-    def store(readings: DataFrame, marks: Marks) -> tuple[int, int]:
-        return _replace_files(warehouse, readings, marks, with_adopted=True)
-
     wanted = archive.of_stations(archive.of_days(files, window), stations)
-    return _load(warehouse, wanted, ingested_at, store)
+    return _load(warehouse, wanted, ingested_at, functools.partial(_replace_files, warehouse))
 
 
 def withdraw_days(warehouse: Warehouse, days: DayRange) -> int:
@@ -205,36 +203,33 @@ def _load(
     return report
 
 
-def _replace_files(
-    warehouse: Warehouse, readings: DataFrame, marks: Marks, with_adopted: bool
-) -> tuple[int, int]:
+def _replace_files(warehouse: Warehouse, readings: DataFrame, marks: Marks) -> tuple[int, int]:
     """Store a load's readings in place of the earlier rows of its files, and count both.
 
     The log knows on which days a file has ever had rows, so no other day is read.
     """
     table, entries = warehouse.measurements, warehouse.loaded_files.read()
     is_read = (F.col("load_no") == marks[_LAST_LOAD]) & F.col("status").isin("loaded", "no_rows")
-    files = entries.where(is_read).select("file_path", F.lit(True).alias("reloaded"))
-    logged = entries.join(files, "file_path", "left_semi").select(F.explode("days").alias("day"))
-    days = [
-        None, *(day for (day,) in logged.distinct().select(F.col("day").cast("string")).collect())
-    ]
+    reloaded = F.lit(True).alias("reloaded")
+    files = entries.where(is_read).select("file_path", reloaded)
+    keys = readings.select(*_SAME_READING, reloaded).dropna().distinct()
+    logged = entries.join(files, "file_path", "left_semi")
+    days = logged.select(F.explode(F.col("days").cast("array<string>"))).distinct().collect()
 
     def with_verdict(stored: DataFrame) -> DataFrame:
-        adopted = stored.where(F.isnull("file_path"))
-        if with_adopted:
-            keys = readings.select(*_SAME_READING).dropna().distinct()
-            timed = adopted.where(F.isnotnull("datetime"))
-            matched = timed.join(keys.withColumn("reloaded", F.lit(True)), _SAME_READING, "left")
-            adopted = matched.unionByName(adopted.where(F.isnull("datetime")), True)
-        loaded = join_lookup(stored.where(F.isnotnull("file_path")), files, ["file_path"], "left")
-        return loaded.unionByName(adopted, allowMissingColumns=True)
+        adopted, loaded = stored.where(F.isnull("file_path")), stored.dropna(subset="file_path")
+        parts = (
+            join_lookup(loaded, files, ["file_path"], "left"),
+            adopted.dropna(subset="datetime").join(keys, _SAME_READING, "left"),
+            adopted.where(F.isnull("datetime")).withColumn("reloaded", F.lit(None)),
+        )
+        return functools.reduce(DataFrame.unionByName, parts)
 
     def replaced(stored: DataFrame) -> DataFrame:
         staying = with_verdict(stored).where(F.isnull("reloaded"))
         return staying.select(*readings.columns).unionByName(readings)
 
-    going = with_verdict(table.read(days)).where("reloaded")
+    going = with_verdict(table.read([None, *days])).where("reloaded")
     deleted = dict(going.groupBy(F.col("reading_date").cast("string")).count().collect())
     table.update(replaced, deleted, marks)
     return readings.count(), sum(deleted.values())

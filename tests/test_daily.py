@@ -4,7 +4,7 @@ from hazeline import schemas
 from hazeline.operators.city_facts import city_facts
 from hazeline.operators.staging import stage_readings
 from hazeline.operators.station_dim import daily_activity, station_dim
-from hazeline.plans import incremental, ingest
+from hazeline.plans import incremental, ingest, transform
 from hazeline.plans.daily import Mode, preview_city_facts, run_daily
 from hazeline.sources.archive import DayRange
 from tests.support import (
@@ -126,6 +126,8 @@ def test_after_any_mix_of_jobs_a_refresh_or_run_equals_a_rebuild(spark, warehous
     refresh()
     assert_rebuilt({5: 12})
 
+    transform.build_city_facts(warehouse, warehouse.stations())
+    transform.build_station_dim(warehouse, warehouse.stations())
     ingest.withdraw_days(warehouse, DayRange(day(5), day(5)))
     refresh()
     assert_rebuilt({})
