@@ -67,7 +67,8 @@ def csv_fields(line: Column) -> Column:
     Unlike ``from_csv`` this needs no fixed number of columns and tells an empty field from a
     missing one, so every file can bring a header of its own.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    return F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ","))
 
 
 def csv_unquote(field: Column) -> Column:

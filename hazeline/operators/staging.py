@@ -8,11 +8,12 @@ a late correction rewrites one slice instead of the day.
 
 from __future__ import annotations
 
-import json
+import contextlib
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,13 +21,13 @@ from hazeline.functions import air, clock
 from hazeline.operators.keyed import keep_lowest, nulls_last
 from hazeline.operators.lookup import join_lookup
 from hazeline.schemas import RAW_READINGS, READING_KEY, SERIES_KEY, STAGING
-from hazeline.session import is_small
+from hazeline.session import estimated_bytes, is_small
 
 # A series' day lies together, so whatever reads staging can add it up before shuffling.
 STORED_ORDER = ("measurement_date", "slice", "parameter", "location_id", "measurement_datetime")
 SLICE = {"slice": "int"}
 
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 8_000_000
 SLICES_PER_DAY = 64
 
 # A reading is crowded from about ten thousand copies: twenty in a sample of one row in five
@@ -34,6 +35,13 @@ SLICES_PER_DAY = 64
 _SAMPLE = 1 / 500
 _CROWD_IN_SAMPLE = 20
 
+# Of a larger input, only about a thousand files are sampled. A usual file fills this many buckets.
+_SAMPLED_BYTES = 2**37
+_BUCKETS_PER_FILE = 4
+
+# A day's buckets are looked up in an array, in which days eleven years apart share a slot.
+_DAY_SLOTS = 4096
+
 # Kept with every staged reading, so that a later delivery can be weighed against it. ``message``
 # is set for readings merged in from the topic, ``merge_action`` for those from an archive merge.
 PROVENANCE = {
@@ -53,10 +61,11 @@ _STAGED_NAMES = {"datetime": "measurement_datetime", "lat": "latitude", "lon": "
 
 
 class _Shape(NamedTuple):
-    """The ``buckets`` of each day that needs several, and whether any reading is ``crowded``."""
+    """The ``buckets`` of the days seen, those of any other, and if a reading is ``crowded``."""
 
-    buckets: dict[str, int]
-    crowded: bool
+    buckets: dict[int, int]
+    other_days: int = 1
+    crowded: bool = False
 
 
 def stage_readings(raw: DataFrame, streamed: DataFrame | None = None) -> DataFrame:
@@ -79,14 +88,18 @@ def stage_readings(raw: DataFrame, streamed: DataFrame | None = None) -> DataFra
 
 
 def staged_view(raw: DataFrame, reported: Sequence[str]) -> DataFrame:
-    """The staged readings for a report: unarranged, with only the first columns of ``REPORTED``.
+    """The staged readings for a report, with only the first columns of ``REPORTED``.
 
     The later columns decide only between copies that agree in the earlier ones, so a report that
-    doesn't read them needn't shuffle them.
+    doesn't read them needn't shuffle them. Unless a reading is crowded, the shuffle keeps each
+    series' day together, so that the report can add it up without moving the readings again.
     """
-    copies = valid_readings(raw).select(*READING_KEY, _age(), *reported)
-    kept = keep_lowest(copies, READING_KEY, ["age", *nulls_last(*reported)])
-    return with_derived_columns(kept.drop("age"))
+    copies = _dated(valid_readings(raw).select(*READING_KEY, _odd_part(), _age(), *reported))
+    together = [*SERIES_KEY, "measurement_date", "odd_part"]
+    if not _shape_of(copies).crowded:
+        copies = copies.repartition(*together)
+    kept = keep_lowest(copies, [*together, "measurement_datetime"], ["age", *nulls_last(*reported)])
+    return with_derived_columns(kept.drop("age", "odd_part"))
 
 
 def merge_corrections(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -175,25 +188,36 @@ def streamed_as_raw(stream_readings: DataFrame, sensors: DataFrame) -> DataFrame
 
 
 def _shape_of(copies: DataFrame) -> _Shape:
-    """An estimate from a sample of the key columns, unless one task could take all the rows."""
+    """An estimate from the key columns of a bounded number of files; none for a small input."""
     if is_small(copies):
-        return _Shape({}, crowded=False)
-    readings = _dated(copies.select(*READING_KEY).sample(_SAMPLE, 0).groupBy(*READING_KEY).count())
-    per_day = readings.groupBy(F.col("measurement_date").cast("string"))
+        return _Shape({})
+    some, step = _some_files(copies)
+    readings = _dated(some.select(*READING_KEY).sample(_SAMPLE, 0).groupBy(*READING_KEY).count())
+    per_day = readings.groupBy(_day_slot())
     days = per_day.agg(F.sum("count"), F.max("count")).collect()
     return _Shape(
-        {day: math.ceil(rows / _SAMPLE / ROWS_PER_BUCKET) for day, rows, _ in days},
+        {day: math.ceil(rows * step / _SAMPLE / ROWS_PER_BUCKET) for day, rows, _ in days},
+        other_days=1 + (step - 1) * _BUCKETS_PER_FILE,
         crowded=any(most >= _CROWD_IN_SAMPLE for *_, most in days),
     )
 
 
+def _some_files(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of one file in so many, and that number. Spark doesn't open the others."""
+    step = estimated_bytes(rows) // _SAMPLED_BYTES
+    if step > 1:
+        # Rows that come from a join or union have no file, and are all sampled.
+        with contextlib.suppress(AnalysisException):
+            return rows.where(F.xxhash64("_metadata.file_path") % step == 0), step
+    return rows, 1
+
+
 def _arranged(copies: DataFrame, shape: _Shape) -> DataFrame:
-    # A series that reports on the minute stays together. One with more readings than a day has
-    # minutes can't, and is spread by its odd seconds.
-    odd_part = F.unix_micros("measurement_datetime") % (clock.SECONDS_PER_MINUTE * 10**6)
-    by_day = F.from_json(F.lit(json.dumps(shape.buckets)), "map<string, int>")
-    buckets = F.coalesce(by_day[F.col("measurement_date").cast("string")], F.lit(1))
-    bucket = F.pmod(F.hash(*SERIES_KEY, odd_part), buckets if shape.buckets else F.lit(1))
+    buckets = F.lit(shape.other_days)
+    if shape.buckets:
+        counts = (shape.buckets.get(slot, shape.other_days) for slot in range(_DAY_SLOTS))
+        buckets = F.split(F.lit(" ".join(map(str, counts))), " ").cast("array<int>")[_day_slot()]
+    bucket = F.pmod(F.hash(*SERIES_KEY, _odd_part()), buckets)
     spread = _dated(copies).withColumn("bucket", bucket).repartition("measurement_date", "bucket")
     return spread.withColumn("slice", F.col("bucket") % SLICES_PER_DAY)
 
@@ -218,5 +242,19 @@ def _dated(readings: DataFrame) -> DataFrame:
     return readings.withColumn("measurement_date", clock.utc_date("measurement_datetime"))
 
 
+def _day_slot() -> Column:
+    return F.pmod(F.unix_date("measurement_date"), _DAY_SLOTS)
+
+
+def _odd_part() -> Column:
+    """The time past the minute, by which a busy series is spread over tasks.
+
+    A series that reports on the minute stays together, and no value has more of its readings than
+    a day has minutes.
+    """
+    minute = clock.SECONDS_PER_MINUTE * 10**6
+    return (F.unix_micros("measurement_datetime") % minute).alias("odd_part")
+
+
 def _age() -> Column:
     return (-F.unix_micros("ingested_at")).alias("age")
