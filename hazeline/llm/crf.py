@@ -10,6 +10,8 @@ import numpy as np
 
 Chain = Sequence[tuple[Collection[str], bool]]
 
+PIECE = 64
+
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -38,8 +40,12 @@ class ChainModel:
 
 
 def fit_chain_model(chains: Sequence[Chain], penalty: float = 0.1, steps: int = 150) -> ChainModel:
-    """Maximise the likelihood of labelled chains, less an L2 ``penalty``, by RMSProp."""
-    likelihood = Likelihood(chains)
+    """Maximise the likelihood of labelled chains, less an L2 ``penalty``, by RMSProp.
+
+    A step takes as many turns as the longest chain has positions, so long chains count in pieces.
+    """
+    pieces = [own[at : at + PIECE] for own in chains for at in range(0, len(own), PIECE)]
+    likelihood = Likelihood(pieces)
     values = np.zeros(len(likelihood.features) + 4)
     squares = np.full_like(values, 1e-9)
     for rate in np.linspace(1, 0.02, steps):

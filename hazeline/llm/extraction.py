@@ -6,7 +6,9 @@ text, and from the labels of its neighbours. It is trained on pages whose main t
 
 from __future__ import annotations
 
-import difflib
+import bisect
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,7 +65,25 @@ def with_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 def _labelled_blocks(page: str, main_text: str) -> list[tuple[str, bool]]:
     """Each block's features, and whether it lines up with a line of the main text."""
     blocks = leaf_blocks(page)
-    lines = [" ".join(line.split()) for line in main_text.split("\n")]
-    matcher = difflib.SequenceMatcher(None, [block.text for block in blocks], lines, autojunk=False)
-    main = {at for run in matcher.get_matching_blocks() for at in range(run.a, run.a + run.size)}
+    lines = (" ".join(line.split()) for line in main_text.split("\n"))
+    main = _aligned([block.text for block in blocks], lines)
     return [(" ".join(sorted(block.features)), at in main) for at, block in enumerate(blocks)]
+
+
+def _aligned(texts: Sequence[str], lines: Iterable[str]) -> set[int]:
+    """Where the lines stand among the texts, in their order and as close together as they can.
+
+    Each first takes the earliest place after the one before it. From the last backwards, each then
+    moves up to its successor, which leaves behind a menu entry that happens to equal a heading.
+    """
+    places = defaultdict(list)
+    for at, text in enumerate(texts):
+        places[text].append(at)
+    found = [-1]
+    for own in (places[line] for line in lines):
+        if own and own[-1] > found[-1]:
+            found.append(own[bisect.bisect(own, found[-1])])
+    for number in range(len(found) - 2, 0, -1):
+        own = places[texts[found[number]]]
+        found[number] = own[bisect.bisect_left(own, found[number + 1]) - 1]
+    return set(found[1:])

@@ -52,6 +52,7 @@ def labellings(positions):
 def model(spark):
     chance = random.Random(1)
     pages = [*(made_up_page(chance) for _ in range(200)), (None, "x"), ("<p>x", None), ("", "")]
+    pages.append(("<nav><a>w1</a></nav><article>" + "<p>w1" * 30_000, "w1\n" * 29_999))
     return train_extractor(with_clashing_columns(frame(spark, LABELLED, pages)), max_pages=120)
 
 
