@@ -1,7 +1,8 @@
 """Quality rules: statistics of each text, and lines that its host repeats across documents.
 
 One pass over the texts leaves a narrow profile of every document, with a hash for each line. All
-counting is done on the profiles, so judging a corpus shuffles no text.
+counting is done on the profiles, so judging a corpus shuffles no text. Joins on a host or on one of
+its lines leave the rows of a busy key in the tasks that they are in.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.documents import document_key, unused_name, with_finding
 from hazeline.llm.lines import merged_spans, text_without
 from hazeline.llm.workers import over_texts
+from hazeline.operators.lookup import join_lookup
 from hazeline.session import materialized
 
 SYMBOLS = b"#*$%&|<>"
@@ -66,7 +68,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     """
     profiles = _profiles(docs, rules.host_column)
     lines = profiles.select("document", "host", F.inline("lines"))
-    marked = lines.join(_boilerplate(profiles, rules), ["host", "line_hash"], "left_semi")
+    marked = join_lookup(lines, _boilerplate(profiles, rules), ["host", "line_hash"])
     found = marked.groupBy("document").agg(
         F.collect_set(F.struct("number", "words")).alias("found")
     )
@@ -115,10 +117,14 @@ def _boilerplate(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """The lines of each host that are above its limits. Tasks count before they shuffle."""
     hashes = F.array_distinct("lines.line_hash").alias("hashes")
     texts = profiles.select("host", "document.digest", hashes).distinct()
-    host_sizes = texts.groupBy("host").agg(F.count("*").alias("host_size"))
-    lines = texts.select("host", F.explode("hashes").alias("line_hash"))
+    # A null among each text's hashes counts the host's documents in the same pass.
+    lines = texts.select(
+        "host", F.explode(F.array_append("hashes", F.lit(None))).alias("line_hash")
+    )
     counted = lines.groupBy("host", "line_hash").count()
-    common = counted.where(F.col("count") > rules.max_line_documents).join(host_sizes, "host")
+    counted = materialized(counted.where(F.col("count") > rules.max_line_documents))
+    host_sizes = counted.where(F.isnull("line_hash")).selectExpr("host", "count AS host_size")
+    common = join_lookup(counted.dropna(subset="line_hash"), host_sizes, ["host"])
     above = common.where(100 * F.col("count") > rules.max_line_percent * F.col("host_size"))
     return materialized(above.select("host", "line_hash"))
 

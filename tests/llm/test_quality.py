@@ -14,7 +14,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.metering import metered
-from tests.support import frame, grouped, tuples
+from tests.support import frame, grouped, settings, tuples
 
 
 def plain_statistics(text):
@@ -97,5 +97,17 @@ def test_the_sample_corpus_is_judged_as_by_brute_force_without_shuffling_text(sp
     assert work.bytes_shuffled < sum(row["n_chars"] for row in rows) / 5
 
 
+def test_a_busy_host_and_its_footer_crowd_no_task(spark):
+    docs = documents(spark, [f"page {number}\nthe footer" for number in range(12_000)])
+    without_adaptive_help = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with settings(spark, without_adaptive_help), metered(spark) as work:
+        assert set(tuples(judge_documents(docs), "n_boilerplate_words")) == {(2,)}
+    assert work.largest_task < 2000
+
+
 def test_no_documents_give_no_rows(spark):
     assert keep_good_documents(documents(spark, [])).count() == 0
