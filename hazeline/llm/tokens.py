@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import itertools
 import os
+import string
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hazeline.llm.words import places_in, spaced_words
+from hazeline.llm.words import Words, places_in, spaced_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -20,6 +22,20 @@ REMEMBERED_WORDS = 2_000_000
 
 _WORDS_PER_CALL = 500
 _SPACING_PROBE = " One  two\tthree,\n\n4 'tis\r\nÉté \x0b(5.0)\x0c ΟΔΟΣ e ́ "
+_SPELLING_PROBE = [f"{a}{a.lower()}ing{end}" for a in string.ascii_uppercase for end in ("", *".,")]
+_SPELLING_PROBE += [
+    "The",
+    "It's.",
+    "I",
+    "I,",
+    "A.B.",
+    "Café,",
+    "Aİ.",
+    "A\u030a,",
+    "Of...",
+    "N1.",
+    "No!,",
+]
 
 
 def default_vocabulary_path() -> str:
@@ -47,8 +63,9 @@ class Encoder:
             lists = pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
             return lists.flatten().to_numpy(), lists.offsets.to_numpy()
         words = spaced_words(texts)
-        lists = self._recall(words.vocabulary.cast(pa.large_string())).take(words.ids)
-        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.offsets]
+        parts = spaced_words(_plainer(words.vocabulary) if self._is_lenient else words.vocabulary)
+        lists = _joined(_joined(self._recall(parts.vocabulary), parts), words)
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -62,12 +79,20 @@ class Encoder:
         by_word = self._learn(_SPACING_PROBE.split()).flatten().to_pylist()
         return self._tokenizer.pre_tokenizer is not None and by_word == self._ids(_SPACING_PROBE)
 
+    @cached_property
+    def _is_lenient(self) -> bool:
+        """Whether the plainer spelling of a word has the same ids, so that fewer are learnt."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = [*_SPELLING_PROBE, *added, *map(str.capitalize, added)]
+        return self._learn(probe) == self._learn(_plainer(pa.array(probe)).to_pylist())
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of each of some distinct words, from memory where possible."""
         # Hashing the few words at hand and running the memory past them is the cheaper way round.
+        words = words.cast(self._words.type)
         wanted_at = places_in(words, self._words)
         places = np.full(len(words), -1)
         places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
@@ -90,3 +115,15 @@ class Encoder:
         return pa.ListArray.from_arrays(
             list(itertools.accumulate(counts)), pa.array(ids, pa.int32())
         )
+
+
+def _plainer(words: pa.Array) -> pa.Array:
+    """The words of Latin letters with A-Z in lower case, and a last stop or comma set apart."""
+    apart = pc.replace_substring_regex(pc.ascii_lower(words), "[.,]$", r" \0")
+    return pc.if_else(pc.match_substring_regex(words, "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"), apart, words)
+
+
+def _joined(ids_by_word: pa.Array, texts: Words) -> pa.Array:
+    """For each text, the ids of its words one after another."""
+    in_turn = ids_by_word.take(texts.ids)
+    return pa.ListArray.from_arrays(in_turn.offsets.take(texts.offsets), in_turn.flatten())

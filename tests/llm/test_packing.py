@@ -46,7 +46,7 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_tokenizers_own_ids_even_with_a_full_memory(vocabulary, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 800)
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 1500)
     path, chance = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary), random.Random(1)
     parts = [
         *"aBé9'.,Σİ漢 \n\t\v\x1c\x85\u00a0\u0301\u2028\x00",
@@ -59,6 +59,9 @@ def test_the_encoder_gives_the_tokenizers_own_ids_even_with_a_full_memory(vocabu
     encoder, tokenizer = tokens.Encoder(path), Tokenizer.from_file(path)
     for _ in range(5):
         texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(200)]
+        texts += [
+            f"{chr(n)} A{chr(n)}. {chr(n)}, <|ENDOFTEXT|>" for n in chance.sample(range(400), 200)
+        ]
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
