@@ -19,12 +19,21 @@ def join_lookup(
 ) -> DataFrame:
     """An ``inner`` or ``left`` join to a ``lookup`` with one row per key, which is cheap to read.
 
-    A lookup that is measured to be small is broadcast. Of a larger one, only the entries of the
-    busy keys are, so their rows stay spread over the tasks that they are in. The other rows are
-    shuffled by key as usual.
+    A lookup that is measured to be small is broadcast; a larger one goes to :func:`join_skewed`.
     """
     if _can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    return join_skewed(rows, lookup, key, how)
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner"
+) -> DataFrame:
+    """The same join for a lookup of any size. Both sides are read more than once.
+
+    Only the entries of the busy keys are broadcast, so their rows stay spread over the tasks that
+    they are in. The other rows are shuffled by key as usual.
+    """
     sizes = rows.groupBy(*key).count().where(F.col("count") >= BUSY_KEY_ROWS)
     busy = F.broadcast(checkpoint(sizes.orderBy(F.desc("count")).limit(BUSY_KEYS).select(*key)))
     busy_entries = F.broadcast(lookup.join(busy, key, "left_semi"))
