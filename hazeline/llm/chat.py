@@ -88,6 +88,9 @@ def format_chats(
     A row has the ``formatted`` text, its ``n_turns``, and the ``loss_spans``: for each message of a
     trained role, where its text has its ``start`` and ``end``, in code points. Messages are in
     order of turn and then message id, nulls last. A conversation with no message left has no row.
+
+    An empty text is a turn with an empty span, and a long one is never cut. Other columns are
+    ignored, whatever their names.
     """
     place = [F.isnull("turn"), "turn", F.isnull("message_id"), "message_id"]
     role, text = template.escaped(F.col("role")), template.escaped(F.col("text"))

@@ -66,6 +66,9 @@ def with_leaks(
     A null or empty text has no leaks, and a null or empty item matches nothing. A repeated item
     counts once, and a repeated row gets the same leaks each time. Null ids are passed on. With an
     empty benchmark nothing leaks; no documents give no rows.
+
+    Texts and items of any length are searched whole. Other columns pass through whatever their
+    names, except that one called ``leaks`` is replaced.
     """
     items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text"))
     (size,) = items.agg(F.sum(F.octet_length("text") + 8)).first()

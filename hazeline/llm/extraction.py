@@ -48,6 +48,9 @@ def with_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     Character references are decoded, and white space within a block, line breaks included, becomes
     one space. The text is empty if the html is null, empty or without an article; a block on which
     the model is undecided is left out. Repeated rows get the same text, and no rows give no rows.
+
+    A page of any length or depth is decoded whole. Other columns pass through whatever their names,
+    except that one called ``text`` is replaced.
     """
     known = frozenset(model.weights)
 

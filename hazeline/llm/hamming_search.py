@@ -21,7 +21,7 @@ from hazeline.session import materialized
 TREE_NODES = 2048
 PROBES_PER_SEARCH = 256
 
-# At 12 bytes a node, the largest forest that is broadcast takes 3 MB.
+# Even as trees of two nodes each, the largest forest that is broadcast takes about 25 MB.
 BROADCAST_NODES = 250_000
 
 _SHARD = ["mask", "bits"]

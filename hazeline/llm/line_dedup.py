@@ -31,6 +31,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     becomes empty. Null ids come after all others. A repeated row is one document, whose result
     each of its copies gets; different texts under one id are ordered by their hash. Other columns
     pass through, and no rows give no rows.
+
+    A text of any length is cleaned whole, in linear time. An input column called ``removed_lines``
+    is replaced; no other name can clash.
     """
     firsts = unused_name(docs, "firsts")
     marked = with_finding(docs, _first_occurrences(docs, window_lines), firsts, document_key())

@@ -48,6 +48,9 @@ def pack_documents(
     over many ranges; the result doesn't depend on how the input is partitioned. A null or empty
     text is the end id alone. A repeated row is packed each time, and a null id is passed on. No
     rows give no rows.
+
+    A long text runs on through as many sequences as it needs. Other columns are ignored, whatever
+    their names.
     """
     encoder = Encoder(vocabulary_path or default_vocabulary_path())
     id_type = np.dtype("<u2" if max(encoder.size - 1, end_id) < 2**16 else "<u4")

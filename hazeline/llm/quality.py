@@ -65,6 +65,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     host that have the same text count as one, so copies are left for deduplication to thin out and
     repeated rows get the same verdict. A null or empty text has no words and fails the base rules.
     A null host is one host, and a null id is passed on. No rows give no rows.
+
+    A text of any length is judged whole, and a figure exactly at a limit passes. Other columns are
+    ignored, whatever their names.
     """
     profiles = _profiles(docs, rules.host_column)
     lines = profiles.select("document", "host", F.inline("lines"))

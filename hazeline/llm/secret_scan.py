@@ -82,6 +82,9 @@ def with_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     A secret has its ``kind``, and its ``start`` and ``end`` in code points, the end excluded. They
     are in order of start, ties in the order of the rules; those of different kinds may overlap. A
     null or empty text has none. Repeated rows get the same, and no rows give no rows.
+
+    A text of any length is scanned to its end. Other columns pass through whatever their names,
+    except that one called ``secrets`` is replaced.
     """
     scan = _scanner(rules)
     found = over_texts(lambda texts: pa.array(scan(texts), _SPANS), _SPANS, "text")

@@ -43,6 +43,9 @@ def judge_urls(
     without a host or a verdict is ignored, and one with a null path fits every path. Repeated rules
     count once, repeated pages are judged each time, and null ids are passed on. No pages give no
     rows.
+
+    A URL of any length has no more expressions than the rules have shapes. Other columns of either
+    table are ignored, whatever their names.
     """
     listed = _listed(rules)
     # Only expressions of the shapes that some rule has are made. These are as few as a rule is
