@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns of ``documents``, with ``n_chars`` brought up to date
-where they change the text; further input columns are ignored. No documents give no rows.
+where they change the text. For every stage, further input columns are ignored whatever their names,
+a null id, language or source is passed on, a text of any length is taken whole, a tie between
+documents goes by their ids and texts rather than by row order, and no documents give no rows.
 
 As a program, ``corpus_pipeline.py FOLDER OUTPUT`` writes the sequences to a new Parquet table.
 """
