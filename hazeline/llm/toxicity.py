@@ -24,6 +24,7 @@ from hazeline.llm.lexicon import FOLDS, MIN_LOG_ODDS, Lexicon, learn_lexicons, w
 from hazeline.llm.segments import ExtremeValueLaw
 from hazeline.llm.words import folded_word_spans, folded_words
 from hazeline.llm.workers import over_texts, per_worker, readable
+from hazeline.operators.keyed import keep_lowest
 from hazeline.session import materialized
 
 MAX_TRAINING_DOCUMENTS = 50_000
@@ -104,14 +105,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFra
         F.broadcast(sample), "doc_id"
     )
     family = over_texts(_lowest_shingle_hashes, pa.int64(), "text").alias("family")
-    stored = materialized(texts.select("text", "toxic", family))
-    # Unlike an id or a hash, a row's place in a stored table tells even repeated rows apart.
-    place = (
-        F.struct(F.xxhash64("text"), "_metadata.file_name", "_metadata.row_index").alias("place")
-    )
-    placed = stored.select("*", place)
-    chosen = materialized(placed.groupBy("family", "toxic").agg(F.min("place").alias("place")))
-    distinct = placed.join(F.broadcast(chosen.select("place")), "place")
+    examples = texts.select("text", "toxic", family)
+    distinct = materialized(keep_lowest(examples, ["family", "toxic"], ["text"]))
     return distinct.select("text", "toxic", F.pmod(F.hash("family"), FOLDS).alias("fold"))
 
 
