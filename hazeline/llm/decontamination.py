@@ -7,6 +7,7 @@ case, punctuation and layout make no difference.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections import defaultdict
 from collections.abc import Sequence
@@ -82,14 +83,12 @@ def with_leaks(
     if blocks == 1:
         return marked
     more = unused_name(marked, "more")
-    found = _leak_rows(docs, indexed(1))
-    for block in range(2, blocks):
-        found = found.unionByName(_leak_rows(docs, indexed(block)))
+    passes = (_leak_rows(docs, indexed(block)) for block in range(1, blocks))
+    found = functools.reduce(DataFrame.union, passes)
     findings = found.groupBy("document").agg(F.collect_set("leak").alias("finding"))
+    marked = with_finding(marked, findings, more, document_key())
     all_leaks = F.sort_array(F.concat("leaks", F.coalesce(more, F.array())))
-    return with_finding(
-        marked, findings, more, document_key()
-    ).withColumn("leaks", all_leaks).drop(more)
+    return marked.withColumn("leaks", all_leaks).drop(more)
 
 
 def drop_contaminated(

@@ -113,9 +113,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_term = pa.concat_tables(tables).drop_null().group_by("term", use_threads=False)
         summed = by_term.aggregate([("n", "sum")])
         origin = {"fold": pa.repeat(fold, len(summed)), "is_toxic": pa.repeat(toxic, len(summed))}
-        yield from pa.table(
-            {"term": summed["term"], "uses": summed["n_sum"], **origin}
-        ).to_batches()
+        share = pa.table({"term": summed["term"], "uses": summed["n_sum"], **origin})
+        yield from share.to_batches()
 
 
 def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:

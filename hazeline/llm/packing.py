@@ -57,14 +57,12 @@ def pack_documents(
     placed = _with_position(_encoded(docs, encoder, end_id, id_type))
 
     first, end = F.col("position"), F.col("position") + F.col("doc_tokens")
-    touched = F.sequence(
-        *(F.call_function("div", at, F.lit(sequence_tokens)) for at in (first, end - 1))
-    )
+    touched = (F.call_function("div", at, F.lit(sequence_tokens)) for at in (first, end - 1))
     opening = F.col("sequence_id") * sequence_tokens
     begin = F.greatest(first, opening)
     start, length = begin - first, F.least(end, opening + sequence_tokens) - begin
     own_bytes = F.substring("packed", start * id_type.itemsize + 1, length * id_type.itemsize)
-    pieces = placed.withColumn("sequence_id", F.explode(touched)).select(
+    pieces = placed.withColumn("sequence_id", F.explode(F.sequence(*touched))).select(
         "doc_id",
         start.alias("start"),
         length.alias("length"),
@@ -72,8 +70,7 @@ def pack_documents(
         "sequence_id",
         (begin - opening).alias("offset"),
         "curve_key",
-        # As a step of its own, so that a long document doesn't go to Python with each of its
-        # pieces.
+        # As a step of its own, or a long document would go to Python with each of its pieces.
         F.explode(F.array(own_bytes)).alias("ids"),
     )
     return pieces.withColumn("ids", _unpacked("ids", id_type))
@@ -108,10 +105,8 @@ def _encoded(docs: DataFrame, encoder: Encoder, end_id: int, id_type: np.dtype)
         ids, offsets = shared.value.encode(texts)
         ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
         bounds = offsets + np.arange(len(offsets))
-        packed = pa.array(
-            [ended[a:b].tobytes() for a, b in itertools.pairwise(bounds)], pa.binary()
-        )
-        columns = [curve.curve_keys(ids, offsets), np.diff(bounds), packed]
+        packed = [ended[start:end].tobytes() for start, end in itertools.pairwise(bounds)]
+        columns = [curve.curve_keys(ids, offsets), np.diff(bounds), pa.array(packed, pa.binary())]
         return pa.StructArray.from_arrays(columns, fields=list(_ENCODED))
 
     encoded = docs.select("doc_id", over_texts(encode, _ENCODED, "text").alias("encoded"))
@@ -126,9 +121,8 @@ def _with_position(encoded: DataFrame) -> DataFrame:
     and only share out the work: any limits give the same positions.
     """
     ranges = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = bounded_sample(
-        encoded.select("rank", "doc_tokens"), "rank", SAMPLES_PER_RANGE * ranges
-    )
+    sizes = encoded.select("rank", "doc_tokens")
+    sample = bounded_sample(sizes, "rank", SAMPLES_PER_RANGE * ranges)
     ranks, tokens = (column.to_numpy() for column in sample.toArrow().sort_by("rank"))
     range_of = (np.cumsum(tokens) - tokens) * ranges // max(tokens.sum(), 1)
     limits = ranks[np.diff(range_of, prepend=0) > 0].tolist()

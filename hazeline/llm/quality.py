@@ -72,9 +72,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     profiles = _profiles(docs, rules.host_column)
     lines = profiles.select("document", "host", F.inline("lines"))
     marked = join_lookup(lines, _boilerplate(profiles, rules), ["host", "line_hash"])
-    found = marked.groupBy("document").agg(
-        F.collect_set(F.struct("number", "words")).alias("found")
-    )
+    hits = F.collect_set(F.struct("number", "words")).alias("found")
+    found = marked.groupBy("document").agg(hits)
 
     removed, n_words = F.sort_array(F.coalesce("found", F.array())), F.col("n_words")
     removed_words = F.aggregate(removed["words"], F.lit(0).cast("long"), lambda a, b: a + b)
@@ -121,9 +120,8 @@ def _boilerplate(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     hashes = F.array_distinct("lines.line_hash").alias("hashes")
     texts = profiles.select("host", "document.digest", hashes).distinct()
     # A null among each text's hashes counts the host's documents in the same pass.
-    lines = texts.select(
-        "host", F.explode(F.array_append("hashes", F.lit(None))).alias("line_hash")
-    )
+    with_null = F.array_append("hashes", F.lit(None))
+    lines = texts.select("host", F.explode(with_null).alias("line_hash"))
     counted = lines.groupBy("host", "line_hash").count()
     counted = materialized(counted.where(F.col("count") > rules.max_line_documents))
     host_sizes = counted.where(F.isnull("line_hash")).selectExpr("host", "count AS host_size")

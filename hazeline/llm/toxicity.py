@@ -8,7 +8,6 @@ on documents scored by lexicons that haven't seen them.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -18,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hazeline.llm.documents import bounded_sample, unused_name
 from hazeline.llm.lexicon import FOLDS, MIN_LOG_ODDS, Lexicon, learn_lexicons, words_by_fold
@@ -32,10 +32,14 @@ MAX_TRAINING_DOCUMENTS = 50_000
 # A passage is significant if at most this share of clean texts of that length would have one.
 SIGNIFICANCE = 0.05
 
+# A slight penalty keeps the curve finite when the evidence separates the labels.
+_RIDGE = 0.05
+
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64(), "p_value": pa.float64()}
 )
 _RATING = pa.struct({"score": pa.float64(), "passages": pa.list_(_PASSAGE)})
+_TRIALS = pa.schema({"toxic": pa.bool_(), "tokens": pa.int64(), "scores": pa.list_(pa.float64())})
 
 
 @dataclass(frozen=True)
@@ -97,13 +101,10 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """The sampled texts with ``toxic`` and a ``fold``, one of each family of near copies."""
-    rated = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    sample = bounded_sample(
-        rated.agg((F.max("toxic") == 1).alias("toxic")), "doc_id", max_documents
-    )
-    texts = docs.select("doc_id", readable("text").alias("text")).join(
-        F.broadcast(sample), "doc_id"
-    )
+    rated = labels.where(F.col("toxic").isin(0, 1))
+    verdicts = rated.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    sample = F.broadcast(bounded_sample(verdicts, "doc_id", max_documents))
+    texts = docs.select("doc_id", readable("text").alias("text")).join(sample, "doc_id")
     family = over_texts(_lowest_shingle_hashes, pa.int64(), "text").alias("family")
     examples = texts.select("text", "toxic", family)
     distinct = materialized(keep_lowest(examples, ["family", "toxic"], ["text"]))
@@ -114,11 +115,9 @@ def _lowest_shingle_hashes(texts: pa.Array) -> pa.Array:
     """A MinHash over runs of five words, which near copies are likely to share."""
     words = folded_words(texts)
     spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-    hashes = (
-        np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64).view(np.int64)[words.ids]
-    )
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings), np.uint64).view(np.int64)
     factors = np.array([1, 3, 9, 27, 81])
-    own = (hashes[start:end] for start, end in itertools.pairwise(words.offsets))
+    own = np.split(hashes[words.ids], words.offsets[1:-1])
     lowest = [np.convolve(run, factors, "valid").min() if len(run) else 0 for run in own]
     return pa.array(lowest, pa.int64())
 
@@ -129,14 +128,9 @@ def _scanned(examples: DataFrame, blind: Sequence[Lexicon]) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold, toxic, words in words_by_fold(batches):
             scores = [[segment.score for segment in own] for own in blind[fold].segments(words)]
-            columns = [
-                [toxic] * len(scores),
-                words.counts,
-                pa.array(scores, pa.list_(pa.float64())),
-            ]
-            yield pa.record_batch(columns, names=["toxic", "tokens", "scores"])
+            yield pa.record_batch([[toxic] * len(scores), words.counts, scores], schema=_TRIALS)
 
-    return examples.mapInArrow(scan, "toxic boolean, tokens bigint, scores array<double>")
+    return examples.mapInArrow(scan, from_arrow_schema(_TRIALS))
 
 
 def _evidence(law: ExtremeValueLaw, scores: Sequence[float], tokens: int) -> float:
@@ -146,15 +140,13 @@ def _evidence(law: ExtremeValueLaw, scores: Sequence[float], tokens: int) -> flo
 
 def _fit_curve(points: np.ndarray) -> tuple[float, float]:
     """Intercept and slope of a logistic regression of label on evidence, by Newton's method."""
-    inputs, weights, ridge = (
-        np.column_stack([np.ones(len(points)), points[:, 0]]), np.zeros(2), 0.05
-    )
+    evidence, labels = points.T
+    inputs = np.column_stack([np.ones_like(evidence), evidence])
+    weights = np.zeros(2)
     for _ in range(30):
         expected = _logistic(inputs @ weights)
-        curvature = (inputs.T * expected * (1 - expected)) @ inputs + ridge * np.eye(2)
-        weights += np.linalg.solve(
-            curvature, inputs.T @ (points[:, 1] - expected) - ridge * weights
-        )
+        curvature = (inputs.T * expected * (1 - expected)) @ inputs + _RIDGE * np.eye(2)
+        weights += np.linalg.solve(curvature, inputs.T @ (labels - expected) - _RIDGE * weights)
     return float(weights[0]), max(0.0, float(weights[1]))
 
 
