@@ -72,10 +72,9 @@ def _stations_by(rows: DataFrame, period: Column) -> dict[Hashable, list[int]]:
     """Each period's stations, or one more than are listed. The calendar bounds the periods."""
     pairs = rows.select(period.alias("period"), "location_id").distinct()
     place = F.row_number().over(Window.partitionBy("period").orderBy("location_id"))
+    listed = pairs.withColumn("place", place).where(F.col("place") <= LISTED_STATIONS + 1)
     stations = defaultdict(list)
-    for row in pairs.withColumn("place", place).where(
-        F.col("place") <= LISTED_STATIONS + 1
-    ).collect():
+    for row in listed.collect():
         stations[row.period].append(row.location_id)
     return stations
 

@@ -95,6 +95,7 @@ def feed(spark, warehouse, folder, tmp_path):
 
 
 def in_ten_batches_with_a_replay(start, feed, last_table, topic_folder):
+    """Every batch has readings of all three days, so most are late. The last one stops midway."""
     log, feed = shuffled_log(), dataclasses.replace(feed, pacing=Pacing(batch_size=100))
     for number in range(9):
         arrive(topic_folder, schemas.MESSAGES, log[number::10])
