@@ -81,8 +81,8 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     staying = groups.where(F.col("document") == F.col("representative"))
     keys = staying.select(F.col("document").alias(key)).hint("shuffle_hash")
-    kept = docs.withColumn(key, document_key()).join(keys, key)
-    return kept.dropDuplicates([key]).drop(key)
+    # The join leaves the rows partitioned by the stored key, so copies need no further shuffle.
+    return docs.join(keys, document_key() == F.col(key)).dropDuplicates([key]).drop(key)
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -18,6 +18,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
+from tests.metering import metered
 from tests.support import components, frame, tuples
 
 
@@ -108,5 +109,13 @@ def test_nulls_repeats_and_clashing_columns(spark):
     assert_passed_through(kept)
 
 
+def test_texts_are_shuffled_only_once(spark):
+    chance = random.Random(4)
+    docs = documents(spark, [chance.randbytes(5000).hex() for _ in range(100)])
+    with metered(spark) as work:
+        assert drop_near_duplicates(docs).toArrow().num_rows == 100
+    assert work.bytes_shuffled < 1.2 * 100 * 10_000
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
