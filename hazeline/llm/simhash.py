@@ -15,6 +15,7 @@ from hazeline.llm.documents import document_key, unused_name
 from hazeline.llm.hamming_search import near_links
 from hazeline.llm.workers import over_texts
 from hazeline.operators.components import with_component
+from hazeline.operators.lookup import join_skewed
 from hazeline.session import materialized
 
 SHINGLE_WORDS = 3
@@ -51,6 +52,8 @@ def near_duplicate_groups(
     than one document. Texts without words form a group like any other. A repeated row is in the
     result as often as in the input. A null id is a group's lowest only if it has no other. No rows
     give no rows.
+
+    A text of any length is fingerprinted whole. Other columns are ignored, whatever their names.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     printed = materialized(docs.select(document_key().alias("document"), fingerprint))
@@ -59,9 +62,8 @@ def near_duplicate_groups(
     links = near_links(distinct, max_distance)
     joined = materialized(with_component(distinct, "fingerprint", links))
     lowest = joined.groupBy("component").agg(F.min("first").alias("representative"))
-    # Between two stored tables, Spark is free to split the join of a large group over many tasks.
-    groups = joined.join(materialized(lowest), "component")
-    return printed.join(groups, "fingerprint").select(
+    groups = materialized(join_skewed(joined.drop("first"), materialized(lowest), ["component"]))
+    return join_skewed(printed, groups, ["fingerprint"]).select(
         "document.doc_id",
         "fingerprint",
         F.col("representative.doc_id").alias("component_id"),

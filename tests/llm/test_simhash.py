@@ -19,7 +19,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.metering import metered
-from tests.support import components, frame, tuples
+from tests.support import components, frame, settings, tuples
 
 
 def plain_fingerprint(text):
@@ -109,6 +109,17 @@ def test_nulls_repeats_and_clashing_columns(spark):
     assert_passed_through(kept)
 
 
+def test_a_crowd_of_copies_lands_in_no_single_task(spark):
+    without_adaptive_help = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, without_adaptive_help), metered(spark) as work:
+        groups = near_duplicate_groups(documents(spark, ["a copy"] * 12_000))
+        assert tuples(groups, "component_id") == [(0,)] * 12_000
+    assert work.largest_task < 100
+
+
 def test_texts_are_shuffled_only_once(spark):
     chance = random.Random(4)
     docs = documents(spark, [chance.randbytes(5000).hex() for _ in range(100)])
