@@ -27,6 +27,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A quarter's worth of day folders is listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
+    # Batches for Python are held outside the heap, on both sides, and long texts fill them quickly.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # JSON allows an object to repeat a member; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
