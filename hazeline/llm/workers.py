@@ -14,7 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 4_400_000
 
 
 def over_texts(
@@ -27,7 +27,10 @@ def over_texts(
     """
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array(map(function, slices(texts)), result).combine_chunks()
+        results = pa.chunked_array(map(function, slices(texts)), result).combine_chunks()
+        # Arrow would hold on to its peak for as long as the worker waits for further tasks.
+        pa.default_memory_pool().release_unused()
+        return results
 
     # Called deterministic, it would run a second time for any filter on its result.
     once = F.arrow_udf(over_slices, from_arrow_type(result)).asNondeterministic()
