@@ -23,7 +23,7 @@ from hazeline.llm.line_dedup import remove_repeated_lines
 from hazeline.llm.packing import assemble_sequences, pack_documents
 from hazeline.llm.quality import keep_good_documents
 from hazeline.llm.simhash import drop_near_duplicates
-from hazeline.session import build_session, materialized
+from hazeline.session import apply_defaults, build_session, materialized
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -33,7 +33,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts go. The copies of a repeated row stay or go together.
     """
-    return _remeasured(keep_good_documents(docs.select(*DOCUMENTS)))
+    return _remeasured(keep_good_documents(_taken(spark, docs)))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays, even if nothing is left of its text. A null text stays null.
     """
-    return _remeasured(remove_repeated_lines(docs.select(*DOCUMENTS)))
+    return _remeasured(remove_repeated_lines(_taken(spark, docs)))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,17 +49,17 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Texts that are null or have no words, such as copies that lost all their lines, are one group.
     """
-    return drop_near_duplicates(docs.select(*DOCUMENTS), shingle_words=3, max_distance=2)
+    return drop_near_duplicates(_taken(spark, docs), shingle_words=3, max_distance=2)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark. Null and empty texts hold none."""
-    return drop_contaminated(docs.select(*DOCUMENTS), Corpus(spark, sf_dir).benchmark())
+    return drop_contaminated(_taken(spark, docs), Corpus(spark, sf_dir).benchmark())
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into the pieces of sequences of 4096 tokens. A null text is an empty one."""
-    return pack_documents(docs)
+    return pack_documents(_taken(spark, docs))
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -93,6 +93,12 @@ def main(arguments: list[str] | None = None) -> None:
     assemble_sequences(pieces).write.parquet(options.output)
 
 
+def _taken(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """A stage's input. As a stage may be all that a session runs, each applies the defaults."""
+    apply_defaults(spark)
+    return docs.select(*DOCUMENTS)
+
+
 def _remeasured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENTS)
 
