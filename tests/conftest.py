@@ -28,6 +28,8 @@ SETTINGS = {
     # A session zone far from UTC, and off the full hour, exposes any code that depends on it.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.ui.showConsoleProgress": "false",
+    # Describing each plan in full after every adaptive step takes longer than running it here.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

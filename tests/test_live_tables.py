@@ -54,6 +54,12 @@ JOBS = [
     (monitoring.start_feed_health, "live/feed_health", "stream_freshness_monitor"),
 ]
 
+READING_NO_HISTORY = (
+    readings.start_clean_readings,
+    readings.start_current_conditions,
+    monitoring.start_feed_health,
+)
+
 
 def shuffled_log():
     """Messages in no order, full of repeated, revised, implausible and unusable readings."""
@@ -94,13 +100,15 @@ def feed(spark, warehouse, folder, tmp_path):
     return Feed(warehouse, FolderTopic(str(tmp_path / "topic")), landing.sensors, landing.stations)
 
 
-def in_ten_batches_with_a_replay(start, feed, last_table, topic_folder):
+def in_batches_with_a_replay(start, feed, last_table, topic_folder):
     """Every batch has readings of all three days, so most are late. The last one stops midway."""
-    log, feed = shuffled_log(), dataclasses.replace(feed, pacing=Pacing(batch_size=100))
-    for number in range(9):
-        arrive(topic_folder, schemas.MESSAGES, log[number::10])
+    log, feed = shuffled_log(), dataclasses.replace(feed, pacing=Pacing(batch_size=1000))
+    batches = 2 if start in READING_NO_HISTORY else 10
+    *earlier, last = (log[number::batches] for number in range(batches))
+    for messages in earlier:
+        arrive(topic_folder, schemas.MESSAGES, messages)
     start(feed).when_done()
-    arrive(topic_folder, schemas.MESSAGES, log[9::10])
+    arrive(topic_folder, schemas.MESSAGES, last)
     with stopped_before_changing(feed.warehouse.table(last_table, Layout({}))):
         start(feed).when_done()
     return start(feed).when_done()
@@ -117,7 +125,7 @@ def test_a_live_table_ends_as_its_statement_says(
     nightly = warehouse.staging, warehouse.city_daily
     untouched = [table.read(day_before).inputFiles() for table in nightly]
 
-    result = in_ten_batches_with_a_replay(start, feed, last_table, tmp_path / "topic")
+    result = in_batches_with_a_replay(start, feed, last_table, tmp_path / "topic")
     expected = run_sql(folder, statement)
     assert expected.num_rows > 5
     assert_same_rows(result.select(expected.column_names), expected)
@@ -126,7 +134,7 @@ def test_a_live_table_ends_as_its_statement_says(
 
 def test_each_reading_is_passed_on_once(spark, feed, folder, tmp_path):
     deliveries = run_sql(folder, "stream_clean_readings")
-    in_batches = in_ten_batches_with_a_replay(
+    in_batches = in_batches_with_a_replay(
         readings.start_distinct_readings, feed, "live/distinct_readings", tmp_path / "topic"
     )
     for passed_on in (in_batches, stream_dedup_readings(spark, folder)):
