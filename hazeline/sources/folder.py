@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import os
+import logging
 import uuid
 from functools import cached_property
+from pathlib import Path
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder seen through Hadoop's file system API, for which PySpark has no wrapper."""
@@ -54,16 +57,19 @@ class Folder:
 
     def _give_name(self, draft: JavaObject, target: JavaObject) -> bool:
         location = self._files.resolvePath(draft).toUri()
-        if location.getScheme() != "file":
-            return not self._files.exists(target) and self._files.rename(draft, target)
-        # Unlike HDFS, POSIX lets a rename overwrite. It is a new link that fails on a taken name.
-        try:
-            os.link(
-                path := location.getPath(), os.path.join(os.path.dirname(path), target.getName())
-            )
-        except FileExistsError:
-            return False
-        return True
+        if location.getScheme() == "file":
+            # Unlike HDFS, POSIX lets a rename overwrite. A new link fails on a taken name.
+            source = Path(location.getPath())
+            try:
+                source.with_name(target.getName()).hardlink_to(source)
+                return True
+            except FileExistsError:
+                return False
+            except OSError as error:
+                log.warning(
+                    "can't link in %s, so a second writer may go unnoticed: %s", self.path, error
+                )
+        return not self._files.exists(target) and self._files.rename(draft, target)
 
     @cached_property
     def _hadoop_path(self) -> JavaClass:

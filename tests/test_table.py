@@ -1,5 +1,7 @@
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -155,7 +157,10 @@ def test_a_large_day_is_spread_over_files_that_are_each_in_order(spark, table, t
         assert in_file_order == sorted(in_file_order)
 
 
-def test_a_published_file_is_never_overwritten(spark, tmp_path):
+@pytest.mark.parametrize("has_links", [True, False])
+def test_a_published_file_is_never_overwritten(spark, tmp_path, monkeypatch, has_links):
+    if not has_links:
+        monkeypatch.setattr(Path, "hardlink_to", mock.Mock(side_effect=PermissionError))
     folder = Folder(spark, str(tmp_path))
     assert folder.publish_text("notes/one.txt", "first µ")
     assert not folder.publish_text("notes/one.txt", "second")
