@@ -1,8 +1,8 @@
 """Sessions and alerts: periods that follow from a station's readings in time order.
 
-Each is computed in two steps. The first condenses every station's day into a few pieces, looking at
-no other day; the second joins the pieces across days. A late reading therefore costs one day's
-first step, and no task ever holds all the readings of a busy station.
+Each is computed in two steps. The first condenses every station's day or hour into a few pieces,
+looking at no other; the second joins the pieces up. A late reading therefore costs one such first
+step, and no task ever holds all the readings of a busy station.
 """
 
 from __future__ import annotations

@@ -196,9 +196,8 @@ class Warehouse:
         days = {" ".join([digest, *labels]): day for day, digest in day_digests(table).items()}
         changed = table.read(day for content, day in days.items() if content not in known)
         day = F.coalesce(F.col(table.layout.day_column).cast("string"), F.lit(NULL_DAY))
-        found = {
-            row[0]: row[1:] for row in quality.count_violations(changed, checks, day).collect()
-        }
+        counted = quality.count_violations(changed, checks, day).collect()
+        found = {row[0]: row[1:] for row in counted}
         counts = {content: known.get(content, found.get(day, ())) for content, day in days.items()}
         memory.advance(number, counts)
         return sum((Counter(dict(zip(labels, own))) for own in counts.values()), Counter())

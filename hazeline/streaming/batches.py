@@ -106,9 +106,7 @@ class Batch:
         """Rewrite the table's ``places``, or all of it, by ``change``."""
         if self.is_new_to(table):
             count = table.update(change, places, self._marks)
-            log.info(
-                "%d rows rewritten in %s; %d messages waiting", count, table.path, self.waiting
-            )
+            log.info("%d rows rewritten in %s; %d waiting", count, table.path, self.waiting)
 
     def exchange(self, table: Table, key: Sequence[str], old: DataFrame, new: DataFrame) -> None:
         """Replace the stored rows ``old`` by ``new``, rewriting only the folders that hold them."""
