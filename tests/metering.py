@@ -14,21 +14,30 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The totals of the tasks within a block, and the most that a shuffle gave one task."""
+    """The totals of the tasks within a block.
+
+    ``largest_task`` is the most rows that a shuffle gave one task, and ``largest_step`` the most
+    that any step of a plan, such as a join, put out in one task.
+    """
 
     rows_read: int = 0
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
     rows_written: int = 0
     largest_task: int = 0
+    largest_step: int = 0
 
-    def add(self, task: dict) -> None:
+    def add(self, event: dict) -> None:
+        task = event["Task Metrics"]
         self.rows_read += task["Input Metrics"]["Records Read"]
         self.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
         self.bytes_shuffled += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         self.rows_written += task["Output Metrics"]["Records Written"]
         received = task["Shuffle Read Metrics"]["Total Records Read"]
         self.largest_task = max(self.largest_task, received)
+        for counter in event["Task Info"]["Accumulables"]:
+            if counter.get("Name") == "number of output rows":
+                self.largest_step = max(self.largest_step, int(counter["Update"]))
 
 
 @contextmanager
@@ -53,4 +62,4 @@ def metered(spark: SparkSession) -> Iterator[Work]:
             log.stop()
         for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
             if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
-                work.add(event["Task Metrics"])
+                work.add(event)
