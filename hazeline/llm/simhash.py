@@ -81,8 +81,8 @@ def drop_near_duplicates(
     """
     key = unused_name(docs, "document")
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    staying = groups.where(F.col("document") == F.col("representative"))
-    keys = staying.select(F.col("document").alias(key)).hint("shuffle_hash")
+    # Each key once, or every copy of a repeated row would be paired with every other.
+    keys = groups.select(F.col("representative").alias(key)).distinct().hint("shuffle_hash")
     # The join leaves the rows partitioned by the stored key, so copies need no further shuffle.
     return docs.join(keys, document_key() == F.col(key)).dropDuplicates([key]).drop(key)
 

@@ -120,6 +120,13 @@ def test_a_crowd_of_copies_lands_in_no_single_task(spark):
     assert work.largest_task < 100
 
 
+def test_the_copies_of_a_repeated_row_are_not_paired_with_each_other(spark):
+    docs = frame(spark, DOCUMENTS, [(1, "the same row again")] * 1000)
+    with metered(spark) as work:
+        assert tuples(drop_near_duplicates(docs), "doc_id") == [(1,)]
+    assert work.largest_step <= 1000
+
+
 def test_texts_are_shuffled_only_once(spark):
     chance = random.Random(4)
     docs = documents(spark, [chance.randbytes(5000).hex() for _ in range(100)])
