@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # Elements of HTML by how they are parsed and laid out.
@@ -15,6 +16,7 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = "script|style|title|textarea|noscript|noframes|iframe|template|svg|select"
+_SECTIONING = {f"in:{tag}" for tag in "article aside dialog footer header main nav".split()}
 
 # What a start tag ends without an end tag, if that is the innermost open block.
 _ENDED_BY = {
@@ -55,32 +57,57 @@ def leaf_blocks(page: str, known: frozenset[str] | None = None) -> list[Block]:
     Scripts, styles, comments and whatever else a browser doesn't show as text give no block. Any
     string is accepted, as by a browser. If ``known`` is given, ancestors give no other features.
     """
-    return list(_Outline(known).blocks(page))
+    outline = _Outline()
+    cut = list(outline.cut(page))
+    _mute_frames(outline.elements)
+    _hand_down(outline.elements, known and known | {"in:a"})
+    return [block for runs, parent in cut if (block := _block(runs, parent))]
+
+
+@dataclass(slots=True, eq=False)
+class _Element:
+    """An element with its ``own`` features, the ``size`` of its text, and whether it has an h1.
+
+    Its ``lineage`` has the features of its ancestors too, and ``nearest`` those of the innermost
+    container among them again, so that an advert in an article can outweigh all that is around it.
+    """
+
+    name: str
+    parent: _Element | None
+    own: set[str]
+    size: int = 0
+    headed: bool = False
+    lineage: frozenset[str] = frozenset()
+    nearest: frozenset[str] = frozenset()
+
+
+_Run = tuple[str, _Element]
 
 
 class _Outline:
-    """The elements that are open at a point of the page, each with all its ancestors' features."""
+    """The elements of a page, each after its parent, and those open at the point reached."""
 
-    def __init__(self, known: frozenset[str] | None) -> None:
-        self.known = known and known | {"in:a"}
-        self.open: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    def __init__(self) -> None:
+        self.elements = [_Element("", None, set())]
+        self.open = self.elements.copy()
         self.open_blocks = [""]
         self.depths: Counter[str] = Counter()
 
-    def blocks(self, page: str) -> Iterator[Block]:
-        runs: list[tuple[str, frozenset[str]]] = []
+    def cut(self, page: str) -> Iterator[tuple[list[_Run], str]]:
+        """The runs of text between block-level tags, and the name of the block that they are in."""
+        runs: list[_Run] = []
         pieces = iter([*_MARKUP.split(page), None, "/", "html", ""])
         for text, _, closing, tag, attributes in zip(*[pieces] * 5):
             if text:
-                runs.append((_decoded(text), self.open[-1][1]))
+                runs.append((_decoded(text), self.open[-1]))
+                self.open[-1].size += len(text.strip())
             if not tag:
                 continue
             name = tag.lower()
             if name == "br":
-                runs.append((" ", frozenset()))
+                runs.append((" ", self.open[-1]))
             elif runs and name not in _INLINE:
-                if block := _block(runs, self.open_blocks[-1]):
-                    yield block
+                yield runs, self.open_blocks[-1]
                 runs = []
             if closing:
                 self._close(name)
@@ -96,10 +123,8 @@ class _Outline:
         own = {f"in:{name}"}
         for value in _NAMING.findall(attributes):
             own.update(f"named:{word.lower().rstrip('s')}" for word in _NAME_WORD.findall(value))
-        if self.known is not None:
-            own &= self.known
-        inherited = self.open[-1][1]
-        self.open.append((name, inherited if own <= inherited else inherited | own))
+        self.elements.append(_Element(name, self.open[-1], own, headed=name == "h1"))
+        self.open.append(self.elements[-1])
         self.depths[name] += 1
         if name not in _INLINE:
             self.open_blocks.append(name)
@@ -107,23 +132,57 @@ class _Outline:
     def _close(self, name: str) -> None:
         remaining = max(self.depths[name] - 1, 0)
         while self.depths[name] > remaining:
-            closed, _ = self.open.pop()
+            closed = self.open.pop().name
             self.depths[closed] -= 1
             if closed not in _INLINE:
                 self.open_blocks.pop()
 
 
+def _mute_frames(elements: list[_Element]) -> None:
+    """Take from the elements that frame the page all features but a sectioning tag.
+
+    They describe the page rather than any block: ``<body class="has-sidebar">`` is no sidebar, and
+    a form around everything is no form to fill in. Frames are html and body, whatever holds an h1
+    and all the text, and whatever holds the largest ``main`` or the largest article with an h1.
+    """
+    root, *inner = elements
+    for element in reversed(inner):
+        element.parent.size += element.size
+        element.parent.headed |= element.headed
+    frames = [e for e in inner if e.name in ("html", "body") or (e.headed and e.size == root.size)]
+    mains = [e for e in inner if e.name == "main"]
+    articles = [e for e in inner if e.name == "article" and e.headed]
+    for landmarks in (mains, articles):
+        holder = max(landmarks, key=lambda element: element.size, default=root)
+        while holder is not root:
+            frames.append(holder)
+            holder = holder.parent
+    for frame in frames:
+        frame.own &= _SECTIONING
+
+
+def _hand_down(elements: list[_Element], known: frozenset[str] | None) -> None:
+    for element in elements[1:]:
+        own, above = element.own if known is None else element.own & known, element.parent
+        element.lineage = above.lineage if own <= above.lineage else above.lineage | own
+        marks = [name for name in own if name in _SECTIONING or name.startswith("named:")]
+        if marks and element.name not in _INLINE:
+            element.nearest = frozenset(f"nearest-{name}" for name in marks)
+        else:
+            element.nearest = above.nearest
+
+
 def _decoded(text: str) -> str:
     # Python refuses to read a number of thousands of digits; eight are out of range just the same.
     return html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _block(runs: list[tuple[str, frozenset[str]]], parent: str) -> Block | None:
+def _block(runs: list[_Run], parent: str) -> Block | None:
     words = "".join([text for text, _ in runs]).split()
     if not words:
         return None
     filled = [run for run in runs if not run[0].isspace()]
-    linked = sum(len(text) for text, features in filled if "in:a" in features)
+    linked = sum(len(text) for text, element in filled if "in:a" in element.lineage)
     text = " ".join(words)
     own = {
         f"parent:{parent}",
@@ -133,4 +192,7 @@ def _block(runs: list[tuple[str, frozenset[str]]], parent: str) -> Block | None:
         f"capital:{text[0].isupper()}",
         f"copyright:{'©' in text}",
     }
-    return Block(text, frozenset.intersection(*(features for _, features in filled)) | own)
+    holders = [element for _, element in filled]
+    lineage = frozenset.intersection(*(element.lineage for element in holders))
+    nearest = frozenset.intersection(*(element.nearest for element in holders))
+    return Block(text, lineage.union(nearest, own))

@@ -88,6 +88,33 @@ def test_a_block_has_the_features_of_the_elements_that_are_still_open():
     assert ancestors == [in_menu | {"named:ad", "in:a"}, in_menu | {"in:b"}, {"in:p"}]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<html class=no-ads><body class='comments-open'><article>{}</article><footer>c</footer>",
+        "<div class=with-ads><main><div class=post>{}</div></main><aside>a b</aside></div>",
+        "<div id=ad-wrap><article class='post tag-comments'><h1></h1>{}</article></div><footer>c",
+        "<form class=comments><div class=post><h1></h1>{}</div><footer>c</footer></form>",
+    ],
+    ids=["body", "around main", "around article", "around everything"],
+)
+def test_names_on_the_frame_of_a_page_do_not_cost_it_the_article(spark, model, layout):
+    lines = [prose(random.Random(n), 30) for n in range(3)]
+    page = layout.format("".join(f"<p>{line}</p>" for line in lines))
+    extracted = with_main_text(frame(spark, PAGES, [(1, None, page)]), model)
+    assert tuples(extracted, "text") == [("\n".join(lines),)]
+
+
+def test_furniture_keeps_its_names_although_it_holds_a_smaller_landmark():
+    page = (
+        "<main><article><h1>a long title</h1><div class=ad><p><b class=x>buy</div></article></main>"
+        "<div class=related><article><h1>teaser</article></div><div class=modal><main>agree"
+    )
+    features = {block.text: block.features for block in leaf_blocks(page)}
+    assert "named:related" in features["teaser"] and "named:modal" in features["agree"]
+    assert {name for name in features["buy"] if "nearest" in name} == {"nearest-named:ad"}
+
+
 def test_decoding_finds_the_best_of_all_labellings():
     chance = np.random.default_rng(2)
     for length in list(range(9)) * 10:
