@@ -16,6 +16,7 @@ from hazeline.llm.lines import using
 from hazeline.operators.lookup import join_lookup
 
 PREFIX_BYTES = 4
+COPIES_AT_A_TIME = 10_000
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -76,11 +77,18 @@ def judge_urls(
         F.count_if(F.coalesce("number", F.lit(0)) == 0).alias("copies"),
     )
     verdict = F.when(F.col("winner.blocks"), "block").when(~F.col("winner.blocks"), "allow")
-    return decided.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return _repeated(decided).select(
         *parts.columns, "winner.rule", verdict.otherwise(default).alias("verdict")
     )
 
 
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row as often as it has ``copies``, without an array that grows with their number."""
+    remaining = F.explode(F.sequence("copies", F.lit(1), F.lit(-COPIES_AT_A_TIME)))
+    run = F.sequence(F.lit(1), F.least("remaining", F.lit(COPIES_AT_A_TIME)))
+    return rows.withColumn("remaining", remaining).withColumn("copy", F.explode(run))
+
+
 def _listed(rules: DataFrame) -> DataFrame:
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin("allow", "block"))
     return usable.select(

@@ -7,7 +7,7 @@ import pytest
 
 from hazeline.llm import queries
 from hazeline.llm.corpus import PAGES
-from hazeline.llm.url_filter import judge_urls, rule_table
+from hazeline.llm.url_filter import COPIES_AT_A_TIME, judge_urls, rule_table
 from tests.llm.support import assert_runs_no_python, sample_rows, with_clashing_columns
 from tests.support import frame, settings, tuples
 
@@ -84,6 +84,14 @@ def test_nulls_repeats_and_clashing_columns(spark):
     assert verdicts == [(None, None, "block")] * 3 + [(1, "a.org", "allow")] * 2
 
 
+def test_a_page_that_is_repeated_very_often_comes_back_as_often(spark):
+    copies = [1, COPIES_AT_A_TIME, COPIES_AT_A_TIME + 1, 2 * COPIES_AT_A_TIME + 7]
+    pages = [(n, "s://a.org/") for n, count in enumerate(copies) for _ in range(count)]
+    verdicts = judge_urls(frame(spark, PAGES, pages), rule_table(spark, [("block", "org", "/")]))
+    counted = tuples(verdicts.groupBy("page_id", "verdict").count())
+    assert counted == [(n, "block", count) for n, count in enumerate(copies)]
+
+
 def test_the_sample_pages_are_judged_by_built_in_functions_alone(spark, sample):
     expected = [
         plain_verdict(row["page_id"], row["url"], queries.URL_RULES)
