@@ -30,6 +30,9 @@ MAX_WALKS = 500
 # Arrays of about this many cells are worked on at a time.
 _BLOCK_CELLS = 2**19
 
+# Any two large odd numbers whose bits look random.
+_PAIR_FACTORS = 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D
+
 
 class Match(NamedTuple):
     """An item found at ``symbols[start:end]``."""
@@ -47,6 +50,23 @@ def joined(sequences: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
     return symbols.astype(np.intp), np.cumsum(sizes) - sizes
 
 
+class KeyFilter:
+    """Turns away most 64-bit keys that aren't among the given ones, by a look at their top bits."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.shift = min(48, 61 - len(keys).bit_length())
+        self.in_use = np.zeros(2 ** (64 - self.shift), bool)
+        self.in_use[self._slots(keys)] = True
+
+    def admits(self, keys: np.ndarray) -> np.ndarray:
+        """True for each of the given keys, and for a few others."""
+        return self.in_use.take(self._slots(keys))
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        # Unsigned, as NumPy takes far longer over a mix of negative and positive indices.
+        return (keys.view(np.uint64) >> self.shift).view(np.int64)
+
+
 class Walk:
     """One random embedding, with the keys that its bit samples give the items' windows."""
 
@@ -73,10 +93,7 @@ class Walk:
         keys = self._keys(symbols, positions)[telling]
         order = np.argsort(keys)
         self.keys, self.windows = keys[order], np.nonzero(telling)[1][order].astype(np.int32)
-        # Most windows are turned away by one look at the top bits of their key.
-        self.shift = min(48, 61 - len(keys).bit_length())
-        self.in_use = np.zeros(2 ** (64 - self.shift), bool)
-        self.in_use[keys >> self.shift] = True
+        self.filter = KeyFilter(keys)
 
     def positions(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Where each start's walk stands at each step. The symbols there are its embedding."""
@@ -91,7 +108,7 @@ class Walk:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The starts whose window shares a key with an item's window, and those windows."""
         keys = self._keys(symbols, self.positions(symbols, starts, ends)).ravel()
-        likely = np.flatnonzero(self.in_use.take(keys >> self.shift))
+        likely = np.flatnonzero(self.filter.admits(keys))
         first = np.searchsorted(self.keys, keys[likely], "left")
         count = np.searchsorted(self.keys, keys[likely], "right") - first
         return np.repeat(starts[likely % len(starts)], count), self.windows[ranges(first, count)]
@@ -132,6 +149,7 @@ class WindowIndex:
         self.owners = np.repeat(np.arange(len(items)), in_a_row * self.stride)
         place, shift = np.divmod(ranges(0 * in_a_row, in_a_row * self.stride), self.stride)
         self.offsets = place * self.window + shift
+        self.pairs = KeyFilter(_pair_keys(self.symbols))
         self.walks = self._enough_walks(items, alphabet, recall)
 
     def search(self, symbols: np.ndarray) -> Iterator[Match]:
@@ -183,12 +201,18 @@ class WindowIndex:
     def _possible_starts(
         self, symbols: np.ndarray, firsts: np.ndarray, ends: np.ndarray
     ) -> np.ndarray:
-        """All windows but those with more foreign symbols, an edit each, than the slack allows."""
+        """All windows but those that need more edits than the slack allows.
+
+        An edit brings at most one foreign symbol into a window, and at most two pairs of neighbours
+        that no item has. Pairs still tell where the items have nearly every symbol between them.
+        """
         counts = -((firsts - ends) // self.stride)
         starts = np.repeat(firsts, counts) + self.stride * ranges(np.zeros_like(counts), counts)
         stops = np.minimum(starts + self.window, np.repeat(ends, counts))
-        known_before = np.cumsum(np.append(False, symbols >= FIRST_SYMBOL), dtype=np.int32)
-        return starts[known_before[stops] - known_before[starts] >= self.window - self.slack]
+        known = _count_between(symbols >= FIRST_SYMBOL, starts, stops)
+        paired = _count_between(self.pairs.admits(_pair_keys(symbols)), starts, stops - 1)
+        fewest_edits = np.maximum(self.window - known, (self.window - paired) // 2)
+        return starts[fewest_edits <= self.slack]
 
     def _verified(
         self, symbols: np.ndarray, items: np.ndarray, low: np.ndarray, high: np.ndarray
@@ -213,6 +237,16 @@ class WindowIndex:
         return map(Match._make, matches[edits <= self.allowed[items]].tolist())
 
 
+def _pair_keys(symbols: np.ndarray) -> np.ndarray:
+    """A hash of each symbol with the one after it."""
+    return symbols[:-1] * _PAIR_FACTORS[0] + symbols[1:] * _PAIR_FACTORS[1]
+
+
+def _count_between(flags: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    before = np.cumsum(np.append(False, flags), dtype=np.int32)
+    return before[stops] - before[starts]
+
+
 def _blocks(values: np.ndarray, cells_each: int) -> Iterator[np.ndarray]:
     size = max(1, _BLOCK_CELLS // cells_each)
     return (values[start : start + size] for start in range(0, len(values), size))

@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from hazeline.llm import queries
+from hazeline.llm import cgk, queries
 from hazeline.llm.corpus import BENCHMARK, DOCUMENTS
 from hazeline.llm.decontamination import BenchmarkIndex, LeakSearch, drop_contaminated, with_leaks
 from tests.llm.support import (
@@ -78,6 +79,35 @@ def test_edited_items_reach_the_recall_and_every_leak_is_true():
     assert due >= 450 and found >= 0.95 * due
 
 
+def test_few_windows_are_embedded_although_the_benchmark_has_every_word(monkeypatch):
+    chance, embedded = random.Random(4), []
+    vocabulary = [f"w{n}" for n in range(300)]
+    items = [" ".join(chance.choices(vocabulary, k=30)) for _ in range(200)]
+    index = BenchmarkIndex(list(enumerate(items)), LeakSearch())
+    collisions = cgk.Walk.collisions
+
+    def counted(walk, symbols, starts, ends):
+        embedded.extend(starts)
+        return collisions(walk, symbols, starts, ends)
+
+    monkeypatch.setattr(cgk.Walk, "collisions", counted)
+    text = " ".join([*chance.choices(vocabulary, k=20_000), edited(chance, items[7], 3)])
+    (leaks,) = index.leaks(pa.array([text])).to_pylist()
+    assert [leak["item_id"] for leak in leaks] == [7] and len(set(embedded)) < 20
+
+
+@pytest.mark.parametrize(("removed", "added"), [(1, 1), (1, 0), (0, 1)])
+def test_evenly_spread_edits_leave_a_window_to_embed(removed, added):
+    for length in (5, 10, 16, 33, 64, 200):
+        item = list(range(cgk.FIRST_SYMBOL, cgk.FIRST_SYMBOL + length))
+        index = cgk.WindowIndex([np.array(item)], cgk.FIRST_SYMBOL + length, 0.2, 0.95)
+        for at in reversed(range(2, length - 2, 5)):
+            item[at : at + removed] = [cgk.FOREIGN] * added
+        for indent in range(cgk.MAX_STRIDE):
+            symbols, firsts = cgk.joined([[cgk.FOREIGN] * indent + item])
+            assert len(index._possible_starts(symbols, firsts, np.array([len(symbols) - 1])))
+
+
 def test_the_shortest_items_are_found_at_the_highest_edit_rate():
     search = LeakSearch(edit_rate=0.3, recall=0.999, min_words=1)
     leaks = leaks_in(["so a b x d", "a b x y", "so z"], ["a b c d", "z"], search)
