@@ -9,6 +9,7 @@ knows where it starts from the token counts of the ranges before it.
 from __future__ import annotations
 
 import itertools
+import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -27,7 +28,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 SAMPLES_PER_RANGE = 64
 
-_SPARE_BITS = 63 - curve.DIMENSIONS * curve.BITS
+# The order of the documents. The lot only parts the copies of one row, which are interchangeable.
+_RANK = ("curve_key", "identity", "lot")
 _ENCODED = pa.struct({"curve_key": pa.int64(), "doc_tokens": pa.int64(), "packed": pa.binary()})
 
 
@@ -44,10 +46,10 @@ def pack_documents(
     their ``length``, its ``sequence_id`` and its ``offset`` there, and the document's ``doc_id``
     and ``curve_key``. Sequences are numbered from 0 and filled without gaps.
 
-    Documents with the same key are ordered by a hash of their id, which spreads a crowd of copies
-    over many ranges; the result doesn't depend on how the input is partitioned. A null or empty
-    text is the end id alone. A repeated row is packed each time, and a null id is passed on. No
-    rows give no rows.
+    Documents with the same key are ordered by a hash of their id and text. A crowd of copies is
+    spread over many ranges, even under one id, and the result doesn't depend on how the input is
+    partitioned. A null or empty text is the end id alone. A repeated row is packed each time, and
+    a null id is passed on. No rows give no rows.
 
     A long text runs on through as many sequences as it needs. Other columns are ignored, whatever
     their names.
@@ -98,7 +100,7 @@ def assemble_sequences(
 
 
 def _encoded(docs: DataFrame, encoder: Encoder, end_id: int, id_type: np.dtype) -> DataFrame:
-    """Each document's ids as bytes, and its ``rank``: the curve key, then a hash of its id."""
+    """Each document's ids as bytes, and the columns of its rank."""
     shared = per_worker(docs.sparkSession, encoder)
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -109,9 +111,11 @@ def _encoded(docs: DataFrame, encoder: Encoder, end_id: int, id_type: np.dtype)
         columns = [curve.curve_keys(ids, offsets), np.diff(bounds), pa.array(packed, pa.binary())]
         return pa.StructArray.from_arrays(columns, fields=list(_ENCODED))
 
-    encoded = docs.select("doc_id", over_texts(encode, _ENCODED, "text").alias("encoded"))
-    rank = F.shiftleft("curve_key", _SPARE_BITS) + F.pmod(F.xxhash64("doc_id"), 2**_SPARE_BITS)
-    return materialized(encoded.select("doc_id", "encoded.*").withColumn("rank", rank))
+    identity = F.xxhash64("doc_id", "text").alias("identity")
+    encoded = docs.select("doc_id", identity, over_texts(encode, _ENCODED, "text").alias("encoded"))
+    # Once stored, a row's lot stays the same whichever later task is run again.
+    lot = F.xxhash64(F.monotonically_increasing_id()).alias("lot")
+    return materialized(encoded.select("doc_id", "identity", "encoded.*", lot))
 
 
 def _with_position(encoded: DataFrame) -> DataFrame:
@@ -121,35 +125,36 @@ def _with_position(encoded: DataFrame) -> DataFrame:
     and only share out the work: any limits give the same positions.
     """
     ranges = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = encoded.select("rank", "doc_tokens")
-    sample = bounded_sample(sizes, "rank", SAMPLES_PER_RANGE * ranges)
-    ranks, tokens = (column.to_numpy() for column in sample.toArrow().sort_by("rank"))
+    sizes = bounded_sample(encoded.select(*_RANK, "doc_tokens"), "lot", SAMPLES_PER_RANGE * ranges)
+    sample = sizes.toArrow().sort_by([(name, "ascending") for name in _RANK])
+    tokens = sample["doc_tokens"].to_numpy()
     range_of = (np.cumsum(tokens) - tokens) * ranges // max(tokens.sum(), 1)
-    limits = ranks[np.diff(range_of, prepend=0) > 0].tolist()
-    ranged = encoded.withColumn("range", _count_not_above(limits, F.col("rank")))
+    limits = sample.filter(np.diff(range_of, prepend=0) > 0)
+    ranged = encoded.withColumn("range", _limits_reached(limits))
 
     totals = dict(ranged.groupBy("range").sum("doc_tokens").collect())
     before = itertools.accumulate((totals.get(at, 0) for at in range(len(limits))), initial=0)
-    along = Window.partitionBy("range").orderBy("rank", "doc_id", F.xxhash64("packed"))
+    along = Window.partitionBy("range").orderBy(*_RANK)
     reached = F.sum("doc_tokens").over(along.rowsBetween(Window.unboundedPreceding, 0))
     position = _longs(list(before))[F.col("range")] + reached - F.col("doc_tokens")
     return ranged.repartitionById(len(limits) + 1, "range").withColumn("position", position)
 
 
-def _count_not_above(limits: Sequence[int], value: Column) -> Column:
-    """How many of the ascending ``limits`` are at most ``value``, by binary search."""
-    table = _longs(limits)
+def _limits_reached(limits: pa.Table) -> Column:
+    """How many of the ascending ``limits`` are at most a document's rank, by binary search."""
+    table = F.arrays_zip(*(_longs(limits[name].to_pylist()).alias(name) for name in _RANK))
+    rank = F.struct(*_RANK)
     strides = F.lit([2**power for power in range(len(limits).bit_length(), -1, -1)])
 
     def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(table, count + stride - 1) <= value, count + stride).otherwise(count)
+        return F.when(F.get(table, count + stride - 1) <= rank, count + stride).otherwise(count)
 
     return F.aggregate(strides, F.lit(0), advance)
 
 
 def _longs(values: Sequence[int]) -> Column:
     """A constant array, handed to Spark in one call however long it is."""
-    return F.split(F.lit(",".join(map(str, values))), ",").try_cast("array<bigint>")
+    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
 
 
 def _unpacked(packed: str, id_type: np.dtype) -> Column:

@@ -96,6 +96,14 @@ def test_a_crowd_of_copies_is_spread_evenly_by_one_shuffle(spark):
     assert work.rows_shuffled == 8000 and work.largest_task < 1500
 
 
+def test_the_copies_of_a_repeated_row_are_placed_alike_in_every_run(spark):
+    rows = [*[(1, "cat")] * 300, *[(None, "cat")] * 300, *[(None, "cat cat")] * 300, (2, "cat")]
+    docs = frame(spark, DOCUMENTS, rows)
+    pieces = in_order(pack_documents(docs, sequence_tokens=7))
+    assert_one_gapless_stream(pieces, 7)
+    assert in_order(pack_documents(docs.repartition(3), sequence_tokens=7)) == pieces
+
+
 def test_documents_on_one_topic_follow_one_another(spark):
     chance = random.Random(3)
     topics = [
