@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.session import materialized
+
 
 def document_key(*content: str) -> Column:
     """What identifies a document: its ``doc_id`` and a hash of its ``text`` and other ``content``.
@@ -30,16 +32,23 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def with_finding(
     docs: DataFrame, findings: DataFrame, name: str, key: Column, how: str = "left"
 ) -> DataFrame:
-    """Add the column ``name`` from ``findings``, which has one ``finding`` per ``document`` key.
-
-    The findings are the hashed side of the join, so the texts are shuffled once and never sorted.
-    """
+    """Add the column ``name`` from ``findings``, which has one ``finding`` per ``document``."""
     own_key = unused_name(docs, f"{name}_key")
     keyed = findings.select(F.col("document").alias(own_key), F.col("finding").alias(name))
-    joined = docs.withColumn(own_key, key).join(keyed.hint("shuffle_hash"), own_key, how)
+    joined = docs.withColumn(own_key, key).join(hashed_side(keyed), own_key, how)
     return joined.drop(own_key)
 
 
+def hashed_side(findings: DataFrame) -> DataFrame:
+    """Findings, one per key, ready for a join in which texts are shuffled once and never sorted.
+
+    They are stored first. Straight after their aggregate, adaptive execution couldn't split the
+    join's partition of a row that is repeated very often. If there are none, nothing is shuffled.
+    """
+    stored = materialized(findings)
+    return stored.hint("broadcast" if stored.isEmpty() else "shuffle_hash")
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by a hash of ``key`` and so the same in every run.
 

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.documents import document_key, unused_name, with_finding
+from hazeline.llm.documents import document_key, hashed_side, unused_name, with_finding
 from hazeline.llm.lines import merged_spans, text_without
 from hazeline.llm.workers import over_texts
 from hazeline.operators.lookup import join_lookup
@@ -73,7 +73,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     lines = profiles.select("document", "host", F.inline("lines"))
     marked = join_lookup(lines, _boilerplate(profiles, rules), ["host", "line_hash"])
     hits = F.collect_set(F.struct("number", "words")).alias("found")
-    found = marked.groupBy("document").agg(hits)
+    found = hashed_side(marked.groupBy("document").agg(hits))
 
     removed, n_words = F.sort_array(F.coalesce("found", F.array())), F.col("n_words")
     removed_words = F.aggregate(removed["words"], F.lit(0).cast("long"), lambda a, b: a + b)

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.documents import document_key, unused_name
+from hazeline.llm.documents import document_key, hashed_side, unused_name
 from hazeline.llm.hamming_search import near_links
 from hazeline.llm.workers import over_texts
 from hazeline.operators.components import with_component
@@ -82,7 +82,7 @@ def drop_near_duplicates(
     key = unused_name(docs, "document")
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     # Each key once, or every copy of a repeated row would be paired with every other.
-    keys = groups.select(F.col("representative").alias(key)).distinct().hint("shuffle_hash")
+    keys = hashed_side(groups.select(F.col("representative").alias(key)).distinct())
     # The join leaves the rows partitioned by the stored key, so copies need no further shuffle.
     return docs.join(keys, document_key() == F.col(key)).dropDuplicates([key]).drop(key)
 
