@@ -27,13 +27,15 @@ class SecretRule:
     """The secret is the ``group`` of each leftmost, non-overlapping match of ``pattern``.
 
     A match whose secret is shorter than ``min_length`` is dropped, and its text isn't searched
-    again. Character classes and ``(?i)`` know only ASCII.
+    again. Character classes and ``(?i)`` know only ASCII. With ``whole_match``, a span also covers
+    what the pattern matched around the secret, such as the name that it is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def compiled(self) -> re.Pattern:
@@ -42,8 +44,10 @@ class SecretRule:
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """Where the rule's secrets start and end."""
-        found = (match.span(self.group) for match in self.compiled.finditer(text))
-        return ((start, end) for start, end in found if end - start >= self.min_length)
+        for match in self.compiled.finditer(text):
+            start, end = match.span(self.group)
+            if end - start >= self.min_length:
+                yield match.span() if self.whole_match else (start, end)
 
 
 BASE_RULES = (

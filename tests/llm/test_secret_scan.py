@@ -47,7 +47,7 @@ def candidates(pattern, texts):
 
 def plain_report(doc_id, text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -116,6 +116,14 @@ def test_the_report_equals_a_full_scan(spark, sample, tmp_path):
     ]
 
 
+def test_an_assignment_is_reported_from_its_name_if_its_value_is_long_enough(spark, tmp_path):
+    text = f"é token = '{'0f' * 12}' password=12345"
+    arrive(tmp_path / "documents.parquet", DOCUMENTS, enumerate([text]))
+    assert tuples(queries.secret_spans(spark, str(tmp_path)), "n_assign", "spans") == [
+        (1, "assign:2:35,hex:11:35")
+    ]
+
+
 def test_each_format_is_found_in_repeated_rows_with_clashing_columns(spark):
     text = " ".join([*EXAMPLES.values(), "Authorization: Bearer " + "y" * 16, "ftp://me:pw@host"])
     found = with_secrets(with_clashing_columns(documents(spark, [text, text])))
