@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import clock
 from hazeline.models.neighbours import neighbourhoods
-from hazeline.operators.series import hourly_means
+from hazeline.operators.series import hourly_means_by_station
+from hazeline.operators.sizing import spread
 from hazeline.schemas import SERIES_KEY
 from hazeline.session import checkpoint, materialized
 
@@ -37,28 +38,27 @@ def impute_outages(
     or they lie on days when the whole network was silent, as after a wrong clock
     (``network_silent``).
     """
-    observed = materialized(_with_anomaly(hourly_means(staged)))
+    hourly = hourly_means_by_station(staged.where(F.isnotnull("parameter")), SERIES_KEY)
     places = checkpoint(neighbourhoods(stations))
-    outages = materialized(_outages(observed, min_outage_hours))
-    lost = _lost_hours(outages.where("reports_often")).join(places, "location_id", "left")
+    observed = materialized(_by_day(_with_anomaly(hourly)).join(places, "location_id", "left"))
+    hours = observed.select(*SERIES_KEY, F.inline("hours"))
+    outages = materialized(_outages(hours, min_outage_hours))
+    placed = outages.where("reports_often").join(places, "location_id", "left")
+    lost = lost_days = placed.withColumn("day", F.explode("days")).drop("days")
 
     for scope in _SCOPES:
-        swings = materialized(_swings(observed.join(places, "location_id"), scope))
-        hints = swings.join(_shares(swings), "parameter").select(
-            scope,
-            "parameter",
-            "hour",
-            F.struct(
-                F.lit(scope).alias("basis"),
-                F.col("stations").alias("neighbours"),
-                (F.col("share") * F.col("total") / F.col("stations")).alias("anomaly"),
-            ).alias(f"{scope}_hint"),
+        key = [scope, "parameter", "day"]
+        wanted = lost_days.select(*key, F.lit(True).alias("wanted")).distinct()
+        swings = _swings(observed, scope).join(wanted, key, "left")
+        swings = materialized(swings.withColumn("sums", F.when(F.col("wanted"), F.col("sums"))))
+        hints = swings.where("wanted").join(_shares(swings), "parameter")
+        lost = lost.join(
+            hints.select(*key, F.struct("share", "sums").alias(f"{scope}_day")), key, "left"
         )
-        lost = lost.join(hints, [scope, "parameter", "hour"], "left")
 
-    hint = F.coalesce(*(f"{scope}_hint" for scope in _SCOPES))
+    hint = F.coalesce(*map(_hint, _SCOPES))
     estimate = F.expm1(F.col("usual") + F.zeroifnull(hint["anomaly"]))
-    estimates = lost.select(
+    estimates = _lost_hours(lost).select(
         *SERIES_KEY,
         clock.start_of_epoch_hour(F.col("hour")).alias("hour_start"),
         F.greatest(estimate, F.lit(0.0)).alias("estimate"),
@@ -95,6 +95,13 @@ def _with_anomaly(hourly: DataFrame) -> DataFrame:
     )
 
 
+def _by_day(hourly: DataFrame) -> DataFrame:
+    """One row per series and ``day`` with all its ``hours``, which is far less to shuffle."""
+    figures = F.struct(*hourly.drop(*SERIES_KEY).columns)
+    days = hourly.groupBy(*SERIES_KEY, _day_of(F.col("hour")).alias("day"))
+    return days.agg(F.sort_array(F.collect_list(figures)).alias("hours"))
+
+
 def _outages(observed: DataFrame, min_outage_hours: int) -> DataFrame:
     """Each outage's ``first`` and ``last`` hour, the network's ``days`` in it, and habits."""
     hour, silence = F.col("hour"), F.col("silence")
@@ -128,37 +135,56 @@ def _outages(observed: DataFrame, min_outage_hours: int) -> DataFrame:
     return outages.join(habits, SERIES_KEY)
 
 
-def _lost_hours(outages: DataFrame) -> DataFrame:
-    """The hours of the outages, each with the series' ``usual`` level at that time of day."""
+def _lost_hours(days: DataFrame) -> DataFrame:
+    """The hours of the outages' days, each with the series' ``usual`` level at that time of day."""
     midnight = F.col("day") * clock.HOURS_PER_DAY
     ends = F.greatest("first", midnight), F.least("last", midnight + (clock.HOURS_PER_DAY - 1))
-    hours = outages.withColumn("day", F.explode("days")).withColumn(
-        "hour", F.explode(F.sequence(*ends))
-    )
     usual = F.coalesce(F.try_element_at("pattern", _time_of_day()), "overall")
-    return hours.select(*SERIES_KEY, "hour", usual.alias("usual"), *_OUTAGE)
+    return days.withColumn("hour", F.explode(F.sequence(*ends))).withColumn("usual", usual)
 
 
-def _swings(observed: DataFrame, scope: str) -> DataFrame:
-    """Sums of the stations' anomalies per neighbourhood, parameter and hour."""
-    anomaly = F.col("anomaly")
-    hours = observed.where(F.col(scope).isNotNull()).groupBy(scope, "parameter", "hour")
-    return hours.agg(
-        F.count("*").alias("stations"),
-        F.sum(anomaly).alias("total"),
-        F.sum(anomaly * anomaly).alias("squares"),
+def _hint(scope: str) -> Column:
+    """What the neighbours of one kind tell of a lost hour; null if none of them reported."""
+    day = F.col(f"{scope}_day")
+    sums = F.try_element_at(day["sums"], _time_of_day())
+    hint = F.struct(
+        F.lit(scope).alias("basis"),
+        sums["stations"].alias("neighbours"),
+        (day["share"] * sums["total"] / sums["stations"]).alias("anomaly"),
     )
+    return F.when(sums.isNotNull(), hint)
 
 
-def _shares(swings: DataFrame) -> DataFrame:
-    """The least-squares slope, from 0 to 1, of a station's anomaly on the mean of the others'.
+def _swings(observed: DataFrame, scope: str) -> DataFrame:
+    """Per neighbourhood, parameter and day: each hour's ``sums``, and those for :func:`_shares`.
 
     With n stations whose anomalies a have the sum T, the others' mean is (T - a) / (n - 1). The
     sums that the slope needs therefore follow from T and the sum of squares, without any pairs.
     """
+    key, anomaly = [scope, "parameter", "day"], F.col("anomaly")
+    days = observed.where(F.isnotnull(scope)).select(*key, "hours.time_of_day", "hours.anomaly")
+    gathered = spread(days, observed.count() * clock.HOURS_PER_DAY, *key)
+    hours = gathered.select(*key, F.inline(F.arrays_zip("time_of_day", "anomaly")))
+    sums = hours.groupBy(*key, "time_of_day").agg(
+        F.count("*").alias("stations"),
+        F.sum(anomaly).alias("total"),
+        F.sum(anomaly * anomaly).alias("squares"),
+    )
+
     n, total, squares = F.col("stations"), F.col("total"), F.col("squares")
-    own_by_others = (total * total - squares) / (n - 1)
-    others_squared = ((n - 2) * total * total + squares) / (n - 1) ** 2
-    slope = F.try_divide(F.sum(own_by_others), F.sum(others_squared))
+    own_by_others = F.try_divide(total * total - squares, n - 1)
+    others_squared = F.try_divide((n - 2) * total * total + squares, (n - 1) ** 2)
+    entry = F.struct("time_of_day", F.struct(n, total))
+    return sums.groupBy(*key).agg(
+        F.map_from_entries(F.collect_list(entry)).alias("sums"),
+        F.sum(own_by_others).alias("own_by_others"),
+        F.sum(others_squared).alias("others_squared"),
+    )
+
+
+def _shares(swings: DataFrame) -> DataFrame:
+    """The least-squares slope, from 0 to 1, of a station's anomaly on the mean of the others'."""
+    slope = F.try_divide(F.sum("own_by_others"), F.sum("others_squared"))
     share = F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0))
-    return swings.where(n > 1).groupBy("parameter").agg(share.alias("share"))
+    compared = swings.where(F.isnotnull("own_by_others"))
+    return compared.groupBy("parameter").agg(share.alias("share"))
