@@ -18,7 +18,7 @@ from hazeline.plans.warehouse import Warehouse
 from hazeline.session import cached, materialized
 from hazeline.sources import archive, register
 from hazeline.sources.archive import DayRange
-from hazeline.sources.table import Marks, Table
+from hazeline.sources.table import NULL_DAY, Marks, Table
 
 log = logging.getLogger(__name__)
 
@@ -206,33 +206,42 @@ def _load(
 def _replace_files(warehouse: Warehouse, readings: DataFrame, marks: Marks) -> tuple[int, int]:
     """Store a load's readings in place of the earlier rows of its files, and count both.
 
-    The log knows on which days a file has ever had rows, so no other day is read.
+    The log knows on which days a file has ever had rows, so no other day is read. Counts show
+    what each day loses, and whole rows are joined only on the days where that leaves a choice.
     """
     table, entries = warehouse.measurements, warehouse.loaded_files.read()
     is_read = (F.col("load_no") == marks[_LAST_LOAD]) & F.col("status").isin("loaded", "no_rows")
     reloaded = F.lit(True).alias("reloaded")
     files = entries.where(is_read).select("file_path", reloaded)
-    keys = readings.select(*_SAME_READING, reloaded).dropna().distinct()
+    keys = readings.select(*_SAME_READING).dropna().distinct()
     logged = entries.join(files, "file_path", "left_semi")
     days = logged.select(F.explode(F.col("days").cast("array<string>"))).distinct().collect()
 
-    def with_verdict(stored: DataFrame) -> DataFrame:
-        adopted, loaded = stored.where(F.isnull("file_path")), stored.dropna(subset="file_path")
-        parts = (
-            join_lookup(loaded, files, ["file_path"], "left"),
-            adopted.dropna(subset="datetime").join(keys, _SAME_READING, "left"),
-            adopted.where(F.isnull("datetime")).withColumn("reloaded", F.lit(None)),
-        )
-        return functools.reduce(DataFrame.unionByName, parts)
+    day = F.coalesce(F.col("reading_date").cast("string"), F.lit(NULL_DAY))
+    is_adopted, earlier = F.isnull("file_path"), table.read([None, *days])
+    per_file = earlier.where(~is_adopted).groupBy("file_path", day.alias("day")).count()
+    per_day = per_file.join(files, "file_path", "left").groupBy("day", "reloaded").sum("count")
+    counts = per_day.collect()
+    superseded = {date: rows for date, goes, rows in counts if goes}
+    in_part = [date for date, goes, _ in counts if not goes and date in superseded]
+    timed = earlier.where(is_adopted & F.isnotnull("datetime"))
+    matched = dict(timed.join(keys, _SAME_READING, "left_semi").groupBy(day).count().collect())
 
     def replaced(stored: DataFrame) -> DataFrame:
-        staying = with_verdict(stored).where(F.isnull("reloaded"))
-        return staying.select(*readings.columns).unionByName(readings)
-
-    going = with_verdict(table.read([None, *days])).where("reloaded")
-    deleted = dict(going.groupBy(F.col("reading_date").cast("string")).count().collect())
-    table.update(replaced, deleted, marks)
-    return readings.count(), sum(deleted.values())
+        adopted, loaded = stored.where(is_adopted), stored.where(~is_adopted)
+        parts = [
+            readings,
+            adopted.where(~day.isin(list(matched))),
+            adopted.where(day.isin(list(matched))).join(keys, _SAME_READING, "left_anti"),
+            loaded.where(~day.isin(list(superseded))),
+        ]
+        if in_part:
+            judged = join_lookup(loaded.where(day.isin(in_part)), files, ["file_path"], "left")
+            parts.append(judged.where(F.isnull("reloaded")))
+        return functools.reduce(DataFrame.union, (own.select(*readings.columns) for own in parts))
+
+    table.update(replaced, {*superseded, *matched}, marks)
+    return readings.count(), sum(superseded.values()) + sum(matched.values())
 
 
 def _last_load(warehouse: Warehouse) -> int:
