@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import air
-from hazeline.operators.staging import LEVEL, precedence, valid_readings, with_derived_columns
+from hazeline.operators.staging import (
+    GATHERED_KEY,
+    LEVEL,
+    gather_copies,
+    precedence,
+    valid_readings,
+    with_derived_columns,
+)
 from hazeline.schemas import READING_KEY
 
 CONFLICT_TOLERANCE = 1e-6
@@ -15,15 +22,17 @@ CONFLICT_TOLERANCE = 1e-6
 def conflicting_readings(raw: DataFrame, tolerance: float = CONFLICT_TOLERANCE) -> DataFrame:
     """Readings whose valid copies differ after conversion, with the value that staging keeps."""
     level = F.col("value_normalized")
-    copies = with_derived_columns(valid_readings(raw))
-    spreads = copies.groupBy(*READING_KEY).agg(
+    copies = gather_copies(valid_readings(raw).select(*READING_KEY, "ingested_at", *LEVEL))
+    readings = with_derived_columns(copies).groupBy(*GATHERED_KEY)
+    spreads = readings.agg(
         F.count("*").alias("copies"),
         F.count_distinct("sensors_id").alias("sensor_count"),
         F.min(level).alias("min_value"),
         F.max(level).alias("max_value"),
         F.min_by(level, F.struct(*precedence(LEVEL))).alias("kept_value"),
     )
-    return spreads.where(F.col("max_value") - F.col("min_value") > tolerance)
+    conflicts = spreads.where(F.col("max_value") - F.col("min_value") > tolerance)
+    return conflicts.drop("measurement_date", "odd_part")
 
 
 def unit_conversions(staged: DataFrame) -> DataFrame:
