@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import air, clock
 from hazeline.operators.city_facts import with_city
-from hazeline.operators.staging import valid_readings
+from hazeline.operators.staging import GATHERED_KEY, gather_copies, valid_readings
 from hazeline.schemas import SERIES_KEY
 from hazeline.sources import archive
 from hazeline.sources.archive import DayRange
@@ -83,8 +83,9 @@ def reconcile_stream(raw: DataFrame, stream_readings: DataFrame) -> DataFrame:
 def load_delays(raw: DataFrame) -> DataFrame:
     """How many readings first arrived after how many days; shows which lookback is enough."""
     timed = raw.where(F.col("datetime").isNotNull())
-    delay = F.datediff(clock.utc_date(F.min("ingested_at")), clock.utc_date("datetime"))
-    readings = timed.groupBy(*SERIES_KEY, "datetime").agg(delay.alias("delay_days"))
+    copies = timed.selectExpr(*SERIES_KEY, "datetime AS measurement_datetime", "ingested_at")
+    delay = F.datediff(clock.utc_date(F.min("ingested_at")), "measurement_date")
+    readings = gather_copies(copies).groupBy(*GATHERED_KEY).agg(delay.alias("delay_days"))
     delays = readings.groupBy("delay_days").agg(
         F.count("*").alias("readings"), F.count_distinct("location_id").alias("stations")
     )
