@@ -71,6 +71,12 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ","))
 
 
+def csv_texts(line: Column) -> Column:
+    """The texts of the fields of one CSV line."""
+    unquoted = F.transform(csv_fields(line), csv_unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
+
+
 def csv_unquote(field: Column) -> Column:
     """The text of one field from :func:`csv_fields`."""
     inside, after = (F.regexp_extract(field, _QUOTED_FIELD, part) for part in (1, 2))

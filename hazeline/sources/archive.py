@@ -150,14 +150,10 @@ def parse_files(files: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> Dat
     whether it was ``unreadable`` or had a ``bad_header``.
     """
     columns = schemas.ARCHIVE_READINGS
-    lines = _lines(files, lines_per_chunk).withColumn("fields", text.csv_fields(F.col("line_text")))
-    fields = lines.withColumns(
-        {
-            f"{name}_text": text.csv_unquote(F.try_element_at("fields", F.col("places")[name]))
-            for name in columns
-        }
-    )
-    typed = fields.withColumns(
+    lines = _lines(files, lines_per_chunk).withColumn("fields", text.csv_texts(F.col("line_text")))
+    texts = {f"{name}_text": F.try_element_at("fields", F.col("places")[name]) for name in columns}
+    # In one step, all this would become a method too long for the JVM to compile.
+    typed = parsed_once(lines.withColumns(texts), *texts).withColumns(
         {name: text.parse_as(F.col(f"{name}_text"), sql_type) for name, sql_type in columns.items()}
     )
     outcome = (
