@@ -125,7 +125,8 @@ def merge_archive(
     """
     table, stamp = warehouse.staging, F.lit(ingested_at or dt.datetime.now(dt.UTC))
     lines = archive.parse_files(archive.of_stations(files, stations))
-    raw = archive.accepted_readings(lines).withColumn("ingested_at", stamp)
+    # Staging sizes its tasks from a first look at its input, which mustn't parse the files again.
+    raw = materialized(archive.accepted_readings(lines)).withColumn("ingested_at", stamp)
     readings = materialized(staging.staged_view(raw, staging.REPORTED))
     days = table.days_of(readings)
     incoming = staging.as_staged(readings.withColumn("ingested_at", stamp))

@@ -7,9 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline import session
+from hazeline.operators import sizing, staging
 from hazeline.sources import archive
 from tests import support
-from tests.support import at, raw_frame, reading, settings
+from tests.metering import metered
+from tests.support import at, raw_frame, reading, settings, tuples
 
 STATIONS, DAYS = 40, 20
 HOURS = DAYS * 24
@@ -39,3 +42,29 @@ def test_the_archive_is_parsed_by_methods_that_the_jvm_compiles(spark, files):
         with contextlib.redirect_stdout(io.StringIO()) as code:
             archive.parse_files(files).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) < 8000
+
+
+@pytest.fixture
+def large(monkeypatch):
+    """Treat every input as a large one."""
+    monkeypatch.setattr(session, "SMALL_BYTES", 0)
+    monkeypatch.setattr(staging, "_SAMPLE", 1.0)
+
+
+def test_a_merge_gives_every_task_an_equal_share_in_one_shuffle(spark, raw, large, monkeypatch):
+    stored = session.materialized(staging.stage_readings(raw))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", READINGS // DAYS)
+    monkeypatch.setattr(sizing, "_USUAL_MOST_TASKS", DAYS)
+    merged = staging.merge_corrections(stored, stored.where("location_id = 1"))
+    with metered(spark) as work:
+        assert merged.toArrow().num_rows == READINGS
+    assert work.rows_shuffled == READINGS + HOURS == work.largest_task * DAYS
+    assert tuples(merged.drop("merge_action")) == tuples(stored.drop("merge_action"))
+
+
+def test_days_that_the_sample_misses_are_staged_all_the_same(raw, monkeypatch):
+    expected = tuples(staging.stage_readings(raw))
+    monkeypatch.setattr(session, "SMALL_BYTES", 0)
+    monkeypatch.setattr(staging, "_SAMPLE", 5 / READINGS)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", READINGS // 8)
+    assert tuples(staging.stage_readings(raw.union(raw))) == expected
