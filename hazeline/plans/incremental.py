@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import itertools
 import logging
 from dataclasses import dataclass
 
@@ -24,14 +25,17 @@ from hazeline.operators.keyed import replace_groups
 from hazeline.operators.station_dim import listed_differently, station_dim
 from hazeline.plans.derived import backlog, derive
 from hazeline.plans.warehouse import Warehouse
-from hazeline.session import checkpoint, materialized
+from hazeline.session import checkpoint, is_small, materialized
 from hazeline.sources import archive
-from hazeline.sources.table import Day, Marks
+from hazeline.sources.table import Day, Marks, day_of_folder, write_of_folder
 
 log = logging.getLogger(__name__)
 
 CURRENT_THROUGH = "current_through"
 
+# Late readings of up to this many days of series are staged without shuffling the other series.
+LATE_SERIES_DAYS = 500_000
+
 _CITIES = "cities"
 _LAST_LISTING = "last_listing"
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
@@ -48,7 +52,8 @@ class ArchiveMerge:
 
 def restage_changed_days(warehouse: Warehouse) -> int:
     """Stage again just the days on which staging may differ from the raw readings."""
-    rows = derive(warehouse.staging, warehouse.measurements, staging.stage_readings)
+    rows = _stage_late_readings(warehouse)
+    rows += derive(warehouse.staging, warehouse.measurements, staging.stage_readings)
     warehouse.verify("staging")
     return rows
 
@@ -165,6 +170,27 @@ def compact_stream_table(warehouse: Warehouse, days: list[Day] | None = None) ->
     return rows
 
 
+def _stage_late_readings(warehouse: Warehouse) -> int:
+    """Bring up to date the staged days that have only gained rows, those with few series first."""
+    table, raw = warehouse.staging, warehouse.measurements
+    due = backlog(table, raw)
+    if not due.added or is_small(table.read(map(day_of_folder, due.added))):
+        return 0
+    late = raw.scan(due.added).dropna(subset="reading_date")
+    series = late.select(F.col("reading_date").cast("string"), *schemas.SERIES_KEY).distinct()
+    sizes = dict(series.groupBy("reading_date").count().collect())
+    in_turn = sorted(sizes, key=sizes.get)
+    totals = itertools.accumulate(map(sizes.get, in_turn))
+    days = {day for day, total in zip(in_turn, totals) if total <= LATE_SERIES_DAYS}
+    if not days:
+        return 0
+    late = raw.scan([folder for folder in due.added if day_of_folder(folder) in days])
+    loads = len(set(map(write_of_folder, raw.folders())))
+    return table.update(
+        lambda stored: staging.stage_additions(stored, late, loads), days, due.marks_after(days)
+    )
+
+
 def _refreshed_totals(warehouse: Warehouse) -> DataFrame:
     if backlog(warehouse.staging, warehouse.measurements).days:
         restage_changed_days(warehouse)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline import session
 from hazeline.operators import sizing, staging
+from hazeline.plans import incremental, ingest
 from hazeline.sources import archive
 from tests import support
 from tests.metering import metered
@@ -68,3 +69,41 @@ def test_days_that_the_sample_misses_are_staged_all_the_same(raw, monkeypatch):
     monkeypatch.setattr(staging, "_SAMPLE", 5 / READINGS)
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", READINGS // 8)
     assert tuples(staging.stage_readings(raw.union(raw))) == expected
+
+
+def assert_staged_as_in_a_rebuild(warehouse):
+    rebuilt = staging.stage_readings(warehouse.measurements.read()).drop("slice")
+    support.assert_same_rows(warehouse.staging.read().select(*rebuilt.columns), rebuilt)
+
+
+@pytest.fixture
+def late(spark):
+    """Corrections that win, lose or are invalid, new series and a row without a time."""
+    rows = [reading(1.5, at(days=n), ingested_at=at(days=90)) for n in range(DAYS)]
+    rows += [reading(2.5, at(1), ingested_at=at()), reading(-1.0, at(2), ingested_at=at(days=90))]
+    rows += [reading(parameter=None), reading(location_id=99), reading(time=None)]
+    return raw_frame(spark, rows)
+
+
+def test_late_readings_are_staged_without_shuffling_their_days(spark, warehouse, raw, late, large):
+    ingest.adopt_raw_readings(warehouse, raw)
+    incremental.restage_changed_days(warehouse)
+    for _ in range(2):
+        ingest.append_raw_readings(warehouse, late)
+        with metered(spark) as work:
+            assert incremental.restage_changed_days(warehouse) == READINGS + 2
+        assert work.rows_shuffled < READINGS / 4
+        assert_staged_as_in_a_rebuild(warehouse)
+    assert incremental.restage_changed_days(warehouse) == 0
+
+
+def test_days_with_other_changes_or_many_late_series_are_staged_whole(
+    spark, warehouse, raw, late, files, large, monkeypatch
+):
+    monkeypatch.setattr(incremental, "LATE_SERIES_DAYS", DAYS // 2)
+    ingest.adopt_raw_readings(warehouse, raw)
+    incremental.restage_changed_days(warehouse)
+    incremental.merge_archive(warehouse, files, support.station_frame(spark, [support.station(1)]))
+    ingest.append_raw_readings(warehouse, late)
+    incremental.restage_changed_days(warehouse)
+    assert_staged_as_in_a_rebuild(warehouse)
