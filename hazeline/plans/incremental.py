@@ -25,7 +25,7 @@ from hazeline.operators.keyed import replace_groups
 from hazeline.operators.station_dim import listed_differently, station_dim
 from hazeline.plans.derived import backlog, derive
 from hazeline.plans.warehouse import Warehouse
-from hazeline.session import checkpoint, is_small, materialized
+from hazeline.session import checkpoint, is_small, materialized, short_tasks
 from hazeline.sources import archive
 from hazeline.sources.table import Day, Marks, day_of_folder, write_of_folder
 
@@ -131,7 +131,8 @@ def merge_archive(
     table, stamp = warehouse.staging, F.lit(ingested_at or dt.datetime.now(dt.UTC))
     lines = archive.parse_files(archive.of_stations(files, stations))
     # Staging sizes its tasks from a first look at its input, which mustn't parse the files again.
-    raw = materialized(archive.accepted_readings(lines)).withColumn("ingested_at", stamp)
+    with short_tasks(warehouse.spark):
+        raw = materialized(archive.accepted_readings(lines)).withColumn("ingested_at", stamp)
     readings = materialized(staging.staged_view(raw, staging.REPORTED))
     days = table.days_of(readings)
     incoming = staging.as_staged(readings.withColumn("ingested_at", stamp))

@@ -15,7 +15,7 @@ from hazeline.functions.clock import utc_date
 from hazeline.operators.keyed import replace_groups
 from hazeline.operators.lookup import join_lookup
 from hazeline.plans.warehouse import Warehouse
-from hazeline.session import cached, materialized
+from hazeline.session import cached, materialized, short_tasks
 from hazeline.sources import archive, register
 from hazeline.sources.archive import DayRange
 from hazeline.sources.table import NULL_DAY, Marks, Table
@@ -191,7 +191,8 @@ def _load(
     and the next one overwrites what it wrote.
     """
     load_no, stamp = _last_load(warehouse) + 1, F.lit(ingested_at or dt.datetime.now(dt.UTC))
-    lines = materialized(archive.parse_files(files))
+    with short_tasks(warehouse.spark):
+        lines = materialized(archive.parse_files(files))
     rows_rejected = quarantine_lines(warehouse, lines, load_no)
     file_counts = _log_files(warehouse, lines, load_no)
     readings = archive.accepted_readings(lines, "file_path").withColumn("ingested_at", stamp)

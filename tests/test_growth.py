@@ -107,3 +107,19 @@ def test_days_with_other_changes_or_many_late_series_are_staged_whole(
     ingest.append_raw_readings(warehouse, late)
     incremental.restage_changed_days(warehouse)
     assert_staged_as_in_a_rebuild(warehouse)
+
+
+def test_a_load_parses_its_files_in_several_waves(spark, warehouse, files, large, monkeypatch):
+    cores, parts = spark.sparkContext.defaultParallelism, []
+    copies = spark.range(4 * cores, numPartitions=4 * cores)
+    many = session.materialized(copies.crossJoin(F.broadcast(files)))
+
+    def note_parts(_warehouse, lines, _load_no):
+        parts.extend(lines.inputFiles())
+
+    monkeypatch.setattr(ingest, "quarantine_lines", note_parts)
+    stations = support.station_frame(spark, [support.station(1)])
+    report = ingest.backfill(warehouse, many.drop("id"), F.broadcast(stations))
+    assert report.rows_loaded == 4 * cores * 24
+    assert len(parts) >= 2 * cores
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
