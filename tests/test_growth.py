@@ -123,3 +123,16 @@ def test_a_load_parses_its_files_in_several_waves(spark, warehouse, files, large
     assert report.rows_loaded == 4 * cores * 24
     assert len(parts) >= 2 * cores
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_copies_are_gathered_in_fewer_bytes_than_a_plain_shuffle_takes(spark, raw):
+    copies = staging.valid_readings(raw)
+    gathered = staging.gather_copies(copies)
+    plain = session.materialized(gathered).select(*copies.columns, "measurement_date", "odd_part")
+    sizes = []
+    for rows in (gathered, plain.repartition(*staging.GATHERED_KEY[:-1])):
+        with metered(spark) as work:
+            assert rows.toArrow().num_rows == READINGS
+        sizes.append(work.bytes_shuffled)
+    assert sizes[0] < 0.95 * sizes[1]
+    assert all(file.endswith(".zstd.parquet") for file in plain.inputFiles())
