@@ -136,3 +136,13 @@ def test_copies_are_gathered_in_fewer_bytes_than_a_plain_shuffle_takes(spark, ra
         sizes.append(work.bytes_shuffled)
     assert sizes[0] < 0.95 * sizes[1]
     assert all(file.endswith(".zstd.parquet") for file in plain.inputFiles())
+
+
+def test_readings_are_stored_and_staged_in_fewer_bytes_than_plain_shuffles(spark, warehouse, raw):
+    with metered(spark) as plain:
+        raw.repartition(warehouse.measurements.layout.day()).toArrow()
+    with metered(spark) as stored:
+        ingest.append_raw_readings(warehouse, raw)
+    with metered(spark) as staged:
+        warehouse.staging.replace(staging.stage_readings(raw))
+    assert max(stored.bytes_shuffled, staged.bytes_shuffled) < plain.bytes_shuffled
