@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline import session
 from hazeline.operators import sizing, staging
+from hazeline.operators.station_dim import daily_activity, station_dim
 from hazeline.plans import incremental, ingest
 from hazeline.sources import archive
 from tests import support
@@ -146,3 +147,11 @@ def test_readings_are_stored_and_staged_in_fewer_bytes_than_plain_shuffles(spark
     with metered(spark) as staged:
         warehouse.staging.replace(staging.stage_readings(raw))
     assert max(stored.bytes_shuffled, staged.bytes_shuffled) < plain.bytes_shuffled
+
+
+def test_the_dimension_shuffles_stations_instead_of_their_days(spark, raw):
+    activity = session.materialized(daily_activity(staging.stage_readings(raw)).coalesce(1))
+    dimension = station_dim(activity, support.station_frame(spark, [support.station(1)]))
+    with metered(spark) as work:
+        assert tuples(dimension, "active_days", "parameters_observed") == [(DAYS, 1)] * STATIONS
+    assert work.rows_shuffled < 2 * STATIONS
