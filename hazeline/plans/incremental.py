@@ -25,7 +25,7 @@ from hazeline.operators.keyed import replace_groups
 from hazeline.operators.station_dim import listed_differently, station_dim
 from hazeline.plans.derived import backlog, derive
 from hazeline.plans.warehouse import Warehouse
-from hazeline.session import checkpoint, is_small, materialized, short_tasks
+from hazeline.session import is_small, materialized, short_tasks
 from hazeline.sources import archive
 from hazeline.sources.table import Day, Marks, day_of_folder, write_of_folder
 
@@ -107,8 +107,9 @@ def refresh_station_dim(warehouse: Warehouse, stations: DataFrame) -> int:
             listed_differently(stored, stations),
         )
         touched = functools.reduce(DataFrame.union, (own.select("location_id") for own in reasons))
-        touched = checkpoint(touched.distinct())
-        fresh = station_dim(totals.join(touched, "location_id", "left_semi"), stations)
+        touched = materialized(touched.distinct())
+        # Spark picks out few stations before adding up their days, and many only afterwards.
+        fresh = station_dim(totals, stations).join(touched, "location_id", "left_semi")
         return replace_groups(stored, fresh, ["location_id"], touched)
 
     through = _current_through(warehouse, due.days, marks)

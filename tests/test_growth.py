@@ -155,3 +155,15 @@ def test_the_dimension_shuffles_stations_instead_of_their_days(spark, raw):
     with metered(spark) as work:
         assert tuples(dimension, "active_days", "parameters_observed") == [(DAYS, 1)] * STATIONS
     assert work.rows_shuffled < 2 * STATIONS
+
+
+def test_a_refresh_of_many_stations_does_not_shuffle_their_days(spark, warehouse, raw, request):
+    ingest.adopt_raw_readings(warehouse, raw)
+    incremental.restage_changed_days(warehouse)
+    incremental.current_station_days(warehouse)
+    stations = support.station_frame(spark, [support.station(1)])
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.minPartitionNum"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), metered(spark) as work:
+        assert incremental.refresh_station_dim(warehouse, stations) == STATIONS
+    assert work.rows_shuffled < STATIONS * DAYS / 2
