@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.session import checkpoint
+from hazeline.session import checkpoint, is_small
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -13,6 +15,9 @@ BROADCAST_BYTES = 32 * 2**20
 BUSY_KEY_ROWS = 10_000
 BUSY_KEYS = 10_000
 
+# A sieve has at most this many rows of 64 bits. With a million keys, it stops 94% of all others.
+SIEVE_WORDS = 2**18
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: list[str], how: str = "inner"
@@ -42,6 +47,34 @@ def join_skewed(
     return in_place.unionByName(shuffled)
 
 
+def sieved(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[Column | str], how: str = "left_semi"
+) -> DataFrame:
+    """The rows whose key may be in ``wanted``, or with ``left_anti`` the others, left in place.
+
+    Each wanted key sets a bit in a table that is small enough to broadcast, however many they are.
+    """
+    digest = F.xxhash64(*key)
+    word = F.pmod(F.shiftright(digest, 6), SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(digest, 64).cast("int"))
+    sieve = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    is_set = (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
+    return rows.join(F.broadcast(sieve), is_set, how)
+
+
+def without_keys(rows: DataFrame, gone: DataFrame, key: list[str], *together: str) -> DataFrame:
+    """An anti join that leaves most of many rows in place. Both sides are read more than once.
+
+    The rows that it has to move are gathered again by the columns ``together``.
+    """
+    if is_small(rows):
+        return rows.join(gone, key, "left_anti")
+    if _can_broadcast(gone):
+        return rows.join(F.broadcast(gone), key, "left_anti")
+    spared = sieved(rows, gone, key).join(gone, key, "left_anti").hint("rebalance", *together)
+    return sieved(rows, gone, key, "left_anti").unionByName(spared)
+
+
 def _can_broadcast(lookup: DataFrame) -> bool:
     if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False

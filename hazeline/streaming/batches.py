@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hazeline.operators.lookup import without_keys
 from hazeline.session import cached, materialized
 from hazeline.sources.folder import Folder
 from hazeline.sources.table import Marks, Place, Table
@@ -117,7 +118,7 @@ class Batch:
         with cached(old.select(*dict.fromkeys([*key, day, *slices]))) as gone:
 
             def exchanged(stored: DataFrame) -> DataFrame:
-                staying = stored.join(gone, list(key), "left_anti")
+                staying = without_keys(stored, gone, list(key), day, *slices)
                 return staying.select(*columns).unionByName(new.select(*columns))
 
             places = gone.select(F.col(day).cast("string"), *slices).distinct().collect()

@@ -3,6 +3,7 @@
 A batch has most stations for the present hour, and a few late ones for each of many earlier hours.
 The functions here open only the folders of the days in question, and put the rest into a filter by
 which Parquet skips row groups and pages. They may give more rows than were asked for, never fewer.
+In a large network every day has many late stations, so large reads also pass through a sieve.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions import clock
+from hazeline.operators.lookup import sieved
+from hazeline.session import is_small
 from hazeline.sources.table import NULL_DAY, Table
 
 # With more stations than this in an hour or a day, all of it is read.
@@ -26,7 +29,7 @@ LISTED_HOURS = 500
 def read_station_hours(table: Table, wanted: DataFrame, time: str) -> DataFrame:
     """The rows that share ``location_id`` and the hour of the column ``time`` with a wanted row."""
     hours = _stations_by(wanted, F.struct(_day(time), clock.epoch_hour(time)))
-    rows = table.read({day for day, _ in hours})
+    rows = _of_wanted_days(table.read({day for day, _ in hours}), wanted, clock.utc_date(time))
     if not 0 < len(hours) <= LISTED_HOURS:
         return rows
 
@@ -44,7 +47,7 @@ def read_station_days(table: Table, wanted: DataFrame) -> DataFrame:
     """The rows that share ``location_id`` and ``measurement_date`` with a wanted row."""
     days = _stations_by(wanted, F.col("measurement_date").cast("string"))
     quiet = {day: own for day, own in days.items() if len(own) <= LISTED_STATIONS}
-    rows = table.read(days.keys() - quiet.keys())
+    rows = _of_wanted_days(table.read(days.keys() - quiet.keys()), wanted, "measurement_date")
     if not quiet:
         return rows
     listed = _is_among(sorted(set().union(*quiet.values())))
@@ -68,6 +71,10 @@ def read_since(table: Table, starts: DataFrame) -> DataFrame:
     return near.join(starts, "location_id").where(is_due).select(*rows.columns)
 
 
+def _of_wanted_days(rows: DataFrame, wanted: DataFrame, day: Column | str) -> DataFrame:
+    return rows if is_small(rows) else sieved(rows, wanted, ["location_id", day])
+
+
 def _stations_by(rows: DataFrame, period: Column) -> dict[Hashable, list[int]]:
     """Each period's stations, or one more than are listed. The calendar bounds the periods."""
     pairs = rows.select(period.alias("period"), "location_id").distinct()

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline import session
-from hazeline.operators import sizing, staging
+from hazeline.operators import lookup, sizing, staging
 from hazeline.operators.station_dim import daily_activity, station_dim
 from hazeline.plans import incremental, ingest
 from hazeline.sources import archive
+from hazeline.streaming import nearby
+from hazeline.streaming.batches import Batch
 from tests import support
 from tests.metering import metered
 from tests.support import at, raw_frame, reading, settings, tuples
@@ -167,3 +169,27 @@ def test_a_refresh_of_many_stations_does_not_shuffle_their_days(spark, warehouse
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), metered(spark) as work:
         assert incremental.refresh_station_dim(warehouse, stations) == STATIONS
     assert work.rows_shuffled < STATIONS * DAYS / 2
+
+
+def test_many_late_stations_do_not_bring_whole_days_to_a_join(warehouse, raw, large, monkeypatch):
+    monkeypatch.setattr(nearby, "LISTED_STATIONS", 1)
+    table = warehouse.staging
+    table.replace(staging.stage_readings(raw))
+    wanted = table.read().where("location_id < 2 AND measurement_hour = 0")
+    assert nearby.read_station_days(table, wanted).count() == 2 * HOURS
+    assert nearby.read_station_hours(table, wanted, "measurement_datetime").count() == 2 * DAYS
+
+
+@pytest.mark.parametrize("words", [64, lookup.SIEVE_WORDS])
+def test_many_revisions_leave_the_other_stored_readings_unshuffled(
+    spark, warehouse, raw, large, monkeypatch, words
+):
+    monkeypatch.setattr(lookup, "SIEVE_WORDS", words)
+    table, key = warehouse.staging, ["location_id", "parameter", "measurement_datetime"]
+    table.replace(staging.stage_readings(raw))
+    old, others = (table.read().where(f"location_id {sign} 1") for sign in ("=", "!="))
+    new = old.withColumn("value", F.lit(0.5))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), metered(spark) as work:
+        Batch(new, "stream", 0).exchange(table, key, old, new)
+    assert work.rows_shuffled < READINGS / 2
+    support.assert_same_rows(table.read(), others.union(new))
